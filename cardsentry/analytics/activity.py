@@ -44,7 +44,7 @@ def with_trailing_totals(
             for name, (_, span_s) in totals.items()
         }
         gap_s = F.col("_second") - F.lag("_second").over(window)
-        timed = rows.withColumn("_second", epoch_seconds("transaction_date"))
+        timed = rows.withColumn("_second", epoch_seconds(sequencer.order[0]))
         return timed.withColumn("gap_s", gap_s).withColumns(sums).drop("_second", *measures)
 
     longest_s = max(span_s for _, span_s in totals.values())

@@ -11,6 +11,7 @@ from cardsentry.functions.times import midnight
 from cardsentry.functions.versions import is_live, is_open
 from cardsentry.operators.joins import lookup
 from cardsentry.schemas import ACCOUNTS_HIST, BLACKLIST, CARDS_HIST, CLIENTS_HIST, TRANSACTIONS
+from cardsentry.session import materialize
 from cardsentry.sources.tables import Tables
 
 
@@ -18,7 +19,8 @@ def exposure(tables: Tables) -> DataFrame:
     """Per blacklisted passport that a client holds: successful operations before and since."""
     listings = first_listings(tables.read(BLACKLIST))
     held = as_people(Versions.ANY.read(tables, CLIENTS_HIST)).select("passport").distinct()
-    cards = lookup(card_owners(tables).select("card_num", "passport").distinct(), listings, "passport")
+    cards = card_owners(tables).select("card_num", "passport").distinct()
+    cards = materialize(lookup(cards, listings, "passport"))
 
     amount, since = F.col("amount"), F.col("since")
     totals = (

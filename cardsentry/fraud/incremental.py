@@ -40,11 +40,11 @@ def context_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("card_num")
         .agg(shifted(F.least(F.max("_first"), F.max("_rejected")), -REACH_S).alias("_horizon"))
     )
-    near = lookup(stored, horizons, "card_num").where("transaction_date >= _horizon")
+    near = stored.join(materialize(horizons), "card_num").where("transaction_date >= _horizon")
     return near.select(*stored.columns)
 
 
-def alert_changes(tables: Tables, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def alert_changes(screening: Screening, stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The alerts that are added or withdrawn when `arrived` joins the `stored` transactions.
 
     A late transaction can complete an old pattern, or come between two others and undo theirs.
@@ -53,7 +53,6 @@ def alert_changes(tables: Tables, stored: DataFrame, arrived: DataFrame) -> Data
     context = context_of(arrived, stored).withColumn("is_new", F.lit(False))
     affected = materialize(context.union(arrived.withColumn("is_new", F.lit(True))))
 
-    screening = Screening(tables)
     before = screening.alerts(affected.where("NOT is_new")).withColumn("side", F.lit(WITHDRAWN))
     after = screening.alerts(affected).withColumn("side", F.lit(ADDED))
     return (
@@ -83,10 +82,10 @@ def screen_newest_file(warehouse: Warehouse) -> DataFrame:
     """
     transactions = warehouse.read(TRANSACTIONS)
     is_newest = F.col("file_date") == transactions.agg(F.max("file_date")).first()[0]
-    earlier = transactions.where(~is_newest)
+    earlier, screening = transactions.where(~is_newest), Screening(warehouse)
     if not warehouse.holds(ALERTS):
-        warehouse.replace(ALERTS, Screening(warehouse).alerts(earlier))
-    changes = materialize(alert_changes(warehouse, earlier, transactions.where(is_newest)))
+        warehouse.replace(ALERTS, screening.alerts(earlier))
+    changes = materialize(alert_changes(screening, earlier, transactions.where(is_newest)))
     apply_changes(warehouse, changes)
     return changes
 
@@ -96,6 +95,7 @@ def missed_by_mark(tables: Tables, mark: datetime) -> DataFrame:
     relevant = F.col("transaction_date") <= moment(mark + timedelta(seconds=REACH_S))
     transactions = tables.read(TRANSACTIONS).where(relevant)
     in_time = F.col("file_date") <= mark.date()
-    changes = alert_changes(tables, transactions.where(in_time), transactions.where(~in_time))
+    known, late = transactions.where(in_time), transactions.where(~in_time)
+    changes = alert_changes(Screening(tables), known, late)
     missed = (F.col("change_type") == ADDED) & (F.col("event_dt") <= moment(mark))
     return changes.where(missed).drop("change_type")

@@ -30,13 +30,14 @@ from cardsentry.schemas import (
     TERMINALS_HIST,
     TRANSACTIONS,
 )
+from cardsentry.session import materialize
 from cardsentry.sources.tables import Tables
 
 
 def alerts_with_repeats(tables: Tables) -> DataFrame:
     """Each distinct report row once, with the number of `copies` that the plain join raises."""
-    transactions, paths = tables.read(TRANSACTIONS), _counted_paths(tables)
-    document_alerts = _document_alerts(transactions, paths, tables.read(BLACKLIST))
+    transactions, paths = tables.read(TRANSACTIONS), materialize(_counted_paths(tables))
+    document_alerts = _document_alerts(transactions, paths)
     sequence_alerts = _sequence_alerts(transactions, paths, tables.read(TERMINALS_HIST))
     alerts = document_alerts.union(sequence_alerts)
     return alerts.groupBy(*REPORTED).agg(F.sum("copies").alias("copies"))
@@ -47,24 +48,27 @@ def _counted(rows: DataFrame, name: str, *columns: str) -> DataFrame:
 
 
 def _counted_paths(tables: Tables) -> DataFrame:
-    """Per card, person and expiry dates, the number of row `paths` that connect them."""
+    """Per card, person and expiry dates: the row `paths` between them, and blacklist `listings`."""
     documents = [*PERSON, "passport_valid_to"]
     clients = as_people(Versions.ANY.read(tables, CLIENTS_HIST))
     accounts = _counted(tables.read(ACCOUNTS_HIST), "accounts", "account", "client", "valid_to")
-    return (
+    paths = (
         _counted(tables.read(CARDS_HIST), "cards", "card_num", "account")
         .join(accounts, "account")
         .join(_counted(clients, "clients", "client", *documents), "client")
         .groupBy("card_num", *documents, "valid_to")
         .agg(F.expr("sum(cards * accounts * clients) AS paths"))
     )
+    listings = (
+        tables.read(BLACKLIST)
+        .groupBy(F.col("passport_num").alias("passport"))
+        .agg(F.min("entry_date").alias("first_entry"), F.count("*").alias("listings"))
+    )
+    return lookup(paths, listings, "passport", "left")
 
 
-def _document_alerts(transactions: DataFrame, paths: DataFrame, blacklist: DataFrame) -> DataFrame:
-    listings = blacklist.groupBy(F.col("passport_num").alias("passport")).agg(
-        F.min("entry_date").alias("first_entry"), F.count("*").alias("listings")
-    )
-    owned = transactions.join(lookup(paths, listings, "passport", "left"), "card_num")
+def _document_alerts(transactions: DataFrame, paths: DataFrame) -> DataFrame:
+    owned = transactions.join(paths, "card_num")
     per_path = F.when(F.col("event_type") == BlacklistedPassport.event_type, F.col("listings"))
     alerts = raise_alerts(owned, DOCUMENT_RULES, keep=["paths", "listings"])
     return alerts.select(*REPORTED, (F.col("paths") * per_path.otherwise(1)).alias("copies"))

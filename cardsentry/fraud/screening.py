@@ -80,9 +80,14 @@ class Screening:
 
     @cached_property
     def owners(self) -> DataFrame:
-        """The people behind each card; the blacklist is read only if a rule needs it."""
+        """The people behind each card; the blacklist is read only if a rule needs it.
+
+        They are stored, so that repeated screenings share them and Spark knows their size.
+        """
         owners = card_owners(self.tables, self.versions)
-        return with_listing(owners, self.tables) if "first_entry" in self._reads else owners
+        if "first_entry" in self._reads:
+            owners = with_listing(owners, self.tables)
+        return materialize(owners)
 
     @cached_property
     def cities(self) -> DataFrame | None:
@@ -119,11 +124,3 @@ class Screening:
     @property
     def _reads(self) -> list[str]:
         return list(dict.fromkeys(column for rule in self.rules for column in rule.reads))
-
-
-class StandingScreening(Screening):
-    """A screening for many batches, which resolves the owners once and keeps them stored."""
-
-    @cached_property
-    def owners(self) -> DataFrame:
-        return materialize(super().owners)

@@ -60,9 +60,9 @@ def alerts(
         JOIN cards_{histories} c ON c.card_num = t.card_num AND {seen("c")}
         JOIN accounts_{histories} a ON a.account = c.account AND {seen("a")}
         JOIN clients_{histories} p ON client_id = client AND {seen("p")})
-    SELECT {_alert("0")} FROM owned WHERE transaction_date > passport_valid_to
+    SELECT {_alert("0")} FROM owned WHERE epoch(transaction_date - passport_valid_to) > 0
     UNION SELECT {_alert("1")} FROM owned SEMI JOIN {blacklist} USING (passport_num)
-    UNION SELECT {_alert("2")} FROM owned WHERE transaction_date >= valid_to
+    UNION SELECT {_alert("2")} FROM owned WHERE epoch(transaction_date - valid_to) >= 0
     UNION SELECT {_alert("3", "earlier_dt")} FROM owned WHERE moved AND gap_s < 8600
     UNION SELECT {_alert("4")} FROM owned WHERE probed AND tries_s <= 1200"""
 

@@ -84,7 +84,7 @@ def merged_history(
     key: str | None = None,
     tracked: list[str] | None = None,
 ) -> str:
-    """One dimension's history after a load. A null `run_time` deletes nothing."""
+    """One dimension's history after a load."""
     key, history, present = key or _KEYS[name], history or f"{name}_hist", _present(name, source)
     own = ", ".join(f"h.{column}" for column in _COLUMNS[name])
     return f"""
@@ -94,7 +94,7 @@ def merged_history(
             SELECT 1 FROM {history} h
             WHERE {CURRENT} AND {_alike([key, *(tracked or _TRACKED[name])])})),
     versions AS (
-        SELECT *, {CURRENT} AND {key} IS NOT NULL AND {run_time} IS NOT NULL
+        SELECT *, {CURRENT} AND {key} IS NOT NULL
             AND NOT EXISTS (SELECT 1 FROM {present} s WHERE s.{key} = h.{key}) AS gone
         FROM {history} h)
     SELECT {own}, effective_from,

@@ -1,25 +1,29 @@
 """An unsupervised score of how unusual an operation is for its card."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.models.habits import TRAITS, Habits, described
+from cardsentry.models.habits import SURPRISES, Habits, described, in_sequence
 from cardsentry.schemas import OPERATION
 
-# Log amounts are taken to follow Student's t with this many degrees of freedom. Its heavy tail
-# keeps one absurd amount from drowning all other signs.
-_FREEDOM = 4
+# The standard deviation of the standard logistic distribution.
+_LOGISTIC_DEVIATION = math.pi / math.sqrt(3)
 
 
 def anomaly_scores(transactions: DataFrame, cities: DataFrame) -> DataFrame:
     """Score each distinct transaction by its total surprise under its card's habits.
 
-    The surprises at a high amount, the hour, the kind of operation and the city are all negative
-    log chances, so they add up and compare across cards.
+    The surprises at the amount, pace, hour, kind of operation and city are all negative log
+    chances, so they add up and compare across cards. For the amount it is the chance of one at
+    least as high, with log amounts taken to be logistic: like normal, but with heavier tails.
     """
-    operations = described(transactions.select(*OPERATION).distinct(), cities)
-    compared = Habits.learn(operations).compare(operations, was_learned=F.lit(True))
-    excess = F.greatest("amount_excess", F.lit(0.0))
-    amount_surprise = (_FREEDOM + 1) / 2 * F.log1p(excess * excess / _FREEDOM)
-    anomaly = amount_surprise + sum(F.col(f"{name}_surprise") for name in ("city", *TRAITS))
+    transactions = transactions.select(*OPERATION)
+    habits = Habits.learn(described(transactions.distinct(), cities))
+    compared = habits.compare(in_sequence(transactions, cities), was_learned=F.lit(True))
+    excess = F.col("amount_excess") * _LOGISTIC_DEVIATION
+    # ln(1 + exp(excess)), in a form that can't overflow.
+    amount_surprise = F.greatest(excess, F.lit(0.0)) + F.log1p(F.exp(-F.abs(excess)))
+    anomaly = sum(map(F.col, SURPRISES), amount_surprise)
     return compared.select("transaction_id", "card_num", anomaly.alias("anomaly"))

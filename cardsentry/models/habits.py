@@ -1,4 +1,4 @@
-"""What is usual for a card: its amounts, hours, kinds of operation and home city.
+"""What is usual for a card: its amounts, pace, hours, kinds of operation and home city.
 
 Habits are plain counts and sums, which tasks add up before the shuffle. No verdict is used.
 """
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.owners import with_city
+from cardsentry.fraud.screening import card_sequencer
 from cardsentry.functions.banking import DEPOSIT, PAYMENT, WITHDRAW, is_rejected, one_if
+from cardsentry.functions.times import DAY_S, seconds_between
 from cardsentry.operators.joins import lookup
 from cardsentry.session import materialize
 
@@ -18,6 +20,7 @@ _BAND_HOURS = 3
 
 # The categorical traits of an operation, and how many values each has.
 TRAITS = {"hour_band": 24 // _BAND_HOURS, "kind": 2 * (len(_TYPES) + 1)}
+SURPRISES = [f"{name}_surprise" for name in ("city", "pace", *TRAITS)]
 
 # The habits of all cards together count as this many of a card's own operations, so that a new
 # card is judged by them and a busy one by its own.
@@ -44,6 +47,17 @@ def described(transactions: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def in_sequence(transactions: DataFrame, cities: DataFrame) -> DataFrame:
+    """The distinct transactions, `described`, with the card's previous one and `gap_s` since it."""
+    recalled = ["transaction_date", "amount", "oper_result", "terminal_city"]
+    sequencer = card_sequencer(transactions)
+    return (
+        sequencer.with_previous(described(transactions, cities), recalled, drop_copies=True)
+        .withColumn("prev1", F.when(F.col("card_num").isNotNull(), F.col("prev1")))
+        .withColumn("gap_s", seconds_between("prev1.transaction_date", "transaction_date"))
+    )
+
+
 @dataclass(frozen=True)
 class Habits:
     """Totals of described operations: a row for each of the `cards`, and one for `everyone`."""
@@ -58,21 +72,25 @@ class Habits:
         for trait, size in TRAITS.items():
             totals |= {f"{trait}_{i}": f"count_if({trait} = {i})" for i in range(size)}
         sums = [F.sum(name).alias(name) for name in totals]
+        period = [F.min("since").alias("since"), F.max("until").alias("until")]
         cards = materialize(
-            operations.groupBy("card_num", "terminal_city")
-            .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+            operations.withColumns(dict.fromkeys(["since", "until"], F.col("transaction_date")))
+            .groupBy("card_num", "terminal_city")
+            .agg(*period, *(F.expr(f"{total} AS {name}") for name, total in totals.items()))
             .groupBy("card_num")
-            .agg(F.max(F.struct("n", "terminal_city")).alias("home"), *sums)
+            .agg(*period, *sums, F.max(F.struct("n", "terminal_city")).alias("home"))
             .withColumn("scatter", F.expr("greatest(squares - amounts * amounts / n, 0)"))
         )
-        return cls(cards, cards.agg(F.sum("scatter").alias("scatter"), *sums).fillna(0).first())
+        period_s = seconds_between(F.min("since"), F.max("until")).alias("period_s")
+        everyone = cards.agg(period_s, F.sum("scatter").alias("scatter"), *sums)
+        return cls(cards, everyone.fillna(0).first())
 
     def compare(self, operations: DataFrame, was_learned: Column) -> DataFrame:
-        """Add how each `described` operation departs from its card's habits.
+        """Add how each operation from `in_sequence` departs from its card's habits.
 
-        `amount_excess` is in standard deviations. `city_surprise` and each `<trait>_surprise` are
-        the negative logarithm of a chance. An operation that `was_learned` is left out of its own
-        card's counts, so that it can't vouch for itself; `known_operations` are the rest.
+        `amount_excess` is in standard deviations, and each of `SURPRISES` is the negative logarithm
+        of a chance. An operation that `was_learned` is left out of its own card's counts, so that
+        it can't vouch for itself; `known_operations` are the rest.
         """
         own = one_if(was_learned & F.col("n").isNotNull())
         known = F.coalesce("n", F.lit(0)) - own
@@ -93,10 +111,14 @@ class Habits:
         variance = blended(F.col("scatter"), overall("scatter")) + _LEAST_VARIANCE
         is_away = F.col("terminal_city") != F.col("home.terminal_city")
         away_chance = blended(known - F.col("home.n"), 0.5, weight=1)
+        # Were operations to come at random at the card's rate, one would come this soon this often.
+        per_second = (known + 1) / max(self.everyone["period_s"], DAY_S)
+        haste_chance = -F.expm1(-per_second * (F.col("gap_s") + 1))
         departures = {
             "known_operations": known,
             "amount_excess": (amount - usual_amount) / F.sqrt(variance),
             "city_surprise": F.when(is_away, -F.ln(away_chance)).otherwise(0.0),
+            "pace_surprise": F.coalesce(-F.ln(haste_chance), F.lit(0.0)),
             **{f"{trait}_surprise": surprise(trait) for trait in TRAITS},
         }
         compared = lookup(operations, self.cards, "card_num", "left").withColumns(departures)

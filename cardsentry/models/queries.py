@@ -18,7 +18,7 @@ def fraud_score_model(
     tables, model_folder = TableFolder(spark, sf_dir), scratch_folder(spark)
     rows = materialize(scoring.examples(tables.read(TRANSACTIONS), terminal_cities(tables), cutoff))
     scoring.train(rows, model_folder)
-    return scoring.score(rows.where("NOT is_past"), model_folder)
+    return scoring.score(rows.where("label IS NULL"), model_folder)
 
 
 def transaction_anomaly_score(spark: SparkSession, sf_dir: str) -> DataFrame:

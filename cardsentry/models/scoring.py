@@ -10,28 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.rules import AmountProbing, ImpossibleTravel
-from cardsentry.fraud.screening import card_sequencer
 from cardsentry.functions.banking import DEPOSIT, REJECT, WITHDRAW, is_rejected, one_if
-from cardsentry.functions.times import DAY_S, moment, seconds_between
-from cardsentry.models.habits import Habits, described
+from cardsentry.functions.times import DAY_S, moment
+from cardsentry.models.habits import SURPRISES, Habits, described, in_sequence
 from cardsentry.schemas import OPERATION
 
 # Amounts further than this many standard deviations from the usual are treated alike.
 _EXCESS_LIMIT = 4.0
 _REGULARIZATION = 0.001
+# Each iteration is a pass over the examples, and later ones hardly change the ranking.
+_ITERATIONS = 20
 
 
 def _features() -> dict[str, Column]:
-    gap_s = seconds_between("prev1.transaction_date", "transaction_date")
+    gap_s = F.col("gap_s")
     is_withdrawal = F.col("oper_type") == WITHDRAW
     is_retry = (F.col("prev1.oper_result") == REJECT) & (gap_s <= AmountProbing.limit_s)
     hour_angle = F.radians(F.hour("transaction_date") * 15)
     return {
         "log_amount": F.col("log_amount"),
         "amount_excess": F.tanh(F.col("amount_excess") / _EXCESS_LIMIT),
-        "hour_band_surprise": F.col("hour_band_surprise"),
-        "kind_surprise": F.col("kind_surprise"),
-        "city_surprise": F.col("city_surprise"),
+        **{name: F.col(name) for name in SURPRISES},
         "card_activity": F.log1p("known_operations"),
         "hour_sin": F.sin(hour_angle),
         "hour_cos": F.cos(hour_angle),
@@ -47,7 +46,7 @@ def _features() -> dict[str, Column]:
 
 
 def examples(transactions: DataFrame, cities: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each distinct transaction's features, whether it `is_past`, and if so its `label`.
+    """The features of judged transactions before `cutoff`, with a `label`, and of all later ones.
 
     Nothing leaks from the future: verdicts from `cutoff` on are dropped first, habits are learned
     before it, and the other features look only at the card's previous operation.
@@ -56,14 +55,9 @@ def examples(transactions: DataFrame, cities: DataFrame, cutoff: datetime) -> Da
     label = F.when(is_past, F.col("confirmed_fraud").cast("double")).alias("label")
     known = transactions.select(*OPERATION, label)
     habits = Habits.learn(described(known.where(is_past).distinct(), cities))
-
-    recalled = ["transaction_date", "amount", "oper_result", "terminal_city"]
-    sequencer = card_sequencer(transactions)
-    rows = sequencer.with_previous(described(known, cities), recalled, drop_copies=True)
-    rows = rows.withColumn("prev1", F.when(F.col("card_num").isNotNull(), F.col("prev1")))
+    rows = in_sequence(known, cities).where(~is_past | F.col("label").isNotNull())
     features = (value.cast("float").alias(name) for name, value in _features().items())
-    compared = habits.compare(rows, was_learned=is_past)
-    return compared.select("transaction_id", is_past.alias("is_past"), "label", *features)
+    return habits.compare(rows, was_learned=is_past).select("transaction_id", "label", *features)
 
 
 def train(rows: DataFrame, model_folder: str) -> None:
@@ -77,7 +71,7 @@ def train(rows: DataFrame, model_folder: str) -> None:
         labelled = rows.sparkSession.range(1).select(*(F.lit(0.0).alias(c) for c in labelled.columns))
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=_REGULARIZATION),
+        LogisticRegression(family="binomial", regParam=_REGULARIZATION, maxIter=_ITERATIONS),
     ]
     Pipeline(stages=stages).fit(labelled).save(model_folder)
 

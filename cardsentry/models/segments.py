@@ -35,10 +35,10 @@ def card_usage(transactions: DataFrame) -> DataFrame:
 def segment_cards(transactions: DataFrame, segments: int = 4) -> DataFrame:
     """Each card's usage and its `segment`, found by k-means over the standardized measures."""
     cards = materialize(card_usage(transactions))
-    count, means, deviations = cards.agg(
-        F.count("*"), F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev_pop, MEASURES))
+    means, deviations = cards.agg(
+        F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev_pop, MEASURES))
     ).first()
-    if count == 0:
+    if all(deviation is None or deviation <= _NOISE for deviation in deviations):
         return cards.withColumn("segment", F.lit(0))
 
     standardized = (

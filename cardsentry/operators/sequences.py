@@ -8,8 +8,10 @@ shuffle and lent to the slice. Results are exact wherever the cuts fall: the sam
 how even the tasks are. Without hot keys every method is a plain window.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from cardsentry.session import shuffle_partitions
 
 MIN_SLICE_SETTING = "spark.cardsentry.minSliceRows"
 MIN_SLICE_ROWS = 50_000
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
+MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 40
 
 _SLICE = "_slice"
@@ -31,12 +34,14 @@ _BORROWED = "_borrowed"
 class _Cuts:
     """Where hot keys are cut: a sorted array literal of (key hash, order columns) structs.
 
-    There are about `SLICES_PER_TASK` cuts per shuffle partition at most, however large the data.
+    Slices grow with the data, so there are never many more than `MAX_SLICES` cuts. `has_pile`
+    says that some rows with equal key and order are too many for one slice.
     """
 
     points: Column
     count: int
     hot_hashes: list[int]
+    has_pile: bool
 
     def passed(self, is_passed: Callable[[Column], Column]) -> Column:
         """How many leading cuts satisfy `is_passed`, found by binary search."""
@@ -70,10 +75,9 @@ class Sequencer:
         """
         spark = rows.sparkSession
         total = rows.count()
-        slice_rows = max(
-            int(spark.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS))),
-            total // (SLICES_PER_TASK * shuffle_partitions(spark)),
-        )
+        slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+        least_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
+        slice_rows = max(least_rows, total // slices)
         if total <= slice_rows:
             return cls(keys, order)
 
@@ -81,16 +85,16 @@ class Sequencer:
         sample = rows.select(F.xxhash64(*keys).alias("_key"), *order).sample(step / slice_rows, 1)
         place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
         points = F.sort_array(F.collect_set(F.struct("_key", *order)))
-        text, count, hot_hashes = (
+        text, count, hot_hashes, picked = (
             sample.withColumn("_ends_slice", place % step == 0)
             .where("_ends_slice")
-            .agg(F.to_json(points), F.size(points), F.collect_set("_key"))
+            .agg(F.to_json(points), F.size(points), F.collect_set("_key"), F.count("*"))
             .first()
         )
         if not count:
             return cls(keys, order)
         literal = F.from_json(F.lit(text), ArrayType(sample.schema))
-        return cls(keys, order, _Cuts(literal, count, hot_hashes))
+        return cls(keys, order, _Cuts(literal, count, hot_hashes, has_pile=picked > count))
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window of one key's slice, optionally divided further by `within`."""
@@ -103,14 +107,15 @@ class Sequencer:
 
         With `drop_copies`, rows that are equal in key and order are copies and count once.
         """
-        framed = self._with_borrowed(rows, lambda hot: self._edges(hot, depth), drop_copies)
+        lend = partial(self._edges, depth=depth, drop_copies=drop_copies)
+        framed = self._with_borrowed(rows, lend, drop_copies)
         values, window = F.struct(*columns), self.window()
         previous = {f"prev{n}": F.lag(values, n).over(window) for n in range(1, depth + 1)}
         return self._own(framed.withColumns(previous))
 
     def with_next(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add a struct `next` with `columns` of the key's following row."""
-        framed = self._with_borrowed(rows, lambda hot: self._edges(hot, 1, backwards=True))
+        framed = self._with_borrowed(rows, partial(self._edges, backwards=True))
         return self._own(framed.withColumn("next", F.lead(F.struct(*columns)).over(self.window())))
 
     def with_earlier_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -150,14 +155,15 @@ class Sequencer:
         """
 
         def lend(hot: DataFrame) -> DataFrame:
-            latest = self._edges(hot.select(*self._groups, *self.order, *by), 1)
-            totals = self._recent_totals(hot, span_s, measures, by)
+            latest = self._edges(hot.select(*self._groups, *self.order, *by))
+            counted = hot.distinct() if drop_copies else hot
+            totals = self._recent_totals(counted, span_s, measures, by)
             return totals.unionByName(latest, allowMissingColumns=True)
 
         return self._own(compute(self._with_borrowed(rows, lend, drop_copies)))
 
     def join(self, rows: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """Join sequenced rows to a dimension on the keys, without shuffling the rows again.
+        """Join sequenced rows to a dimension on the keys, without shuffling or sorting them again.
 
         The dimension's rows for a hot key are repeated once per slice.
         """
@@ -166,7 +172,7 @@ class Sequencer:
             last = self.cuts.passed(lambda cut: cut["_key"] <= self._hash)
             slices = F.when(self._is_hot, F.sequence(first, last)).otherwise(F.lit([0]))
             dimension = dimension.withColumn(_SLICE, F.explode(slices))
-        return self._sliced(rows).join(dimension, self._groups, how)
+        return self._sliced(rows).join(dimension.hint("merge"), self._groups, how)
 
     @property
     def _groups(self) -> list[str]:
@@ -192,37 +198,40 @@ class Sequencer:
         self, rows: DataFrame, lend: Callable[[DataFrame], DataFrame], drop_copies: bool = False
     ) -> DataFrame:
         """Slice the rows and add what `lend` makes of the hot keys' rows for other slices."""
-        rows = self._sliced(rows)
-        position = F.struct(*self.order)
-        is_copy = position.eqNullSafe(F.lag(position).over(self.window()))
+        if drop_copies and self.cuts is not None and self.cuts.has_pile:
+            # Copies of one row can't be cut apart, so each task drops them before the shuffle.
+            rows = rows.distinct()
         if self.cuts is not None:
-            hot = rows.where(self._is_hot)
-            if drop_copies:
-                # Copies of one row can't be cut apart, so hot keys lose theirs before the shuffle.
-                hot = hot.distinct()
-                rows = rows.where(~self._is_hot).unionByName(hot)
-                is_copy = is_copy & ~self._is_hot
-            borrowed = lend(hot).withColumn(_BORROWED, F.lit(True))
+            rows = self._sliced(rows)
+            borrowed = lend(rows.where(self._is_hot)).withColumn(_BORROWED, F.lit(True))
             rows = rows.unionByName(borrowed, allowMissingColumns=True)
-        if drop_copies:
-            rows = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-        return rows
+        if not drop_copies:
+            return rows
+        signs = [F.lag(column).over(self.window()).eqNullSafe(F.col(column)) for column in self.order]
+        if self.cuts is not None:
+            signs.append(F.col(_BORROWED).isNull())
+        marked = rows.withColumn("_is_copy", reduce(operator.and_, signs))
+        return marked.where("NOT _is_copy").drop("_is_copy")
 
     def _own(self, framed: DataFrame) -> DataFrame:
         if self.cuts is None:
             return framed
         return framed.where(F.col(_BORROWED).isNull()).drop(_BORROWED)
 
-    def _edges(self, hot: DataFrame, depth: int, backwards: bool = False) -> DataFrame:
+    def _edges(
+        self, hot: DataFrame, depth: int = 1, backwards: bool = False, drop_copies: bool = False
+    ) -> DataFrame:
         """Address each slice's last `depth` rows to the slices that start within `depth` rows."""
         onward, inward = (F.desc, F.asc) if backwards else (F.asc, F.desc)
         from_edge = Window.partitionBy(*self._groups).orderBy(*map(inward, self.order))
+        place = (F.dense_rank() if drop_copies else F.row_number()).over(from_edge)
+        # Spark applies this limit within each task too, so only the edges are shuffled.
+        edges = hot.withColumn("_place", place).where(F.col("_place") <= depth).distinct()
+
         ahead = Window.partitionBy(*self.keys).orderBy(*map(onward, self.order))
         borrowers = F.collect_set(_SLICE).over(ahead.rowsBetween(1, depth))
         return (
-            hot.withColumn("_place", F.row_number().over(from_edge))
-            .where(F.col("_place") <= depth)
-            .withColumn("_borrowers", F.array_remove(borrowers, F.col(_SLICE)))
+            edges.withColumn("_borrowers", F.array_remove(borrowers, F.col(_SLICE)))
             .withColumn(_SLICE, F.explode("_borrowers"))
             .drop("_place", "_borrowers")
         )

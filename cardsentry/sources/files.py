@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from io import BufferedReader
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -64,17 +64,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.uri = paths.qualified(spark, path)
-        filesystem, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
+        self.path = paths.qualified(spark, path)
+        uri = re.sub(r"^s3[an]:", "s3:", quote(self.path, safe="/:@"))
+        filesystem, root = fs.FileSystem.from_uri(uri)
         self._tree = fs.SubTreeFileSystem(root, filesystem)
 
     def contains(self, other: "Folder") -> bool:
         """Whether `other` is this folder or lies below it."""
-        return f"{other.uri}/".startswith(f"{self.uri}/")
+        return f"{other.path}/".startswith(f"{self.path}/")
 
     def relative(self, path: Column) -> Column:
         """A full path, as Spark's file sources report it, made relative to this folder."""
-        return F.substr(path, F.lit(len(unquote(self.uri)) + 2))
+        return F.substr(path, F.lit(len(self.path) + 2))
 
     def listing(self) -> DataFrame:
         """All files at any depth: file_path, size_bytes, modified_s. Tasks share the subfolders."""
@@ -120,6 +121,7 @@ class Folder:
 
     def write(self, files: DataFrame) -> int:
         """Write each row's `content` to its `file_path` and return the number of files."""
+        self._tree.base_fs.create_dir(self._tree.base_path)
         write = partial(_write, self._tree)
         return for_each_file(files, write, ["file_path", "content"], "path string").count()
 
@@ -130,7 +132,7 @@ class Folder:
         file is overwritten: if a name is taken, a number goes before the suffix.
         """
         if not self._tree.base_fs.equals(target._tree.base_fs):
-            raise ValueError(f"{target.uri} is not on the same file system as {self.uri}")
+            raise ValueError(f"{target.path} is not on the same file system as {self.path}")
         move = partial(_move, self._tree, target._tree, suffix)
         return for_each_file(spread(files), move, ["file_path"], "path string").count()
 

@@ -101,7 +101,7 @@ class LandingFolder(Landing):
         """Move the files to the archive at `path`, where no later run finds them; count them."""
         archive = Folder(self.folder.spark, path)
         if self.folder.contains(archive):
-            raise ValueError(f"the archive {archive.uri} must lie outside the landing folder")
+            raise ValueError(f"the archive {archive.path} must lie outside the landing folder")
         return self.folder.move(self.files, archive, ARCHIVE_SUFFIX)
 
 

@@ -24,6 +24,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as a full URI, which means the same on every machine."""
+    """`path` with its scheme and root, so that it means the same on every machine."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return filesystem.makeQualified(location).toString()

@@ -10,11 +10,12 @@ from cardsentry.fraud.rules import (
     BlacklistedPassport,
     ImpossibleTravel,
 )
-from cardsentry.fraud.screening import CARD_ORDER, StandingScreening, card_sequencer, raise_alerts
+from cardsentry.fraud.screening import CARD_ORDER, Screening, card_sequencer, raise_alerts
 from cardsentry.functions.times import day_of, moment
 from cardsentry.functions.versions import OPEN_END
 from cardsentry.operators.joins import lookup
 from cardsentry.schemas import ALERTS, BLACKLIST, OPERATION, TIME, TRANSACTIONS, Table
+from cardsentry.session import materialize
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.job import StreamJob
 from cardsentry.streaming.keyed import Horizon, KeyedJob, unstored
@@ -36,7 +37,7 @@ class DocumentAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.screening = StandingScreening(warehouse, DOCUMENT_RULES)
+        self.screening = Screening(warehouse, DOCUMENT_RULES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("card_num", *CARD_ORDER)
@@ -60,7 +61,7 @@ class TravelAlerts(KeyedJob):
     def __init__(self, warehouse: Warehouse, rule: ImpossibleTravel = ImpossibleTravel()):
         super().__init__(warehouse)
         self.rule = rule
-        self.screening = StandingScreening(warehouse, [rule])
+        self.screening = Screening(warehouse, [rule])
 
     def revise(self, new: DataFrame, horizon: Horizon, token: str) -> None:
         reach = horizon.moved_back(self.rule.limit_s)
@@ -87,7 +88,7 @@ class ProbingAlerts(KeyedJob):
     def __init__(self, warehouse: Warehouse, rule: AmountProbing = AmountProbing()):
         super().__init__(warehouse)
         self.rule = rule
-        self.screening = StandingScreening(warehouse, [rule])
+        self.screening = Screening(warehouse, [rule])
         self.fields = [*CARD_ORDER, *self.columns]
         operation = f"struct<{', '.join(f'{name}: {OPERATION[name]}' for name in self.fields)}>"
         self.tries = Table(
@@ -144,7 +145,7 @@ class BlacklistRescreen(StreamJob):
         known = first_listings(self.warehouse.read(self.entries))
         newly_listed = first_listings(batch).join(known, "passport", "left_anti")
         if not newly_listed.isEmpty():
-            suspects = lookup(card_owners(self.warehouse), newly_listed, "passport")
+            suspects = materialize(lookup(card_owners(self.warehouse), newly_listed, "passport"))
             owned = self.warehouse.read(TRANSACTIONS).join(suspects, "card_num")
             alerts = raise_alerts(owned, [BlacklistedPassport()]).distinct()
             self.warehouse.append(self.table, alerts, token)
