@@ -24,9 +24,7 @@ def exposure(tables: Tables) -> DataFrame:
 
     amount, since = F.col("amount"), F.col("since")
     totals = (
-        tables.read(TRANSACTIONS)
-        .where(is_successful())
-        .join(cards, "card_num")
+        lookup(tables.read(TRANSACTIONS).where(is_successful()), cards, "card_num")
         .withColumn("since", F.col("transaction_date") >= midnight("first_entry"))
         .select("passport", "transaction_id", "amount", "since")
         .distinct()
@@ -74,7 +72,7 @@ def expiring(tables: Tables, first_day: date, last_day: date) -> DataFrame:
         Versions.CURRENT.read(tables, table) for table in (CARDS_HIST, ACCOUNTS_HIST, CLIENTS_HIST)
     )
     cards = cards.select("account", "card_num").distinct()
-    client_cards = accounts.select("account", "client").distinct().join(cards, "account")
+    client_cards = lookup(accounts.select("account", "client").distinct(), cards, "account")
 
     documents = (
         clients.selectExpr("'passport'", "client_id", "passport_valid_to")

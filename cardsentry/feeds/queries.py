@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsentry.feeds import BLACKLIST_FEED, TERMINALS_FEED, TRANSACTIONS_FEED, deliveries, upkeep
+from cardsentry.feeds.feed import Feed
+from cardsentry.feeds.transactions import conflicting_lines
 from cardsentry.schemas import BLACKLIST, CLIENTS_HIST, LANDING_FILES, TRANSACTIONS
-from cardsentry.session import scratch_folder
+from cardsentry.session import materialize, run_side_by_side, scratch_folder
 from cardsentry.sources.files import Folder
 from cardsentry.sources.landing import LandingFolder, LandingTable, unpack
 from cardsentry.sources.tables import TableFolder
@@ -17,6 +20,12 @@ def _landing(spark: SparkSession, sf_dir: str) -> LandingTable:
     return LandingTable.of(TableFolder(spark, sf_dir).read(LANDING_FILES))
 
 
+def _quarantine(spark: SparkSession, sf_dir: str, feed: Feed) -> DataFrame:
+    warehouse = Warehouse.scratch(spark, sf_dir)
+    feed.set_aside(warehouse, feed.read(_landing(spark, sf_dir)))
+    return warehouse.read(feed.quarantine)
+
+
 def discover_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The files of the three feeds at any depth, each with the date from its name."""
     return _landing(spark, sf_dir).files.select("file_path", "feed", "file_date", "size_bytes")
@@ -50,9 +59,23 @@ def load_blacklist_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def transactions_feed_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the ill-formed transaction lines and return them with place and reason."""
-    warehouse = Warehouse.scratch(spark, sf_dir)
-    TRANSACTIONS_FEED.set_aside(warehouse, TRANSACTIONS_FEED.read(_landing(spark, sf_dir)))
-    return warehouse.read(TRANSACTIONS_FEED.quarantine).where("line_no IS NOT NULL")
+    return _quarantine(spark, sf_dir, TRANSACTIONS_FEED).where("line_no IS NOT NULL")
+
+
+def workbook_feed_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine the bad terminal and blacklist workbooks and rows; return them with reasons."""
+
+    def rejects(feed: Feed) -> DataFrame:
+        return _quarantine(spark, sf_dir, feed).select(F.lit(feed.name).alias("feed"), "*")
+
+    terminals, blacklist = run_side_by_side(spark, rejects, [TERMINALS_FEED, BLACKLIST_FEED])
+    return terminals.union(blacklist)
+
+
+def conflicting_transaction_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields of waiting lines that a load would drop as repeats although they differ."""
+    rows = materialize(TRANSACTIONS_FEED.read(_landing(spark, sf_dir)))
+    return conflicting_lines(rows, TableFolder(spark, sf_dir).read(TRANSACTIONS))
 
 
 def ingest_landing_folder(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ These statements favour directness over scale. SQL can't open workbooks, and it
 only if they are valid UTF-8.
 """
 
+from cardsentry.schemas import OPERATION
+
 _FILES = r"""(
     SELECT *,
         CASE WHEN name GLOB 'transactions_*.txt' THEN 'transactions'
@@ -51,14 +53,31 @@ FROM {_FILES}"""
 TRANSACTIONS_FEED_REJECTS = f"""
 SELECT file_path, line_no, reason, line FROM {_LINES} WHERE reason IS NOT NULL"""
 
+_VALID = f"""(
+    SELECT file_path, line_no, f[1] AS transaction_id, f[2]::TIMESTAMP AS transaction_date,
+        replace(nullif(f[3], ''), ',', '.')::DECIMAL(18, 2) AS amount,
+        nullif(f[4], '') AS card_num, nullif(f[5], '') AS oper_type,
+        nullif(f[6], '') AS oper_result, nullif(f[7], '') AS terminal, file_date
+    FROM {_LINES} WHERE reason IS NULL)"""
+
 LOAD_TRANSACTIONS_FEED = f"""
-SELECT f[1] AS transaction_id, f[2]::TIMESTAMP AS transaction_date,
-    replace(nullif(f[3], ''), ',', '.')::DECIMAL(18, 2) AS amount,
-    nullif(f[4], '') AS card_num, nullif(f[5], '') AS oper_type, nullif(f[6], '') AS oper_result,
-    nullif(f[7], '') AS terminal, file_date
-FROM {_LINES}
-WHERE reason IS NULL AND f[1] NOT IN (SELECT t.transaction_id FROM fact_transactions t)
-QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY file_date, file_path, line_no) = 1"""
+SELECT * EXCLUDE (file_path, line_no)
+FROM {_VALID} ANTI JOIN fact_transactions USING (transaction_id)
+QUALIFY row_number() OVER (
+    PARTITION BY transaction_id ORDER BY file_date, file_path, line_no) = 1"""
+
+
+def _conflicts_in(column: str) -> str:
+    return f"""
+    SELECT file_path, line_no, transaction_id, '{column}' AS column_name,
+        kept.{column}::VARCHAR AS kept_value, sent.{column}::VARCHAR AS dropped_value
+    FROM sent JOIN kept USING (transaction_id) WHERE kept.{column} IS DISTINCT FROM sent.{column}"""
+
+
+CONFLICTING_TRANSACTION_LINES = f"""
+WITH sent AS {_VALID},
+kept AS (SELECT * EXCLUDE confirmed_fraud FROM fact_transactions UNION ({LOAD_TRANSACTIONS_FEED}))
+{" UNION ALL ".join(map(_conflicts_in, OPERATION))}"""
 
 DEDUPLICATE_TRANSACTIONS = """
 SELECT *, count(*) AS copies, transaction_date::DATE AS transaction_day

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.feeds.feed import Feed
+from cardsentry.functions.versions import differences
+from cardsentry.operators.joins import lookup
 from cardsentry.operators.picks import least_per_key
 from cardsentry.schemas import MONEY, OPERATION, TIME, TRANSACTIONS
 from cardsentry.sources.landing import Landing
@@ -63,3 +65,22 @@ def in_id_range(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """
     least, greatest = arrived.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     return stored.where(F.col("transaction_id").between(least, greatest))
+
+
+def conflicting_lines(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each field in which a parsed line differs from the row that stands for its id after a load.
+
+    A load drops a line with a known id without a word. That is right for a resent line, but it
+    loses a correction, or another branch's operation that happens to have the same id.
+    """
+    valid = rows.where("reason IS NULL")
+    fields = [name for name in OPERATION if name != "transaction_id"]
+    known = in_id_range(stored, valid).select(*OPERATION).distinct()
+    standing = known.union(TransactionsFeed().unseen(valid, stored).select(*OPERATION))
+    pairs = lookup(
+        valid.select("file_path", "line_no", "transaction_id", F.struct(fields).alias("sent")),
+        standing.select("transaction_id", F.struct(fields).alias("kept")),
+        "transaction_id",
+    )
+    found = pairs.select("file_path", "line_no", "transaction_id", differences("kept", "sent", fields))
+    return found.withColumnsRenamed({"old_value": "kept_value", "new_value": "dropped_value"})

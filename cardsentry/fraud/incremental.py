@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.rules import SEQUENCE_RULES
-from cardsentry.fraud.screening import Screening
+from cardsentry.fraud.screening import Screening, card_sequencer
 from cardsentry.functions.banking import is_rejected
 from cardsentry.functions.times import moment, shifted
 from cardsentry.operators.joins import lookup, missing_from
@@ -40,8 +40,8 @@ def context_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("card_num")
         .agg(shifted(F.least(F.max("_first"), F.max("_rejected")), -REACH_S).alias("_horizon"))
     )
-    near = stored.join(materialize(horizons), "card_num").where("transaction_date >= _horizon")
-    return near.select(*stored.columns)
+    is_near = F.col("transaction_date") >= F.col("_horizon")
+    return lookup(stored, materialize(horizons), "card_num", "left_semi", is_near)
 
 
 def alert_changes(screening: Screening, stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -53,12 +53,14 @@ def alert_changes(screening: Screening, stored: DataFrame, arrived: DataFrame) -
     context = context_of(arrived, stored).withColumn("is_new", F.lit(False))
     affected = materialize(context.union(arrived.withColumn("is_new", F.lit(True))))
 
-    before = screening.alerts(affected.where("NOT is_new")).withColumn("side", F.lit(WITHDRAWN))
-    after = screening.alerts(affected).withColumn("side", F.lit(ADDED))
+    sequencer = card_sequencer(affected)
+    before = screening.alerts(affected.where("NOT is_new"), sequencer=sequencer)
+    after = screening.alerts(affected, sequencer=sequencer)
     return (
-        before.union(after)
+        before.withColumn("gain", F.lit(-1))
+        .union(after.withColumn("gain", F.lit(1)))
         .groupBy(*ALERTS.columns)
-        .agg(F.sum(F.when(F.col("side") == ADDED, 1).otherwise(-1)).alias("gain"))
+        .agg(F.sum("gain").alias("gain"))
         .where("gain <> 0")
         .withColumn("change_type", F.when(F.col("gain") > 0, ADDED).otherwise(WITHDRAWN))
         .select("change_type", *ALERTS.columns)
@@ -66,13 +68,20 @@ def alert_changes(screening: Screening, stored: DataFrame, arrived: DataFrame) -
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Rewrite the days of the alert table that `changes` touch. Doing so again changes nothing."""
-    first, last = changes.agg(F.min("report_dt"), F.max("report_dt")).first()
-    if first is None:
+    """Apply `changes` to the alert table in one write. Doing so again changes nothing.
+
+    Only withdrawals make it necessary to rewrite stored days.
+    """
+    withdrawn, added = (changes.where(F.col("change_type") == kind) for kind in (WITHDRAWN, ADDED))
+    days = dict(changes.groupBy("change_type").agg(F.collect_set("report_dt")).collect())
+    stored, day = warehouse.read(ALERTS), F.col("report_dt")
+    new = missing_from(ALERTS.conform(added), stored.where(day.isin(days.get(ADDED, []))))
+    if WITHDRAWN not in days:
+        warehouse.append(ALERTS, new)
         return
-    touched = warehouse.read(ALERTS).where(F.col("report_dt").between(first, last))
-    added = changes.where(F.col("change_type") == ADDED).select(*ALERTS.columns)
-    warehouse.replace_days(ALERTS, missing_from(touched, changes).union(added), first, last)
+    first, last = min(days[WITHDRAWN]), max(days[WITHDRAWN])
+    kept = missing_from(stored.where(day.between(first, last)), withdrawn)
+    warehouse.replace_days(ALERTS, kept.union(new), first, last)
 
 
 def screen_newest_file(warehouse: Warehouse) -> DataFrame:

@@ -72,7 +72,7 @@ def card_owners(tables: Tables, versions: Versions = Versions.ANY) -> DataFrame:
     accounts = versions.read(tables, ACCOUNTS_HIST).groupBy("account", "client", *period)
     people = as_people(versions.read(tables, CLIENTS_HIST)).groupBy("client", *PERSON, *period)
 
-    link = intersect_versions if period else DataFrame.join
+    link = intersect_versions if period else lookup
     holders = link(accounts.agg(account_end), people.agg(passport_end), "client")
     paths = link(cards.where("card_num IS NOT NULL"), holders, "account")
     return paths.groupBy("card_num", *PERSON, *period).agg(passport_end, account_end)
@@ -103,8 +103,6 @@ def terminal_cities(tables: Tables, versions: Versions = Versions.ANY) -> DataFr
 
 def with_city(transactions: DataFrame, cities: DataFrame) -> DataFrame:
     """Add each transaction's `terminal_city` from `terminal_cities`, or null. No row is doubled."""
-    if "effective_from" not in cities.columns:
-        return lookup(transactions, cities, "terminal", "left")
-    matches = (F.col("terminal") == F.col("_terminal")) & covers(F.col("transaction_date"))
-    located = lookup(transactions, cities.withColumnRenamed("terminal", "_terminal"), matches, "left")
-    return located.select(*transactions.columns, "terminal_city")
+    in_period = covers(F.col("transaction_date")) if "effective_from" in cities.columns else None
+    located = lookup(transactions, cities, "terminal", "left", in_period)
+    return located.drop("effective_from", "effective_to")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.defaults import RUN_TIME
-from cardsentry.fraud import enrichment, incremental, repeats, report, rules
+from cardsentry.fraud import enrichment, incremental, renewals, repeats, report, rules
 from cardsentry.fraud.owners import Versions
 from cardsentry.fraud.screening import Screening
 from cardsentry.history.marks import read_mark
@@ -71,6 +71,11 @@ def alerts_missed_by_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
     return incremental.missed_by_mark(tables, read_mark(tables, report.REPORT_MARK))
 
 
+def stale_expiry_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expiry alerts that are false, because the bank has renewed the passport or the account."""
+    return renewals.stale_alerts(TableFolder(spark, sf_dir))
+
+
 def fraud_report_publish(
     spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -52,10 +52,9 @@ def _counted_paths(tables: Tables) -> DataFrame:
     documents = [*PERSON, "passport_valid_to"]
     clients = as_people(Versions.ANY.read(tables, CLIENTS_HIST))
     accounts = _counted(tables.read(ACCOUNTS_HIST), "accounts", "account", "client", "valid_to")
+    holders = lookup(accounts, _counted(clients, "clients", "client", *documents), "client")
     paths = (
-        _counted(tables.read(CARDS_HIST), "cards", "card_num", "account")
-        .join(accounts, "account")
-        .join(_counted(clients, "clients", "client", *documents), "client")
+        lookup(_counted(tables.read(CARDS_HIST), "cards", "card_num", "account"), holders, "account")
         .groupBy("card_num", *documents, "valid_to")
         .agg(F.expr("sum(cards * accounts * clients) AS paths"))
     )
@@ -68,7 +67,7 @@ def _counted_paths(tables: Tables) -> DataFrame:
 
 
 def _document_alerts(transactions: DataFrame, paths: DataFrame) -> DataFrame:
-    owned = transactions.join(paths, "card_num")
+    owned = lookup(transactions, paths, "card_num")
     per_path = F.when(F.col("event_type") == BlacklistedPassport.event_type, F.col("listings"))
     alerts = raise_alerts(owned, DOCUMENT_RULES, keep=["paths", "listings"])
     return alerts.select(*REPORTED, (F.col("paths") * per_path.otherwise(1)).alias("copies"))

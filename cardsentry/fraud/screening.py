@@ -19,6 +19,7 @@ from cardsentry.fraud.owners import (
 from cardsentry.fraud.rules import ALL_RULES, Rule
 from cardsentry.functions.times import day_of
 from cardsentry.functions.versions import covers
+from cardsentry.operators.joins import lookup
 from cardsentry.operators.sequences import Sequencer
 from cardsentry.schemas import ALERTS, TRANSACTIONS
 from cardsentry.session import materialize
@@ -95,12 +96,18 @@ class Screening:
         needed = "terminal_city" in self._reads
         return terminal_cities(self.tables, self.versions) if needed else None
 
-    def alerts(self, transactions: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    def alerts(
+        self,
+        transactions: DataFrame | None = None,
+        keep: Sequence[str] = (),
+        sequencer: Sequencer | None = None,
+    ) -> DataFrame:
         """One alert per rule, distinct transaction and owner, with the transaction's `keep` columns.
 
-        Screens the stored fact unless `transactions` are given. Rules that look back share one
-        shuffle by card, which also drops the copies and serves the join to the owners. Without
-        such rules only the alerts are made distinct, since they are far fewer.
+        Screens the stored fact unless `transactions` are given; if those are costly to sample,
+        also give a `card_sequencer`. Rules that look back share one shuffle by card, which also
+        drops the copies and serves the join to the owners. Without such rules only the alerts are
+        made distinct, since they are far fewer.
         """
         if transactions is None:
             transactions = self.tables.read(TRANSACTIONS)
@@ -109,12 +116,12 @@ class Screening:
 
         depth = max(rule.lookback for rule in self.rules)
         if depth:
-            sequencer = card_sequencer(transactions)
+            sequencer = sequencer or card_sequencer(transactions)
             recalled = ["transaction_date", *columns]
             rows = sequencer.with_previous(rows, recalled, depth, drop_copies=True)
             owned = sequencer.join(rows, self.owners)
         else:
-            owned = rows.join(self.owners, "card_num")
+            owned = lookup(rows, self.owners, "card_num")
         if self.versions.period:
             owned = owned.where(covers(F.col("transaction_date")))
 

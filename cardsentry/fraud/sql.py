@@ -35,10 +35,7 @@ def _alert(code: str, time: str = "transaction_date") -> str:
 
 
 def alerts(
-    transactions: str = "fact_transactions",
-    blacklist: str = "fact_blacklist",
-    histories: str = "hist",
-    sees: str | None = None,
+    transactions: str = "fact_transactions", histories: str = "hist", sees: str | None = None
 ) -> str:
     """The five rules over the tables `cards_<histories>` and so on.
 
@@ -61,7 +58,7 @@ def alerts(
         JOIN accounts_{histories} a ON a.account = c.account AND {seen("a")}
         JOIN clients_{histories} p ON client_id = client AND {seen("p")})
     SELECT {_alert("0")} FROM owned WHERE epoch(transaction_date - passport_valid_to) > 0
-    UNION SELECT {_alert("1")} FROM owned SEMI JOIN {blacklist} USING (passport_num)
+    UNION SELECT {_alert("1")} FROM owned SEMI JOIN fact_blacklist USING (passport_num)
     UNION SELECT {_alert("2")} FROM owned WHERE epoch(transaction_date - valid_to) >= 0
     UNION SELECT {_alert("3", "earlier_dt")} FROM owned WHERE moved AND gap_s < 8600
     UNION SELECT {_alert("4")} FROM owned WHERE probed AND tries_s <= 1200"""
@@ -72,6 +69,13 @@ def alerts_of_files(condition: str) -> str:
     return alerts(f"(FROM fact_transactions WHERE file_date {condition})")
 
 
+def _renewed(name: str, document: str, expiry: str) -> str:
+    return f"""{name}_renewed AS (
+        SELECT h.* REPLACE (CASE WHEN s.create_dt IS NULL OR s.{expiry} <= h.{expiry}
+            THEN h.{expiry} ELSE s.{expiry} END AS {expiry})
+        FROM {name}_hist h LEFT JOIN src_{name} s USING ({document}))"""
+
+
 def _current(history: Table, key: str) -> str:
     return f"""(SELECT * FROM {history.name} WHERE {CURRENT} QUALIFY row_number() OVER (
         PARTITION BY {key} ORDER BY {greatest_first(["effective_from", *history.columns])}) = 1)"""
@@ -102,6 +106,12 @@ ALERTS_MISSED_BY_MARK = f"""
 SELECT * FROM ({FRAUD_ALERTS}) WHERE event_dt <= {mark("rep_fraud")}
 EXCEPT SELECT * FROM ({alerts_of_files("<= " + mark("rep_fraud"))})"""
 
+STALE_EXPIRY_ALERTS = f"""
+WITH cards_renewed AS (FROM cards_hist), terminals_renewed AS (FROM terminals_hist),
+{_renewed("accounts", "account, client", "valid_to")},
+{_renewed("clients", "client_id, passport_num", "passport_valid_to")}
+SELECT * FROM ({FRAUD_ALERTS}) EXCEPT SELECT * FROM ({alerts(histories="renewed")})"""
+
 FRAUD_ALERTS_WITH_REPEATS = f"""
 WITH owned AS (
     SELECT t.*, valid_to, passport_num, passport_valid_to, phone, {_FIO} AS fio

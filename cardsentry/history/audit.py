@@ -4,12 +4,21 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.functions.times import moment, seconds_between
-from cardsentry.functions.versions import DELETED, change_time, differences, is_current, is_open
+from cardsentry.functions.versions import (
+    DELETED,
+    change_time,
+    differences,
+    is_current,
+    is_live,
+    is_open,
+)
 from cardsentry.history.dimensions import Dimension
+from cardsentry.history.repair import replayed
+from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.operators.sequences import Sequencer
 from cardsentry.sources.tables import Tables
 
@@ -47,17 +56,54 @@ def integrity_faults(tables: Tables, dimensions: Sequence[Dimension]) -> DataFra
     )
 
 
+def _key_status(if_current: str) -> Column:
+    """Over a key's versions: `if_current`, or else whether it is `deleted` or merely `closed`."""
+    is_deleted = is_open() & (F.col("deleted_flg") == DELETED)
+    status = F.when(F.bool_or(is_current()), if_current).when(F.bool_or(is_deleted), "deleted")
+    return status.otherwise("closed").alias("status")
+
+
+def broken_links(tables: Tables, child: Dimension, column: str, parent: Dimension) -> DataFrame:
+    """Current `child` versions whose `column` leads to no current `parent` version, and why.
+
+    The parent is `deleted`, `closed` or `unknown`, or the column is `empty`.
+    """
+    links = tables.read(child.history).where(is_current())
+    links = links.select(*child.label(), F.col(column).alias("parent_key")).distinct()
+    parents = tables.read(parent.history).groupBy(F.col(parent.key).alias("parent_key"))
+    missing = F.when(F.col("parent_key").isNull(), "empty").otherwise("unknown")
+    return (
+        lookup(links, parents.agg(_key_status(if_current="sound")), "parent_key", "left")
+        .withColumn("status", F.coalesce("status", missing))
+        .where("status <> 'sound'")
+    )
+
+
+def list_turnover(dimension: Dimension, lists: DataFrame) -> DataFrame:
+    """Per daily list: the keys `listed`, and those `added`, `changed` and `removed` since the last.
+
+    A missing or unreadable branch file shows here as a wave of removals.
+    """
+    versions = replayed(dimension, lists)
+    sequencer = Sequencer([dimension.key], ["effective_from"])
+    # A replayed key has at most one version per list, so no key needs to be cut.
+    turns = sequencer.with_previous(versions.withColumn("live", is_live()), ["live"])
+    counts = turns.groupBy(F.col("effective_from").alias("create_dt")).agg(
+        F.expr("count_if(live AND prev1.live IS NOT TRUE) AS added"),
+        F.expr("count_if(live AND prev1.live) AS changed"),
+        F.expr("count_if(NOT live) AS removed"),
+    )
+    per_list = lists.select("create_dt").distinct().join(counts, "create_dt", "left").fillna(0)
+    listed = F.sum(F.col("added") - F.col("removed")).over(Window.orderBy("create_dt"))
+    return per_list.select("create_dt", listed.alias("listed"), "added", "changed", "removed")
+
+
 def lost_keys(dimension: Dimension, source: DataFrame, history: DataFrame) -> DataFrame:
     """The history's keys that the source no longer holds, and whether that is recorded yet."""
-    status = (
-        F.when(F.bool_or(is_current()), "to_delete")
-        .when(F.bool_or(is_open() & (F.col("deleted_flg") == DELETED)), "deleted")
-        .otherwise("closed")
-    )
     keys = history.groupBy(dimension.key).agg(
         F.count("*").alias("versions"),
         F.max("effective_from").alias("last_effective_from"),
-        status.alias("status"),
+        _key_status(if_current="to_delete"),
     )
     lost = keys.join(dimension.present_keys(source), dimension.key, "left_anti")
     return lost.select(*dimension.label(), "versions", "last_effective_from", "status")
@@ -74,10 +120,10 @@ def drift(dimension: Dimension, source: DataFrame, history: DataFrame, mark: dat
     settled = settled.select(key, values.alias("source"))
     current = history.where(is_current()).select(key, values.alias("history"))
 
-    differing = current.join(settled, key).select(
+    differing = lookup(current, settled, key).select(
         *dimension.label(), differences("source", "history", attributes)
     )
-    absent = settled.join(current.select(key).distinct(), key, "left_anti").select(
+    absent = missing_from(settled, current, [key]).select(
         *dimension.label(), F.lit("*").alias("column_name")
     )
     found = differing.distinct().unionByName(absent, allowMissingColumns=True)

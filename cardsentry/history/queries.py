@@ -154,6 +154,18 @@ def history_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.integrity_faults(TableFolder(spark, sf_dir), DIMENSIONS)
 
 
+def broken_dimension_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current cards without a current account, and current accounts without a current client."""
+    tables = TableFolder(spark, sf_dir)
+    cards = audit.broken_links(tables, replace(CARDS, key="card_num"), "account", ACCOUNTS)
+    return cards.union(audit.broken_links(tables, ACCOUNTS, "client", CLIENTS))
+
+
+def terminal_list_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each daily terminal list differs from the one before, to catch an incomplete list."""
+    return audit.list_turnover(TERMINALS, TableFolder(spark, sf_dir).read(TERMINALS.source))
+
+
 def history_interval_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mend the card history so that each account's versions follow each other seamlessly."""
     return repair.repair_intervals(Warehouse.scratch(spark, sf_dir), CARDS)

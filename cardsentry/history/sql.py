@@ -174,6 +174,17 @@ def _faults(name: str, key: str) -> str:
     HAVING open_versions <> 1 OR greatest(repeated_rows, inverted, overlap_count, gap_count) > 0"""
 
 
+def _broken_links(child: str, key: str, column: str, parent: str) -> str:
+    versions = f"SELECT 1 FROM {parent}_hist p WHERE p.{_KEYS[parent]} = c.{column}"
+    return f"""
+    SELECT DISTINCT '{child}' AS dimension, {key} AS business_key, {column} AS parent_key,
+        CASE WHEN {column} IS NULL THEN 'empty'
+             WHEN NOT EXISTS ({versions}) THEN 'unknown'
+             WHEN EXISTS ({versions} AND effective_to = {OPEN}) THEN 'deleted'
+             ELSE 'closed' END AS status
+    FROM {child}_hist c WHERE {CURRENT} AND NOT EXISTS ({versions} AND {CURRENT})"""
+
+
 def _advanced(name: str, key: str) -> str:
     return f"""SELECT '{_schema(name)}' AS schema_name, '{name.upper()}' AS table_name,
         {advanced_mark(name, f"src_{name}")} AS reached"""
@@ -200,6 +211,9 @@ DELETED_SOURCE_KEYS = _for_each(_lost)
 SOURCE_HISTORY_DRIFT = _for_each(_drift, ["accounts", "clients"])
 HISTORY_INTEGRITY_AUDIT = _for_each(_faults)
 
+BROKEN_DIMENSION_LINKS = f"""{_broken_links("cards", "card_num", "account", "accounts")}
+UNION ALL {_broken_links("accounts", "account", "client", "clients")}"""
+
 ADVANCE_LOAD_MARKS = f"""
 SELECT schema_name, table_name, coalesce(reached, m.max_update_dt) AS max_update_dt,
     CASE WHEN m.max_update_dt IS NULL THEN 'inserted'
@@ -226,13 +240,23 @@ SELECT * FROM written
 UNION ALL
 SELECT *, 'kept' FROM h SEMI JOIN src_accounts USING (account) ANTI JOIN written USING (account)"""
 
-TERMINALS_HISTORY_REPLAY = f"""
+_LISTS = f"""
 WITH lists AS (
     SELECT create_dt, row_number() OVER (ORDER BY create_dt) AS n FROM src_terminals GROUP BY 1),
 listed AS (
     SELECT * FROM src_terminals JOIN lists USING (create_dt)
     QUALIFY row_number() OVER (
-        PARTITION BY n, terminal_id ORDER BY {greatest_first([_CHANGED, *_PLACE])}) = 1),
+        PARTITION BY n, terminal_id ORDER BY {greatest_first([_CHANGED, *_PLACE])}) = 1)"""
+
+TERMINAL_LIST_TURNOVER = f"""{_LISTS},
+compared AS (
+    SELECT coalesce(s.n, h.n + 1) AS n, s.n AS now, h.n AS earlier, {_alike(_PLACE)} AS alike
+    FROM listed s FULL JOIN listed h ON h.n = s.n - 1 AND h.terminal_id = s.terminal_id)
+SELECT create_dt, count(now) AS listed, count(*) FILTER (earlier IS NULL) AS added,
+    count(now + earlier) FILTER (NOT alike) AS changed, count(*) FILTER (now IS NULL) AS removed
+FROM compared JOIN lists USING (n) GROUP BY create_dt"""
+
+TERMINALS_HISTORY_REPLAY = f"""{_LISTS},
 starts AS (
     SELECT s.*, n AS start_n, 'N' AS deleted_flg FROM listed s
     ANTI JOIN listed h ON h.n = s.n - 1 AND {_alike(_COLUMNS["terminals"])}

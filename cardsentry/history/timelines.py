@@ -9,6 +9,7 @@ from cardsentry.functions.times import moment
 from cardsentry.functions.versions import covers, differences, is_live
 from cardsentry.history.dimensions import Dimension
 from cardsentry.operators.intervals import intersect_versions, merge_intervals
+from cardsentry.operators.joins import lookup
 from cardsentry.operators.picks import greatest_per_key
 from cardsentry.operators.sequences import Sequencer
 from cardsentry.schemas import ACCOUNTS_HIST, CARDS_HIST, CLIENTS_HIST, Table
@@ -24,13 +25,10 @@ def cards_as_of(tables: Tables, time: datetime) -> DataFrame:
         return versions.selectExpr(*columns).distinct()
 
     person = ["passport_num", "passport_valid_to", "phone"]
-    return (
-        valid(CARDS_HIST, "card_num", "account")
-        .where("card_num IS NOT NULL")
-        .join(valid(ACCOUNTS_HIST, "account", "valid_to", "client"), "account", "left")
-        .join(valid(CLIENTS_HIST, "client_id AS client", *person), "client", "left")
-        .select("card_num", "account", "valid_to", "client", *person)
-    )
+    cards = valid(CARDS_HIST, "card_num", "account").where("card_num IS NOT NULL")
+    accounts = valid(ACCOUNTS_HIST, "account", "valid_to", "client")
+    clients = valid(CLIENTS_HIST, "client_id AS client", *person)
+    return lookup(lookup(cards, accounts, "account", "left"), clients, "client", "left")
 
 
 def ownership_periods(tables: Tables) -> DataFrame:

@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs whose nodes are strings.
 
 A graph is a DataFrame of links (`src`, `dst`), each given once in either direction. Long chains
-and hubs are both expected. Every pass is written to shared storage, which keeps plans short and
+and hubs are both expected. Intermediate results go to shared storage, which keeps plans short and
 lets the work survive lost executors.
 """
 
@@ -22,6 +22,8 @@ from cardsentry.session import materialize
 # The most links that one task searches in memory.
 LOCAL_SEARCH_LINKS = 500_000
 _ROWS_PER_BATCH = 10_000
+# Diffusion steps within one plan share a single shuffle of the links.
+_STEPS_PER_PLAN = 5
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def _search_by_levels(links: DataFrame, sources: DataFrame) -> DataFrame:
     levels = [sources.selectExpr("node", "0 AS hops", "node AS source")]
     while not levels[-1].isEmpty():
         reached = (
-            steps.join(levels[-1].withColumnRenamed("node", "src"), "src")
+            lookup(steps, levels[-1].withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("source"))
         )
@@ -158,8 +160,10 @@ def diffuse(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> D
         return gains.groupBy("node").agg(F.sum("links").alias("links"), F.sum("share").alias("weight"))
 
     nodes = settle(ways.withColumn("share", F.lit(0.0)), 1.0)
-    for _ in range(steps):
-        share = damping * F.col("weight") / F.col("links")
-        shares = materialize(nodes.select(F.col("node").alias("src"), share.alias("share")))
-        nodes = settle(ways.join(shares, "src"), 1 - damping)
+    share = (damping * F.col("weight") / F.col("links")).alias("share")
+    for step in range(steps):
+        if step and step % _STEPS_PER_PLAN == 0:
+            nodes = materialize(nodes)
+        shares = nodes.select(F.col("node").alias("src"), share)
+        nodes = settle(lookup(ways, shares, "src"), 1 - damping)
     return nodes

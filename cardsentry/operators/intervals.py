@@ -35,7 +35,7 @@ def intersect_versions(left: DataFrame, right: DataFrame, key: str) -> DataFrame
         "effective_from": F.greatest("effective_from", "_from"),
         "effective_to": F.least("effective_to", "_to"),
     }
-    pairs = left.join(right, key).withColumns(common).drop("_from", "_to")
+    pairs = lookup(left, right, key).withColumns(common).drop("_from", "_to")
     return pairs.where("effective_from <= effective_to")
 
 

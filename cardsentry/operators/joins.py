@@ -1,23 +1,39 @@
-"""Joins that tolerate hot keys. Whether a side is small enough to broadcast is left to Spark."""
+"""Joins that tolerate hot keys. Whether a side is small enough to broadcast is left to Spark.
+
+The library uses a plain `join` only where both sides have one row per key.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Join `rows`, whose key may be skewed, to a dimension that was aggregated by that key.
+    """Join on the columns `on`, and on `condition` if given, such that Spark can split a hot key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle made for the join. A dimension that is still partitioned by the key needs no such
-    shuffle and so prevents the split; rebalancing the dimension restores it.
+    Adaptive execution spreads a hot key over many tasks only if the join has shuffles of its own.
+    It gives up if a side is already partitioned by the key, as an aggregated dimension is, or if a
+    later aggregation relies on the join's partitioning. Joining on the key's hash as well rules
+    both out, and costs next to nothing when a side is broadcast.
     """
-    return rows.join(dimension.hint("rebalance"), on, how)
+    theirs = {key: f"_their_{key}" for key in ([on] if isinstance(on, str) else on)}
+    ours, others = ", ".join(theirs), ", ".join(theirs.values())
+    equal = [f"{key} = {their}" for key, their in theirs.items()]
+    matches = F.expr(" AND ".join([f"hash({ours}) = hash({others})", *equal]))
+    if condition is not None:
+        matches &= condition
+    return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep the rows that equal no stored row in all their columns; null equals null."""
-    columns = rows.columns
-    known = stored.select(F.struct(*columns).alias("_stored")).distinct()
-    return lookup(rows, known, F.struct(*columns) == F.col("_stored"), "left_anti")
+def missing_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows that equal no stored row in `columns`, by default all; null equals null."""
+    values = F.struct(*(columns or rows.columns)).alias("_values")
+    known = stored.select(values).distinct()
+    return lookup(rows.select("*", values), known, "_values", "left_anti").drop("_values")

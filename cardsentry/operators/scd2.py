@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.times import moment, shifted
 from cardsentry.functions.versions import DELETED, LIVE, OPEN_END, is_current, is_live, is_open
+from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.schemas import VALIDITY
 
 
@@ -15,9 +16,7 @@ def really_changed(
     staged: DataFrame, history: DataFrame, key: str, tracked: Sequence[str]
 ) -> DataFrame:
     """Keep the staged rows whose key has no current version with the same tracked values."""
-    values = F.struct(key, *tracked)
-    current = history.where(is_current()).select(values.alias("_current")).distinct()
-    return staged.join(current, values == F.col("_current"), "left_anti")
+    return missing_from(staged, history.where(is_current()), [key, *tracked])
 
 
 def vanished_keys(history: DataFrame, source_keys: DataFrame, key: str) -> DataFrame:
@@ -57,7 +56,7 @@ def merge_history(
     opened = F.array(_validity(F.col("update_dt"), open_end, F.lit(LIVE)))
 
     values = [column for column in history.columns if column not in VALIDITY]
-    was_open = history.where(is_open()).join(changes.union(deletions), key, "left")
+    was_open = lookup(history.where(is_open()), changes.union(deletions), key, "left")
     return (
         history.where(~is_open())
         .unionByName(was_open.select(*values, F.inline(outcome)))

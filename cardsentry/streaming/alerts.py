@@ -65,7 +65,9 @@ class TravelAlerts(KeyedJob):
 
     def revise(self, new: DataFrame, horizon: Horizon, token: str) -> None:
         reach = horizon.moved_back(self.rule.limit_s)
-        alerts = self.screening.alerts(reach.read(self.seen, "transaction_date"), keep=["card_num"])
+        operations = reach.read(self.seen, "transaction_date")
+        sequencer = card_sequencer(reach.recent_days(self.seen))
+        alerts = self.screening.alerts(operations, keep=["card_num"], sequencer=sequencer)
         reach.rewrite(self.table.extended(card_num="string"), "event_dt", alerts, token)
 
     def result(self) -> DataFrame:
@@ -99,18 +101,19 @@ class ProbingAlerts(KeyedJob):
         )
 
     def revise(self, new: DataFrame, horizon: Horizon, token: str) -> None:
-        recent = horizon.moved_back(self.rule.limit_s).read(self.seen, "transaction_date")
+        reach = horizon.moved_back(self.rule.limit_s)
+        recent = reach.read(self.seen, "transaction_date")
         reopened = horizon.read(self.tries, "followed_at")
         operations = recent.select("card_num", *self.fields).union(
             reopened.select("card_num", F.inline(F.array("prev3", "prev2", "prev1")))
         )
-        sequence = card_sequencer(new).with_previous(
+        sequence = card_sequencer(reach.recent_days(self.seen)).with_previous(
             operations, self.fields, self.rule.lookback, drop_copies=True
         )
         tries = horizon.rewrite(self.tries, "followed_at", self._tries_in(sequence), token)
 
         followers = tries.select("card_num", "prev3", "prev2", "prev1", "follower.*")
-        alerts = raise_alerts(followers.join(self.screening.owners, "card_num"), [self.rule])
+        alerts = raise_alerts(lookup(followers, self.screening.owners, "card_num"), [self.rule])
         self.warehouse.replace_days(self.table, alerts, horizon.first_day, token=token)
 
     def result(self) -> DataFrame:
@@ -146,7 +149,7 @@ class BlacklistRescreen(StreamJob):
         newly_listed = first_listings(batch).join(known, "passport", "left_anti")
         if not newly_listed.isEmpty():
             suspects = materialize(lookup(card_owners(self.warehouse), newly_listed, "passport"))
-            owned = self.warehouse.read(TRANSACTIONS).join(suspects, "card_num")
+            owned = lookup(self.warehouse.read(TRANSACTIONS), suspects, "card_num")
             alerts = raise_alerts(owned, [BlacklistedPassport()]).distinct()
             self.warehouse.append(self.table, alerts, token)
         self.warehouse.append(self.entries, batch, token)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.times import day_of, shifted
-from cardsentry.operators.joins import lookup
+from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.schemas import OPERATION, Table
+from cardsentry.session import materialize
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.job import StreamJob
 
@@ -32,20 +33,21 @@ class Horizon:
         times = self.times.withColumn("_horizon", shifted("_horizon", -seconds))
         return replace(self, times=times, earliest=self.earliest - timedelta(seconds=seconds))
 
+    def recent_days(self, table: Table) -> DataFrame:
+        """The stored rows of all keys in the days that any horizon reaches."""
+        return self.warehouse.read(table).where(F.col(table.day_column) >= self.first_day)
+
     def read(self, table: Table, time: str) -> DataFrame:
         """The stored rows whose column `time` is at or after their key's horizon."""
-        return self._beyond(self._recent_days(table), time)
+        return self._beyond(self.recent_days(table), time)
 
     def rewrite(self, table: Table, time: str, rows: DataFrame, token: str) -> DataFrame:
         """Replace the stored rows beyond the horizon by those of `rows`; return the rewritten days."""
-        stored = lookup(self._recent_days(table), self.times, self.key, "left")
+        stored = lookup(self.recent_days(table), self.times, self.key, "left")
         settled = stored.where(f"_horizon IS NULL OR {time} < _horizon")
         days = table.conform(settled).union(table.conform(self._beyond(rows, time)))
         return self.warehouse.replace_days(table, days, self.first_day, token=token)
 
-    def _recent_days(self, table: Table) -> DataFrame:
-        return self.warehouse.read(table).where(F.col(table.day_column) >= self.first_day)
-
     def _beyond(self, rows: DataFrame, time: str) -> DataFrame:
         return lookup(rows, self.times, self.key).where(f"{time} >= _horizon").drop("_horizon")
 
@@ -73,9 +75,9 @@ class KeyedJob(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         new = self.warehouse.append(self.seen, unstored(self.warehouse, self.seen, batch), token)
-        earliest = new.agg(F.min("transaction_date")).first()[0]
+        times = materialize(new.groupBy(self.key).agg(F.min("transaction_date").alias("_horizon")))
+        earliest = times.agg(F.min("_horizon")).first()[0]
         if earliest is not None:
-            times = new.groupBy(self.key).agg(F.min("transaction_date").alias("_horizon"))
             self.revise(new, Horizon(self.warehouse, self.key, times, earliest), token)
 
 
@@ -85,4 +87,4 @@ def unstored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
         return rows.distinct()
     days = rows.agg(F.collect_set(table.day_column)).first()[0]
     stored = warehouse.read(table).where(F.col(table.day_column).isin(days))
-    return rows.distinct().join(stored, "transaction_id", "left_anti")
+    return missing_from(rows.distinct(), stored, ["transaction_id"])

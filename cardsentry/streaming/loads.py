@@ -12,7 +12,7 @@ from cardsentry.functions.times import moment
 from cardsentry.history.dimensions import TERMINALS
 from cardsentry.history.loading import Extract
 from cardsentry.history.marks import advance_marks, read_mark
-from cardsentry.operators.joins import missing_from
+from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.schemas import TRANSACTIONS, Table
 from cardsentry.session import cached, materialize
 from cardsentry.sources.files import Folder
@@ -77,7 +77,7 @@ class TransactionFiles(StreamJob):
         """The rows that the fact has gained through this job."""
         lines = self.warehouse.read(self.lines)
         stored = in_id_range(self.warehouse.read(TRANSACTIONS), lines)
-        return stored.join(lines, "transaction_id", "left_semi").drop("confirmed_fraud")
+        return lookup(stored, lines, "transaction_id", "left_semi").drop("confirmed_fraud")
 
     def _load(self, landing: LandingFolder, token: str) -> None:
         rows = TRANSACTIONS_FEED.read(landing)
@@ -94,18 +94,18 @@ class TransactionFiles(StreamJob):
         if not self.warehouse.holds(self.lines):
             return new
         logged = in_id_range(self.warehouse.read(self.lines), valid)
-        rivals = first_lines(valid).join(logged, "transaction_id", "left_semi")
+        rivals = lookup(first_lines(valid), logged, "transaction_id", "left_semi")
         return new.unionByName(missing_from(first_lines(rivals.unionByName(logged)), logged))
 
     def _store(self, winners: DataFrame, token: str) -> None:
         fact = self.warehouse.read(TRANSACTIONS)
-        beaten = in_id_range(fact, winners).join(winners, "transaction_id", "left_semi")
+        beaten = lookup(in_id_range(fact, winners), winners, "transaction_id", "left_semi")
         first, last = beaten.agg(F.min("file_date"), F.max("file_date")).first()
         if first is None:
             self.warehouse.append(TRANSACTIONS, winners, token)
             return
         days = fact.where(F.col("file_date").between(first, last))
-        rows = days.join(winners, "transaction_id", "left_anti").union(TRANSACTIONS.conform(winners))
+        rows = missing_from(days, winners, ["transaction_id"]).union(TRANSACTIONS.conform(winners))
         self.warehouse.replace_days(TRANSACTIONS, rows, first, last, token)
 
 
@@ -119,14 +119,15 @@ class TerminalLists(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         mark = read_mark(self.warehouse, TERMINALS.mark)
-        lists = batch.where(F.col("create_dt") > moment(mark))
-        history = self.warehouse.read(TERMINALS.history)
+        lists = materialize(batch.where(F.col("create_dt") > moment(mark)))
         listed_at = sorted(lists.agg(F.collect_set("create_dt")).first()[0])
         if not listed_at:
             return
+        history = self.warehouse.read(TERMINALS.history)
+        one_list = replace(TERMINALS, daily_lists=False)
         for time in listed_at:
             rows = lists.where(F.col("create_dt") == moment(time))
-            history = Extract.since(TERMINALS, rows, datetime.min).merged_into(history, time)
+            history = Extract.since(one_list, rows, datetime.min).merged_into(history, time)
             if time != listed_at[-1]:
                 history = materialize(history)
         self.warehouse.replace(TERMINALS.history, history, token)

@@ -38,6 +38,25 @@ def test_workbook_feeds_and_receipts(spark, request, data):
     assert_same(queries.ingest_landing_folder(spark, folder), receipts(files))
 
 
+def test_bad_workbooks_and_rows_are_placed_and_explained(spark, messy_dir):
+    rejects = queries.workbook_feed_rejects(spark, messy_dir)
+    listed = ("blacklist", "a/passport_blacklist_01032024.xlsx")
+    assert_same(
+        rejects.drop("line"),
+        [
+            *((*listed, row_no, "bad_date") for row_no in (5, 6, 7, 8, 10)),
+            (*listed, 9, "missing_passport"),
+            ("terminals", "a/terminals_01032024.xlsx", 6, "missing_id"),
+            ("terminals", "b/terminals_01032024.xlsx", 6, "missing_id"),
+            ("terminals", "b/terminals_02032024.xlsx", None, "unreadable"),
+            ("terminals", "c/terminals_02032024.xlsx", None, "unreadable"),
+            ("terminals", "c/terminals_29022024.xlsx", None, "unreadable"),
+            ("terminals", "c/terminals_final.xlsx", None, "undated"),
+        ],
+    )
+    assert rejects.where("line_no = 9").first().line == '["2024-03-01",null]'
+
+
 def test_ingesting_a_folder_twice_stores_everything_once(spark, messy_dir):
     warehouse, connection = Warehouse.scratch(spark, messy_dir), connect(messy_dir)
     landing = LandingFolder.open(spark, unpack(warehouse.read(LANDING_FILES)))
