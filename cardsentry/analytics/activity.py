@@ -25,15 +25,12 @@ def _total_until(measure: str, window: WindowSpec, seconds_ago: int) -> Column:
 
 
 def with_trailing_totals(
-    operations: DataFrame,
-    sequencer: Sequencer,
-    totals: Mapping[str, tuple[Column, int]],
-    drop_copies: bool = True,
+    operations: DataFrame, sequencer: Sequencer, totals: Mapping[str, tuple[Column, int]]
 ) -> DataFrame:
     """Add `gap_s` since the card's previous operation and, by name, sums over recent operations.
 
     Each of `totals` is a value and a span in seconds. A span takes in the whole second of the
-    operation at hand, and leaves out the second exactly one span earlier.
+    operation at hand, and leaves out the second exactly one span earlier. Copies count once.
     """
     measures = {f"_{name}": value for name, (value, _) in totals.items()}
 
@@ -49,7 +46,7 @@ def with_trailing_totals(
 
     longest_s = max(span_s for _, span_s in totals.values())
     return sequencer.over_recent_past(
-        operations.withColumns(measures), longest_s, list(measures), compute, drop_copies=drop_copies
+        operations.withColumns(measures), longest_s, list(measures), compute, drop_copies=True
     )
 
 

@@ -83,9 +83,9 @@ def cases(alerts: DataFrame) -> DataFrame:
     days = transactions.groupBy("passport", day_of("case_start").alias("day")).agg(
         F.min("case_start").alias("case_start"), F.max("case_end").alias("case_end"), *totals
     )
-    merged = merge_intervals(days, Sequencer(["passport"], ["case_start"]), "case_end", DAY_S, *totals)
-    hit = F.filter(F.lit(EVENT_TYPES), lambda code: F.col("rule_bits").bitwiseAND(rule_bit[code]) > 0)
-    return merged.select(
+    by_day, bits = Sequencer(["passport"], ["case_start"]), F.col("rule_bits")
+    hit = F.filter(F.lit(EVENT_TYPES), lambda code: bits.bitwiseAND(rule_bit[code]) > 0)
+    return merge_intervals(days, by_day, "case_end", DAY_S, *totals).select(
         "passport",
         "case_start",
         "case_end",

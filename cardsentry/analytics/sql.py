@@ -10,7 +10,8 @@ DISTINCT = "(SELECT DISTINCT * FROM fact_transactions)"
 CASH_OUT = "oper_type = 'WITHDRAW' AND oper_result = 'SUCCESS'"
 
 _LOCATED = f"(FROM {DISTINCT} LEFT JOIN {CITIES} USING (terminal) WHERE card_num IS NOT NULL)"
-_SEQUENCED = f"(SELECT *, {PATTERNS}, row_number() OVER w AS n FROM {_LOCATED} WINDOW {CARD_WINDOW})"
+_SEQUENCED = f"""(
+    SELECT *, {PATTERNS}, row_number() OVER w AS n FROM {_LOCATED} WINDOW {CARD_WINDOW})"""
 _LISTINGS = "(SELECT passport_num, min(entry_date) AS first_entry FROM fact_blacklist GROUP BY 1)"
 
 
@@ -57,12 +58,14 @@ FROM ranked GROUP BY passport, case_no"""
 
 RULE_PRECISION = f"""
 WITH alerts AS ({FRAUD_ALERTS}),
-flags AS (SELECT event_type, transaction_id FROM alerts UNION SELECT 'any', transaction_id FROM alerts)
+flags AS (
+    SELECT event_type, transaction_id FROM alerts UNION SELECT 'any', transaction_id FROM alerts)
 SELECT event_type, count(transaction_id) AS flagged, count(confirmed_fraud) AS reviewed,
     count(*) FILTER (confirmed_fraud) AS confirmed, confirmed / nullif(reviewed, 0) AS "precision",
     confirmed / (SELECT nullif(count(*), 0) FROM {DISTINCT} WHERE confirmed_fraud) AS recall
 FROM (SELECT unnest(['0', '1', '2', '3', '4', 'any']) AS event_type)
-LEFT JOIN flags USING (event_type) LEFT JOIN {DISTINCT} USING (transaction_id) GROUP BY event_type"""
+LEFT JOIN flags USING (event_type) LEFT JOIN {DISTINCT} USING (transaction_id)
+GROUP BY event_type"""
 
 RULE_THRESHOLD_SWEEP = f"""
 WITH limits AS (

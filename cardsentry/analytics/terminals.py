@@ -3,26 +3,33 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.owners import card_owners, terminal_cities, with_city
 from cardsentry.fraud.rules import SEQUENCE_RULES
-from cardsentry.fraud.screening import Screening
+from cardsentry.fraud.screening import any_fires, card_sequencer
 from cardsentry.functions.times import DAY_S, seconds_between
 from cardsentry.operators.joins import lookup
-from cardsentry.schemas import TRANSACTIONS
+from cardsentry.schemas import OPERATION, TRANSACTIONS
 from cardsentry.sources.tables import Tables
 
 
 def riskiest_per_city(tables: Tables, places: int = 10) -> DataFrame:
     """Each city's terminals with the most travel and probing alerts; quieter ones win ties."""
+    transactions = tables.read(TRANSACTIONS).select(*OPERATION)
+    sequencer = card_sequencer(transactions)
+    recalled = ["transaction_date", "amount", "oper_result", "terminal_city"]
+    depth = max(rule.lookback for rule in SEQUENCE_RULES)
+    located = with_city(transactions, terminal_cities(tables))
+    operations = sequencer.with_previous(located, recalled, depth, drop_copies=True)
+    owned = card_owners(tables).select("card_num", F.lit(True).alias("has_owner")).distinct()
+    flagged = F.count_if(F.col("has_owner") & any_fires(SEQUENCE_RULES))
 
-    def per_terminal(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("terminal").agg(F.count_distinct("transaction_id").alias(name))
-
-    transactions, screening = tables.read(TRANSACTIONS), Screening(tables, SEQUENCE_RULES)
-    order = Window.partitionBy("terminal_city").orderBy(F.desc("flagged"), "transactions", "terminal")
+    city = Window.partitionBy("terminal_city")
+    order = city.orderBy(F.desc("flagged"), "transactions", "terminal")
     return (
-        per_terminal(screening.alerts(transactions, keep=["terminal"]), "flagged")
-        .join(per_terminal(transactions, "transactions"), "terminal")
-        .join(screening.cities.where("terminal_city IS NOT NULL"), "terminal")
+        sequencer.join(operations, owned, "left")
+        .groupBy("terminal_city", "terminal")
+        .agg(F.count("*").alias("transactions"), flagged.alias("flagged"))
+        .where("terminal_city IS NOT NULL AND flagged > 0")
         # Spark applies this limit within each task before the shuffle, so a big city stays small.
         .withColumn("city_rank", F.row_number().over(order))
         .where(F.col("city_rank") <= places)
@@ -40,7 +47,7 @@ def riskiest_per_city(tables: Tables, places: int = 10) -> DataFrame:
 def skimming_suspects(
     transactions: DataFrame, window_s: int = 7 * DAY_S, min_victims: int = 2
 ) -> DataFrame:
-    """Per terminal, the share of its cards whose first confirmed fraud soon followed a use of it."""
+    """Per terminal, the share of its cards whose first confirmed fraud soon followed a use."""
     first_frauds = (
         transactions.where("confirmed_fraud")
         .groupBy("card_num")

@@ -29,10 +29,12 @@ def precision(tables: Tables) -> DataFrame:
             F.count_if("confirmed_fraud").alias("confirmed"),
         )
     )
-    names = [*(rule.event_type for rule in ALL_RULES), "any"]
+    codes = [*(rule.event_type for rule in ALL_RULES), "any"]
     frauds = transactions.where("confirmed_fraud").agg(F.count_distinct("transaction_id")).scalar()
-    return _with_zeros(counts, [F.struct(F.lit(n).alias("event_type")) for n in names]).withColumns(
-        {"precision": F.try_divide("confirmed", "reviewed"), "recall": F.try_divide("confirmed", frauds)}
+    return (
+        _with_zeros(counts, [F.struct(F.lit(code).alias("event_type")) for code in codes])
+        .withColumn("precision", F.try_divide("confirmed", "reviewed"))
+        .withColumn("recall", F.try_divide("confirmed", frauds))
     )
 
 
@@ -87,7 +89,7 @@ def city_pairs(tables: Tables, rule: ImpossibleTravel = ImpossibleTravel()) -> D
 
 
 def _flagged(tables: Tables, rules: Sequence[TimedRule]) -> DataFrame:
-    """The distinct transactions on which one of `rules` fires, whether or not they have an owner."""
+    """The distinct transactions on which one of `rules` fires, with or without an owner."""
     transactions = tables.read(TRANSACTIONS)
     columns = sorted({column for rule in rules for column in rule.reads})
     rows = card_operations(transactions, columns, terminal_cities(tables))

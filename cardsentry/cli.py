@@ -13,7 +13,7 @@ from cardsentry.history.dimensions import DIMENSIONS
 from cardsentry.plans.nightly import NightlyJob
 from cardsentry.plans.recovery import control_totals
 from cardsentry.session import build_session
-from cardsentry.sources.tables import Database, TableFolder
+from cardsentry.sources.tables import CatalogSchema, Database, TableFolder
 from cardsentry.sources.warehouse import Warehouse
 
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
@@ -62,6 +62,8 @@ def totals(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _job(warehouse: Warehouse, args: argparse.Namespace) -> NightlyJob:
     if args.bank_folder:
         return NightlyJob(warehouse, TableFolder(warehouse.spark, args.bank_folder))
+    if args.bank_schema:
+        return NightlyJob(warehouse, CatalogSchema(warehouse.spark, args.bank_schema))
     settings = json.loads(args.bank_jdbc.read_text())
     return NightlyJob(warehouse, Database(warehouse.spark, **settings))
 
@@ -72,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--initial", help="folder of Parquet tables that the warehouse builds on")
     source = bank.add_mutually_exclusive_group(required=True)
     source.add_argument("--bank-folder", help="folder with the bank's tables as Parquet")
+    source.add_argument("--bank-schema", help="schema in Spark's catalog with the bank's tables")
     source.add_argument("--bank-jdbc", type=Path, help="JSON file of options and table_options")
     files.add_argument("--landing", required=True, help="folder in which the daily files arrive")
     files.add_argument("--archive", required=True, help="folder to which consumed files move")

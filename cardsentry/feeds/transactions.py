@@ -77,10 +77,11 @@ def conflicting_lines(rows: DataFrame, stored: DataFrame) -> DataFrame:
     fields = [name for name in OPERATION if name != "transaction_id"]
     known = in_id_range(stored, valid).select(*OPERATION).distinct()
     standing = known.union(TransactionsFeed().unseen(valid, stored).select(*OPERATION))
+    place = ["file_path", "line_no", "transaction_id"]
     pairs = lookup(
-        valid.select("file_path", "line_no", "transaction_id", F.struct(fields).alias("sent")),
+        valid.select(*place, F.struct(fields).alias("sent")),
         standing.select("transaction_id", F.struct(fields).alias("kept")),
         "transaction_id",
     )
-    found = pairs.select("file_path", "line_no", "transaction_id", differences("kept", "sent", fields))
+    found = pairs.select(*place, differences("kept", "sent", fields))
     return found.withColumnsRenamed({"old_value": "kept_value", "new_value": "dropped_value"})

@@ -1,6 +1,6 @@
 """Transactions seen through the dimensions: the wide table, and the ones whose links break."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.owners import Versions, as_people, terminal_cities, with_listing
@@ -24,7 +24,8 @@ def enriched(tables: Tables) -> DataFrame:
         return current_versions(tables.read(history), key).drop("effective_from")
 
     people = as_people(current(CLIENTS_HIST, "client_id")).withColumn("client_id", F.col("client"))
-    accounts = lookup(current(ACCOUNTS_HIST, "account"), with_listing(people, tables), "client", "left")
+    people = with_listing(people, tables)
+    accounts = lookup(current(ACCOUNTS_HIST, "account"), people, "client", "left")
     cards = lookup(current(CARDS_HIST, "card_num"), accounts, "account", "left")
     terminals = current(TERMINALS_HIST, "terminal_id").withColumnRenamed("terminal_id", "terminal")
 
@@ -63,7 +64,7 @@ def unresolved(tables: Tables) -> DataFrame:
     )
     terminals = terminal_cities(tables).withColumn("has_terminal", found)
 
-    def first_gap(**columns: str):
+    def first_gap(**columns: str) -> Column:
         return F.coalesce(*(F.when(F.isnull(c), problem) for problem, c in columns.items()))
 
     owner_problem = first_gap(

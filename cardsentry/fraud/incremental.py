@@ -1,11 +1,11 @@
-"""Work out how newly arrived transactions change the alerts, without screening everything again."""
+"""Find the alerts of one period, or those that new rows change, without screening everything."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.rules import SEQUENCE_RULES
+from cardsentry.fraud.rules import SEQUENCE_RULES, AmountProbing
 from cardsentry.fraud.screening import Screening, card_sequencer
 from cardsentry.functions.banking import is_rejected
 from cardsentry.functions.times import moment, shifted
@@ -22,26 +22,57 @@ WITHDRAWN = "withdrawn"
 REACH_S = max(rule.limit_s for rule in SEQUENCE_RULES)
 
 
+def _possible_tries(rejects: DataFrame) -> DataFrame:
+    """The few cards whose latest `rejects` could be probing, with a `_horizon` before those.
+
+    The withdrawal after such tries is the only part of any pattern that may come any time later,
+    so only these cards need transactions from further back than `REACH_S`.
+    """
+    horizon = shifted(F.max("transaction_date"), -AmountProbing.limit_s).alias("_horizon")
+    return (
+        lookup(rejects, rejects.groupBy("card_num").agg(horizon), "card_num")
+        .where("transaction_date >= _horizon")
+        .groupBy("card_num", "_horizon")
+        .count()
+        .where(F.col("count") >= AmountProbing.lookback)
+        .drop("count")
+    )
+
+
+def _from_horizon(transactions: DataFrame, horizons: DataFrame) -> DataFrame:
+    is_near = F.col("transaction_date") >= F.col("_horizon")
+    return lookup(transactions, materialize(horizons), "card_num", "left_semi", is_near)
+
+
+def alerts_between(tables: Tables, first: datetime, last: datetime | None = None) -> DataFrame:
+    """The alerts with an event time from `first` to `last`, or from `first` on."""
+    time, reach = F.col("transaction_date"), timedelta(seconds=REACH_S)
+    transactions, in_period = tables.read(TRANSACTIONS), F.col("event_dt") >= moment(first)
+    if last is not None:
+        transactions = transactions.where(time <= moment(last + reach))
+        in_period &= F.col("event_dt") <= moment(last)
+
+    near = transactions.where(time >= moment(first - reach))
+    tries = _possible_tries(transactions.where(is_rejected() & (time < moment(first))))
+    far = _from_horizon(transactions.where(time < moment(first - reach)), tries)
+    alerts = Screening(tables).alerts(near.union(far), sequencer=card_sequencer(near))
+    return alerts.where(in_period)
+
+
 def context_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored transactions that can be part of a pattern which `arrived` makes or breaks.
 
-    That is each touched card's operations from shortly before its first arrival. Only the
-    withdrawal after probing may come any time later, so the cut moves back to include the card's
-    last rejected operation, however old.
+    That is each touched card's operations from shortly before its first arrival.
     """
     firsts = arrived.groupBy("card_num").agg(F.min("transaction_date").alias("_first"))
-    last_rejects = (
-        lookup(stored.where(is_rejected()), firsts, "card_num")
-        .where("transaction_date < _first")
-        .select("card_num", F.col("transaction_date").alias("_rejected"))
-    )
+    rejects = lookup(stored.where(is_rejected()), firsts, "card_num")
     horizons = (
-        firsts.unionByName(last_rejects, allowMissingColumns=True)
+        _possible_tries(rejects.where("transaction_date < _first"))
+        .union(firsts.select("card_num", shifted("_first", -REACH_S)))
         .groupBy("card_num")
-        .agg(shifted(F.least(F.max("_first"), F.max("_rejected")), -REACH_S).alias("_horizon"))
+        .agg(F.min("_horizon").alias("_horizon"))
     )
-    is_near = F.col("transaction_date") >= F.col("_horizon")
-    return lookup(stored, materialize(horizons), "card_num", "left_semi", is_near)
+    return _from_horizon(stored, horizons)
 
 
 def alert_changes(screening: Screening, stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -91,7 +122,7 @@ def screen_newest_file(warehouse: Warehouse) -> DataFrame:
     """
     transactions = warehouse.read(TRANSACTIONS)
     is_newest = F.col("file_date") == transactions.agg(F.max("file_date")).first()[0]
-    earlier, screening = transactions.where(~is_newest), Screening(warehouse)
+    earlier, screening = transactions.where(~is_newest), Screening(warehouse, repeated=True)
     if not warehouse.holds(ALERTS):
         warehouse.replace(ALERTS, screening.alerts(earlier))
     changes = materialize(alert_changes(screening, earlier, transactions.where(is_newest)))
@@ -105,6 +136,6 @@ def missed_by_mark(tables: Tables, mark: datetime) -> DataFrame:
     transactions = tables.read(TRANSACTIONS).where(relevant)
     in_time = F.col("file_date") <= mark.date()
     known, late = transactions.where(in_time), transactions.where(~in_time)
-    changes = alert_changes(Screening(tables), known, late)
+    changes = alert_changes(Screening(tables, repeated=True), known, late)
     missed = (F.col("change_type") == ADDED) & (F.col("event_dt") <= moment(mark))
     return changes.where(missed).drop("change_type")

@@ -80,7 +80,7 @@ def card_owners(tables: Tables, versions: Versions = Versions.ANY) -> DataFrame:
 
 def first_listings(blacklist: DataFrame) -> DataFrame:
     """Each blacklisted `passport` once, with the day of its `first_entry`."""
-    listed = blacklist.where("passport_num IS NOT NULL").withColumnRenamed("passport_num", "passport")
+    listed = blacklist.withColumnRenamed("passport_num", "passport").where("passport IS NOT NULL")
     return listed.groupBy("passport").agg(F.min("entry_date").alias("first_entry"))
 
 

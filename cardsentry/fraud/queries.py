@@ -81,7 +81,8 @@ def fraud_report_publish(
 ) -> DataFrame:
     """Publish the alerts beyond the report's mark, advance the mark and return the report."""
     warehouse = Warehouse.scratch(spark, sf_dir)
-    report.publish(warehouse, Screening(warehouse).alerts(), run_time.date())
+    alerts = incremental.alerts_between(warehouse, read_mark(warehouse, report.REPORT_MARK))
+    report.publish(warehouse, alerts, run_time.date())
     return report.read_report(warehouse)
 
 

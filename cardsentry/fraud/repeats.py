@@ -53,8 +53,9 @@ def _counted_paths(tables: Tables) -> DataFrame:
     clients = as_people(Versions.ANY.read(tables, CLIENTS_HIST))
     accounts = _counted(tables.read(ACCOUNTS_HIST), "accounts", "account", "client", "valid_to")
     holders = lookup(accounts, _counted(clients, "clients", "client", *documents), "client")
+    cards = _counted(tables.read(CARDS_HIST), "cards", "card_num", "account")
     paths = (
-        lookup(_counted(tables.read(CARDS_HIST), "cards", "card_num", "account"), holders, "account")
+        lookup(cards, holders, "account")
         .groupBy("card_num", *documents, "valid_to")
         .agg(F.expr("sum(cards * accounts * clients) AS paths"))
     )
@@ -78,7 +79,7 @@ def _sequence_alerts(transactions: DataFrame, paths: DataFrame, terminals: DataF
 
     Travel fires inside a block at each change of city, and between two blocks if the first ends in
     another city than the second starts in. Probing needs four different amounts, so its two middle
-    blocks must be single rows. Each alert falls on the first row of a city: the card's first person.
+    blocks must be single rows. Each alert falls on a city's first row: the card's first person.
     """
     city = F.col("terminal_city")
     places = terminals.groupBy(F.col("terminal_id").alias("terminal")).agg(

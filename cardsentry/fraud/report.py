@@ -1,15 +1,14 @@
 """The published fraud report, which grows by the alerts beyond its mark and is stored by day."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.incremental import REACH_S
-from cardsentry.fraud.screening import Screening
-from cardsentry.functions.times import DAY_S, midnight, moment, shifted
+from cardsentry.fraud.incremental import alerts_between
+from cardsentry.functions.times import moment
 from cardsentry.history.marks import Mark, advance_marks, read_mark
-from cardsentry.schemas import REPORT, REPORTED, TRANSACTIONS
+from cardsentry.schemas import REPORT, REPORTED
 from cardsentry.sources.warehouse import Warehouse
 
 REPORT_MARK = Mark("MART", "REP_FRAUD")
@@ -41,11 +40,7 @@ def publish(warehouse: Warehouse, alerts: DataFrame, run_date: date) -> None:
 
 
 def backfill(warehouse: Warehouse, first_day: date, last_day: date, run_date: date) -> None:
-    """Rebuild the report for `first_day` to `last_day`. Other days and the mark stay as they are."""
-    horizon = shifted(midnight(F.lit(last_day)), DAY_S + REACH_S)
-    transactions = warehouse.read(TRANSACTIONS).where(F.col("transaction_date") < horizon)
-    alerts = Screening(warehouse).alerts(transactions)
-    rebuilt = alerts.where(F.col("report_dt").between(first_day, last_day))
-    warehouse.replace_days(
-        REPORT, rebuilt.withColumn("run_date", F.lit(run_date)), first_day, last_day
-    )
+    """Rebuild the report for `first_day` to `last_day`. Other days and the mark are untouched."""
+    period = datetime.combine(first_day, time.min), datetime.combine(last_day, time.max)
+    rebuilt = alerts_between(warehouse, *period).withColumn("run_date", F.lit(run_date))
+    warehouse.replace_days(REPORT, rebuilt, first_day, last_day)

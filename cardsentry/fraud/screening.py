@@ -53,17 +53,18 @@ def any_fires(rules: Sequence[Rule]) -> Column:
 
 
 def raise_alerts(owned: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
-    """Turn rows of transaction and owner into one alert per rule that fires, plus columns `keep`."""
+    """Turn rows of transaction and owner into an alert per rule that fires, with columns `keep`."""
+    fired = [rule.fires() for rule in rules]
     verdicts = (
         F.struct(
-            rule.fires().alias("fired"),
+            fires.alias("fired"),
             F.lit(rule.event_type).alias("event_type"),
             rule.event_time().alias("event_dt"),
         )
-        for rule in rules
+        for rule, fires in zip(rules, fired)
     )
     return (
-        owned.where(any_fires(rules))
+        owned.where(reduce(operator.or_, fired))
         .select("transaction_id", *PERSON, *keep, F.inline(F.array(*verdicts)))
         .where("fired")
         .withColumn("report_dt", day_of("event_dt"))
@@ -73,22 +74,24 @@ def raise_alerts(owned: DataFrame, rules: Sequence[Rule], keep: Sequence[str] =
 
 @dataclass(frozen=True)
 class Screening:
-    """Some rules together with the dimensions that they need from `tables`."""
+    """Some rules together with the dimensions that they need from `tables`.
+
+    Set `repeated` if it will screen several sets of transactions, which then share the owners.
+    """
 
     tables: Tables
     rules: Sequence[Rule] = ALL_RULES
     versions: Versions = Versions.ANY
+    repeated: bool = False
 
     @cached_property
     def owners(self) -> DataFrame:
-        """The people behind each card; the blacklist is read only if a rule needs it.
-
-        They are stored, so that repeated screenings share them and Spark knows their size.
-        """
+        """The people behind each card; the blacklist is read only if a rule needs it."""
         owners = card_owners(self.tables, self.versions)
         if "first_entry" in self._reads:
             owners = with_listing(owners, self.tables)
-        return materialize(owners)
+        # Once stored, their size is known, and few enough can be joined without any shuffle.
+        return materialize(owners) if self.repeated or not self._depth else owners
 
     @cached_property
     def cities(self) -> DataFrame | None:
@@ -102,7 +105,7 @@ class Screening:
         keep: Sequence[str] = (),
         sequencer: Sequencer | None = None,
     ) -> DataFrame:
-        """One alert per rule, distinct transaction and owner, with the transaction's `keep` columns.
+        """One alert per rule, distinct transaction and owner, with transaction columns `keep`.
 
         Screens the stored fact unless `transactions` are given; if those are costly to sample,
         also give a `card_sequencer`. Rules that look back share one shuffle by card, which also
@@ -114,11 +117,10 @@ class Screening:
         columns = [column for column in self._reads if column != "first_entry"]
         rows = card_operations(transactions, [*columns, *keep], self.cities)
 
-        depth = max(rule.lookback for rule in self.rules)
-        if depth:
+        if self._depth:
             sequencer = sequencer or card_sequencer(transactions)
             recalled = ["transaction_date", *columns]
-            rows = sequencer.with_previous(rows, recalled, depth, drop_copies=True)
+            rows = sequencer.with_previous(rows, recalled, self._depth, drop_copies=True)
             owned = sequencer.join(rows, self.owners)
         else:
             owned = lookup(rows, self.owners, "card_num")
@@ -126,7 +128,11 @@ class Screening:
             owned = owned.where(covers(F.col("transaction_date")))
 
         alerts = raise_alerts(owned, self.rules, keep)
-        return alerts if depth and not self.versions.period else alerts.distinct()
+        return alerts if self._depth and not self.versions.period else alerts.distinct()
+
+    @property
+    def _depth(self) -> int:
+        return max(rule.lookback for rule in self.rules)
 
     @property
     def _reads(self) -> list[str]:

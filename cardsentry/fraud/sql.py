@@ -10,8 +10,8 @@ REPORTED = "event_dt, passport, fio, phone, event_type, report_dt"
 CARD_WINDOW = "w AS (PARTITION BY card_num ORDER BY transaction_date, transaction_id)"
 CITIES = f"""(
     SELECT terminal_id AS terminal, terminal_city AS city FROM terminals_hist
-    QUALIFY row_number() OVER (
-        PARTITION BY terminal_id ORDER BY {greatest_first(["effective_from", "terminal_city"])}) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY terminal_id
+        ORDER BY {greatest_first(["effective_from", "terminal_city"])}) = 1)"""
 
 # Over a window `w`: the two patterns without their time limits, and the seconds they took.
 PATTERNS = """
@@ -84,7 +84,8 @@ def _current(history: Table, key: str) -> str:
 FRAUD_ALERTS = alerts()
 FRAUD_ALERTS_CURRENT = alerts(sees=f"{{0}}.deleted_flg = 'N' AND {{0}}.effective_to = {OPEN}")
 FRAUD_ALERTS_AS_OF = alerts(
-    sees="{0}.deleted_flg = 'N' AND transaction_date BETWEEN {0}.effective_from AND {0}.effective_to"
+    sees="{0}.deleted_flg = 'N' AND "
+    "transaction_date BETWEEN {0}.effective_from AND {0}.effective_to"
 )
 
 RULE_EXPIRED_PASSPORT = f"SELECT * FROM ({FRAUD_ALERTS}) WHERE event_type = '0'"

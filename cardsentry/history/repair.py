@@ -75,7 +75,8 @@ def replayed(dimension: Dimension, lists: DataFrame) -> DataFrame:
 
     starts = lists.withColumnRenamed("create_dt", "effective_from")
     sequencer = Sequencer.fit(starts, [key], ["effective_from"])
-    turns = sequencer.with_previous(states, state).where(~F.col("prev1").eqNullSafe(F.struct(state)))
+    unchanged = F.col("prev1").eqNullSafe(F.struct(state))
+    turns = sequencer.with_previous(states, state).where(~unchanged)
     validity = {
         "effective_to": F.coalesce(shifted("next.effective_from", -1), moment(OPEN_END)),
         "deleted_flg": F.when(F.col("_listed"), LIVE).otherwise(DELETED),

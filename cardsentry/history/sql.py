@@ -10,7 +10,15 @@ _MOMENT = "TIMESTAMP '2024-02-15'"
 _SECOND = "INTERVAL 1 SECOND"
 _CHANGED = "coalesce(update_dt, create_dt)"
 
-_PERSON = "last_name first_name patronymic date_of_birth passport_num passport_valid_to phone".split()
+_PERSON = [
+    "last_name",
+    "first_name",
+    "patronymic",
+    "date_of_birth",
+    "passport_num",
+    "passport_valid_to",
+    "phone",
+]
 _PLACE = ["terminal_type", "terminal_city", "terminal_address"]
 _COLUMNS = {
     "accounts": ["account", "valid_to", "client"],
@@ -18,7 +26,12 @@ _COLUMNS = {
     "clients": ["client_id", *_PERSON],
     "terminals": ["terminal_id", *_PLACE],
 }
-_KEYS = {"accounts": "account", "cards": "account", "clients": "client_id", "terminals": "terminal_id"}
+_KEYS = {
+    "accounts": "account",
+    "cards": "account",
+    "clients": "client_id",
+    "terminals": "terminal_id",
+}
 _TRACKED = {
     "accounts": ["client"],
     "cards": ["card_num"],
@@ -228,8 +241,8 @@ ACCOUNTS_CURRENT_UPSERT = f"""
 WITH h AS (
     SELECT account, valid_to, client, effective_from AS changed_at FROM accounts_hist
     WHERE {CURRENT}
-    QUALIFY row_number() OVER (
-        PARTITION BY account ORDER BY {greatest_first(["effective_from", "valid_to", "client"])}) = 1),
+    QUALIFY row_number() OVER (PARTITION BY account
+        ORDER BY {greatest_first(["effective_from", "valid_to", "client"])}) = 1),
 written AS (
     SELECT account, s.valid_to, s.client, {_CHANGED} AS changed_at,
         CASE WHEN h.changed_at IS NULL THEN 'inserted' ELSE 'updated' END AS action

@@ -68,7 +68,11 @@ class Habits:
     @classmethod
     def learn(cls, operations: DataFrame) -> "Habits":
         """Sum up distinct, `described` operations."""
-        totals = {"n": "count(*)", "amounts": "sum(log_amount)", "squares": "sum(pow(log_amount, 2))"}
+        totals = {
+            "n": "count(*)",
+            "amounts": "sum(log_amount)",
+            "squares": "sum(log_amount * log_amount)",
+        }
         for trait, size in TRAITS.items():
             totals |= {f"{trait}_{i}": f"count_if({trait} = {i})" for i in range(size)}
         sums = [F.sum(name).alias(name) for name in totals]

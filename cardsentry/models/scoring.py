@@ -68,7 +68,9 @@ def train(rows: DataFrame, model_folder: str) -> None:
     names = list(_features())
     labelled = rows.where("label IS NOT NULL").select("label", *names)
     if labelled.isEmpty():
-        labelled = rows.sparkSession.range(1).select(*(F.lit(0.0).alias(c) for c in labelled.columns))
+        # MLlib refuses to fit nothing; one blank example gives the model that always says 0.
+        blank = dict.fromkeys(labelled.columns, F.lit(0.0))
+        labelled = rows.sparkSession.range(1).withColumns(blank)
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
         LogisticRegression(family="binomial", regParam=_REGULARIZATION, maxIter=_ITERATIONS),

@@ -38,17 +38,19 @@ def segment_cards(transactions: DataFrame, segments: int = 4) -> DataFrame:
     means, deviations = cards.agg(
         F.array(*map(F.avg, MEASURES)), F.array(*map(F.stddev_pop, MEASURES))
     ).first()
-    if all(deviation is None or deviation <= _NOISE for deviation in deviations):
-        return cards.withColumn("segment", F.lit(0))
-
-    standardized = (
-        (F.col(name) - mean) / deviation if deviation > _NOISE else F.lit(0.0)
+    standardized = [
+        (F.col(name) - mean) / deviation if deviation and deviation > _NOISE else F.lit(0.0)
         for name, mean, deviation in zip(MEASURES, means, deviations)
-    )
-    points = cards.withColumn("features", array_to_vector(F.array(*standardized)))
+    ]
+    # k-means fails if it is asked for more centres than there are different points.
+    centres = cards.select(F.array(standardized)).distinct().limit(segments).count()
+    if centres < 2:
+        return cards.withColumn("segment", F.lit(0))
+    points = cards.withColumn("features", array_to_vector(F.array(standardized)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment").fit(points)
+        kmeans = KMeans(k=centres, seed=seed, maxIter=50, tol=0.005, predictionCol="segment")
+        return kmeans.fit(points)
 
     models = run_side_by_side(cards.sparkSession, fit, _SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)

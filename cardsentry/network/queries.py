@@ -8,7 +8,7 @@ from cardsentry.sources.tables import TableFolder
 
 
 def linked_client_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rings of clients tied together, over any number of steps, by passports, phones or accounts."""
+    """Rings of clients tied over any number of steps by shared passports, phones or accounts."""
     return clients.client_groups(TableFolder(spark, sf_dir))
 
 

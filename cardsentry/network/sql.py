@@ -12,7 +12,8 @@ WITH RECURSIVE shares AS (
 links AS (
     SELECT DISTINCT a.client_id AS client_id, b.client_id AS other
     FROM shares a JOIN shares b USING (kind, thing)),
-listed AS (SELECT DISTINCT client_id FROM clients_hist SEMI JOIN fact_blacklist USING (passport_num))
+listed AS (
+    SELECT DISTINCT client_id FROM clients_hist SEMI JOIN fact_blacklist USING (passport_num))
 """
 
 LINKED_CLIENT_GROUPS = f"""{_LINKED},

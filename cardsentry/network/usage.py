@@ -25,5 +25,8 @@ def spread_risk(transactions: DataFrame, steps: int = 10, damping: float = 0.85)
     )
     parts = F.split("node", ":", 2)
     return diffuse(links.distinct(), defrauded.select("node"), steps, damping).select(
-        parts[0].alias("node_type"), parts[1].alias("node_id"), "links", F.col("weight").alias("risk")
+        parts[0].alias("node_type"),
+        parts[1].alias("node_id"),
+        "links",
+        F.col("weight").alias("risk"),
     )

@@ -145,7 +145,7 @@ def _search_by_levels(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def diffuse(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Spread a weight of 1 from each of the distinct, linked `seeds` (`node`) over distinct `links`.
+    """Spread a weight of 1 from each distinct, linked seed (`node`) over the distinct `links`.
 
     In every step each node hands `damping` of its weight to its neighbours in equal parts, and each
     seed gains the rest of 1 anew. Returns `node`, its number of `links` and its final `weight`.
@@ -157,7 +157,7 @@ def diffuse(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> D
         gains = received.selectExpr("dst AS node", "1 AS links", "share").union(
             seeds.select("node", F.lit(0), F.lit(seed_weight))
         )
-        return gains.groupBy("node").agg(F.sum("links").alias("links"), F.sum("share").alias("weight"))
+        return gains.groupBy("node").sum("links", "share").toDF("node", "links", "weight")
 
     nodes = settle(ways.withColumn("share", F.lit(0.0)), 1.0)
     share = (damping * F.col("weight") / F.col("links")).alias("share")

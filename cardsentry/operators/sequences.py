@@ -184,7 +184,8 @@ class Sequencer:
 
     @property
     def _is_hot(self) -> Column:
-        return self._hash.isin(self.cuts.hot_hashes)
+        hashes = ", ".join(f"{value}L" for value in self.cuts.hot_hashes)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice, ascending along its key's order."""
@@ -207,7 +208,7 @@ class Sequencer:
             rows = rows.unionByName(borrowed, allowMissingColumns=True)
         if not drop_copies:
             return rows
-        signs = [F.lag(column).over(self.window()).eqNullSafe(F.col(column)) for column in self.order]
+        signs = [F.lag(name).over(self.window()).eqNullSafe(F.col(name)) for name in self.order]
         if self.cuts is not None:
             signs.append(F.col(_BORROWED).isNull())
         marked = rows.withColumn("_is_copy", reduce(operator.and_, signs))
@@ -248,9 +249,10 @@ class Sequencer:
         start, end = at(self._hash, F.col(time)), at(self._hash, shifted(time, span_s))
         first = self.cuts.passed(lambda cut: at(cut["_key"], cut[time]) < start)
         last = self.cuts.passed(lambda cut: at(cut["_key"], cut[time]) <= end)
+        sums = (F.sum(measure).alias(measure) for measure in measures)
         return (
             hot.groupBy(*self._groups, time, *by)
-            .agg(F.min(F.struct(*self.order)).alias("_first"), *(F.sum(m).alias(m) for m in measures))
+            .agg(F.min(F.struct(*self.order)).alias("_first"), *sums)
             .select(*self._groups, time, *(f"_first.{tie}" for tie in ties), *by, *measures)
             .withColumn(_SLICE, F.explode(F.array_remove(F.sequence(first, last), F.col(_SLICE))))
         )

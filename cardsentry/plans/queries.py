@@ -50,7 +50,7 @@ def daily_run_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
 def first_run_bootstrap(
     spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Build histories, marks and alerts from only the facts and sources; return the first report."""
+    """Build histories, marks and alerts from only the facts and sources; return the report."""
     warehouse = Warehouse.scratch(spark, sf_dir, adopted=[feed.table for feed in FEEDS])
     NightlyJob(warehouse, bank=TableFolder(spark, sf_dir)).bootstrap(run_time)
     return read_report(warehouse)

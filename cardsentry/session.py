@@ -35,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder below the shared folder that the cluster sets in `spark.checkpoint.dir`.
 
@@ -42,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="cardsentry-")
         spark.sparkContext.setCheckpointDir(shared)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsentry.session import shuffle_partitions
+from cardsentry.session import is_local, shuffle_partitions
 from cardsentry.sources import paths
 
 BLOCK_BYTES = 32 * 1024 * 1024
@@ -56,7 +56,10 @@ def for_each_file(
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal out rows evenly: they are few and small, but each stands for a lot of work."""
-    return files.repartition(shuffle_partitions(files.sparkSession))
+    spark = files.sparkSession
+    # A cluster may still be growing, so its present number of cores is no guide.
+    tasks = spark.sparkContext.defaultParallelism if is_local(spark) else shuffle_partitions(spark)
+    return files.repartition(tasks)
 
 
 class Folder:

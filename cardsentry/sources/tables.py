@@ -1,4 +1,4 @@
-"""Read-only sources of tables: a folder of Parquet tables, or the bank's database."""
+"""Read-only sources of tables: a folder of Parquet tables, a catalog, or the bank's database."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -34,6 +34,17 @@ class TableFolder:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
 
+@dataclass(frozen=True)
+class CatalogSchema:
+    """The tables of one schema in Spark's catalog, whatever their format."""
+
+    spark: SparkSession
+    schema: str
+
+    def read(self, table: Table) -> DataFrame:
+        return table.conform(self.spark.table(f"{self.schema}.{table.name}"))
+
+
 @dataclass(frozen=True)
 class Database:
     """Tables read over JDBC. Address, credentials and names all come from the caller.

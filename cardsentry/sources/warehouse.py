@@ -131,7 +131,7 @@ class Warehouse:
         return allowed and self.initial is not None and self.initial.holds(table)
 
     def _layers(self, table: Table) -> tuple[list[str], set[tuple[date, date]], bool]:
-        """The folders still in force, the ranges of replaced days, and whether initial rows count."""
+        """The folders in force, the ranges of replaced days, and whether initial rows count."""
         folders, replaced = [], set()
         for write in filter(self._is_complete, self._writes(table)):
             folders += self._days_outside(table, write, replaced) if replaced else [write.folder]

@@ -37,7 +37,7 @@ class DocumentAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.screening = Screening(warehouse, DOCUMENT_RULES)
+        self.screening = Screening(warehouse, DOCUMENT_RULES, repeated=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("card_num", *CARD_ORDER)
@@ -61,7 +61,7 @@ class TravelAlerts(KeyedJob):
     def __init__(self, warehouse: Warehouse, rule: ImpossibleTravel = ImpossibleTravel()):
         super().__init__(warehouse)
         self.rule = rule
-        self.screening = Screening(warehouse, [rule])
+        self.screening = Screening(warehouse, [rule], repeated=True)
 
     def revise(self, new: DataFrame, horizon: Horizon, token: str) -> None:
         reach = horizon.moved_back(self.rule.limit_s)
@@ -90,7 +90,7 @@ class ProbingAlerts(KeyedJob):
     def __init__(self, warehouse: Warehouse, rule: AmountProbing = AmountProbing()):
         super().__init__(warehouse)
         self.rule = rule
-        self.screening = Screening(warehouse, [rule])
+        self.screening = Screening(warehouse, [rule], repeated=True)
         self.fields = [*CARD_ORDER, *self.columns]
         operation = f"struct<{', '.join(f'{name}: {OPERATION[name]}' for name in self.fields)}>"
         self.tries = Table(

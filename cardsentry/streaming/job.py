@@ -10,7 +10,9 @@ from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse
 
 
-def table_stream(tables: TableFolder, table: Table, files_per_batch: int | None = None) -> DataFrame:
+def table_stream(
+    tables: TableFolder, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
     """Read a stored table as a stream, which delivers each of its present and future files once."""
     reader = tables.spark.readStream.schema(table.ddl)
     if files_per_batch:

@@ -42,7 +42,7 @@ class Horizon:
         return self._beyond(self.recent_days(table), time)
 
     def rewrite(self, table: Table, time: str, rows: DataFrame, token: str) -> DataFrame:
-        """Replace the stored rows beyond the horizon by those of `rows`; return the rewritten days."""
+        """Replace the stored rows beyond the horizon by those of `rows`; return the new days."""
         stored = lookup(self.recent_days(table), self.times, self.key, "left")
         settled = stored.where(f"_horizon IS NULL OR {time} < _horizon")
         days = table.conform(settled).union(table.conform(self._beyond(rows, time)))

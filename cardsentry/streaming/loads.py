@@ -30,7 +30,9 @@ class TransactionFiles(StreamJob):
     """
 
     name = "transaction_files"
-    lines = Table("streamed_lines", TRANSACTIONS.types | {"file_path": "string", "line_no": "bigint"})
+    lines = Table(
+        "streamed_lines", TRANSACTIONS.types | {"file_path": "string", "line_no": "bigint"}
+    )
     consumed = Table(
         "streamed_files", {"file_path": "string", "size_bytes": "bigint", "modified_s": "bigint"}
     )
@@ -95,7 +97,8 @@ class TransactionFiles(StreamJob):
             return new
         logged = in_id_range(self.warehouse.read(self.lines), valid)
         rivals = lookup(first_lines(valid), logged, "transaction_id", "left_semi")
-        return new.unionByName(missing_from(first_lines(rivals.unionByName(logged)), logged))
+        preceding = missing_from(first_lines(rivals.unionByName(logged)), logged)
+        return new.unionByName(preceding).distinct()
 
     def _store(self, winners: DataFrame, token: str) -> None:
         fact = self.warehouse.read(TRANSACTIONS)

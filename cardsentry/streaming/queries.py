@@ -17,9 +17,18 @@ from cardsentry.streaming.bursts import CardSessions, TerminalRejects
 from cardsentry.streaming.job import StreamJob, table_stream
 from cardsentry.streaming.loads import TerminalLists, TransactionFiles
 
-
-def _drain(spark: SparkSession, sf_dir: str, job: type[StreamJob], table: Table) -> DataFrame:
-    stream = table_stream(TableFolder(spark, sf_dir), table)
+# A long backlog is worked off in batches of this many files, so that a failure loses little work.
+FILES_PER_BATCH = 1000
+
+
+def _drain(
+    spark: SparkSession,
+    sf_dir: str,
+    job: type[StreamJob],
+    table: Table,
+    files_per_batch: int | None = FILES_PER_BATCH,
+) -> DataFrame:
+    stream = table_stream(TableFolder(spark, sf_dir), table, files_per_batch)
     return job(Warehouse.scratch(spark, sf_dir)).drain(stream)
 
 
@@ -27,14 +36,15 @@ def stream_transactions_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pick up and archive a landing folder's transaction files; return the fact's new rows."""
     warehouse = Warehouse.scratch(spark, sf_dir)
     job = TransactionFiles(warehouse, unpack(warehouse.read(LANDING_FILES)))
-    job.start(job.arrivals(), availableNow=True).awaitTermination()
+    job.start(job.arrivals(FILES_PER_BATCH), availableNow=True).awaitTermination()
     job.archive(scratch_folder(spark))
     return job.result()
 
 
 def stream_terminals_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the terminal history up to date as the daily lists arrive."""
-    return _drain(spark, sf_dir, TerminalLists, SRC_TERMINALS)
+    # A limit on files could cut a list in two, and half a list would delete terminals.
+    return _drain(spark, sf_dir, TerminalLists, SRC_TERMINALS, files_per_batch=None)
 
 
 def stream_document_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

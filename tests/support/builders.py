@@ -51,7 +51,7 @@ def write_rows(path, table, rows):
 
 
 def write_tables(folder, rows_by_table):
-    """Write all given tables to `folder`, empty unless there are rows for them; return the folder."""
+    """Write all given tables, empty unless there are rows for them, and return the folder."""
     for table in GIVEN_TABLES:
         write_rows(Path(folder, f"{table.name}.parquet"), table, rows_by_table.get(table, []))
     return str(folder)
@@ -100,9 +100,11 @@ def workbook_of_xml(sheets, strings=""):
     entries, parts = "", {"xl/sharedStrings.xml": f"<sst {main}>{strings}</sst>"}
     for n, (name, rows) in enumerate(sheets.items(), 1):
         entries += f'<sheet name="{name}" sheetId="{n}" r:id="w{n}"/>'
-        links += f'<Relationship Id="w{n}" Type="{kinds}/worksheet" Target="worksheets/sheet{n}.xml"/>'
-        parts[f"xl/worksheets/sheet{n}.xml"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
-    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{kinds}"><sheets>{entries}</sheets></workbook>'
+        target = f"worksheets/sheet{n}.xml"
+        links += f'<Relationship Id="w{n}" Type="{kinds}/worksheet" Target="{target}"/>'
+        parts[f"xl/{target}"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+    listed = f"<sheets>{entries}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{kinds}">{listed}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     return zipped(parts)
 

@@ -35,7 +35,8 @@ def connect(folder):
     connection = duckdb.connect()
     for table in GIVEN_TABLES:
         path = Path(folder, f"{table.name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(table.name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create(table.name)
     return connection
 
 

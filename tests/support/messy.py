@@ -3,6 +3,7 @@
 All of it is made up for the tests, including the people and the deliberately corrupted files.
 """
 
+import codecs
 import itertools
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -14,7 +15,7 @@ from tests.support.builders import ALWAYS, HEADER, workbook
 
 CARDS = [f"card {n}" for n in range(14)]
 ACCOUNTS = [f"account {n}" for n in range(14)]
-CLIENTS = [f"client {n}" for n in range(14)] + ["Я", "😀", "￮"]
+CLIENTS = [f"client {n}" for n in range(14)] + ["Я", "😀", "\uffee"]
 TERMINALS = [f"T{n}" for n in range(7)]
 PASSPORTS = [f"passport {n}" for n in range(40)]
 PHONES = [f"phone {n}" for n in range(90)]
@@ -82,7 +83,7 @@ def tables(seed):
     transactions = _transactions(random, skewed)
     marked = ["ACCOUNTS", "CARDS", "CLIENTS"]
     entry_dates = [date(2023, 1, 1), date(2024, 2, 15), date(2024, 2, 22)]
-    return {
+    rows = {
         schemas.TRANSACTIONS: with_copies(transactions) + transactions[5:6] * 120,
         schemas.BLACKLIST: [(pick(entry_dates), pick([*PASSPORTS[:9], None])) for _ in range(14)],
         schemas.LANDING_FILES: [(path, MARK, content) for path, content in landing_files().items()],
@@ -100,6 +101,19 @@ def tables(seed):
             ("LEGACY", "TERMINALS", datetime(2030, 1, 1)),
         ],
     }
+    return {table: own + _renewals().get(table, []) for table, own in rows.items()}
+
+
+def _renewals():
+    """An account and a passport that the sources have renewed behind the histories' backs."""
+    person, expired = ("renewer", "Poe", "Al", None, None, "renewed"), date(2024, 2, 15)
+    return {
+        schemas.CARDS_HIST: [(CARDS[1], "renewed", *ALWAYS)],
+        schemas.ACCOUNTS_HIST: [("renewed", expired, "renewer", *ALWAYS)],
+        schemas.CLIENTS_HIST: [(*person, expired, None, *ALWAYS)],
+        schemas.SRC_ACCOUNTS: [("renewed", date(2024, 2, 20), "renewer", MARK, None)],
+        schemas.SRC_CLIENTS: [(*person, None, None, MARK, None)],
+    }
 
 
 def _transactions(random, skewed):
@@ -143,10 +157,12 @@ def landing_files():
         return end.join([HEADER, *lines]).encode()
 
     amounts = ["", "-0,01", "812,9", "007", "9" * 16 + ",99", "9" * 17, "12.50", "1 200,00", "1,"]
-    amounts += [",5", "1,234", "+1", "-", "1e3", " 1", "١٢", "5 ", "5\r"]
-    times = ["2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01 23:59:60", "2024-3-1 1:00:00"]
+    amounts += [",5", "1,234", "+1", "-", "1e3", " 1", "١٢", "5\u2028", "5\r"]
+    priced = [line(amount=amount) for amount in amounts]
+    repeated = [line(name="twice"), line(name="twice", amount="2")]
+    times = ["2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01 23:59:60"]
     times += ["2024-03-01T10:00:00", "2024-03-01 10:00:00 ", "", "0000-01-01 00:00:00"]
-    times += ["2024-03-10 02:30:00", "2024-02-14 00:00:01"]
+    times += ["2024-3-1 1:00:00", "2024-03-10 02:30:00", "2024-02-14 00:00:01"]
     places = [
         ("id", "type", "city", "address"),
         ("T1", "ATM", "Beta", 'a; "b"\r\n<c>'),
@@ -162,8 +178,7 @@ def landing_files():
     entries += [(45000, 1234567890), ("45000", "a"), ("2024-02-30", "b"), ("2024-2-3", "c")]
     entries += [(None, "d"), ("2024-03-01", None), (1e300, "e"), ("2023-01-01", "passport 1")]
     return {
-        "a/transactions_01032024.txt": "﻿".encode()
-        + text(*(line(amount=a) for a in amounts), "", line(name="twice"), line(name="twice", amount="2")),
+        "a/transactions_01032024.txt": codecs.BOM_UTF8 + text(*priced, "", *repeated),
         "a/deep/er/transactions_x_29022024.txt": text(*map(line, times), "", "", end="\r\n"),
         "b/transactions_01032024.txt": text(
             line(name="twice", amount="3"),

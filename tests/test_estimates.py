@@ -24,12 +24,15 @@ def test_few_active_cards_are_counted_exactly(spark, request, data):
 
 def test_many_active_cards_are_estimated_closely_whatever_the_row_order(spark):
     transactions = spark.range(200_000).selectExpr(
-        "string(id) AS card_num", "'t' AS terminal", "TIMESTAMP_NTZ '2024-02-10' AS transaction_date"
+        "string(id) AS card_num",
+        "'t' AS terminal",
+        "TIMESTAMP_NTZ '2024-02-10' AS transaction_date",
     )
     cities = spark.sql("SELECT 't' AS terminal, 'Alpha' AS terminal_city")
     estimates = tuples(volumes.active_cards(transactions, cities))
     assert [row[-1] for row in estimates] == pytest.approx([200_000] * 4, rel=0.04)
-    assert_same(volumes.active_cards(transactions.union(transactions).repartition(5), cities), estimates)
+    doubled = transactions.union(transactions).repartition(5)
+    assert_same(volumes.active_cards(doubled, cities), estimates)
 
 
 @pytest.mark.parametrize("data", ["messy_dir", "large_dir", "empty_dir"])

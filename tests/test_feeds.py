@@ -31,8 +31,10 @@ def test_workbook_feeds_and_receipts(spark, request, data):
     folder = request.getfixturevalue(data)
     connection = connect(folder)
     files = deliveries(connection)
-    loads = {TERMINALS_FEED: queries.load_terminals_feed, BLACKLIST_FEED: queries.load_blacklist_feed}
-    for feed, load in loads.items():
+    for feed, load in [
+        (TERMINALS_FEED, queries.load_terminals_feed),
+        (BLACKLIST_FEED, queries.load_blacklist_feed),
+    ]:
         stored = connection.table(feed.table.name).fetchall()
         assert_same(load(spark, folder), new_rows(files, feed.name, stored))
     assert_same(queries.ingest_landing_folder(spark, folder), receipts(files))
@@ -82,11 +84,14 @@ def test_lines_are_decoded_typed_and_placed(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     appended = TRANSACTIONS_FEED.load(warehouse, LandingFolder.open(spark, folder))
 
-    values = (Decimal("62453.90"), "ca�rd", None, "�", " T ")
+    values = (Decimal("62453.90"), "ca\ufffdrd", None, "\ufffd", " T ")
     assert_same(appended, [("1", datetime(2024, 3, 1, 10), *values, date(2024, 3, 1), None)])
     assert_same(
         warehouse.read(TRANSACTIONS_FEED.quarantine).drop("file_path"),
-        [(4, "bad_amount", "2;2024-03-01 10:00:00;12.50;;;;"), (5, "field_count", "3;2024-03-01 1")],
+        [
+            (4, "bad_amount", "2;2024-03-01 10:00:00;12.50;;;;"),
+            (5, "field_count", "3;2024-03-01 1"),
+        ],
     )
 
 
@@ -94,11 +99,9 @@ def test_lines_are_decoded_typed_and_placed(spark, tmp_path):
 def test_blocks_of_any_size_give_the_same_numbered_lines(spark, messy_dir, block_bytes):
     table = TableFolder(spark, messy_dir).read(LANDING_FILES)
     folder = replace(LandingFolder.open(spark, unpack(table)), block_bytes=block_bytes)
-    whole, split = (
-        landing.where("feed = 'transactions'").lines() for landing in (LandingTable.of(table), folder)
-    )
+    whole = LandingTable.of(table).where("feed = 'transactions'").lines()
     assert bag(whole)
-    assert_same(split, whole)
+    assert_same(folder.where("feed = 'transactions'").lines(), whole)
 
 
 def test_archiving_can_be_resumed_and_overwrites_nothing(spark, tmp_path):

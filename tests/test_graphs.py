@@ -35,7 +35,7 @@ def links():
     ordered = [f"ordered {n:04}" for n in range(1000)]
     shuffled = [f"shuffled {n}" for n in random.sample(range(1000), 1000)]
     spokes = [("the hub", f"spoke {n}") for n in range(1500)]
-    names = [f"{letter}{n}" for letter in "aЯ😀￮" for n in range(150)]
+    names = [f"{letter}{n}" for letter in "aЯ😀\uffee" for n in range(150)]
     scattered = [(random.choice(names), random.choice(names)) for _ in range(330)]
     return [*pairwise(ordered), *pairwise(shuffled), *spokes, *scattered, ("loop", "loop")]
 

@@ -109,7 +109,8 @@ def test_repair_leaves_no_gap_or_overlap_and_nothing_more_to_repair(spark, messy
 
 def test_a_replayed_history_is_sound(spark, messy_dir):
     warehouse = Warehouse.scratch(spark, messy_dir)
-    warehouse.replace(TERMINALS.history, repair.replayed(TERMINALS, warehouse.read(TERMINALS.source)))
+    lists = warehouse.read(TERMINALS.source)
+    warehouse.replace(TERMINALS.history, repair.replayed(TERMINALS, lists))
     assert integrity_faults(warehouse, [TERMINALS]).isEmpty()
 
 

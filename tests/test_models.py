@@ -41,8 +41,10 @@ def test_the_fraud_score_ranks_held_out_fraud_high(spark, large_dir):
 
 def test_every_later_transaction_is_scored_without_its_verdict(spark, messy_dir, tmp_path):
     scores = tuples(queries.fraud_score_model(spark, messy_dir))
-    later = f"SELECT DISTINCT transaction_id FROM fact_transactions WHERE transaction_date >= '{CUTOFF}'"
-    assert_same([row[:1] for row in scores], connect(messy_dir).sql(later))
+    later = connect(messy_dir).sql(f"""
+        SELECT DISTINCT transaction_id FROM fact_transactions
+        WHERE transaction_date >= '{CUTOFF}'""")
+    assert_same([row[:1] for row in scores], later)
     assert len({score for _, score in scores}) > 1
     assert all(0 <= score <= 1 for _, score in scores)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.fraud import report, sql
-from cardsentry.fraud.incremental import screen_newest_file
+from cardsentry.fraud.incremental import alerts_between, screen_newest_file
 from cardsentry.fraud.screening import Screening
 from cardsentry.history.marks import NOTHING_LOADED, read_mark
 from cardsentry.session import materialize
@@ -19,6 +19,10 @@ from tests.support.compare import assert_same, connect
 TODAY = date(2024, 3, 2)
 
 
+def tries(card):
+    return [operation(f"{card} {n}", n, 50 - n, card, result="REJECT") for n in range(3)]
+
+
 @pytest.fixture(scope="module")
 def alerts(spark, messy_dir):
     return materialize(Screening(TableFolder(spark, messy_dir)).alerts())
@@ -45,7 +49,8 @@ def test_backfill_replaces_only_its_days_and_empties_those_without_alerts(spark,
     first, last = date(2024, 2, 1), date(2024, 2, 15)
     stale = alerts.withColumns({"report_dt": F.date_sub("report_dt", 5), "run_date": F.lit(first)})
     stale = warehouse.replace(schemas.REPORT, stale).drop("run_date")
-    mark, in_range = read_mark(warehouse, report.REPORT_MARK), F.col("report_dt").between(first, last)
+    mark = read_mark(warehouse, report.REPORT_MARK)
+    in_range = F.col("report_dt").between(first, last)
 
     for _ in range(2):
         report.backfill(warehouse, first, last, TODAY)
@@ -54,15 +59,31 @@ def test_backfill_replaces_only_its_days_and_empties_those_without_alerts(spark,
     assert read_mark(warehouse, report.REPORT_MARK) == mark
 
 
+def test_a_period_sees_patterns_that_start_or_end_outside_it(spark, tmp_path):
+    week = 7 * 86400
+    rows = [
+        *tries("waiting"),
+        operation("cashed", week, 1, "waiting"),
+        *tries("interrupted"),
+        operation("between", 9, 500, "interrupted"),
+        operation("harmless", week, 1, "interrupted"),
+        operation("here", week + 60, card="moving"),
+        operation("there", week + 8659, card="moving", at="south"),
+        operation("back", week + 8660, card="moving"),
+    ]
+    tables = holders(["waiting", "interrupted", "moving"]) | {schemas.TRANSACTIONS: rows}
+    first = START + timedelta(seconds=week)
+    folder = TableFolder(spark, write_tables(tmp_path, tables))
+    found = alerts_between(folder, first, first + timedelta(seconds=60))
+    assert_same(found.select("transaction_id"), [("cashed",), ("there",)])
+
+
 def test_a_late_file_completes_and_undoes_patterns_of_long_ago(spark, tmp_path):
     week = 7 * 86400
 
     def late(row):
         return (*row[:7], START.date() + timedelta(days=20), None)
 
-    def tries(card):
-        return [operation(f"{card} {n}", n, 50 - n, card, result="REJECT") for n in range(3)]
-
     rows = [
         *tries("waiting"),
         late(operation("cashed late", week, 1, "waiting")),
@@ -75,7 +96,8 @@ def test_a_late_file_completes_and_undoes_patterns_of_long_ago(spark, tmp_path):
     ]
     tables = holders(["waiting", "interrupted", "moving"]) | {schemas.TRANSACTIONS: rows}
     warehouse = Warehouse.scratch(spark, write_tables(tmp_path, tables))
+    expected = [("added", "cashed late"), ("withdrawn", "cashed"), ("withdrawn", "there")]
     for _ in range(2):
         changes = screen_newest_file(warehouse).select("change_type", "transaction_id")
-        assert_same(changes, [("added", "cashed late"), ("withdrawn", "cashed"), ("withdrawn", "there")])
+        assert_same(changes, expected)
         assert_same(warehouse.read(schemas.ALERTS), connect(tmp_path).sql(sql.FRAUD_ALERTS))

@@ -33,7 +33,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def frame(spark, rows):
-    return spark.createDataFrame(rows, "key string, time timestamp_ntz, id string, value long").cache()
+    schema = "key string, time timestamp_ntz, id string, value long"
+    return spark.createDataFrame(rows, schema).cache()
 
 
 @pytest.fixture(scope="module", params=[1, 30, 10_000], ids=["tiny", "some", "none"])
@@ -81,7 +82,8 @@ def test_trailing_totals_include_the_whole_second(sequencer, frame, rows):
     expected = []
     for row in rows:
         before, after = neighbours(rows, row)
-        ages = [((row[1] - other[1]).total_seconds(), other[3] or 0) for other in [*before, row, *after]]
+        others = [*before, row, *after]
+        ages = [((row[1] - other[1]).total_seconds(), other[3] or 0) for other in others]
         short = sum(value for age, value in ages if 0 <= age < 5)
         gap_s = int(ages[0][0]) if before else None
         expected.append((row[2], gap_s, short, sum(0 <= age < 120 for age, _ in ages)))
@@ -89,7 +91,8 @@ def test_trailing_totals_include_the_whole_second(sequencer, frame, rows):
 
 
 def test_join_meets_every_slice_once(spark, sequencer, frame):
-    labels = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, n int")
+    numbered = [("hot", 1), ("hot", 2), ("a", 3), (None, 4)]
+    labels = spark.createDataFrame(numbered, "key string, n int")
     joined = sequencer.join(sequencer.with_previous(frame, ["id"]), labels)
     assert_same(joined.select("id", "n"), frame.join(labels, "key").select("id", "n"))
 

@@ -71,7 +71,9 @@ def crash_after_writing(monkeypatch, table, run):
     ],
     ids=["documents", "travel", "probing", "blacklist", "rejects", "sessions"],
 )
-def test_shuffled_batches_and_a_crash(spark, messy_dir, tmp_path, monkeypatch, job, table, statement):
+def test_shuffled_batches_and_a_crash(
+    spark, messy_dir, tmp_path, monkeypatch, job, table, statement
+):
     connection = connect(messy_dir)
     rows = connection.table(table.name).fetchall()
     Random(1).shuffle(rows)
@@ -127,7 +129,8 @@ def test_the_earliest_line_stands_even_if_its_file_comes_last(spark, tmp_path, m
     stored = operation("old", 0)
     folder = write_tables(tmp_path / "tables", {schemas.TRANSACTIONS: [stored]})
     warehouse, archive = Warehouse.scratch(spark, folder), str(tmp_path / "archive")
-    job = TransactionFiles(warehouse, deliver("b/transactions_02032024.txt", old=1, x=1, y=1, bad="?"))
+    landing = deliver("b/transactions_02032024.txt", old=1, x=1, y=1, bad="?")
+    job = TransactionFiles(warehouse, landing)
     crash_after_writing(monkeypatch, schemas.TRANSACTIONS, lambda: job.drain(job.arrivals()))
     deliver("a b/transactions_01032024.txt", old=2, x=2, z=2)
     job.drain(job.arrivals(files_per_batch=1))

@@ -7,7 +7,7 @@ import pytest
 
 from cardsentry.schemas import SRC_CARDS, Table
 from cardsentry.session import scratch_folder
-from cardsentry.sources.tables import Database, TableFolder
+from cardsentry.sources.tables import CatalogSchema, Database, TableFolder
 from cardsentry.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 
@@ -61,7 +61,7 @@ def test_appends_and_replaced_days_layer_over_the_initial_rows(spark, warehouse)
 
 
 def test_a_failed_write_stays_invisible_and_can_be_repeated(spark, warehouse):
-    failing = warehouse.read(NOTES).selectExpr("day", "IF(note = 'i3', raise_error('no'), note) note")
+    failing = warehouse.read(NOTES).where("assert_true(note <> 'i3') IS NULL")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         warehouse.replace(NOTES, failing, token="run")
     assert stored(warehouse) == ["i1", "i2", "i3"]
@@ -70,7 +70,8 @@ def test_a_failed_write_stays_invisible_and_can_be_repeated(spark, warehouse):
 
 
 def test_files_without_a_success_marker_are_ignored(spark, warehouse):
-    writer = notes(spark, "a1").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    writer = notes(spark, "a1").write.options(**unmarked)
     writer.partitionBy("day").parquet(f"{warehouse.root}/notes/write=000001_all_run")
     assert stored(warehouse) == ["i1", "i2", "i3"]
     assert warehouse.written(NOTES, "run") is None
@@ -98,6 +99,11 @@ def test_scratch_space_is_the_folder_that_the_cluster_names():
         scratch_folder(cluster)
 
 
+def test_a_catalog_table_is_read_with_the_fixed_schema(spark):
+    spark.sql("SELECT 'a' AS NOTE, 0 AS other, '2024-02-01' AS day").createGlobalTempView("notes")
+    assert tuples(CatalogSchema(spark, "global_temp").read(NOTES)) == [(day(1), "a")]
+
+
 def test_a_database_is_read_with_the_callers_options_and_the_fixed_schema(spark):
     # The reader is a stand-in and the address is made up; no database is contacted.
     session = Mock()

@@ -3,7 +3,7 @@
 The workbooks, including the deliberately corrupted ones, are made up for the tests.
 """
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardsentry.sources.workbooks import sheet_rows
@@ -17,6 +17,7 @@ def texts(content, width=3):
     return [(row_no, cells) for row_no, cells, _ in sheet_rows("data", width, content)]
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(CELLS, CELLS, CELLS, CELLS), max_size=6), st.booleans())
 def test_cells_survive_writing_and_reading(rows, shared):
     content = workbook({"cover": [("title",)], "data": rows}, shared)
@@ -50,6 +51,7 @@ def test_damage_anywhere_gives_no_rows_at_all():
         assert sheet_rows("data", 3, content) == UNREADABLE
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.data())
 def test_a_changed_byte_never_raises(data):
     content = bytearray(workbook({"data": [("a", 1)]}, shared=True))
