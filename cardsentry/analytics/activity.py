@@ -5,9 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import CARD_ORDER, card_sequencer, operations_of
 from cardsentry.fraud.rules import ImpossibleTravel
-from cardsentry.fraud.screening import CARD_ORDER, card_operations, card_sequencer
-from cardsentry.functions.banking import as_total, is_cash_out, is_rejected, needs_presence, one_if
+from cardsentry.functions.banking import (
+    as_total,
+    has_card,
+    is_cash_out,
+    is_rejected,
+    needs_presence,
+    one_if,
+)
 from cardsentry.functions.times import DAY_S, HOUR_S, epoch_seconds, seconds_between
 from cardsentry.operators.sequences import Sequencer
 
@@ -58,8 +65,9 @@ def velocity(transactions: DataFrame) -> DataFrame:
         "ops_24h": (F.lit(1), DAY_S),
         "withdrawn_24h": (F.when(is_cash_out(), F.col("amount")), DAY_S),
     }
-    operations = card_operations(transactions, ["amount", "oper_type", "oper_result"])
-    measured = with_trailing_totals(operations, card_sequencer(transactions), totals)
+    sequencer, columns = card_sequencer(transactions), ["amount", "oper_type", "oper_result"]
+    operations = operations_of(transactions.where(has_card()), columns, sequencer=sequencer)
+    measured = with_trailing_totals(operations, sequencer, totals)
     measured = measured.withColumn("withdrawn_24h", as_total(F.col("withdrawn_24h")))
     return measured.select(*_IDENTITY, "gap_s", *totals)
 
@@ -89,7 +97,7 @@ def travel_conflicts(
             .withColumn("conflicts", recent(card) - recent(card_in_city))
         )
 
-    located = card_operations(transactions, ["oper_type", "terminal_city"], cities)
+    located = operations_of(transactions.where(has_card()), ["oper_type"], cities, sequencer)
     located = located.where("terminal_city IS NOT NULL").withColumn("_operations", F.lit(1))
     counted = sequencer.over_recent_past(
         located, limit_s, ["_operations"], compute, by=["terminal_city"], drop_copies=True
@@ -106,7 +114,8 @@ def falling_runs(transactions: DataFrame, min_tries: int = 3) -> DataFrame:
     sequencer = card_sequencer(transactions)
     amount = F.col("amount")
     outcomes = {"tried": F.when(is_rejected(), amount), "cashed": F.when(is_cash_out(), amount)}
-    operations = card_operations(transactions.withColumns(outcomes), list(outcomes))
+    with_card = transactions.where(has_card()).withColumns(outcomes)
+    operations = operations_of(with_card, list(outcomes), sequencer=sequencer)
     involved = sequencer.with_previous(operations, ["tried"], drop_copies=True).where(
         "tried IS NOT NULL OR cashed < prev1.tried"
     )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import operations_of
 from cardsentry.fraud.owners import Versions, as_people, card_owners, first_listings, with_listing
 from cardsentry.functions.banking import as_total, is_successful
 from cardsentry.functions.times import midnight
@@ -23,8 +24,9 @@ def exposure(tables: Tables) -> DataFrame:
     cards = materialize(lookup(cards, listings, "passport"))
 
     amount, since = F.col("amount"), F.col("since")
+    operations = operations_of(tables.read(TRANSACTIONS), ["amount", "oper_result"])
     totals = (
-        lookup(tables.read(TRANSACTIONS).where(is_successful()), cards, "card_num")
+        lookup(operations.where(is_successful()), cards, "card_num")
         .withColumn("since", F.col("transaction_date") >= midnight("first_entry"))
         .select("passport", "transaction_id", "amount", "since")
         .distinct()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.owners import card_owners, terminal_cities, with_city
+from cardsentry.fraud.operations import card_sequencer, operations_of, with_earlier_operations
+from cardsentry.fraud.owners import card_owners, terminal_cities
 from cardsentry.fraud.rules import SEQUENCE_RULES
-from cardsentry.fraud.screening import any_fires, card_sequencer
+from cardsentry.fraud.screening import any_fires
 from cardsentry.functions.times import DAY_S, seconds_between
 from cardsentry.operators.joins import lookup
 from cardsentry.schemas import OPERATION, TRANSACTIONS
@@ -14,12 +15,10 @@ from cardsentry.sources.tables import Tables
 
 def riskiest_per_city(tables: Tables, places: int = 10) -> DataFrame:
     """Each city's terminals with the most travel and probing alerts; quieter ones win ties."""
-    transactions = tables.read(TRANSACTIONS).select(*OPERATION)
-    sequencer = card_sequencer(transactions)
-    recalled = ["transaction_date", "amount", "oper_result", "terminal_city"]
-    depth = max(rule.lookback for rule in SEQUENCE_RULES)
-    located = with_city(transactions, terminal_cities(tables))
-    operations = sequencer.with_previous(located, recalled, depth, drop_copies=True)
+    transactions = tables.read(TRANSACTIONS)
+    sequencer, depth = card_sequencer(transactions), max(rule.lookback for rule in SEQUENCE_RULES)
+    located = operations_of(transactions, list(OPERATION), terminal_cities(tables), sequencer)
+    operations = with_earlier_operations(located, sequencer, depth)
     owned = card_owners(tables).select("card_num", F.lit(True).alias("has_owner")).distinct()
     flagged = F.count_if(F.col("has_owner") & any_fires(SEQUENCE_RULES))
 
@@ -53,7 +52,7 @@ def skimming_suspects(
         .groupBy("card_num")
         .agg(F.min("transaction_date").alias("first_fraud"))
     )
-    uses = transactions.where("card_num IS NOT NULL AND terminal IS NOT NULL")
+    uses = operations_of(transactions, ["terminal"]).dropna(subset=["card_num", "terminal"])
     precedes_fraud = seconds_between("transaction_date", "first_fraud").between(1, window_s)
     return (
         lookup(uses, first_frauds, "card_num", "left")

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import card_sequencer, operations_of, with_earlier_operations
 from cardsentry.fraud.owners import terminal_cities
 from cardsentry.fraud.rules import ALL_RULES, AmountProbing, ImpossibleTravel
-from cardsentry.fraud.screening import Screening, any_fires, card_operations, card_sequencer
+from cardsentry.fraud.screening import Screening, any_fires
+from cardsentry.functions.banking import has_card
 from cardsentry.schemas import TRANSACTIONS
 from cardsentry.sources.tables import Tables
 
@@ -92,10 +94,9 @@ def _flagged(tables: Tables, rules: Sequence[TimedRule]) -> DataFrame:
     """The distinct transactions on which one of `rules` fires, with or without an owner."""
     transactions = tables.read(TRANSACTIONS)
     columns = sorted({column for rule in rules for column in rule.reads})
-    rows = card_operations(transactions, columns, terminal_cities(tables))
-    depth = max(rule.lookback for rule in rules)
-    sequencer = card_sequencer(transactions)
-    rows = sequencer.with_previous(rows, ["transaction_date", *columns], depth, drop_copies=True)
+    sequencer, depth = card_sequencer(transactions), max(rule.lookback for rule in rules)
+    rows = operations_of(transactions, columns, terminal_cities(tables), sequencer)
+    rows = with_earlier_operations(rows.where(has_card()), sequencer, depth)
     return rows.where(any_fires(rules))
 
 

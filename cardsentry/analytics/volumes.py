@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.owners import with_city
+from cardsentry.fraud.operations import operations_of
 from cardsentry.functions.banking import is_rejected
 from cardsentry.functions.times import day_of
 from cardsentry.operators.joins import lookup
@@ -25,11 +25,12 @@ def active_cards(transactions: DataFrame, cities: DataFrame) -> DataFrame:
     The transactions are sketched once per city and day, and the subtotals merge those sketches.
     Theta sketches depend only on the set of cards, so row order and copies change no estimate.
     """
-    located = with_city(transactions, cities).dropna(subset=["card_num", "terminal_city"])
+    located = operations_of(transactions, cities=cities)
     level = F.lit(["city_day", "city", "day", "total"])[F.grouping_id().cast("int")]
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return (
-        located.groupBy("terminal_city", day_of("transaction_date").alias("transaction_day"))
+        located.dropna(subset=["card_num", "terminal_city"])
+        .groupBy("terminal_city", day_of("transaction_date").alias("transaction_day"))
         # Sketches skip empty text, so they are fed a hash of the card number.
         .agg(F.theta_sketch_agg(F.xxhash64("card_num"), SKETCH_BITS).alias("sketch"))
         .cube("terminal_city", "transaction_day")

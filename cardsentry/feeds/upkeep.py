@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.banking import as_total
 from cardsentry.functions.times import day_of
 from cardsentry.functions.versions import is_open
+from cardsentry.operators.copies import count_copies
 from cardsentry.schemas import TRANSACTIONS, Table
 
 DISTINCT_TRANSACTIONS = Table(
@@ -15,11 +16,6 @@ DISTINCT_TRANSACTIONS = Table(
 )
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with how many `copies` of it there were."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
 def without_copies(transactions: DataFrame) -> DataFrame:
     """One row per transaction, with its number of copies and the day on which it took place."""
     return count_copies(transactions).withColumn("transaction_day", day_of("transaction_date"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import operations_of
 from cardsentry.fraud.owners import Versions, as_people, terminal_cities, with_listing
 from cardsentry.history.current import current_versions
 from cardsentry.operators.joins import lookup
@@ -76,7 +77,8 @@ def unresolved(tables: Tables) -> DataFrame:
     terminal_problem = first_gap(
         no_terminal="terminal", unknown_terminal="has_terminal", no_city="terminal_city"
     )
-    located = lookup(tables.read(TRANSACTIONS), terminals, "terminal", "left")
+    operations = operations_of(tables.read(TRANSACTIONS), ["terminal"])
+    located = lookup(operations, terminals, "terminal", "left")
     return (
         lookup(located, cards, "card_num", "left")
         .withColumns({"owner_problem": owner_problem, "terminal_problem": terminal_problem})

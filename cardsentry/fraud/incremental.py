@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import card_sequencer, operations_of
 from cardsentry.fraud.rules import SEQUENCE_RULES, AmountProbing
-from cardsentry.fraud.screening import Screening, card_sequencer
+from cardsentry.fraud.screening import Screening
 from cardsentry.functions.banking import is_rejected
 from cardsentry.functions.times import moment, shifted
 from cardsentry.operators.joins import lookup, missing_from
@@ -22,15 +23,16 @@ WITHDRAWN = "withdrawn"
 REACH_S = max(rule.limit_s for rule in SEQUENCE_RULES)
 
 
-def _possible_tries(rejects: DataFrame) -> DataFrame:
-    """The few cards whose latest `rejects` could be probing, with a `_horizon` before those.
+def _possible_tries(earlier: DataFrame) -> DataFrame:
+    """The few cards whose `earlier` operations may end in probing, with a `_horizon` before that.
 
     The withdrawal after such tries is the only part of any pattern that may come any time later,
-    so only these cards need transactions from further back than `REACH_S`.
+    so only these cards need transactions from further back than `REACH_S`. Given only the rejects
+    among the earlier operations, this finds some cards too many but misses none.
     """
     horizon = shifted(F.max("transaction_date"), -AmountProbing.limit_s).alias("_horizon")
     return (
-        lookup(rejects, rejects.groupBy("card_num").agg(horizon), "card_num")
+        lookup(earlier.where(is_rejected()), earlier.groupBy("card_num").agg(horizon), "card_num")
         .where("transaction_date >= _horizon")
         .groupBy("card_num", "_horizon")
         .count()
@@ -47,13 +49,14 @@ def _from_horizon(transactions: DataFrame, horizons: DataFrame) -> DataFrame:
 def alerts_between(tables: Tables, first: datetime, last: datetime | None = None) -> DataFrame:
     """The alerts with an event time from `first` to `last`, or from `first` on."""
     time, reach = F.col("transaction_date"), timedelta(seconds=REACH_S)
-    transactions, in_period = tables.read(TRANSACTIONS), F.col("event_dt") >= moment(first)
+    transactions = operations_of(tables.read(TRANSACTIONS), list(OPERATION))
+    in_period = F.col("event_dt") >= moment(first)
     if last is not None:
         transactions = transactions.where(time <= moment(last + reach))
         in_period &= F.col("event_dt") <= moment(last)
 
     near = transactions.where(time >= moment(first - reach))
-    tries = _possible_tries(transactions.where(is_rejected() & (time < moment(first))))
+    tries = _possible_tries(transactions.where(time < moment(first)))
     far = _from_horizon(transactions.where(time < moment(first - reach)), tries)
     alerts = Screening(tables).alerts(near.union(far), sequencer=card_sequencer(near))
     return alerts.where(in_period)
@@ -80,7 +83,8 @@ def alert_changes(screening: Screening, stored: DataFrame, arrived: DataFrame) -
 
     A late transaction can complete an old pattern, or come between two others and undo theirs.
     """
-    stored, arrived = stored.select(*OPERATION), arrived.select(*OPERATION)
+    stored = operations_of(stored, list(OPERATION))
+    arrived = arrived.select(*stored.columns)
     context = context_of(arrived, stored).withColumn("is_new", F.lit(False))
     affected = materialize(context.union(arrived.withColumn("is_new", F.lit(True))))
 

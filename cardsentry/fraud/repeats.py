@@ -8,6 +8,7 @@ is reduced to counts, and the counts say what the repeated rows would have done.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import card_sequencer
 from cardsentry.fraud.owners import PERSON, Versions, as_people
 from cardsentry.fraud.rules import (
     DOCUMENT_RULES,
@@ -15,9 +16,10 @@ from cardsentry.fraud.rules import (
     BlacklistedPassport,
     ImpossibleTravel,
 )
-from cardsentry.fraud.screening import card_sequencer, raise_alerts
+from cardsentry.fraud.screening import raise_alerts
 from cardsentry.functions.banking import needs_presence, one_if
 from cardsentry.functions.times import day_of
+from cardsentry.operators.copies import count_copies
 from cardsentry.operators.joins import lookup
 from cardsentry.operators.picks import least_per_key
 from cardsentry.schemas import (
@@ -44,7 +46,11 @@ def alerts_with_repeats(tables: Tables) -> DataFrame:
 
 
 def _counted(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias(name))
+    return count_copies(rows.select(*columns), name)
+
+
+def _counted_transactions(transactions: DataFrame) -> DataFrame:
+    return _counted(transactions.where("card_num IS NOT NULL"), "rows", *OPERATION)
 
 
 def _counted_paths(tables: Tables) -> DataFrame:
@@ -68,10 +74,11 @@ def _counted_paths(tables: Tables) -> DataFrame:
 
 
 def _document_alerts(transactions: DataFrame, paths: DataFrame) -> DataFrame:
-    owned = lookup(transactions, paths, "card_num")
+    owned = lookup(_counted_transactions(transactions), paths, "card_num")
     per_path = F.when(F.col("event_type") == BlacklistedPassport.event_type, F.col("listings"))
-    alerts = raise_alerts(owned, DOCUMENT_RULES, keep=["paths", "listings"])
-    return alerts.select(*REPORTED, (F.col("paths") * per_path.otherwise(1)).alias("copies"))
+    alerts = raise_alerts(owned, DOCUMENT_RULES, keep=["rows", "paths", "listings"])
+    copies = F.col("rows") * F.col("paths") * per_path.otherwise(1)
+    return alerts.select(*REPORTED, copies.alias("copies"))
 
 
 def _sequence_alerts(transactions: DataFrame, paths: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -88,8 +95,7 @@ def _sequence_alerts(transactions: DataFrame, paths: DataFrame, terminals: DataF
         F.min(city).alias("first_city"),
         F.when(F.every(city.isNotNull()), F.max(city)).alias("terminal_city"),
     )
-    distinct = _counted(transactions.where("card_num IS NOT NULL"), "rows", *OPERATION)
-    blocks = lookup(distinct, places, "terminal", "left").withColumn(
+    blocks = lookup(_counted_transactions(transactions), places, "terminal", "left").withColumn(
         "single", F.expr("rows = 1 AND coalesce(versions, 1) = 1")
     )
 

@@ -8,15 +8,10 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.owners import (
-    PERSON,
-    Versions,
-    card_owners,
-    terminal_cities,
-    with_city,
-    with_listing,
-)
+from cardsentry.fraud.operations import card_sequencer, operations_of, with_earlier_operations
+from cardsentry.fraud.owners import PERSON, Versions, card_owners, terminal_cities, with_listing
 from cardsentry.fraud.rules import ALL_RULES, Rule
+from cardsentry.functions.banking import has_card
 from cardsentry.functions.times import day_of
 from cardsentry.functions.versions import covers
 from cardsentry.operators.joins import lookup
@@ -25,27 +20,6 @@ from cardsentry.schemas import ALERTS, TRANSACTIONS
 from cardsentry.session import materialize
 from cardsentry.sources.tables import Tables
 
-# A card's operations are ordered by time, and within a second by id as text.
-CARD_ORDER = ["transaction_date", "transaction_id"]
-
-
-def card_sequencer(transactions: DataFrame) -> Sequencer:
-    """A sequencer over each card's operations, with hot cards cut into slices."""
-    return Sequencer.fit(transactions, ["card_num"], CARD_ORDER)
-
-
-def card_operations(
-    transactions: DataFrame, columns: Sequence[str], cities: DataFrame | None = None
-) -> DataFrame:
-    """The transactions that have a card, narrowed to card, time, id and `columns`.
-
-    Given `cities`, the columns may include `terminal_city`.
-    """
-    rows = transactions.where("card_num IS NOT NULL")
-    if cities is not None:
-        rows = with_city(rows, cities)
-    return rows.select(*dict.fromkeys(["card_num", *CARD_ORDER, *columns]))
-
 
 def any_fires(rules: Sequence[Rule]) -> Column:
     """Whether at least one of `rules` raises an alert on the row."""
@@ -114,15 +88,14 @@ class Screening:
         """
         if transactions is None:
             transactions = self.tables.read(TRANSACTIONS)
-        columns = [column for column in self._reads if column != "first_entry"]
-        rows = card_operations(transactions, [*columns, *keep], self.cities)
-
+        columns = [*(column for column in self._reads if column != "first_entry"), *keep]
         if self._depth:
             sequencer = sequencer or card_sequencer(transactions)
-            recalled = ["transaction_date", *columns]
-            rows = sequencer.with_previous(rows, recalled, self._depth, drop_copies=True)
+            rows = operations_of(transactions, columns, self.cities, sequencer)
+            rows = with_earlier_operations(rows.where(has_card()), sequencer, self._depth)
             owned = sequencer.join(rows, self.owners)
         else:
+            rows = operations_of(transactions, columns, self.cities)
             owned = lookup(rows, self.owners, "card_num")
         if self.versions.period:
             owned = owned.where(covers(F.col("transaction_date")))

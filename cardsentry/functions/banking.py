@@ -13,6 +13,11 @@ SUCCESS = "SUCCESS"
 REJECT = "REJECT"
 
 
+def has_card() -> Column:
+    """The operation names a card, known or not."""
+    return F.col("card_num").isNotNull()
+
+
 def is_rejected() -> Column:
     """The bank refused the operation."""
     return F.col("oper_result") == REJECT

@@ -57,7 +57,7 @@ def change_log(dimension: Dimension, history: DataFrame) -> DataFrame:
     return (
         Sequencer.fit(history, [key], ["effective_from"])
         .with_previous(versions, compared)
-        .where("prev1 IS NOT NULL")
+        .where("prev1.deleted_flg IS NOT NULL")
         .withColumns({"changed_at": F.col("effective_from"), "now": F.struct(compared)})
         .select(key, "changed_at", differences("prev1", "now", compared))
     )

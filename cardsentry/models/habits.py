@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import card_sequencer
 from cardsentry.fraud.owners import with_city
-from cardsentry.fraud.screening import card_sequencer
 from cardsentry.functions.banking import DEPOSIT, PAYMENT, WITHDRAW, is_rejected, one_if
 from cardsentry.functions.times import DAY_S, seconds_between
 from cardsentry.operators.joins import lookup
@@ -51,8 +51,9 @@ def in_sequence(transactions: DataFrame, cities: DataFrame) -> DataFrame:
     """The distinct transactions, `described`, with the card's previous one and `gap_s` since it."""
     recalled = ["transaction_date", "amount", "oper_result", "terminal_city"]
     sequencer = card_sequencer(transactions)
+    operations = described(sequencer.without_piles(transactions), cities)
     return (
-        sequencer.with_previous(described(transactions, cities), recalled, drop_copies=True)
+        sequencer.with_previous(operations, recalled, drop_copies=True)
         .withColumn("prev1", F.when(F.col("card_num").isNotNull(), F.col("prev1")))
         .withColumn("gap_s", seconds_between("prev1.transaction_date", "transaction_date"))
     )

@@ -1,6 +1,6 @@
 """Joins that tolerate hot keys. Whether a side is small enough to broadcast is left to Spark.
 
-The library uses a plain `join` only where both sides have one row per key.
+The library uses a plain `join` only where no key can have many rows.
 """
 
 from collections.abc import Sequence

@@ -20,7 +20,7 @@ def really_changed(
 
 
 def vanished_keys(history: DataFrame, source_keys: DataFrame, key: str) -> DataFrame:
-    """The keys that have a current version but are missing from the distinct `source_keys`."""
+    """The keys that have a current version but are missing from `source_keys`."""
     current = history.where(is_current() & F.col(key).isNotNull()).select(key).distinct()
     return current.join(source_keys, key, "left_anti")
 
@@ -43,7 +43,9 @@ def merge_history(
     """
     changed = really_changed(staged, history, key, tracked)
     changes = changed.select(key, F.col("update_dt").alias("_at"), F.lit(False).alias("_gone"))
-    deletions = vanished_keys(history, source_keys, key).select(key, moment(load_time), F.lit(True))
+    # A live source can lose a key between the two reads. It then changes now and goes next time.
+    present = source_keys.select(key).union(staged.select(key))
+    deletions = vanished_keys(history, present, key).select(key, moment(load_time), F.lit(True))
 
     start, flag, open_end = F.col("effective_from"), F.col("deleted_flg"), moment(OPEN_END)
     ended = _validity(start, shifted("_at", -1), flag)

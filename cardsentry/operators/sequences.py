@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cardsentry.functions.times import shifted
+from cardsentry.operators.copies import SAMPLED_ROWS, min_slice_rows
 from cardsentry.session import shuffle_partitions
 
-MIN_SLICE_SETTING = "spark.cardsentry.minSliceRows"
-MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 8
 MAX_SLICES = 100_000
-SAMPLES_PER_SLICE = 40
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -76,12 +74,11 @@ class Sequencer:
         spark = rows.sparkSession
         total = rows.count()
         slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
-        least_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(least_rows, total // slices)
+        slice_rows = max(min_slice_rows(spark), total // slices)
         if total <= slice_rows:
             return cls(keys, order)
 
-        step = min(SAMPLES_PER_SLICE, slice_rows)
+        step = min(SAMPLED_ROWS, slice_rows)
         sample = rows.select(F.xxhash64(*keys).alias("_key"), *order).sample(step / slice_rows, 1)
         place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
         points = F.sort_array(F.collect_set(F.struct("_key", *order)))
@@ -96,6 +93,10 @@ class Sequencer:
         literal = F.from_json(F.lit(text), ArrayType(sample.schema))
         return cls(keys, order, _Cuts(literal, count, hot_hashes, has_pile=picked > count))
 
+    def without_piles(self, rows: DataFrame) -> DataFrame:
+        """`rows` made distinct if the sample showed a pile of copies, which no cut can divide."""
+        return rows.distinct() if self.cuts is not None and self.cuts.has_pile else rows
+
     def window(self, *within: str) -> WindowSpec:
         """The ordered window of one key's slice, optionally divided further by `within`."""
         return Window.partitionBy(*self._groups, *within).orderBy(*self.order)
@@ -105,12 +106,17 @@ class Sequencer:
     ) -> DataFrame:
         """Add structs `prev1` to `prev<depth>` with `columns` of the key's preceding rows.
 
-        With `drop_copies`, rows that are equal in key and order are copies and count once.
+        Where there is no such row, all fields are null. With `drop_copies`, rows that are equal in
+        key and order are copies and count once.
         """
         lend = partial(self._edges, depth=depth, drop_copies=drop_copies)
         framed = self._with_borrowed(rows, lend, drop_copies)
-        values, window = F.struct(*columns), self.window()
-        previous = {f"prev{n}": F.lag(values, n).over(window) for n in range(1, depth + 1)}
+        window = self.window()
+        # A struct of lags, unlike a lagged struct, lets Spark leave out the fields that go unused.
+        previous = {
+            f"prev{n}": F.struct(*(F.lag(name, n).over(window).alias(name) for name in columns))
+            for n in range(1, depth + 1)
+        }
         return self._own(framed.withColumns(previous))
 
     def with_next(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -199,9 +205,6 @@ class Sequencer:
         self, rows: DataFrame, lend: Callable[[DataFrame], DataFrame], drop_copies: bool = False
     ) -> DataFrame:
         """Slice the rows and add what `lend` makes of the hot keys' rows for other slices."""
-        if drop_copies and self.cuts is not None and self.cuts.has_pile:
-            # Copies of one row can't be cut apart, so each task drops them before the shuffle.
-            rows = rows.distinct()
         if self.cuts is not None:
             rows = self._sliced(rows)
             borrowed = lend(rows.where(self._is_hot)).withColumn(_BORROWED, F.lit(True))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.fraud.operations import CARD_ORDER, card_sequencer, operations_of
 from cardsentry.fraud.owners import card_owners, first_listings
 from cardsentry.fraud.rules import (
     DOCUMENT_RULES,
@@ -10,7 +11,7 @@ from cardsentry.fraud.rules import (
     BlacklistedPassport,
     ImpossibleTravel,
 )
-from cardsentry.fraud.screening import CARD_ORDER, Screening, card_sequencer, raise_alerts
+from cardsentry.fraud.screening import Screening, raise_alerts
 from cardsentry.functions.times import day_of, moment
 from cardsentry.functions.versions import OPEN_END
 from cardsentry.operators.joins import lookup
@@ -149,7 +150,7 @@ class BlacklistRescreen(StreamJob):
         newly_listed = first_listings(batch).join(known, "passport", "left_anti")
         if not newly_listed.isEmpty():
             suspects = materialize(lookup(card_owners(self.warehouse), newly_listed, "passport"))
-            owned = lookup(self.warehouse.read(TRANSACTIONS), suspects, "card_num")
+            owned = lookup(operations_of(self.warehouse.read(TRANSACTIONS)), suspects, "card_num")
             alerts = raise_alerts(owned, [BlacklistedPassport()]).distinct()
             self.warehouse.append(self.table, alerts, token)
         self.warehouse.append(self.entries, batch, token)

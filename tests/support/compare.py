@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from cardsentry.operators.sequences import MIN_SLICE_SETTING
+from cardsentry.operators.copies import MIN_SLICE_SETTING
 from tests.support.builders import GIVEN_TABLES
 
 # Small data takes the paths of large data: keys are cut into slices and joins are shuffled.

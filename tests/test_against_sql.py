@@ -1,10 +1,11 @@
 """Every query whose result SQL can state must equal that SQL, on usual and on unusual data."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.compare import AS_IF_LARGE, assert_same, connect, settings
+from tests.support.compare import AS_IF_LARGE, assert_same, connect, settings, tuples
 
 PACKAGES = ["feeds", "history", "fraud", "plans", "analytics", "network", "streaming"]
 
@@ -19,19 +20,35 @@ def _cases():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "statement"), list(_cases()))
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def data(request):
+    return request.param
 
 
-def test_on_sample_data(spark, sample_dir, query, statement):
-    assert_same(query(spark, sample_dir), connect(sample_dir).sql(statement))
+@pytest.fixture(scope="module")
+def folder(request, data):
+    return request.getfixturevalue(f"{data}_dir")
 
 
-def test_on_messy_data_as_if_large(spark, messy_dir, query, statement):
-    expected = connect(messy_dir).sql(statement)
-    assert len(expected) > 0
-    with settings(spark, AS_IF_LARGE):
-        assert_same(query(spark, messy_dir), expected)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data, folder):
+    """The selected queries, run side by side because each alone leaves most cores idle."""
 
+    def run(query):
+        result = query(spark, folder)
+        return result.columns, tuples(result)
 
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_same(query(spark, empty_dir), connect(empty_dir).sql(statement))
+    own = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [params["query"] for params in own if params["data"] == data]
+    with settings(spark, AS_IF_LARGE if data == "messy" else {}), ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
+@pytest.mark.parametrize(("query", "statement"), list(_cases()))
+def test_query_equals_its_sql(data, folder, outcomes, query, statement):
+    columns, rows = outcomes[query].result()
+    expected = connect(folder).sql(statement)
+    assert columns == expected.columns
+    assert_same(rows, expected)
+    if data == "messy":
+        assert rows, "the messy data must give every query something to find"

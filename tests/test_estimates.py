@@ -24,6 +24,7 @@ def test_few_active_cards_are_counted_exactly(spark, request, data):
 
 def test_many_active_cards_are_estimated_closely_whatever_the_row_order(spark):
     transactions = spark.range(200_000).selectExpr(
+        "string(id) AS transaction_id",
         "string(id) AS card_num",
         "'t' AS terminal",
         "TIMESTAMP_NTZ '2024-02-10' AS transaction_date",

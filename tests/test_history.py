@@ -14,6 +14,8 @@ from cardsentry.history.current import refresh_current
 from cardsentry.history.dimensions import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 from cardsentry.history.loading import load_history, store_history
 from cardsentry.history.marks import NEVER_LOADED, NOTHING_LOADED, read_mark, read_marks
+from cardsentry.operators.scd2 import merge_history
+from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse
 from tests.support.builders import write_tables
 from tests.support.compare import assert_same, connect
@@ -85,6 +87,17 @@ def test_a_load_that_stopped_before_its_mark_is_simply_repeated(spark, messy_dir
     assert warehouse.read(dimension.staging).isEmpty()
 
 
+def test_a_key_that_vanishes_while_it_is_staged_is_not_doubled(spark, tmp_path):
+    rows = {
+        schemas.CARDS_HIST: [("old", "account", OLD, OPEN_END, "N")],
+        schemas.SRC_CARDS: [("new", "account", OLD, CHANGE)],
+    }
+    history, staged = map(TableFolder(spark, write_tables(tmp_path, rows)).read, rows)
+    merged = merge_history(history, staged, staged.limit(0), "account", ["card_num"], RUN_TIME)
+    ends = [("old", before(CHANGE)), ("new", OPEN_END)]
+    assert_same(merged.select("card_num", "effective_to"), ends)
+
+
 def test_a_first_load_of_nothing_still_stores_a_mark(spark, empty_dir):
     warehouse = Warehouse.scratch(spark, empty_dir)
     load(warehouse, CARDS)

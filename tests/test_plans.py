@@ -9,8 +9,8 @@ from cardsentry.analytics.queries import terminal_risk_ranking
 from cardsentry.fraud.queries import rule_expired_passport
 from cardsentry.fraud.screening import Screening
 from cardsentry.history.dimensions import CLIENTS
+from cardsentry.operators.copies import MIN_SLICE_SETTING
 from cardsentry.operators.joins import lookup
-from cardsentry.operators.sequences import MIN_SLICE_SETTING
 from cardsentry.schemas import TRANSACTIONS
 from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from cardsentry.analytics.activity import with_trailing_totals
 from cardsentry.functions.versions import OPEN_END
+from cardsentry.operators.copies import MIN_SLICE_SETTING, without_piles
 from cardsentry.operators.intervals import merge_intervals, untangle_versions
-from cardsentry.operators.sequences import MIN_SLICE_SETTING, Sequencer
+from cardsentry.operators.sequences import Sequencer
 from tests.support.builders import START
 from tests.support.compare import assert_same, settings, tuples
 
@@ -110,6 +111,16 @@ def test_a_third_of_the_rows_in_one_key_and_second_is_spread(spark):
     assert linked == 29_999
 
 
+@pytest.mark.parametrize(("copies", "left"), [(30_000, 60_000), (10, 60_010)])
+def test_only_a_pile_of_copies_costs_an_early_shuffle(spark, copies, left):
+    piled = spark.range(-copies, 60_000).selectExpr(
+        "greatest(id, 0) AS key", "TIMESTAMP_NTZ '2024-02-10' AS time", "greatest(id, 0) AS id"
+    )
+    with settings(spark, {MIN_SLICE_SETTING: "2000"}):
+        assert without_piles(piled, "id").count() == left
+        assert Sequencer.fit(piled, KEYS, ORDER).without_piles(piled).count() == left
+
+
 def test_intervals_merge_across_slices(sequencer, frame, rows):
     intervals = frame.withColumn("end", F.expr("time + make_dt_interval(0, 0, 0, int(id) % 3)"))
     expected = []
