@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from cardsentry.fraud import report
+from cardsentry.fraud.owners import Versions
 from cardsentry.history import repair
 from cardsentry.history.dimensions import DIMENSIONS
 from cardsentry.plans.nightly import NightlyJob
@@ -46,7 +47,8 @@ def bootstrap(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild a range of days in the report after late data came."""
-    report.backfill(warehouse, args.first_day, args.last_day, args.run_time.date())
+    run_date, versions = args.run_time.date(), Versions(args.versions)
+    report.backfill(warehouse, args.first_day, args.last_day, run_date, versions)
 
 
 def roll_back(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -61,15 +63,16 @@ def totals(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _job(warehouse: Warehouse, args: argparse.Namespace) -> NightlyJob:
     if args.bank_folder:
-        return NightlyJob(warehouse, TableFolder(warehouse.spark, args.bank_folder))
-    if args.bank_schema:
-        return NightlyJob(warehouse, CatalogSchema(warehouse.spark, args.bank_schema))
-    settings = json.loads(args.bank_jdbc.read_text())
-    return NightlyJob(warehouse, Database(warehouse.spark, **settings))
+        bank = TableFolder(warehouse.spark, args.bank_folder)
+    elif args.bank_schema:
+        bank = CatalogSchema(warehouse.spark, args.bank_schema)
+    else:
+        bank = Database(warehouse.spark, **json.loads(args.bank_jdbc.read_text()))
+    return NightlyJob(warehouse, bank, versions=Versions(args.versions))
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, bank, files, timed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, bank, files, timed, rules = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="folder of the mart's tables")
     stored.add_argument("--initial", help="folder of Parquet tables that the warehouse builds on")
     source = bank.add_mutually_exclusive_group(required=True)
@@ -80,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--archive", required=True, help="folder to which consumed files move")
     now = datetime.now().replace(microsecond=0)
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="default: now")
+    rules.add_argument(
+        "--versions",
+        choices=[versions.value for versions in Versions],
+        default=Versions.ANY.value,
+        help="which history rows the rules see (default: %(default)s)",
+    )
 
     parser = argparse.ArgumentParser(prog="cardsentry", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -90,11 +99,11 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    add(nightly, bank, files, timed)
-    add(catch_up, bank, files)
-    add(bootstrap, bank, timed)
+    add(nightly, bank, files, timed, rules)
+    add(catch_up, bank, files, rules)
+    add(bootstrap, bank, timed, rules)
     add(totals)
-    days = add(backfill, timed)
+    days = add(backfill, timed, rules)
     days.add_argument("first_day", type=date.fromisoformat)
     days.add_argument("last_day", type=date.fromisoformat)
     target = add(roll_back)

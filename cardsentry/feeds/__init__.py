@@ -7,3 +7,4 @@ TRANSACTIONS_FEED = TransactionsFeed()
 TERMINALS_FEED = TerminalsFeed()
 BLACKLIST_FEED = BlacklistFeed()
 FEEDS = (TRANSACTIONS_FEED, TERMINALS_FEED, BLACKLIST_FEED)
+LANDED_TABLES = tuple(feed.table for feed in FEEDS)

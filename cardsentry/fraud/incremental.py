@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.operations import card_sequencer, operations_of
+from cardsentry.fraud.owners import Versions
 from cardsentry.fraud.rules import SEQUENCE_RULES, AmountProbing
 from cardsentry.fraud.screening import Screening
 from cardsentry.functions.banking import is_rejected
@@ -46,7 +47,9 @@ def _from_horizon(transactions: DataFrame, horizons: DataFrame) -> DataFrame:
     return lookup(transactions, materialize(horizons), "card_num", "left_semi", is_near)
 
 
-def alerts_between(tables: Tables, first: datetime, last: datetime | None = None) -> DataFrame:
+def alerts_between(
+    tables: Tables, first: datetime, last: datetime | None = None, versions: Versions = Versions.ANY
+) -> DataFrame:
     """The alerts with an event time from `first` to `last`, or from `first` on."""
     time, reach = F.col("transaction_date"), timedelta(seconds=REACH_S)
     transactions = operations_of(tables.read(TRANSACTIONS), list(OPERATION))
@@ -58,8 +61,8 @@ def alerts_between(tables: Tables, first: datetime, last: datetime | None = None
     near = transactions.where(time >= moment(first - reach))
     tries = _possible_tries(transactions.where(time < moment(first)))
     far = _from_horizon(transactions.where(time < moment(first - reach)), tries)
-    alerts = Screening(tables).alerts(near.union(far), sequencer=card_sequencer(near))
-    return alerts.where(in_period)
+    screening = Screening(tables, versions=versions)
+    return screening.alerts(near.union(far), sequencer=card_sequencer(near)).where(in_period)
 
 
 def context_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:

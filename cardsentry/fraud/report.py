@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.incremental import alerts_between
+from cardsentry.fraud.owners import Versions
 from cardsentry.functions.times import moment
 from cardsentry.history.marks import Mark, advance_marks, read_mark
 from cardsentry.schemas import REPORT, REPORTED
@@ -39,8 +40,14 @@ def publish(warehouse: Warehouse, alerts: DataFrame, run_date: date) -> None:
     advance_marks(warehouse, {REPORT_MARK: append_new_alerts(warehouse, alerts, run_date)})
 
 
-def backfill(warehouse: Warehouse, first_day: date, last_day: date, run_date: date) -> None:
+def backfill(
+    warehouse: Warehouse,
+    first_day: date,
+    last_day: date,
+    run_date: date,
+    versions: Versions = Versions.ANY,
+) -> None:
     """Rebuild the report for `first_day` to `last_day`. Other days and the mark are untouched."""
     period = datetime.combine(first_day, time.min), datetime.combine(last_day, time.max)
-    rebuilt = alerts_between(warehouse, *period).withColumn("run_date", F.lit(run_date))
+    rebuilt = alerts_between(warehouse, *period, versions).withColumn("run_date", F.lit(run_date))
     warehouse.replace_days(REPORT, rebuilt, first_day, last_day)

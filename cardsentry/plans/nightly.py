@@ -5,17 +5,18 @@ their data, and files leave the landing folder last. So after a failure, just ru
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
 from pyspark.sql import functions as F
 
-from cardsentry.feeds import FEEDS
+from cardsentry.feeds import FEEDS, LANDED_TABLES
 from cardsentry.feeds.feed import Feed
+from cardsentry.fraud.owners import Versions
 from cardsentry.fraud.report import REPORT_MARK, append_new_alerts
 from cardsentry.fraud.screening import Screening
-from cardsentry.history.dimensions import BANK_DIMENSIONS, DIMENSIONS, Dimension
+from cardsentry.history.dimensions import DIMENSIONS, Dimension
 from cardsentry.history.loading import Extract, store_history
 from cardsentry.history.marks import advance_marks
 from cardsentry.schemas import ALERTS, LOAD_MARKS, REPORT, Table
@@ -36,12 +37,15 @@ def log_progress(table: Table) -> None:
 class NightlyJob:
     """Loads `warehouse` from landing files and from the accounts, cards and clients in `bank`.
 
+    `dimensions` say how the histories are kept, and `versions` which of their rows the rules see.
     The feeds, and then the histories, are loaded on `threads` threads at once. `on_stored` is
     called after each table is stored.
     """
 
     warehouse: Warehouse
     bank: Tables
+    dimensions: Sequence[Dimension] = DIMENSIONS
+    versions: Versions = Versions.ANY
     threads: int = 4
     on_stored: Callable[[Table], None] = log_progress
 
@@ -65,7 +69,7 @@ class NightlyJob:
 
     def bootstrap(self, run_time: datetime) -> None:
         """Set up the mart without any files: create what is missing and publish a first report."""
-        for table in (feed.table for feed in FEEDS):
+        for table in LANDED_TABLES:
             if not self.warehouse.holds(table):
                 self.warehouse.replace(table, table.empty(self.warehouse.spark))
         self._load_histories(run_time)
@@ -88,20 +92,21 @@ class NightlyJob:
 
     def _load_histories(self, run_time: datetime, token: str = "") -> None:
         def load(dimension: Dimension) -> Extract:
-            origin = self.bank if dimension in BANK_DIMENSIONS else self.warehouse
+            origin = self.warehouse if dimension.source in LANDED_TABLES else self.bank
             source = origin.read(dimension.source)
             extract = store_history(self.warehouse, dimension, source, run_time)
             self.on_stored(dimension.history)
             return extract
 
         if self.warehouse.written(LOAD_MARKS, token) is None:
-            extracts = run_side_by_side(self.warehouse.spark, load, DIMENSIONS, self.threads)
+            extracts = run_side_by_side(self.warehouse.spark, load, self.dimensions, self.threads)
             loaded = {extract.dimension.mark: extract.change_times for extract in extracts}
             advance_marks(self.warehouse, loaded, token)
 
     def _screen_and_publish(self, run_time: datetime, token: str = "") -> None:
         if self.warehouse.written(ALERTS, token) is None:
-            self.warehouse.replace(ALERTS, Screening(self.warehouse).alerts(), token)
+            screening = Screening(self.warehouse, versions=self.versions)
+            self.warehouse.replace(ALERTS, screening.alerts(), token)
             self.on_stored(ALERTS)
         published = append_new_alerts(self.warehouse, self.warehouse.read(ALERTS), run_time.date())
         self.on_stored(REPORT)

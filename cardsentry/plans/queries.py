@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.defaults import RUN_TIME
-from cardsentry.feeds import FEEDS
+from cardsentry.feeds import LANDED_TABLES
 from cardsentry.fraud.report import read_report
 from cardsentry.plans.nightly import NightlyJob
 from cardsentry.plans.recovery import control_totals, restart_drill
@@ -51,6 +51,6 @@ def first_run_bootstrap(
     spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Build histories, marks and alerts from only the facts and sources; return the report."""
-    warehouse = Warehouse.scratch(spark, sf_dir, adopted=[feed.table for feed in FEEDS])
+    warehouse = Warehouse.scratch(spark, sf_dir, adopted=LANDED_TABLES)
     NightlyJob(warehouse, bank=TableFolder(spark, sf_dir)).bootstrap(run_time)
     return read_report(warehouse)

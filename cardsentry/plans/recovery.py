@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.feeds import FEEDS
+from cardsentry.feeds import LANDED_TABLES
 from cardsentry.fraud.report import REPORT_MARK
 from cardsentry.functions.versions import is_open
 from cardsentry.history.dimensions import DIMENSIONS
@@ -59,7 +59,7 @@ def control_totals(tables: Tables) -> DataFrame:
             (F.count_if(is_open()) if is_history else F.lit(None).cast("long")).alias("open_rows"),
         )
 
-    counts = reduce(DataFrame.union, map(counted, [*(feed.table for feed in FEEDS), *marks]))
+    counts = reduce(DataFrame.union, map(counted, [*LANDED_TABLES, *marks]))
     owner = F.coalesce(*(F.when(mark.names_row(), table.name) for table, mark in marks.items()))
     stored = tables.read(LOAD_MARKS).select(owner.alias("table_name"), "max_update_dt")
     return counts.join(stored, "table_name", "left")

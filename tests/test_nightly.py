@@ -7,7 +7,9 @@ import pytest
 
 from cardsentry import cli, schemas
 from cardsentry.defaults import RUN_TIME
-from cardsentry.feeds import FEEDS
+from cardsentry.feeds import LANDED_TABLES
+from cardsentry.fraud.report import read_report
+from cardsentry.fraud.sql import FRAUD_ALERTS_AS_OF, REPORTED
 from cardsentry.history.dimensions import CLIENTS, DIMENSIONS
 from cardsentry.history.marks import NOTHING_LOADED, read_mark
 from cardsentry.plans import queries
@@ -20,7 +22,7 @@ from tests.support.builders import lay_out, read_tree
 from tests.support.compare import assert_same, connect
 from tests.support.plain_feeds import deliveries
 
-LOADED = [*(feed.table for feed in FEEDS), *(d.history for d in DIMENSIONS), schemas.REPORT]
+LOADED = [*LANDED_TABLES, *(d.history for d in DIMENSIONS), schemas.REPORT]
 
 
 @pytest.fixture
@@ -115,3 +117,12 @@ def test_the_command_line_sets_up_an_empty_mart(spark, messy_dir, tmp_path, caps
     assert read_mark(warehouse, CLIENTS.mark) == datetime(2020, 1, 1)
     cli.main(["totals", *stored])
     assert "|clients_hist|0|0|2020-01-01" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_command_line_backfills_with_the_chosen_versions(spark, messy_dir, tmp_path):
+    stored = ["--warehouse", str(tmp_path), "--initial", messy_dir]
+    cli.main(["backfill", *stored, "--versions", "as_of", "2024-02-16", "2024-02-19"])
+    expected = connect(messy_dir).sql(f"""
+        SELECT {REPORTED} FROM ({FRAUD_ALERTS_AS_OF})
+        WHERE report_dt BETWEEN '2024-02-16' AND '2024-02-19'""")
+    assert_same(read_report(Warehouse(spark, str(tmp_path))), expected)
