@@ -52,15 +52,18 @@ def alerts_between(
 ) -> DataFrame:
     """The alerts with an event time from `first` to `last`, or from `first` on."""
     time, reach = F.col("transaction_date"), timedelta(seconds=REACH_S)
-    transactions = operations_of(tables.read(TRANSACTIONS), list(OPERATION))
+    transactions = operations_of(tables.read(TRANSACTIONS), [*OPERATION, "file_date"])
     in_period = F.col("event_dt") >= moment(first)
     if last is not None:
         transactions = transactions.where(time <= moment(last + reach))
         in_period &= F.col("event_dt") <= moment(last)
 
     near = transactions.where(time >= moment(first - reach))
+    # Naming the files that hold the period lets the wide scans skip all others.
+    file_dates = near.agg(F.min("file_date"), F.max("file_date")).first()
+    near = near.where(F.col("file_date").between(*file_dates))
     tries = _possible_tries(transactions.where(time < moment(first)))
-    far = _from_horizon(transactions.where(time < moment(first - reach)), tries)
+    far = materialize(_from_horizon(transactions.where(time < moment(first - reach)), tries))
     screening = Screening(tables, versions=versions)
     return screening.alerts(near.union(far), sequencer=card_sequencer(near)).where(in_period)
 

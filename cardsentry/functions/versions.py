@@ -41,7 +41,7 @@ def change_time() -> Column:
 
 
 def changed_after(mark: datetime) -> Column:
-    """`change_time() > mark`, spelled so that databases and Parquet can apply it at the source."""
+    """`change_time() > mark`, spelled so that Spark can hand it to the source."""
     updated, limit = F.col("update_dt"), moment(mark)
     return (updated > limit) | (updated.isNull() & (F.col("create_dt") > limit))
 

@@ -18,13 +18,9 @@ def spread_risk(transactions: DataFrame, steps: int = 10, damping: float = 0.85)
     uses = transactions.where("card_num IS NOT NULL")
     card, terminal = _node("card", "card_num"), _node("terminal", "terminal")
     links = uses.where("terminal IS NOT NULL").select(card.alias("src"), terminal.alias("dst"))
-    defrauded = (
-        uses.groupBy(card.alias("node"))
-        .agg(F.expr("bool_or(confirmed_fraud) AND count(terminal) > 0 AS is_seed"))
-        .where("is_seed")
-    )
+    defrauded = uses.where("confirmed_fraud").select(card.alias("node"))
     parts = F.split("node", ":", 2)
-    return diffuse(links.distinct(), defrauded.select("node"), steps, damping).select(
+    return diffuse(links.distinct(), defrauded.distinct(), steps, damping).select(
         parts[0].alias("node_type"),
         parts[1].alias("node_id"),
         "links",

@@ -145,19 +145,20 @@ def _search_by_levels(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def diffuse(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Spread a weight of 1 from each distinct, linked seed (`node`) over the distinct `links`.
+    """Spread a weight of 1 from each of the distinct `seeds` (`node`) over the distinct `links`.
 
     In every step each node hands `damping` of its weight to its neighbours in equal parts, and each
-    seed gains the rest of 1 anew. Returns `node`, its number of `links` and its final `weight`.
+    seed gains the rest of 1 anew. Returns each linked `node` with its `links` and final `weight`.
     """
-    ways = both_ways(materialize(links))
+    ways = both_ways(materialize(links)).where("src IS NOT NULL AND dst IS NOT NULL")
     seeds = materialize(seeds)
 
     def settle(received: DataFrame, seed_weight: float) -> DataFrame:
         gains = received.selectExpr("dst AS node", "1 AS links", "share").union(
             seeds.select("node", F.lit(0), F.lit(seed_weight))
         )
-        return gains.groupBy("node").sum("links", "share").toDF("node", "links", "weight")
+        totals = gains.groupBy("node").sum("links", "share").toDF("node", "links", "weight")
+        return totals.where("links > 0")
 
     nodes = settle(ways.withColumn("share", F.lit(0.0)), 1.0)
     share = (damping * F.col("weight") / F.col("links")).alias("share")

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The four history loads, and all batches of a stream, generate much the same code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,7 +70,7 @@ class LandingTable(Landing):
 
     def lines(self) -> DataFrame:
         # A cell can only be read whole; rebalancing shares out the work on a large file's lines.
-        return _split_lines(self.files.withColumn("first_line", F.lit(1))).hint("rebalance")
+        return _split_lines(self.contents().withColumn("first_line", F.lit(1))).hint("rebalance")
 
 
 @dataclass(frozen=True)

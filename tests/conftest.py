@@ -18,10 +18,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            # These three cut the fixed cost of the many tiny jobs.
+            # These two cut the fixed cost of the many tiny jobs.
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows whether any result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
