@@ -30,6 +30,7 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
 )
+_ROW_NUMBERS = range(1, 2**31)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-F]|005F)_")
 
 
@@ -70,6 +71,8 @@ def _rows(book: zipfile.ZipFile, sheet: str, width: int) -> Iterator[tuple]:
     row_no = 0
     for row in _elements(book, parts[sheets[sheet]], "row"):
         row_no = int(row.get("r", row_no + 1))
+        if row_no not in _ROW_NUMBERS:
+            raise ValueError(f"impossible row number {row_no}")
         cells, numeric, column = [None] * width, [False] * width, -1
         for cell in row.iterfind("{*}c"):
             column = _column_index(cell.get("r")) if cell.get("r") else column + 1

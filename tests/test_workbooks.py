@@ -46,6 +46,7 @@ def test_damage_anywhere_gives_no_rows_at_all():
         zipped({"other.txt": "no workbook"}),
         workbook_of_xml({"Data": good}),
         workbook_of_xml({"data": good + "<row><c>"}),
+        workbook_of_xml({"data": good + f'<row r="{10**30}"><c><v>1</v></c></row>'}),
         workbook_of_xml({"data": good + '<row><c t="s"><v>9</v></c></row>'}),
     ):
         assert sheet_rows("data", 3, content) == UNREADABLE
