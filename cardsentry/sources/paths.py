@@ -1,5 +1,9 @@
 """Look at folders through the session's Hadoop settings, exactly as Spark's readers see them."""
 
+import re
+from urllib.parse import quote, unquote, urlsplit
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +31,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and root, so that it means the same on every machine."""
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
+
+
+def for_arrow(
+    spark: SparkSession, path: str, filesystem: FileSystem | None = None
+) -> tuple[FileSystem, str]:
+    """The Arrow file system through which tasks reach `path`, and the path on it.
+
+    Arrow does not see `spark.hadoop.*` settings. Pass `filesystem` if the store needs credentials
+    or an endpoint that neither its address nor the environment tells.
+    """
+    uri = re.sub(r"^s3[an]:", "s3:", quote(qualified(spark, path), safe="/:@"))
+    if filesystem is None:
+        return FileSystem.from_uri(uri)
+    address = urlsplit(uri)
+    # On object stores, Arrow's paths start with the bucket or container.
+    bucket = "" if address.scheme in ("file", "hdfs", "viewfs") else address.netloc.split("@")[0]
+    return filesystem, unquote(bucket + address.path)
