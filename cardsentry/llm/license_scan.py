@@ -65,9 +65,10 @@ def find_licenses(
     """Add the best matching `license` and its `dice`, and all `findings`, best first.
 
     A passage stands for the template nearest to it, if that reaches `min_dice`. `findings` has each
-    such licence once, with its `dice` and best `passage`. Ties go to the name, then the passage,
-    that sorts first. A null or empty text, or one without a match, has no findings and null in the
-    other two columns. Each row is scanned whole and on its own.
+    such licence once, with its `dice` and best `passage`, unless that is part of a better one. Ties
+    go to the longer passage, then to the name that sorts first. A null or empty text, or one
+    without a match, has no findings and null in the other two columns. Each row is scanned whole
+    and on its own.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -96,7 +97,7 @@ def find_licenses(
     def findings(chosen: Column) -> Column:
         matches = F.transform(passages(text, max_paragraphs), lambda p: nearest(p, chosen))
         matches = F.sort_array(F.filter(matches, lambda match: -match.distance >= min_dice))
-        found = bind(matches, _best_of_each_license)
+        found = bind(bind(matches, _best_of_each_license), _without_parts)
         return F.when(F.size(chosen) > 0, found).otherwise(F.array().cast(_FINDINGS))
 
     known = F.array_distinct(F.filter(bigrams(text), lambda gram: gram.isin(vocabulary)))
@@ -107,8 +108,12 @@ def _match(passage: Column, grams: Column, template: Column) -> Column:
     """A struct that sorts the best match first."""
     overlap = F.size(F.array_intersect(grams, template.grams))
     distance = -2 * overlap / (F.size(grams) + F.size(template.grams))
-    name = template.license.alias("license")
-    return F.struct(distance.alias("distance"), name, passage.alias("passage"))
+    return F.struct(
+        distance.alias("distance"),
+        (-F.size(grams)).alias("shortness"),
+        template.license.alias("license"),
+        passage.alias("passage"),
+    )
 
 
 def _best_of_each_license(matches: Column) -> Column:
@@ -119,6 +124,16 @@ def _best_of_each_license(matches: Column) -> Column:
     return F.transform(F.array_distinct(matches.license), best).cast(_FINDINGS)
 
 
+def _without_parts(findings: Column) -> Column:
+    """Drop a licence that is only part of a better match, as two BSD clauses are of three."""
+
+    def is_part(finding: Column, at: Column) -> Column:
+        better = F.slice(findings, 1, at)
+        return F.exists(better, lambda other: other.passage.contains(finding.passage))
+
+    return F.filter(findings, lambda finding, at: ~is_part(finding, at))
+
+
 def _summary(findings: Column) -> Column:
     best = (F.get(findings, 0)[name].alias(name) for name in ("license", "dice"))
     return F.struct(*best, findings.alias("findings"))
