@@ -20,16 +20,16 @@ from cardsentry.operators.joins import lookup
 # The ASCII characters whose share of a text's visible bytes is a statistic.
 CHARACTER_CLASSES = {
     "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-    "digits": b"0123456789",
     "symbols": b"#$%&*<>\\^{|}~",
     "stops": b".,;:",
     "exclamations": b"!?",
 }
-STATISTICS = ("words", "word_length", "line_length", "repeated_words", "repeated_triples",
-              *CHARACTER_CLASSES)
+STATISTICS = (
+    "words", "word_length", "line_length", "repeated_words", "repeated_triples", *CHARACTER_CLASSES
+)
 # Every text is measured as if it had this many more unremarkable words of five bytes, so that
 # the shares of a very short text are not extreme.
-_PRIOR_WORDS = 10
+_PRIOR_WORDS = 20
 _PRIOR_BYTES = 5 * _PRIOR_WORDS
 # Keeps a covariance positive definite when all its rows are alike.
 _LEAST_VARIANCE = 1e-4
@@ -108,7 +108,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.2
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.3, shrinkage: float = 0.3
 ) -> QualityModel:
     """Fit on the rows of `docs` whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
