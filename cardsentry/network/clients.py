@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.owners import as_people, with_listing
-from cardsentry.operators.graphs import LOCAL_SEARCH_LINKS, connected_components, nearest_sources
+from cardsentry.operators.graphs import connected_components, nearest_sources
 from cardsentry.operators.joins import lookup
 from cardsentry.schemas import ACCOUNTS_HIST, CLIENTS_HIST
 from cardsentry.sources.tables import Tables
@@ -67,10 +67,10 @@ def client_groups(tables: Tables) -> DataFrame:
     )
 
 
-def distance_to_blacklist(tables: Tables, local_links: int = LOCAL_SEARCH_LINKS) -> DataFrame:
+def distance_to_blacklist(tables: Tables) -> DataFrame:
     """For each client who reaches a holder of a listed passport: how far, and to whom."""
     listed = _clients(tables).where("is_listed").select("node")
-    reached = nearest_sources(shared_links(tables), listed, local_links)
+    reached = nearest_sources(shared_links(tables), listed)
     # The way from one client to the next leads over a shared thing, which takes two hops.
     return reached.where(F.col("node").startswith(_CLIENT)).select(
         _value("node").alias("client_id"),

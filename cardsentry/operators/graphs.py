@@ -5,8 +5,6 @@ and hubs are both expected. Intermediate results go to shared storage, which kee
 lets the work survive lost executors.
 """
 
-import itertools
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,11 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators.joins import lookup
+from cardsentry.operators.picks import least_per_key
 from cardsentry.session import materialize
 
-# The most links that one task searches in memory.
-LOCAL_SEARCH_LINKS = 500_000
-_ROWS_PER_BATCH = 10_000
 # Diffusion steps within one plan share a single shuffle of the links.
 _STEPS_PER_PLAN = 5
 
@@ -39,16 +35,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     Even along a chain the reach doubles with each pass. Rebalancing keeps every task's share near
     Spark's advisory partition size, and splits a hub's links over several tasks.
     """
+    return _nested_pieces(links).select("node", F.col("pieces")[0].alias("component"))
+
+
+def _nested_pieces(links: DataFrame) -> DataFrame:
+    """Each linked `node` with the ever smaller `pieces` that hold it; the first is its component."""
     shares = both_ways(links).hint("rebalance", "src")
     pieces = materialize(shares.mapInArrow(_join_up, "node string, piece string"))
     homes = pieces.groupBy("node").agg(F.min("piece").alias("home"))
     touching = lookup(pieces, homes, "node").where("piece <> home")
     if touching.isEmpty():
-        return homes.withColumnRenamed("home", "component")
+        return homes.select("node", F.array("home").alias("pieces"))
 
-    merged = connected_components(touching.selectExpr("piece AS src", "home AS dst").distinct())
+    merged = _nested_pieces(touching.selectExpr("piece AS src", "home AS dst").distinct())
     labelled = lookup(homes, merged.withColumnRenamed("node", "home"), "home", "left")
-    return materialize(labelled.select("node", F.coalesce("component", "home").alias("component")))
+    nested = F.coalesce(F.array_append("pieces", F.col("home")), F.array("home"))
+    return materialize(labelled.select("node", nested.alias("pieces")))
 
 
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,82 +68,73 @@ def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([nodes, nodes.take(least)], names=["node", "piece"])
 
 
-def nearest_sources(
-    links: DataFrame, sources: DataFrame, local_links: int = LOCAL_SEARCH_LINKS
-) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node that reaches one of the distinct `sources` (`node`): `hops` and `source`.
 
-    Among equally near sources the least wins. Components of at most `local_links` links are
-    searched side by side inside tasks, in one step however deep they are. Larger ones are searched
-    by joins, one level at a time.
+    Among equally near sources the least wins. The links are sorted by the nested pieces of their
+    component and cut into even parts, so neighbours tend to share a part and a hub may fill many.
+    In a round, every part with news searches all its links, however deep they go. Parts then tell
+    each other of the border nodes that came nearer. So the rounds count a way's changes of part,
+    not its hops.
     """
-    links, sources = materialize(links), materialize(sources)
-    components = connected_components(links)
-    placed = lookup(links, components.withColumnRenamed("node", "src"), "src")
-    # A row without `dst` marks a source. One that has no links is a component of its own.
-    starts = lookup(sources, components, "node", "left").select(
-        F.col("node").alias("src"), F.coalesce("component", "node").alias("component")
-    )
-    rows = placed.unionByName(starts, allowMissingColumns=True)
-    sizes = rows.groupBy("component").agg(F.count("dst").alias("links"), F.count("*").alias("rows"))
-    rows = materialize(lookup(rows, sizes.where("rows > links"), "component"))
-
-    small = rows.where(F.col("links") <= local_links).select("component", "src", "dst")
-    found = (
-        small.repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(_search_components, "node string, hops int, source string")
-    )
-    large = rows.where(F.col("links") > local_links)
-    if large.isEmpty():
-        return found
-    large_sources = large.where("dst IS NULL").select(F.col("src").alias("node"))
-    return found.union(_search_by_levels(large.where("dst IS NOT NULL"), large_sources))
-
-
-def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    components = itertools.groupby(rows, key=lambda row: row[0])
-    found = (hit for _, component in components for hit in _search(component))
-    schema = pa.schema({"node": pa.string(), "hops": pa.int32(), "source": pa.string()})
-    while chunk := list(itertools.islice(found, _ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
-
-
-def _search(rows: Iterator[tuple]) -> Iterator[tuple]:
-    neighbours, level = defaultdict(list), {}
-    for _, src, dst in rows:
-        if dst is None:
-            level[src] = src
-        else:
-            neighbours[src].append(dst)
-            neighbours[dst].append(src)
-
-    visited, hops = set(), 0
-    while level:
-        visited.update(level)
-        reached = {}
-        for node, source in level.items():
-            yield node, hops, source
-            for neighbour in neighbours[node]:
-                if neighbour not in visited:
-                    reached[neighbour] = min(source, reached.get(neighbour, source))
-        level, hops = reached, hops + 1
-
-
-def _search_by_levels(links: DataFrame, sources: DataFrame) -> DataFrame:
-    steps = both_ways(links)
-    levels = [sources.selectExpr("node", "0 AS hops", "node AS source")]
-    while not levels[-1].isEmpty():
-        reached = (
-            lookup(steps, levels[-1].withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("source"))
-        )
-        # A link leads at most one level back, so older levels need no check.
-        visited = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(reached.join(visited, "node", "left_anti")))
-    return reduce(DataFrame.union, levels)
+    order = "pieces", "src", "dst"
+    links = materialize(links.select("src", "dst"))
+    placed = materialize(lookup(links, _nested_pieces(links).toDF("src", "pieces"), "src"))
+    part = F.spark_partition_id().alias("part")
+    parts = materialize(placed.repartitionByRange(*order).select(part, "src", "dst"))
+    members = parts.select("part", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    shared = members.groupBy("node").count().where("count > 1")
+    borders = materialize(lookup(members, shared, "node", "left_semi"))
+
+    known = materialize(sources.selectExpr("node", "0 AS hops", "node AS source", "-1 AS part"))
+    found, news = [known], lookup(members, known.drop("part"), "node")
+    while not (news := materialize(news)).isEmpty():
+        found.append(materialize(_search_parts(parts, news)))
+        # What was known has part -1, and so wins every tie against what is only found again.
+        offers = lookup(found[-1], borders, ["node", "part"], "left_semi")
+        offers = known.withColumn("part", F.lit(-1)).unionByName(offers)
+        known = materialize(least_per_key(offers, ["node"], ["hops", "source", "part"]))
+        nearer = known.where("part >= 0").withColumnRenamed("part", "finder")
+        news = lookup(borders, nearer, "node").where("part <> finder").drop("finder")
+    ways = reduce(DataFrame.unionByName, found).drop("part")
+    return least_per_key(ways, ["node"], ["hops", "source"])
+
+
+def _search_parts(parts: DataFrame, news: DataFrame) -> DataFrame:
+    """Spread the `hops` and `source` that `news` gives some nodes over the links of their parts."""
+    links = lookup(parts, news.select("part").distinct(), "part", "left_semi")
+    rows = links.unionByName(news.withColumnRenamed("node", "src"), allowMissingColumns=True)
+    schema = "node string, hops int, source string, part int"
+    return rows.groupBy("part").applyInArrow(_search_part, schema)
+
+
+def _search_part(rows: pa.Table) -> pa.Table:
+    links, news = rows.filter(rows["hops"].is_null()), rows.filter(rows["hops"].is_valid())
+    ends = pa.chunked_array(links["src"].chunks + links["dst"].chunks)
+    nodes, sources = ends.unique(), news["source"].unique().sort()
+    tails = pc.index_in(ends, nodes).to_numpy()
+    neighbours = np.roll(tails, len(links))[np.argsort(tails)]
+    offsets = np.append(0, np.bincount(tails).cumsum())
+    adjacent = pa.LargeListArray.from_arrays(offsets, neighbours)
+
+    # One number orders ways by hops and then by source, so a hop adds the number of sources.
+    hop, unreached = len(sources), np.iinfo(np.int64).max
+    ways = np.full(len(nodes), unreached)
+    changed = pc.index_in(news["src"], nodes).to_numpy()
+    ways[changed] = news["hops"].to_numpy().astype(np.int64) * hop
+    ways[changed] += pc.index_in(news["source"], sources).to_numpy()
+    while len(changed):
+        reached = adjacent.take(changed)
+        heads = reached.flatten().to_numpy()
+        offers = np.repeat(ways[changed] + hop, reached.value_lengths().to_numpy())
+        changed = np.unique(heads[offers < ways[heads]])
+        np.minimum.at(ways, heads, offers)
+
+    found = np.flatnonzero(ways < unreached)
+    hops, source = np.divmod(ways[found], hop)
+    part = pa.repeat(rows["part"][0], len(found))
+    columns = [nodes.take(found), hops.astype(np.int32), sources.take(source), part]
+    return pa.table(columns, ["node", "hops", "source", "part"])
 
 
 def diffuse(links: DataFrame, seeds: DataFrame, steps: int, damping: float) -> DataFrame:

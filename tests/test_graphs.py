@@ -3,9 +3,11 @@
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from cardsentry.operators import graphs
 from cardsentry.operators.graphs import connected_components, nearest_sources
 from tests.support.compare import assert_same, settings
 
@@ -59,8 +61,12 @@ def test_long_chains_are_searched_to_their_ends(spark, links):
     assert_same(nearest_sources(*frames(spark, links, sources)), search(links, sources))
 
 
-def test_components_too_large_for_a_task_are_searched_by_joins(spark):
-    links = [*pairwise("abcdefg"), ("d", "x"), ("b", "y"), ("y", "c"), *pairwise("pq"), ("s", "t")]
-    sources = ["g", "a", "q", "alone"]
-    found = nearest_sources(*frames(spark, links, sources), local_links=3)
-    assert_same(found, search(links, sources))
+def test_chains_and_hubs_over_many_tasks_take_far_fewer_rounds_than_hops(spark, links):
+    sources = ["ordered 0000", "shuffled 5", "spoke 9", "spoke 10", "Я3", "a7", "alone"]
+    watched = patch.object(graphs, "_search_parts", wraps=graphs._search_parts)
+    with settings(spark, MANY_TASKS), watched as rounds:
+        assert_same(nearest_sources(*frames(spark, links, sources)), search(links, sources))
+    parts = rounds.call_args.args[0]
+    for name in ("ordered", "shuffled", "the hub"):
+        assert parts.where(parts.src.startswith(name)).select("part").distinct().count() > 1
+    assert rounds.call_count <= 25
