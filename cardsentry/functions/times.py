@@ -1,6 +1,7 @@
 """Arithmetic on wall-clock times. None of it depends on the session's time zone."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def is_among(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether `day` is one of `days`. A plain `isin` fails on years before 1000."""
+    return _column(day).isin([F.expr(f"DATE '{each.isoformat()}'") for each in days])
+
+
 def shifted(time: Column | str, seconds: int) -> Column:
     """`time` moved forward by `seconds`, or back if they are negative."""
     return _column(time) + F.expr(f"INTERVAL '{seconds}' SECOND")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import functions as F
 
 from cardsentry.feeds import FEEDS, LANDED_TABLES
@@ -39,7 +40,8 @@ class NightlyJob:
 
     `dimensions` say how the histories are kept, and `versions` which of their rows the rules see.
     The feeds, and then the histories, are loaded on `threads` threads at once. `on_stored` is
-    called after each table is stored.
+    called after each table is stored. `filesystem` is that of the landing folder and the archive,
+    if their addresses alone don't give access to them.
     """
 
     warehouse: Warehouse
@@ -48,10 +50,11 @@ class NightlyJob:
     versions: Versions = Versions.ANY
     threads: int = 4
     on_stored: Callable[[Table], None] = log_progress
+    filesystem: FileSystem | None = None
 
     def run(self, landing_folder: str, archive_folder: str, run_time: datetime) -> None:
         """Process everything that is in the landing folder now; `run_time` dates deletions."""
-        landing = LandingFolder.open(self.warehouse.spark, landing_folder)
+        landing = LandingFolder.open(self.warehouse.spark, landing_folder, self.filesystem)
         self._process(landing, archive_folder, run_time)
 
     def catch_up(self, landing_folder: str, archive_folder: str) -> list[date]:
@@ -60,7 +63,7 @@ class NightlyJob:
         Files without a date go with the first run. A finished day's files are in the archive, so
         after a failure this goes on with the first unfinished day.
         """
-        landing = LandingFolder.open(self.warehouse.spark, landing_folder)
+        landing = LandingFolder.open(self.warehouse.spark, landing_folder, self.filesystem)
         days = sorted(landing.files.agg(F.collect_set("file_date")).first()[0])
         for day in days:
             due = landing.where(F.coalesce("file_date", F.lit(days[0])) == day)

@@ -108,3 +108,5 @@ LOAD_MARKS = Table(
 
 ALERTS = Table("fraud_alerts", {"transaction_id": "string"} | REPORTED, day_column="report_dt")
 REPORT = Table("rep_fraud", {"run_date": "date"} | REPORTED, day_column="report_dt")
+# The report as its readers see it, without the day of the run that published each row.
+PUBLISHED = Table(REPORT.name, REPORTED, REPORT.day_column)

@@ -8,11 +8,9 @@ here the listing is a DataFrame and each task opens its share of the files throu
 import hashlib
 import itertools
 import posixpath
-import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from io import BufferedReader
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -63,13 +61,15 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 class Folder:
-    """A folder on any file system that all executors can reach. Paths are relative to it."""
+    """A folder on any file system that all executors can reach. Paths are relative to it.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    Arrow does not see `spark.hadoop.*` settings. Pass a `filesystem` if the store needs them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, filesystem: fs.FileSystem | None = None):
+        self.spark, self.filesystem = spark, filesystem
         self.path = paths.qualified(spark, path)
-        uri = re.sub(r"^s3[an]:", "s3:", quote(self.path, safe="/:@"))
-        filesystem, root = fs.FileSystem.from_uri(uri)
+        filesystem, root = paths.for_arrow(spark, path, filesystem)
         self._tree = fs.SubTreeFileSystem(root, filesystem)
 
     def contains(self, other: "Folder") -> bool:

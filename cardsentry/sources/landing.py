@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +82,9 @@ class LandingFolder(Landing):
     block_bytes: int = BLOCK_BYTES
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
+    def open(cls, spark: SparkSession, path: str, filesystem: FileSystem | None = None) -> Self:
         """Take stock of the folder. Files that land afterwards are neither read nor archived."""
-        folder = Folder(spark, path)
+        folder = Folder(spark, path, filesystem)
         return cls(materialize(feed_files(folder.listing())), folder)
 
     def contents(self) -> DataFrame:
@@ -99,7 +100,7 @@ class LandingFolder(Landing):
 
     def archive(self, path: str) -> int:
         """Move the files to the archive at `path`, where no later run finds them; count them."""
-        archive = Folder(self.folder.spark, path)
+        archive = Folder(self.folder.spark, path, self.folder.filesystem)
         if self.folder.contains(archive):
             raise ValueError(f"the archive {archive.path} must lie outside the landing folder")
         return self.folder.move(self.files, archive, ARCHIVE_SUFFIX)

@@ -24,7 +24,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    # The JVM joins the names, as fetching them one by one would take a call each.
+    jvm = spark.sparkContext._jvm
+    entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    joined = jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

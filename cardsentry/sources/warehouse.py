@@ -6,28 +6,34 @@ numbered folder, whose name says which earlier rows it supersedes:
     rep_fraud/write=000001_all_/report_dt=2024-02-20/...          replaces the table
     rep_fraud/write=000002_none_run-7/report_dt=2024-02-23/...    adds rows, with token "run-7"
     rep_fraud/write=000003_2024-02-20..2024-02-21_/...            replaces two days
+    rep_fraud/write=000012_from4_/...                             merges the appends 4 to 11
 
 A write counts once Spark has put its `_SUCCESS` file there, so a job that dies leaves nothing
-visible. Nothing is ever deleted here. Each table must have one writer at a time.
+visible. Only `free` deletes anything. Each table must have one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field
 from datetime import date
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.schemas import Table
+from cardsentry.schemas import REPORT, Table
 from cardsentry.session import scratch_folder
 from cardsentry.sources import paths
 from cardsentry.sources.tables import TableFolder
 
 _ALL = "all"
 _NONE = "none"
+_FROM = "from"
 _FOLDER_NAME = re.compile(r"write=(\d+)_([^_]+)_([\w-]*)")
+# This many appends of about one size are merged into one.
+MERGED_AT_ONCE = 8
 
 
 class _Write(NamedTuple):
@@ -36,27 +42,57 @@ class _Write(NamedTuple):
     token: str
     folder: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest write for which this one stands."""
+        if self.supersedes.startswith(_FROM):
+            return int(self.supersedes.removeprefix(_FROM))
+        return 0 if self.supersedes == _ALL else self.number
+
+    @property
+    def replaced_days(self) -> tuple[date, date] | None:
+        first, separator, last = self.supersedes.partition("..")
+        return (date.fromisoformat(first), date.fromisoformat(last)) if separator else None
+
+    @property
+    def only_adds(self) -> bool:
+        return self.supersedes != _ALL and not self.replaced_days
+
+    @property
+    def tier(self) -> int:
+        """About how often its rows have been merged."""
+        return int(math.log(self.number - self.first + 1, MERGED_AT_ONCE))
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """Tables below `root`.
 
     A table starts with the rows that `initial` holds for it, which are read in place and never
-    changed, or else empty. `adopted` limits this to some tables. A write that carries a token
-    is made only once, however often a restarted job asks for it.
+    changed, or else empty. `adopted` limits this to some tables, and `ignored` excepts some. A
+    write that carries a token is made only once, however often a restarted job asks for it.
     """
 
     spark: SparkSession
     root: str
     initial: TableFolder | None = None
     adopted: Collection[Table] | None = None
+    ignored: Collection[Table] = ()
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(
-        cls, spark: SparkSession, folder: str, adopted: Collection[Table] | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        adopted: Collection[Table] | None = None,
+        ignored: Collection[Table] = (REPORT,),
     ) -> "Warehouse":
-        """A new warehouse in shared scratch space that starts as the tables in `folder`."""
-        return cls(spark, scratch_folder(spark), TableFolder(spark, folder), adopted)
+        """A new warehouse in shared scratch space that starts as the tables in `folder`.
+
+        By default its report starts empty, so that it shows just what a job publishes.
+        """
+        return cls(spark, scratch_folder(spark), TableFolder(spark, folder), adopted, ignored)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
@@ -96,9 +132,64 @@ class Warehouse:
         return self._write(table, rows, f"{first.isoformat()}..{last.isoformat()}", token)
 
     def compact(self, table: Table) -> None:
-        """Gather the table's many small writes into one, after which reads ignore the others."""
+        """Store the whole table in one write, its initial rows too."""
         self.replace(table, self.read(table))
 
+    def merge_writes(self, table: Table) -> None:
+        """Gather all writes in force into one. Initial rows that none replaces stay in place."""
+        live = list(self._live(table))
+        if len(live) > 1 and all(write.only_adds for write in live):
+            self._merge(table, live)
+        elif len(live) > 1:
+            self.replace(table, self._in_few_files(table, self.read(table)))
+
+    def merge_recent_appends(self, table: Table) -> None:
+        """Merge the newest appends once `MERGED_AT_ONCE` of one tier have piled up.
+
+        Called after every append, this keeps both the folders that a read opens and the times
+        that a row is copied logarithmic in the number of appends. All tokens stay valid.
+        """
+        while appends := list(takewhile(lambda write: write.only_adds, self._live(table))):
+            peers = list(takewhile(lambda write: write.tier <= appends[0].tier, appends))
+            if len(peers) < MERGED_AT_ONCE:
+                return
+            self._merge(table, peers)
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders that no read needs any more: replaced, merged or failed writes.
+
+        They can go once no job is still reading the table or waiting to be restarted.
+        """
+        live = list(self._live(table))
+        older = (write for write in self._writes(table) if live and write < live[0])
+        return sorted(write.folder for write in older if write not in live)
+
+    def free(self, table: Table) -> None:
+        """Delete those `superseded` folders that this very object wrote, and no others.
+
+        Their tokens are forgotten with them.
+        """
+        for folder in self._made.intersection(self.superseded(table)):
+            paths.delete(self.spark, folder)
+
+    def data_files(self, table: Table) -> DataFrame:
+        """The `path` and `length` of the table's Parquet files below `root`, superseded or not."""
+        home = f"{self.root}/{table.name}"
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        found = reader.load([home] if paths.exists(self.spark, home) else [], "binaryFile")
+        return found.select("path", "length")
+
+    def _merge(self, table: Table, appends: list[_Write]) -> None:
+        rows = self._in_few_files(table, self._scan(table, [write.folder for write in appends]))
+        self._write(table, rows, f"{_FROM}{appends[-1].first}", "")
+
+    @staticmethod
+    def _in_few_files(table: Table, rows: DataFrame) -> DataFrame:
+        """Writes by day are rebalanced anyway. Other rows must not end up in more files."""
+        if table.day_column:
+            return rows
+        return rows.hint("rebalance").coalesce(max(len(rows.inputFiles()), 1))
+
     def _write(self, table: Table, rows: DataFrame, supersedes: str, token: str) -> DataFrame:
         if (stored := self.written(table, token)) is not None:
             return stored
@@ -114,6 +205,7 @@ class Warehouse:
             # Rebalancing gives each day few files and still splits a day that is too large.
             writer = rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._made.add(folder)
         return self._scan(table, [folder])
 
     def _writes(self, table: Table) -> list[_Write]:
@@ -126,19 +218,29 @@ class Warehouse:
     def _is_complete(self, write: _Write) -> bool:
         return paths.exists(self.spark, f"{write.folder}/_SUCCESS")
 
+    def _live(self, table: Table) -> Iterator[_Write]:
+        """The complete writes for which no later one stands, newest first."""
+        oldest = math.inf
+        for write in self._writes(table):
+            if write.number < oldest and self._is_complete(write):
+                yield write
+                oldest = write.first
+
     def _adopts(self, table: Table) -> bool:
-        allowed = self.adopted is None or table in self.adopted
+        if any(table.name == other.name for other in self.ignored):
+            return False
+        allowed = self.adopted is None or any(table.name == other.name for other in self.adopted)
         return allowed and self.initial is not None and self.initial.holds(table)
 
     def _layers(self, table: Table) -> tuple[list[str], set[tuple[date, date]], bool]:
         """The folders in force, the ranges of replaced days, and whether initial rows count."""
         folders, replaced = [], set()
-        for write in filter(self._is_complete, self._writes(table)):
+        for write in self._live(table):
             folders += self._days_outside(table, write, replaced) if replaced else [write.folder]
             if write.supersedes == _ALL:
                 return folders, replaced, False
-            if write.supersedes != _NONE:
-                replaced.add(tuple(map(date.fromisoformat, write.supersedes.split(".."))))
+            if write.replaced_days:
+                replaced.add(write.replaced_days)
         return folders, replaced, self._adopts(table)
 
     def _days_outside(

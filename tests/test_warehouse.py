@@ -1,6 +1,7 @@
 """Stored tables change whole or not at all, and sources are read as the caller describes them."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,6 +10,7 @@ from cardsentry.schemas import SRC_CARDS, Table
 from cardsentry.session import scratch_folder
 from cardsentry.sources.tables import CatalogSchema, Database, TableFolder
 from cardsentry.sources.warehouse import Warehouse
+from tests.support.builders import lay_out, write_rows
 from tests.support.compare import tuples
 
 NOTES = Table("notes", {"day": "date", "note": "string"}, day_column="day")
@@ -86,6 +88,44 @@ def test_a_token_makes_a_write_happen_once(spark, warehouse):
         warehouse.append(NOTES, again, token="../elsewhere")
 
 
+def test_hundreds_of_appends_leave_few_folders_to_read_and_all_tokens_valid(warehouse):
+    home, most_files = Path(warehouse.root, "notes"), 0
+    for n in range(200):
+        # The appends are laid out by hand, which is much faster than a Spark job for each.
+        folder = home / f"write={len(list(home.glob('*'))) + 1:06d}_none_batch-{n}"
+        write_rows(folder / "day=2024-02-01/part.parquet", Table("", {"note": "string"}), [[f"a{n}"]])
+        lay_out(folder, {"_SUCCESS": b""})
+        warehouse.merge_recent_appends(NOTES)
+        if n % 8 == 6:
+            most_files = max(most_files, len(warehouse.read(NOTES).inputFiles()))
+    assert most_files <= 20
+    assert stored(warehouse) == sorted([*(f"a{n}" for n in range(200)), "i1", "i2", "i3"])
+    assert tuples(warehouse.written(NOTES, "batch-7")) == [(day(1), "a7")]
+
+
+def test_only_superseded_folders_of_the_same_run_are_deleted(spark, warehouse):
+    warehouse.append(NOTES, notes(spark, "a1"))
+    later = Warehouse(spark, warehouse.root, warehouse.initial)
+    later.append(NOTES, notes(spark, "a1", "b2"))
+    assert later.superseded(NOTES) == []
+    later.merge_writes(NOTES)
+    earlier_runs, own = later.superseded(NOTES)
+    later.free(NOTES)
+    assert Path(earlier_runs).exists() and not Path(own).exists()
+    assert stored(later) == ["a1", "a1", "b2", "i1", "i2", "i3"]
+
+
+def test_merging_keeps_replaced_days_replaced(spark, warehouse):
+    warehouse.replace_days(NOTES, notes(spark, "a2"), day(2), day(3))
+    for n in range(8):
+        warehouse.append(NOTES, notes(spark, "b3"))
+    for merge in (warehouse.merge_recent_appends, warehouse.merge_writes):
+        merge(NOTES)
+        warehouse.free(NOTES)
+        assert stored(warehouse) == ["a2", *["b3"] * 8, "i1"]
+    assert warehouse.data_files(NOTES).count() == 3
+
+
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
