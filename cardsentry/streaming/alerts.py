@@ -1,9 +1,11 @@
 """The fraud rules on streams. Once a stream has drained, its alerts equal the batch rule's."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.operations import CARD_ORDER, card_sequencer, operations_of
+from cardsentry.fraud.operations import CARD_ORDER, card_sequencer
 from cardsentry.fraud.owners import card_owners, first_listings
 from cardsentry.fraud.rules import (
     DOCUMENT_RULES,
@@ -19,7 +21,7 @@ from cardsentry.schemas import ALERTS, BLACKLIST, OPERATION, TIME, TRANSACTIONS,
 from cardsentry.session import materialize
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.job import StreamJob
-from cardsentry.streaming.keyed import Horizon, KeyedJob, unstored
+from cardsentry.streaming.keyed import Horizon, KeyedJob, change_log, unstored
 
 
 def _alert_table(name: str) -> Table:
@@ -40,6 +42,10 @@ class DocumentAlerts(StreamJob):
         super().__init__(warehouse)
         self.screening = Screening(warehouse, DOCUMENT_RULES, repeated=True)
 
+    @property
+    def appended_tables(self) -> list[Table]:
+        return [self.table]
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("card_num", *CARD_ORDER)
 
@@ -55,7 +61,7 @@ class TravelAlerts(KeyedJob):
     """Raises travel alerts as transactions arrive, and withdraws those that a late one undoes."""
 
     name = "travel_alerts"
-    table = _alert_table(name)
+    table = _alert_table(name).extended(card_num="string")
     key = "card_num"
     columns = ("oper_type", "terminal")
 
@@ -69,10 +75,10 @@ class TravelAlerts(KeyedJob):
         operations = reach.read(self.seen, "transaction_date")
         sequencer = card_sequencer(reach.recent_days(self.seen))
         alerts = self.screening.alerts(operations, keep=["card_num"], sequencer=sequencer)
-        reach.rewrite(self.table.extended(card_num="string"), "event_dt", alerts, token)
+        reach.revise(self.table, "event_dt", alerts, token)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(self.table)
+        return super().result().drop("card_num")
 
 
 class ProbingAlerts(KeyedJob):
@@ -84,7 +90,7 @@ class ProbingAlerts(KeyedJob):
     """
 
     name = "probing_alerts"
-    table = _alert_table(name)
+    table = _alert_table(name).extended(card_num="string")
     key = "card_num"
     columns = AmountProbing.reads
 
@@ -101,24 +107,30 @@ class ProbingAlerts(KeyedJob):
             day_column="followed_on",
         )
 
+    @property
+    def appended_tables(self) -> list[Table]:
+        return [*super().appended_tables, change_log(self.tries)]
+
     def revise(self, new: DataFrame, horizon: Horizon, token: str) -> None:
         reach = horizon.moved_back(self.rule.limit_s)
         recent = reach.read(self.seen, "transaction_date")
-        reopened = horizon.read(self.tries, "followed_at")
+        reopened = horizon.results(self.tries, "followed_at")
         operations = recent.select("card_num", *self.fields).union(
             reopened.select("card_num", F.inline(F.array("prev3", "prev2", "prev1")))
         )
         sequence = card_sequencer(reach.recent_days(self.seen)).with_previous(
             operations, self.fields, self.rule.lookback, drop_copies=True
         )
-        tries = horizon.rewrite(self.tries, "followed_at", self._tries_in(sequence), token)
+        horizon.revise(self.tries, "followed_at", self._tries_in(sequence), token)
 
+        tries = horizon.results(self.tries, "followed_at")
         followers = tries.select("card_num", "prev3", "prev2", "prev1", "follower.*")
-        alerts = raise_alerts(lookup(followers, self.screening.owners, "card_num"), [self.rule])
-        self.warehouse.replace_days(self.table, alerts, horizon.first_day, token=token)
+        owned = lookup(followers, self.screening.owners, "card_num")
+        alerts = raise_alerts(owned, [self.rule], keep=["card_num"])
+        horizon.revise(self.table, "event_dt", alerts, token)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(self.table)
+        return super().result().drop("card_num")
 
     def _tries_in(self, sequence: DataFrame) -> DataFrame:
         """Each row is looked at twice: as the follower of three tries, and as the last of them."""
@@ -145,12 +157,21 @@ class BlacklistRescreen(StreamJob):
     table = _alert_table(name)
     entries = Table("blacklist_entries", BLACKLIST.types)
 
+    @property
+    def appended_tables(self) -> list[Table]:
+        return [self.table, self.entries]
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        """The people behind each card, resolved once for all batches of this run."""
+        return materialize(card_owners(self.warehouse))
+
     def process(self, batch: DataFrame, token: str) -> None:
         known = first_listings(self.warehouse.read(self.entries))
         newly_listed = first_listings(batch).join(known, "passport", "left_anti")
         if not newly_listed.isEmpty():
-            suspects = materialize(lookup(card_owners(self.warehouse), newly_listed, "passport"))
-            owned = lookup(operations_of(self.warehouse.read(TRANSACTIONS)), suspects, "card_num")
+            suspects = materialize(lookup(self.owners, newly_listed, "passport"))
+            owned = lookup(self.warehouse.read(TRANSACTIONS), suspects, "card_num")
             alerts = raise_alerts(owned, [BlacklistedPassport()]).distinct()
             self.warehouse.append(self.table, alerts, token)
         self.warehouse.append(self.entries, batch, token)

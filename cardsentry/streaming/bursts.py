@@ -51,10 +51,10 @@ class TerminalRejects(KeyedJob):
             .where(F.col("rejects") >= self.min_rejects)
             .withColumn("window_day", day_of("window_start"))
         )
-        reach.rewrite(self.table, "window_start", windows, token)
+        reach.revise(self.table, "window_start", windows, token)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(self.table).drop("window_day")
+        return super().result().drop("window_day")
 
 
 class CardSessions(KeyedJob):
@@ -96,7 +96,7 @@ class CardSessions(KeyedJob):
             as_total(F.sum(F.when(is_cash_out(), F.col("amount")))).alias("withdrawn"),
         )
         reach = horizon.moved_back(self.gap_s)
-        reopened = reach.read(self.table, "session_end").drop("end_day")
+        reopened = reach.results(self.table, "session_end").drop("end_day")
         sessions = merge_intervals(
             pieces.drop("stretch").unionByName(reopened),
             Sequencer(["card_num"], ["session_start", "session_end"]),
@@ -105,7 +105,7 @@ class CardSessions(KeyedJob):
             *(F.sum(column).alias(column) for column in ("operations", "rejects", "withdrawn")),
         )
         sessions = sessions.withColumn("end_day", day_of("session_end"))
-        reach.rewrite(self.table, "session_end", sessions, token)
+        reach.revise(self.table, "session_end", sessions, token)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(self.table).drop("end_day")
+        return super().result().drop("end_day")

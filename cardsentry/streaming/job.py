@@ -2,21 +2,29 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cardsentry.schemas import Table
 from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse
 
+# By default Spark silently skips a new file that is dated over a week before the newest one seen,
+# as moved and restored files are.
+_ANY_AGE = "3650000d"
+
+
+def file_source(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that delivers every file once, whatever its modification time."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
 
 def table_stream(
     tables: TableFolder, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a stored table as a stream, which delivers each of its present and future files once."""
-    reader = tables.spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_source(tables.spark, files_per_batch).schema(table.ddl)
     # Only as a pattern does the file source accept a table that is a single file.
     return reader.parquet(f"{tables.folder}/{{{table.name}.parquet}}")
 
@@ -33,6 +41,11 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    @property
+    def appended_tables(self) -> list[Table]:
+        """The tables to which batches append. Their small writes are merged as the job runs."""
+        return []
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Narrow the stream to what the job needs, so that the source reads no more than that."""
         return stream
@@ -51,6 +64,8 @@ class StreamJob(ABC):
         def on_batch(batch: DataFrame, number: int) -> None:
             query_id = self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.process(batch, f"{query_id}-{number}")
+            for table in self.appended_tables:
+                self.warehouse.merge_recent_appends(table)
 
         checkpoint = f"{self.warehouse.root}/_checkpoints/{self.name}"
         writer = self.prepare(stream).writeStream.foreachBatch(on_batch).trigger(**trigger)

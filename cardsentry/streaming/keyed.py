@@ -1,13 +1,17 @@
-"""Streams of transactions whose results per card or terminal can be revised by late rows."""
+"""Streams of transactions whose results per card or terminal can be revised by late rows.
+
+Such results are stored as a log of added and withdrawn rows, so a batch writes only what it
+changes, however late its rows are.
+"""
 
 from abc import abstractmethod
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.times import day_of, shifted
+from cardsentry.functions.times import day_of, is_among, moment, shifted
 from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.schemas import OPERATION, Table
 from cardsentry.session import materialize
@@ -15,6 +19,17 @@ from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.job import StreamJob
 
 
+def change_log(table: Table) -> Table:
+    """How a revisable table is stored: each row with a `gain` of 1 if added and -1 if withdrawn."""
+    return table.extended(gain="int")
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Each row of a log once with its total `gain`, unless that is 0."""
+    totals = changes.groupBy(changes.drop("gain").columns).agg(F.sum("gain").alias("gain"))
+    return totals.where("gain <> 0")
+
+
 @dataclass(frozen=True)
 class Horizon:
     """For each key that a batch touches, the time before which its results can't change."""
@@ -24,29 +39,36 @@ class Horizon:
     times: DataFrame
     earliest: datetime
 
-    @property
-    def first_day(self) -> date:
-        return self.earliest.date()
-
     def moved_back(self, seconds: int) -> "Horizon":
         """The same keys with times that are `seconds` earlier."""
         times = self.times.withColumn("_horizon", shifted("_horizon", -seconds))
-        return replace(self, times=times, earliest=self.earliest - timedelta(seconds=seconds))
+        step = min(timedelta(seconds=seconds), self.earliest - datetime.min)
+        return replace(self, times=times, earliest=self.earliest - step)
 
     def recent_days(self, table: Table) -> DataFrame:
         """The stored rows of all keys in the days that any horizon reaches."""
-        return self.warehouse.read(table).where(F.col(table.day_column) >= self.first_day)
+        rows = self.warehouse.read(table)
+        # Python's calendar ends here, but Spark's times may lie further back.
+        if self.earliest == datetime.min:
+            return rows
+        return rows.where(F.col(table.day_column) >= day_of(moment(self.earliest)))
 
     def read(self, table: Table, time: str) -> DataFrame:
         """The stored rows whose column `time` is at or after their key's horizon."""
         return self._beyond(self.recent_days(table), time)
 
-    def rewrite(self, table: Table, time: str, rows: DataFrame, token: str) -> DataFrame:
-        """Replace the stored rows beyond the horizon by those of `rows`; return the new days."""
-        stored = lookup(self.recent_days(table), self.times, self.key, "left")
-        settled = stored.where(f"_horizon IS NULL OR {time} < _horizon")
-        days = table.conform(settled).union(table.conform(self._beyond(rows, time)))
-        return self.warehouse.replace_days(table, days, self.first_day, token=token)
+    def results(self, table: Table, time: str) -> DataFrame:
+        """Like `read`, for the rows in force of a revisable table."""
+        return net_changes(self.read(change_log(table), time)).drop("gain")
+
+    def revise(self, table: Table, time: str, rows: DataFrame, token: str) -> None:
+        """Make the distinct `rows` the results beyond the horizon, by logging the difference."""
+        log = change_log(table)
+        changes = log.conform(self._beyond(rows, time).withColumn("gain", F.lit(1)))
+        if self.warehouse.holds(log):
+            undone = self.read(log, time).withColumn("gain", -F.col("gain"))
+            changes = net_changes(changes.unionByName(undone))
+        self.warehouse.append(log, changes, token)
 
     def _beyond(self, rows: DataFrame, time: str) -> DataFrame:
         return lookup(rows, self.times, self.key).where(f"{time} >= _horizon").drop("_horizon")
@@ -55,9 +77,14 @@ class Horizon:
 class KeyedJob(StreamJob):
     """Stores each transaction once and revises the results of the keys that gained any."""
 
+    table: Table
     key: str
     columns: tuple[str, ...]
 
+    @property
+    def appended_tables(self) -> list[Table]:
+        return [self.seen, change_log(self.table)]
+
     @property
     def seen(self) -> Table:
         """The distinct transactions so far, narrowed to what the job needs."""
@@ -80,11 +107,14 @@ class KeyedJob(StreamJob):
         if earliest is not None:
             self.revise(new, Horizon(self.warehouse, self.key, times, earliest), token)
 
+    def result(self) -> DataFrame:
+        return net_changes(self.warehouse.read(change_log(self.table))).drop("gain")
+
 
 def unstored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """The distinct rows whose transaction `table` lacks. Only the rows' own days are searched."""
     if not warehouse.holds(table):
         return rows.distinct()
     days = rows.agg(F.collect_set(table.day_column)).first()[0]
-    stored = warehouse.read(table).where(F.col(table.day_column).isin(days))
+    stored = warehouse.read(table).where(is_among(table.day_column, days))
     return missing_from(rows.distinct(), stored, ["transaction_id"])

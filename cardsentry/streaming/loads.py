@@ -2,13 +2,16 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.feeds import TRANSACTIONS_FEED
 from cardsentry.feeds.transactions import first_lines, in_id_range
 from cardsentry.functions.times import moment
+from cardsentry.functions.versions import is_open
 from cardsentry.history.dimensions import TERMINALS
 from cardsentry.history.loading import Extract
 from cardsentry.history.marks import advance_marks, read_mark
@@ -18,7 +21,7 @@ from cardsentry.session import cached, materialize
 from cardsentry.sources.files import Folder
 from cardsentry.sources.landing import FEED_NAMES, LandingFolder, feed_files
 from cardsentry.sources.warehouse import Warehouse
-from cardsentry.streaming.job import StreamJob
+from cardsentry.streaming.job import StreamJob, file_source
 
 
 class TransactionFiles(StreamJob):
@@ -37,18 +40,22 @@ class TransactionFiles(StreamJob):
         "streamed_files", {"file_path": "string", "size_bytes": "bigint", "modified_s": "bigint"}
     )
 
-    def __init__(self, warehouse: Warehouse, landing_folder: str):
+    def __init__(
+        self, warehouse: Warehouse, landing_folder: str, filesystem: FileSystem | None = None
+    ):
         super().__init__(warehouse)
-        self.landing_folder = landing_folder
-        self.folder = Folder(warehouse.spark, landing_folder)
+        self.landing_folder, self.filesystem = landing_folder, filesystem
+        self.folder = Folder(warehouse.spark, landing_folder, filesystem)
+
+    @property
+    def appended_tables(self) -> list[Table]:
+        return [TRANSACTIONS, TRANSACTIONS_FEED.quarantine, self.lines, self.consumed]
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of the folder's transaction files. It names them but does not read them."""
-        reader = self.warehouse.spark.readStream.format("binaryFile").options(
+        reader = file_source(self.warehouse.spark, files_per_batch).format("binaryFile").options(
             recursiveFileLookup=True, pathGlobFilter="*".join(FEED_NAMES[TRANSACTIONS_FEED.name])
         )
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         schema = "path string, modificationTime timestamp, length long, content binary"
         return reader.load(self.landing_folder, schema=schema).select(
             self.folder.relative(F.col("path")).alias("file_path"),
@@ -66,7 +73,7 @@ class TransactionFiles(StreamJob):
         Spark's file source passes over empty files, hidden folders and a path that is sent a second
         time. Such files are loaded here first, so nothing is archived unread.
         """
-        landing = LandingFolder.open(self.warehouse.spark, self.landing_folder)
+        landing = LandingFolder.open(self.warehouse.spark, self.landing_folder, self.filesystem)
         landing = landing.where(F.col("feed") == TRANSACTIONS_FEED.name)
         consumed = self.warehouse.read(self.consumed)
         unread = landing.files.where("size_bytes > 0").join(consumed, consumed.columns, "left_anti")
@@ -127,13 +134,16 @@ class TerminalLists(StreamJob):
         if not listed_at:
             return
         history = self.warehouse.read(TERMINALS.history)
-        one_list = replace(TERMINALS, daily_lists=False)
+        one_list, closed = replace(TERMINALS, daily_lists=False), []
         for time in listed_at:
+            # No list changes a closed version, so only the open ones go on to the next list.
+            closed.append(history.where(~is_open()))
             rows = lists.where(F.col("create_dt") == moment(time))
-            history = Extract.since(one_list, rows, datetime.min).merged_into(history, time)
+            extract = Extract.since(one_list, rows, datetime.min)
+            history = extract.merged_into(history.where(is_open()), time)
             if time != listed_at[-1]:
                 history = materialize(history)
-        self.warehouse.replace(TERMINALS.history, history, token)
+        self.warehouse.replace(TERMINALS.history, reduce(DataFrame.union, closed, history), token)
         advance_marks(self.warehouse, {TERMINALS.mark: lists.select("create_dt")})
 
     def result(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however rows are cut into batches and wherever they stop."""
 
-from datetime import date
+import os
+import time
+from datetime import date, datetime
 from decimal import Decimal
 from random import Random
 
@@ -15,6 +17,7 @@ from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming import alerts, bursts, queries, sql
 from cardsentry.streaming.job import table_stream
+from cardsentry.streaming.keyed import change_log
 from cardsentry.streaming.loads import TerminalLists, TransactionFiles
 from tests.support import plain_runs
 from tests.support.builders import (
@@ -29,15 +32,24 @@ from tests.support.builders import (
 from tests.support.compare import assert_same, connect
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86400,) * 2)
+
+
 class Deliveries:
-    """A table that grows by one file at a time, and a stream that takes one file per batch."""
+    """A table that grows by one file at a time, and a stream that takes one file per batch.
+
+    Like a restored file, each is dated 30 days before the one that came before it.
+    """
 
     def __init__(self, spark, folder, table):
         self.tables, self.table, self.count = TableFolder(spark, str(folder / "arrivals")), table, 0
 
     def add(self, rows):
         self.count += 1
-        write_rows(f"{self.tables.path(self.table)}/{self.count}.parquet", self.table, rows)
+        path = f"{self.tables.path(self.table)}/{self.count}.parquet"
+        write_rows(path, self.table, rows)
+        backdate(path, 30 * self.count)
         return self.stream()
 
     def stream(self):
@@ -101,6 +113,48 @@ def test_probing_alerts_come_and_go_with_late_rows(spark, tmp_path):
         assert_same(job.drain(deliveries.add(batch)).select("transaction_id"), alerted)
 
 
+@pytest.mark.parametrize(
+    ("job", "results"),
+    [
+        (alerts.TravelAlerts, 1),
+        (alerts.ProbingAlerts, 1),
+        (bursts.TerminalRejects, 2),
+        (bursts.CardSessions, 1),
+    ],
+)
+def test_rows_from_the_first_second_of_the_calendar_stop_no_stream(spark, tmp_path, job, results):
+    job = job(Warehouse.scratch(spark, write_tables(tmp_path, holders(["card"]))))
+    deliveries = Deliveries(spark, tmp_path, schemas.TRANSACTIONS)
+    rows = [operation(str(n), 0, 50 - n, result="REJECT") for n in range(3)]
+    rows = [(row[0], datetime.min, *row[2:]) for row in [*rows, operation("3", 0, 1, at="south")]]
+    deliveries.add(rows[3:])
+    assert job.drain(deliveries.add(rows[:3])).count() == results
+
+
+def test_a_late_row_writes_only_the_results_that_it_changes(spark, empty_dir, tmp_path):
+    job = bursts.CardSessions(Warehouse.scratch(spark, empty_dir))
+    deliveries = Deliveries(spark, tmp_path, schemas.TRANSACTIONS)
+    rows = [operation(f"{card}{day}", day * 86400, card=card) for card in "ab" for day in range(9)]
+    job.drain(deliveries.add(rows))
+    before = job.warehouse.read(change_log(job.table))
+
+    assert job.drain(deliveries.add([operation("late", 86400 + 5, card="a")])).count() == 18
+    after = job.warehouse.read(change_log(job.table))
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    written = after.exceptAll(before).select("card_num", "end_day", "operations", "gain")
+    assert_same(written, [("a", date(2024, 2, 11), 1, -1), ("a", date(2024, 2, 11), 2, 1)])
+
+
+def test_a_running_stream_merges_its_small_writes(spark, tmp_path):
+    folder = write_tables(tmp_path, holders(["card"], account_end=date(2020, 1, 1)))
+    job = alerts.DocumentAlerts(Warehouse.scratch(spark, folder))
+    deliveries = Deliveries(spark, tmp_path, schemas.TRANSACTIONS)
+    for n in range(9):
+        deliveries.add([operation(str(n), n)])
+    result = job.drain(deliveries.stream())
+    assert (result.count(), len(result.inputFiles())) == (9, 2)
+
+
 def test_terminal_lists_apply_once_in_any_batches(spark, messy_dir, tmp_path, monkeypatch):
     connection = connect(messy_dir)
     rows = connection.table("src_terminals").fetchall()
@@ -133,7 +187,8 @@ def test_the_earliest_line_stands_even_if_its_file_comes_last(spark, tmp_path, m
     job = TransactionFiles(warehouse, landing)
     crash_after_writing(monkeypatch, schemas.TRANSACTIONS, lambda: job.drain(job.arrivals()))
     deliver("a b/transactions_01032024.txt", old=2, x=2, z=2)
-    job.drain(job.arrivals(files_per_batch=1))
+    backdate(f"{landing}/a b/transactions_01032024.txt", 30)
+    assert job.drain(job.arrivals(files_per_batch=1)).count() == 3
     assert job.archive(archive) == 2
 
     deliver("b/transactions_02032024.txt", x=3, resent=3)
