@@ -68,7 +68,8 @@ def replaced_passports(tables: Tables) -> DataFrame:
 def expiring(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     """Current passports and accounts that expire in a range of days, with their holders' activity.
 
-    A transaction has one card, so the fact is reduced to a row per card before any join.
+    A transaction has one card, so the fact is cut down to those holders' cards and then reduced to
+    a row per card.
     """
     cards, accounts, clients = (
         Versions.CURRENT.read(tables, table) for table in (CARDS_HIST, ACCOUNTS_HIST, CLIENTS_HIST)
@@ -88,8 +89,9 @@ def expiring(tables: Tables, first_day: date, last_day: date) -> DataFrame:
         .union(cards.selectExpr("'account'", "account", "card_num"))
         .distinct()
     )
+    holdings = materialize(lookup(holdings, documents, ["kind", "holder"], "left_semi"))
     card_activity = (
-        tables.read(TRANSACTIONS)
+        lookup(tables.read(TRANSACTIONS), holdings.select("card_num"), "card_num", "left_semi")
         .groupBy("card_num")
         .agg(
             F.count_distinct("transaction_id").alias("transactions"),

@@ -49,7 +49,8 @@ class TransactionsFeed(Feed):
         )
 
     def unseen(self, valid: DataFrame, stored: DataFrame) -> DataFrame:
-        known = in_id_range(stored, valid).select("transaction_id").distinct()
+        ids = in_id_range(stored, valid).select("transaction_id")
+        known = lookup(ids, valid, "transaction_id", "left_semi").distinct()
         return first_lines(valid).join(known, "transaction_id", "left_anti")
 
 

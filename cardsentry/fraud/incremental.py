@@ -2,15 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.operations import card_sequencer, operations_of
+from cardsentry.fraud.operations import CARD_ORDER, card_sequencer
 from cardsentry.fraud.owners import Versions
-from cardsentry.fraud.rules import SEQUENCE_RULES, AmountProbing
+from cardsentry.fraud.rules import SEQUENCE_RULES
 from cardsentry.fraud.screening import Screening
-from cardsentry.functions.banking import is_rejected
-from cardsentry.functions.times import moment, shifted
+from cardsentry.functions.banking import has_card, is_cash_out, is_rejected
+from cardsentry.functions.times import day_of, is_among, moment, shifted
 from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.schemas import ALERTS, OPERATION, TRANSACTIONS
 from cardsentry.session import materialize
@@ -20,83 +20,85 @@ from cardsentry.sources.warehouse import Warehouse
 ADDED = "added"
 WITHDRAWN = "withdrawn"
 
-# No time limit of a rule reaches further than this.
+# An alert depends on no operation later than this after its event time, and on no more than this
+# many of the card's earlier ones, however old they are.
 REACH_S = max(rule.limit_s for rule in SEQUENCE_RULES)
+LOOKBACK = max(rule.lookback for rule in SEQUENCE_RULES)
 
 
-def _possible_tries(earlier: DataFrame) -> DataFrame:
-    """The few cards whose `earlier` operations may end in probing, with a `_horizon` before that.
+def _with_lead_in(transactions: DataFrame, start: Column) -> DataFrame:
+    """The distinct operations from `start` on, and each card's last `LOOKBACK` before it."""
+    # From `start` on, every operation is ranked alone, so that one pass finds both kinds.
+    alone = F.when(F.col("transaction_date") >= start, F.col("transaction_id")).alias("_alone")
+    latest_first = Window.partitionBy("card_num", "_alone").orderBy(*map(F.desc, CARD_ORDER))
+    rows = transactions.select(*OPERATION, alone).distinct()
+    # Spark applies this limit within each task too, so a hot card's past meets in no one task.
+    ranked = rows.withColumn("_place", F.row_number().over(latest_first))
+    return ranked.where(F.col("_place") <= LOOKBACK).select(*OPERATION)
 
-    The withdrawal after such tries is the only part of any pattern that may come any time later,
-    so only these cards need transactions from further back than `REACH_S`. Given only the rejects
-    among the earlier operations, this finds some cards too many but misses none.
-    """
-    horizon = shifted(F.max("transaction_date"), -AmountProbing.limit_s).alias("_horizon")
-    return (
-        lookup(earlier.where(is_rejected()), earlier.groupBy("card_num").agg(horizon), "card_num")
-        .where("transaction_date >= _horizon")
-        .groupBy("card_num", "_horizon")
-        .count()
-        .where(F.col("count") >= AmountProbing.lookback)
-        .drop("count")
-    )
 
+def _cards_that_may_end_probing(period: DataFrame) -> DataFrame:
+    """The cards whose first operation in `period`, rejects aside, is a successful withdrawal.
 
-def _from_horizon(transactions: DataFrame, horizons: DataFrame) -> DataFrame:
-    is_near = F.col("transaction_date") >= F.col("_horizon")
-    return lookup(transactions, materialize(horizons), "card_num", "left_semi", is_near)
+    The tries before such a withdrawal are the only part of any pattern that precedes its event
+    time, so only these cards need operations from before the period.
+    """
+    first = F.min(F.struct(*CARD_ORDER, is_cash_out().alias("is_cash_out")))
+    cards = period.where(~is_rejected().eqNullSafe(True)).groupBy("card_num")
+    return cards.agg(first.alias("first")).where("first.is_cash_out").select("card_num")
 
 
 def alerts_between(
     tables: Tables, first: datetime, last: datetime | None = None, versions: Versions = Versions.ANY
 ) -> DataFrame:
-    """The alerts with an event time from `first` to `last`, or from `first` on."""
-    time, reach = F.col("transaction_date"), timedelta(seconds=REACH_S)
-    transactions = operations_of(tables.read(TRANSACTIONS), [*OPERATION, "file_date"])
-    in_period = F.col("event_dt") >= moment(first)
+    """The alerts with an event time from `first` to `last`, or from `first` on.
+
+    The period is read from the files of its own and later days. One scan of the rest then fetches
+    the lead-in of the cards that need one, and any of the period's rows in a wrongly dated file.
+    Only if such a row makes a further card need its lead-in is there a second scan.
+    """
+    time, start = F.col("transaction_date"), moment(first)
+    transactions = tables.read(TRANSACTIONS).where(has_card())
+    in_period = F.col("event_dt") >= start
     if last is not None:
-        transactions = transactions.where(time <= moment(last + reach))
+        transactions = transactions.where(time <= shifted(moment(last), REACH_S))
         in_period &= F.col("event_dt") <= moment(last)
 
-    near = transactions.where(time >= moment(first - reach))
-    # Naming the files that hold the period lets the wide scans skip all others.
-    file_dates = near.agg(F.min("file_date"), F.max("file_date")).first()
-    near = near.where(F.col("file_date").between(*file_dates))
-    tries = _possible_tries(transactions.where(time < moment(first)))
-    far = materialize(_from_horizon(transactions.where(time < moment(first - reach)), tries))
-    screening = Screening(tables, versions=versions)
-    return screening.alerts(near.union(far), sequencer=card_sequencer(near)).where(in_period)
+    is_expected = (F.col("file_date") >= day_of(start)) & (time >= start)
+    period = materialize(transactions.where(is_expected).select(*OPERATION))
+    cards = materialize(_cards_that_may_end_probing(period).withColumn("_needs", F.lit(True)))
+    rest = lookup(transactions.where(~is_expected), cards, "card_num", "left")
+    fetched = materialize(_with_lead_in(rest.where(F.col("_needs") | (time >= start)), start))
+    rows = period.union(fetched)
+    if not fetched.where(time >= start).isEmpty():
+        further = _cards_that_may_end_probing(rows.where(time >= start))
+        further = materialize(further.join(cards, "card_num", "left_anti"))
+        if not further.isEmpty():
+            earlier = lookup(transactions.where(time < start), further, "card_num")
+            rows = rows.union(materialize(_with_lead_in(earlier, start)))
+    return Screening(tables, versions=versions).alerts(rows).where(in_period)
 
 
 def context_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored transactions that can be part of a pattern which `arrived` makes or breaks.
+    """The stored operations that can be part of a pattern which `arrived` makes or breaks.
 
-    That is each touched card's operations from shortly before its first arrival.
+    That is each touched card's operations from its first arrival on, with their lead-in.
     """
     firsts = arrived.groupBy("card_num").agg(F.min("transaction_date").alias("_first"))
-    rejects = lookup(stored.where(is_rejected()), firsts, "card_num")
-    horizons = (
-        _possible_tries(rejects.where("transaction_date < _first"))
-        .union(firsts.select("card_num", shifted("_first", -REACH_S)))
-        .groupBy("card_num")
-        .agg(F.min("_horizon").alias("_horizon"))
-    )
-    return _from_horizon(stored, horizons)
+    return _with_lead_in(lookup(stored, materialize(firsts), "card_num"), F.col("_first"))
 
 
 def alert_changes(screening: Screening, stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The alerts that are added or withdrawn when `arrived` joins the `stored` transactions.
 
     A late transaction can complete an old pattern, or come between two others and undo theirs.
+    The stored transactions are scanned once.
     """
-    stored = operations_of(stored, list(OPERATION))
-    arrived = arrived.select(*stored.columns)
-    context = context_of(arrived, stored).withColumn("is_new", F.lit(False))
-    affected = materialize(context.union(arrived.withColumn("is_new", F.lit(True))))
-
-    sequencer = card_sequencer(affected)
-    before = screening.alerts(affected.where("NOT is_new"), sequencer=sequencer)
-    after = screening.alerts(affected, sequencer=sequencer)
+    arrived = materialize(arrived.select(*OPERATION))
+    context = materialize(context_of(arrived, stored))
+    sequencer = card_sequencer(context.union(arrived))
+    before = screening.alerts(context, sequencer=sequencer)
+    after = screening.alerts(context.union(arrived), sequencer=sequencer)
     return (
         before.withColumn("gain", F.lit(-1))
         .union(after.withColumn("gain", F.lit(1)))
@@ -116,7 +118,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     withdrawn, added = (changes.where(F.col("change_type") == kind) for kind in (WITHDRAWN, ADDED))
     days = dict(changes.groupBy("change_type").agg(F.collect_set("report_dt")).collect())
     stored, day = warehouse.read(ALERTS), F.col("report_dt")
-    new = missing_from(ALERTS.conform(added), stored.where(day.isin(days.get(ADDED, []))))
+    new = missing_from(ALERTS.conform(added), stored.where(is_among(day, days.get(ADDED, []))))
     if WITHDRAWN not in days:
         warehouse.append(ALERTS, new)
         return

@@ -10,6 +10,8 @@ from cardsentry.operators.sequences import Sequencer
 
 # A card's operations are ordered by time, and within a second by id as text.
 CARD_ORDER = ["transaction_date", "transaction_id"]
+# Knows of no hot card and no pile of copies, and so costs no look at the data.
+UNSAMPLED = Sequencer(["card_num"], CARD_ORDER)
 
 
 def card_sequencer(transactions: DataFrame) -> Sequencer:

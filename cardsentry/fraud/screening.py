@@ -8,7 +8,12 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.operations import card_sequencer, operations_of, with_earlier_operations
+from cardsentry.fraud.operations import (
+    UNSAMPLED,
+    card_sequencer,
+    operations_of,
+    with_earlier_operations,
+)
 from cardsentry.fraud.owners import PERSON, Versions, card_owners, terminal_cities, with_listing
 from cardsentry.fraud.rules import ALL_RULES, Rule
 from cardsentry.functions.banking import has_card
@@ -95,7 +100,8 @@ class Screening:
             rows = with_earlier_operations(rows.where(has_card()), sequencer, self._depth)
             owned = sequencer.join(rows, self.owners)
         else:
-            rows = operations_of(transactions, columns, self.cities)
+            # Copies fall away with the alerts', so no scan is spent on looking for piles of them.
+            rows = operations_of(transactions, columns, self.cities, UNSAMPLED)
             owned = lookup(rows, self.owners, "card_num")
         if self.versions.period:
             owned = owned.where(covers(F.col("transaction_date")))

@@ -1,13 +1,14 @@
 """The stored alert table and report under repeats, stops and late data."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.fraud import report, sql
-from cardsentry.fraud.incremental import alerts_between, screen_newest_file
+from cardsentry.fraud.incremental import alert_changes, alerts_between, screen_newest_file
+from cardsentry.fraud.rules import DOCUMENT_RULES
 from cardsentry.fraud.screening import Screening
 from cardsentry.history.marks import NOTHING_LOADED, read_mark
 from cardsentry.session import materialize
@@ -15,6 +16,7 @@ from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse
 from tests.support.builders import START, holders, operation, write_tables
 from tests.support.compare import assert_same, connect
+from tests.support.scans import rows_scanned
 
 TODAY = date(2024, 3, 2)
 
@@ -101,3 +103,29 @@ def test_a_late_file_completes_and_undoes_patterns_of_long_ago(spark, tmp_path):
         changes = screen_newest_file(warehouse).select("change_type", "transaction_id")
         assert_same(changes, expected)
         assert_same(warehouse.read(schemas.ALERTS), connect(tmp_path).sql(sql.FRAUD_ALERTS))
+
+
+def test_a_withdrawal_in_a_wrongly_dated_file_still_finds_its_tries(spark, tmp_path):
+    cash = operation("cashed", 7 * 86400, 1, "waiting")
+    rows = [*tries("waiting"), (*cash[:7], START.date(), None)]
+    folder = write_tables(tmp_path, holders(["waiting"]) | {schemas.TRANSACTIONS: rows})
+    found = alerts_between(TableFolder(spark, folder), cash[1])
+    assert_same(found.select("transaction_id"), [("cashed",)])
+
+
+def test_one_day_costs_one_scan_of_the_older_days(spark, large_dir):
+    warehouse = Warehouse.scratch(spark, large_dir)
+    warehouse.compact(schemas.TRANSACTIONS)
+    total = warehouse.read(schemas.TRANSACTIONS).count()
+
+    def scans(job):
+        return rows_scanned(spark, schemas.TRANSACTIONS.name, job) / total
+
+    everything = scans(lambda: warehouse.replace(schemas.ALERTS, Screening(warehouse).alerts()))
+    one_day = scans(lambda: materialize(alerts_between(warehouse, datetime(2024, 2, 28))))
+    assert 0.9 < one_day < 1.1 < everything
+    assert scans(lambda: materialize(Screening(warehouse, DOCUMENT_RULES).alerts())) == 1
+
+    fact, is_new = warehouse.read(schemas.TRANSACTIONS), F.col("file_date") == date(2024, 2, 28)
+    stored, arrived = fact.where(~is_new), fact.where(is_new)
+    assert scans(lambda: materialize(alert_changes(Screening(warehouse), stored, arrived))) == 1
