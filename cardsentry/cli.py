@@ -8,11 +8,14 @@ from datetime import date, datetime
 from pathlib import Path
 
 from cardsentry.fraud import report
+from cardsentry.fraud.export import export_report
 from cardsentry.fraud.owners import Versions
+from cardsentry.fraud.reconciliation import days_to_backfill
 from cardsentry.history import repair
 from cardsentry.history.dimensions import DIMENSIONS
 from cardsentry.plans.nightly import NightlyJob
 from cardsentry.plans.recovery import control_totals
+from cardsentry.plans.upkeep import compact_warehouse, superseded_folders
 from cardsentry.session import build_session
 from cardsentry.sources.tables import CatalogSchema, Database, TableFolder
 from cardsentry.sources.warehouse import Warehouse
@@ -51,6 +54,25 @@ def backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
     report.backfill(warehouse, args.first_day, args.last_day, run_date, versions)
 
 
+def reconcile(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the days on which the report differs from what the present tables give."""
+    for day in days_to_backfill(warehouse, Versions(args.versions)):
+        print(day)
+
+
+def export(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring a plain Parquet copy of the report up to date, and print the days that gained rows."""
+    for day in export_report(warehouse, args.folder):
+        print(day)
+
+
+def compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge each table's writes, and print the folders that can then be removed."""
+    compact_warehouse(warehouse)
+    for folder in superseded_folders(warehouse):
+        print(folder)
+
+
 def roll_back(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Put a history and its mark back to an earlier moment."""
     repair.roll_back(warehouse, _DIMENSIONS[args.dimension], args.time)
@@ -103,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     add(catch_up, bank, files, rules)
     add(bootstrap, bank, timed, rules)
     add(totals)
+    add(reconcile, rules)
+    add(export).add_argument("folder", help="folder of the plain copy")
+    add(compact)
     days = add(backfill, timed, rules)
     days.add_argument("first_day", type=date.fromisoformat)
     days.add_argument("last_day", type=date.fromisoformat)

@@ -5,11 +5,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.defaults import RUN_TIME
-from cardsentry.fraud import enrichment, incremental, renewals, repeats, report, rules
+from cardsentry.fraud import (
+    enrichment,
+    evidence,
+    export,
+    incremental,
+    reconciliation,
+    renewals,
+    repeats,
+    report,
+    rules,
+)
 from cardsentry.fraud.owners import Versions
 from cardsentry.fraud.screening import Screening
 from cardsentry.history.marks import read_mark
 from cardsentry.schemas import ALERTS
+from cardsentry.session import scratch_folder
 from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse
 
@@ -81,11 +92,35 @@ def fraud_report_publish(
 ) -> DataFrame:
     """Publish the alerts beyond the report's mark, advance the mark and return the report."""
     warehouse = Warehouse.scratch(spark, sf_dir)
-    alerts = incremental.alerts_between(warehouse, read_mark(warehouse, report.REPORT_MARK))
-    report.publish(warehouse, alerts, run_time.date())
+    report.screen_and_publish(warehouse, run_time.date())
     return report.read_report(warehouse)
 
 
+def fraud_report_export(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Export the published report to `folder`, publish the new alerts and export those too.
+
+    Returns what any Parquet reader then finds there. The folder defaults to scratch space.
+    """
+    warehouse = Warehouse.scratch(spark, sf_dir, ignored=())
+    folder = folder or scratch_folder(spark)
+    export.export_report(warehouse, folder)
+    report.screen_and_publish(warehouse, run_time.date())
+    export.export_report(warehouse, folder)
+    return export.read_export(spark, folder)
+
+
+def report_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare the published report with fresh alerts by day and rule, to pick days to backfill."""
+    return reconciliation.reconcile(TableFolder(spark, sf_dir))
+
+
+def report_evidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trace each entry of the published report back to the operations behind it."""
+    return evidence.trace_report(TableFolder(spark, sf_dir))
+
+
 def enriched_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each operation once, with its current account, owner, terminal and blacklist status."""
     return enrichment.enriched(TableFolder(spark, sf_dir))

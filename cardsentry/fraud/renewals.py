@@ -28,7 +28,8 @@ _EXPIRIES = {
 class Renewed:
     """`tables` with each expiry date moved up to the one that the source now gives.
 
-    A version is renewed only if the source row agrees with it in key and tracked values.
+    A version is renewed only if the source row agrees with it in key and tracked values. As in a
+    load, null equals null.
     """
 
     tables: Tables
@@ -38,10 +39,10 @@ class Renewed:
         if table not in _EXPIRIES:
             return rows
         dimension, expiry = _EXPIRIES[table]
-        document = [dimension.key, *dimension.tracked]
+        document = F.struct(dimension.key, *dimension.tracked).alias("_document")
         renewed_to = F.coalesce(expiry, F.lit(OPEN_END.date())).alias("_renewed_to")
-        source = self.tables.read(dimension.source).select(*document, renewed_to)
-        matched = lookup(rows, source, document, "left")
+        source = self.tables.read(dimension.source).select(document, renewed_to)
+        matched = lookup(rows.select("*", document), source, "_document", "left").drop("_document")
         return matched.withColumn(expiry, F.greatest(expiry, "_renewed_to")).drop("_renewed_to")
 
 

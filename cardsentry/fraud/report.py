@@ -9,7 +9,7 @@ from cardsentry.fraud.incremental import alerts_between
 from cardsentry.fraud.owners import Versions
 from cardsentry.functions.times import moment
 from cardsentry.history.marks import Mark, advance_marks, read_mark
-from cardsentry.schemas import REPORT, REPORTED
+from cardsentry.schemas import PUBLISHED, REPORT, REPORTED
 from cardsentry.sources.warehouse import Warehouse
 
 REPORT_MARK = Mark("MART", "REP_FRAUD")
@@ -17,22 +17,27 @@ REPORT_MARK = Mark("MART", "REP_FRAUD")
 
 def read_report(warehouse: Warehouse) -> DataFrame:
     """The report as its readers see it, without the day of the run that published each row."""
-    return warehouse.read(REPORT).select(*REPORTED)
+    return warehouse.read(PUBLISHED)
 
 
 def append_new_alerts(warehouse: Warehouse, alerts: DataFrame, run_date: date) -> DataFrame:
     """Append the alerts that lie beyond the report's mark; return all such times in the report.
 
     Rows beyond the mark that the report holds already, from a run that stopped before storing the
-    mark or from a backfill, are not appended again. Alerts that look alike count one by one.
+    mark or from a backfill, are not appended again. Alerts that look alike count one by one. Rows
+    without a run date were taken over from an earlier system and stand for no alert.
     """
     mark = read_mark(warehouse, REPORT_MARK)
     is_new = (F.col("report_dt") >= mark.date()) & (F.col("event_dt") > moment(mark))
-    new, published = alerts.where(is_new).select(*REPORTED), read_report(warehouse).where(is_new)
-    if not published.isEmpty():
-        new = new.exceptAll(published)
+
+    def published() -> DataFrame:
+        return warehouse.read(REPORT).where(is_new & F.col("run_date").isNotNull())
+
+    new, earlier = alerts.where(is_new).select(*REPORTED), published().select(*REPORTED)
+    if not earlier.isEmpty():
+        new = new.exceptAll(earlier)
     warehouse.append(REPORT, new.withColumn("run_date", F.lit(run_date)))
-    return read_report(warehouse).where(is_new).select("event_dt")
+    return published().select("event_dt")
 
 
 def publish(warehouse: Warehouse, alerts: DataFrame, run_date: date) -> None:
@@ -40,6 +45,11 @@ def publish(warehouse: Warehouse, alerts: DataFrame, run_date: date) -> None:
     advance_marks(warehouse, {REPORT_MARK: append_new_alerts(warehouse, alerts, run_date)})
 
 
+def screen_and_publish(warehouse: Warehouse, run_date: date) -> None:
+    """Screen only the time beyond the report's mark, and publish its alerts."""
+    publish(warehouse, alerts_between(warehouse, read_mark(warehouse, REPORT_MARK)), run_date)
+
+
 def backfill(
     warehouse: Warehouse,
     first_day: date,

@@ -69,11 +69,12 @@ def alerts_of_files(condition: str) -> str:
     return alerts(f"(FROM fact_transactions WHERE file_date {condition})")
 
 
-def _renewed(name: str, document: str, expiry: str) -> str:
+def _renewed(name: str, key: str, tracked: str, expiry: str) -> str:
     return f"""{name}_renewed AS (
         SELECT h.* REPLACE (CASE WHEN s.create_dt IS NULL OR s.{expiry} <= h.{expiry}
             THEN h.{expiry} ELSE s.{expiry} END AS {expiry})
-        FROM {name}_hist h LEFT JOIN src_{name} s USING ({document}))"""
+        FROM {name}_hist h LEFT JOIN src_{name} s
+        ON s.{key} = h.{key} AND s.{tracked} IS NOT DISTINCT FROM h.{tracked})"""
 
 
 def _current(history: Table, key: str) -> str:
@@ -97,6 +98,41 @@ RULE_AMOUNT_PROBING = f"SELECT * FROM ({FRAUD_ALERTS}) WHERE event_type = '4'"
 FRAUD_REPORT_PUBLISH = f"""
 SELECT {REPORTED} FROM ({FRAUD_ALERTS}) WHERE event_dt > {mark("rep_fraud")}"""
 
+FRAUD_REPORT_EXPORT = f"SELECT {REPORTED} FROM rep_fraud UNION ALL {FRAUD_REPORT_PUBLISH}"
+
+REPORT_RECONCILIATION = f"""
+WITH stored AS (SELECT {REPORTED} FROM rep_fraud), fresh AS (SELECT {REPORTED} FROM ({FRAUD_ALERTS})),
+sorted AS (
+    SELECT *, 'matched' AS kind FROM (FROM stored INTERSECT ALL FROM fresh)
+    UNION ALL SELECT *, 'surplus' FROM (FROM stored EXCEPT ALL FROM fresh)
+    UNION ALL SELECT *, if(event_dt <= {mark("rep_fraud")}, 'missing', 'pending')
+    FROM (FROM fresh EXCEPT ALL FROM stored))
+SELECT report_dt, event_type,
+    count(*) FILTER (kind IN ('matched', 'surplus')) AS stored_rows,
+    count(*) FILTER (kind <> 'surplus') AS alert_rows,
+    count(*) FILTER (kind = 'matched') AS matched_rows,
+    count(*) FILTER (kind = 'surplus') AS surplus_rows,
+    count(*) FILTER (kind = 'missing') AS missing_rows,
+    count(*) FILTER (kind = 'pending') AS pending_rows,
+    report_dt IN (FROM sorted SELECT report_dt WHERE kind IN ('missing', 'surplus'))
+        AS needs_backfill
+FROM sorted GROUP BY report_dt, event_type"""
+
+REPORT_EVIDENCE = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER w AS place
+    FROM (SELECT DISTINCT * EXCLUDE (file_date, confirmed_fraud) FROM fact_transactions)
+    WINDOW {CARD_WINDOW}),
+anchors AS (
+    SELECT DISTINCT passport_num, card_num, transaction_date, transaction_id, place
+    FROM clients_hist JOIN accounts_hist ON client = client_id JOIN cards_hist USING (account)
+    JOIN numbered USING (card_num))
+SELECT e.*, a.transaction_id AS anchor_id, (t.place - a.place)::INT AS step, t.* EXCLUDE place
+FROM (SELECT DISTINCT event_dt, passport, event_type FROM rep_fraud) e
+LEFT JOIN anchors a ON passport_num = passport AND a.transaction_date = event_dt
+LEFT JOIN numbered t ON t.card_num = a.card_num
+    AND t.place BETWEEN a.place - if(event_type = '4', 3, 0) AND a.place + (event_type = '3')::INT"""
+
 INCREMENTAL_ALERTS = f"""
 WITH earlier AS ({alerts_of_files("< (SELECT max(file_date) FROM fact_transactions)")}),
 later AS ({FRAUD_ALERTS})
@@ -109,8 +145,8 @@ EXCEPT SELECT * FROM ({alerts_of_files("<= " + mark("rep_fraud"))})"""
 
 STALE_EXPIRY_ALERTS = f"""
 WITH cards_renewed AS (FROM cards_hist), terminals_renewed AS (FROM terminals_hist),
-{_renewed("accounts", "account, client", "valid_to")},
-{_renewed("clients", "client_id, passport_num", "passport_valid_to")}
+{_renewed("accounts", "account", "client", "valid_to")},
+{_renewed("clients", "client_id", "passport_num", "passport_valid_to")}
 SELECT * FROM ({FRAUD_ALERTS}) EXCEPT SELECT * FROM ({alerts(histories="renewed")})"""
 
 FRAUD_ALERTS_WITH_REPEATS = f"""

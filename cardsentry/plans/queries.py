@@ -13,6 +13,7 @@ from cardsentry.feeds import LANDED_TABLES
 from cardsentry.fraud.report import read_report
 from cardsentry.plans.nightly import NightlyJob
 from cardsentry.plans.recovery import control_totals, restart_drill
+from cardsentry.plans.upkeep import compact_warehouse
 from cardsentry.schemas import ACCOUNTS_HIST, LANDING_FILES, REPORT, TRANSACTIONS
 from cardsentry.session import scratch_folder
 from cardsentry.sources.landing import unpack
@@ -47,6 +48,13 @@ def daily_run_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.warehouse.read(REPORT)
 
 
+def warehouse_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catch up on the waiting days, then compact; return each main table's rows and space."""
+    job, landing, archive = _job_and_folders(spark, sf_dir)
+    job.catch_up(landing, archive)
+    return compact_warehouse(job.warehouse)
+
+
 def first_run_bootstrap(
     spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

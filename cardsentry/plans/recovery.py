@@ -44,6 +44,7 @@ def restart_drill(
     for table in stops:
         with suppress(PlannedStop):
             stopping_after(job, table).run(landing_folder, archive_folder, run_time)
+            raise RuntimeError(f"the run ended without reaching its stop after {table.name}")
     job.run(landing_folder, archive_folder, run_time)
 
 

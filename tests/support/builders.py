@@ -26,6 +26,7 @@ GIVEN_TABLES = [
     schemas.CLIENTS_HIST,
     schemas.TERMINALS_HIST,
     schemas.LOAD_MARKS,
+    schemas.PUBLISHED,
 ]
 
 START = datetime(2024, 2, 10)

@@ -101,9 +101,20 @@ def tables(seed):
             ("LEGACY", "TERMINALS", datetime(2030, 1, 1)),
         ],
     }
+    rows[schemas.PUBLISHED] = with_copies(_report(random, transactions, clients))
     return {table: own + _renewals().get(table, []) for table, own in rows.items()}
 
 
+def _report(random, transactions, clients):
+    """Entries at the times of operations, half of them for the hot card's owner."""
+    rows = []
+    for _, time, *_ in random.sample(transactions, 400):
+        _, *names, _, passport, _, phone = random.choice([clients[-1], random.choice(clients)])[:8]
+        fio = " ".join(name or "" for name in names)
+        rows.append((time, passport, fio, phone, random.choice("01234"), time.date()))
+    return rows
+
+
 def _renewals():
     """An account and a passport that the sources have renewed behind the histories' backs."""
     person, expired = ("renewer", "Poe", "Al", None, None, "renewed"), date(2024, 2, 15)

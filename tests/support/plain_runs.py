@@ -7,7 +7,7 @@ from tests.support.plain_feeds import new_rows
 
 
 def nightly(connection, files, run_time):
-    """One night's run over the deliveries `files`."""
+    """One night's run over the deliveries `files`. The first starts with an empty report."""
     for feed in FEEDS:
         table = connection.table(feed.table.name)
         for row in new_rows(files, feed.name, table.fetchall()):
@@ -20,7 +20,8 @@ def nightly(connection, files, run_time):
 
     connection.sql(f"CREATE OR REPLACE TABLE fraud_alerts AS {FRAUD_ALERTS}")
     reported = f"SELECT DATE '{run_time.date()}' AS run_date, {REPORTED} FROM fraud_alerts"
-    connection.sql(f"CREATE TABLE IF NOT EXISTS rep_fraud AS {reported} WHERE false")
+    if "run_date" not in connection.table("rep_fraud").columns:
+        connection.sql(f"CREATE OR REPLACE TABLE rep_fraud AS {reported} WHERE false")
     connection.sql(f"INSERT INTO rep_fraud {reported} WHERE event_dt > {mark('rep_fraud')}")
     _store_mark(connection, "rep_fraud", advanced_mark("rep_fraud", "fraud_alerts", "event_dt"))
 

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from cardsentry import cli, schemas
 from cardsentry.defaults import RUN_TIME
@@ -14,7 +16,8 @@ from cardsentry.history.dimensions import CLIENTS, DIMENSIONS
 from cardsentry.history.marks import NOTHING_LOADED, read_mark
 from cardsentry.plans import queries
 from cardsentry.plans.nightly import RUN_TIME_OF_DAY, NightlyJob
-from cardsentry.plans.recovery import PlannedStop, control_totals, stopping_after
+from cardsentry.plans.recovery import PlannedStop, control_totals, restart_drill, stopping_after
+from cardsentry.plans.upkeep import ALL_TABLES, compact_warehouse, superseded_folders
 from cardsentry.sources.tables import TableFolder
 from cardsentry.sources.warehouse import Warehouse
 from tests.support import messy, plain_runs
@@ -28,7 +31,8 @@ LOADED = [*LANDED_TABLES, *(d.history for d in DIMENSIONS), schemas.REPORT]
 @pytest.fixture
 def job(spark, messy_dir, tmp_path):
     tables = TableFolder(spark, messy_dir)
-    return NightlyJob(Warehouse(spark, str(tmp_path / "warehouse"), tables), tables)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), tables, ignored=[schemas.REPORT])
+    return NightlyJob(warehouse, tables, filesystem=LocalFileSystem())
 
 
 @pytest.fixture
@@ -42,6 +46,16 @@ def after_one_night(folder):
     return connection
 
 
+def after_catching_up(folder):
+    connection = connect(folder)
+    files = deliveries(connection)
+    days = sorted({file.day for file in files} - {None})
+    for day in days:
+        due = [file for file in files if (file.day or days[0]) == day]
+        plain_runs.nightly(connection, due, datetime.combine(day, RUN_TIME_OF_DAY))
+    return connection, days
+
+
 def assert_same_warehouse(warehouse, connection):
     for table in [*LOADED, schemas.ALERTS, schemas.LOAD_MARKS]:
         assert_same(warehouse.read(table), connection.table(table.name))
@@ -83,13 +97,7 @@ def test_stops_and_repeats_end_like_one_unbroken_run(messy_dir, job, folders):
 
 
 def test_catching_up_goes_on_with_the_first_unfinished_day(messy_dir, job, folders):
-    expected = connect(messy_dir)
-    files = deliveries(expected)
-    days = sorted({file.day for file in files} - {None})
-    for day in days:
-        due = [file for file in files if (file.day or days[0]) == day]
-        plain_runs.nightly(expected, due, datetime.combine(day, RUN_TIME_OF_DAY))
-
+    expected, days = after_catching_up(messy_dir)
     stored = []
 
     def stop_on_second_day(table):
@@ -103,6 +111,41 @@ def test_catching_up_goes_on_with_the_first_unfinished_day(messy_dir, job, folde
     assert job.catch_up(*folders) == []
     assert_same_warehouse(job.warehouse, expected)
 
+    assert superseded_folders(job.warehouse)
+    compact_warehouse(job.warehouse)
+    assert superseded_folders(job.warehouse) == []
+    assert len(list(Path(job.warehouse.root).glob("*/write=*"))) == len(ALL_TABLES)
+    job.run(*folders, datetime.combine(days[-1], RUN_TIME_OF_DAY))
+    assert_same_warehouse(job.warehouse, expected)
+
+
+def test_catching_up_on_sample_data(spark, sample_dir):
+    expected, _ = after_catching_up(sample_dir)
+    assert_same(queries.daily_run_catch_up(spark, sample_dir), expected.table("rep_fraud"))
+
+
+def test_compaction_keeps_all_rows_in_no_more_files(spark, sample_dir):
+    expected, _ = after_catching_up(sample_dir)
+    rows = queries.warehouse_compaction(spark, sample_dir).collect()
+    assert len(rows) == 10
+    for row in rows:
+        table = expected.sql(f"SELECT COLUMNS(c -> c <> 'run_date') FROM {row.table_name}")
+        assert (row.row_count, row.distinct_rows) == (len(table), len(table.distinct()))
+        assert row.files_after <= row.files_before
+    assert sum(row.bytes_after for row in rows) < 0.6 * sum(row.bytes_before for row in rows)
+
+
+def test_the_restart_drill_counts_the_rows_of_an_unbroken_run(spark, sample_dir):
+    expected = after_one_night(sample_dir)
+    totals = queries.daily_run_restart(spark, sample_dir).select("table_name", "row_count")
+    assert_same(totals, [(table.name, len(expected.table(table.name))) for table in LOADED])
+
+
+def test_the_restart_drill_fails_if_a_stop_never_comes(job, folders, monkeypatch):
+    monkeypatch.setattr(NightlyJob, "run", lambda *arguments: None)
+    with pytest.raises(RuntimeError, match="without reaching its stop"):
+        restart_drill(job, *folders, RUN_TIME, [schemas.REPORT])
+
 
 def test_the_command_line_sets_up_an_empty_mart(spark, messy_dir, tmp_path, capsys):
     stored = ["--warehouse", str(tmp_path)]
@@ -126,3 +169,17 @@ def test_the_command_line_backfills_with_the_chosen_versions(spark, messy_dir, t
         SELECT {REPORTED} FROM ({FRAUD_ALERTS_AS_OF})
         WHERE report_dt BETWEEN '2024-02-16' AND '2024-02-19'""")
     assert_same(read_report(Warehouse(spark, str(tmp_path))), expected)
+
+
+def test_backfilling_the_reconciled_days_leaves_no_difference(spark, messy_dir, tmp_path, capsys):
+    def run(command, *arguments):
+        cli.main([command, "--warehouse", f"{tmp_path}/mart", "--initial", messy_dir, *arguments])
+        return capsys.readouterr().out.split()
+
+    days = run("reconcile")
+    run("backfill", days[0], days[1])
+    run("backfill", days[2], days[-1])
+    superseded = run("compact")
+    assert len(superseded) == 2 and all(Path(folder).exists() for folder in superseded)
+    assert run("reconcile") == []
+    assert set(run("export", f"{tmp_path}/export")) >= set(days)
