@@ -1,0 +1,11 @@
+"""Helpers for building column expressions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, even where `body` uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
