@@ -96,8 +96,3 @@ def pick_rows(rows: DataFrame, key: Column, keys: DataFrame, keep: bool = True)
     if keys.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), key == F.col(name), how)
     return lookup(rows.withColumn(name, key), keys, name, how).drop(name)
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, even where `body` uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm.corpus import bind, with_fields
+from cardsentry.functions.columns import bind
+from cardsentry.llm.corpus import with_fields
 from cardsentry.llm.license_templates import TEMPLATES, Template
 
 # Lower-case wordings that mean the same in a licence, and the one that stands for them.

@@ -19,7 +19,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(range(greatest(len(words) - 3, 1)),
-        n -> array_to_string(words[n + 1:n + 4], ' '))) AS shingle
+        lambda n: array_to_string(words[n + 1:n + 4], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
