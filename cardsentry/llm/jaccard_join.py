@@ -4,14 +4,17 @@ The method follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 
 1. Documents with equal shingle sets are handled as one set from here on.
 2. A set that has too many tokens which no other set has can open no group, and is left out.
-3. The other sets are sorted by min-hashes and cut into bounded groups of similar sets. Each group
-   is stored with its token union; the pairs (token, group) are the sparse matrix.
+3. The other sets are sorted by the least hashes that they share with any set, and cut into bounded
+   groups of similar sets. Each group is stored with its token union; the pairs (token, group) are
+   the sparse matrix.
 4. The matrix tells how rare each token is, and the rarest tokens lead to the groups that a set may
    overlap enough. Common phrases therefore pair up no groups.
 5. A set's overlap with such a group's union is its bound. Only qualifying groups are opened.
 
 Links are counted and condensed where they are found, so no stage emits all pairs of a family of
-copies. Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
+copies. Exact copies cost nothing. A family of different texts that all link does cost a matrix
+product for each pair of its groups, since every link is counted. Shingles are compared by 64-bit
+hashes and whole sets by 128-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -33,7 +36,8 @@ from cardsentry.operators.joins import lookup
 from cardsentry.session import materialize
 
 _LINKS = pa.struct({"digest": pa.string(), "leader": pa.string(), "links": pa.int64()})
-_MIN_HASH_FACTORS = arrays.mix(np.arange(1, 5, dtype=np.uint64)).view(np.int64)[:, None] | 1
+# Sets are sorted by this many shared tokens, which are sought among so many of their least.
+_SORTING_TOKENS, _LEAST_TOKENS = 4, 32
 # Step 2 examines this many times the share of tokens that a set may lack. More would leave out a
 # few more sets at the price of a larger shuffle; the result is the same for any value.
 _EXAMINED_PER_MISS = 1.6
@@ -133,7 +137,8 @@ class JaccardJoin:
         """The sets that are not proven to be too far from all others.
 
         Only tokens in one range of hashes are examined. Every set reports all its tokens in that
-        range, so one that has a single owner is certain to be missing from any other set.
+        range, so one that has a single owner is certain to be missing from any other set. Bit n
+        of `private_places` is set if a set's n-th least token is such a one.
         """
         share = min(_EXAMINED_PER_MISS * (1 - self.threshold), 1)
         last_examined = min(int(share * 2**64), 2**64 - 1) - 2**63
@@ -143,17 +148,21 @@ class JaccardJoin:
                 sets = self.shingle_sets(texts)
                 owners = [int(xxhash.xxh3_128_hexdigest(tokens)[:15], 16) for tokens in sets]
                 parts = [tokens[: tokens.searchsorted(last_examined, "right")] for tokens in sets]
-                owner = np.repeat(owners, list(map(len, parts)))
-                yield pa.record_batch({"token": np.concatenate(parts), "owner": owner})
-
-        tokens = docs.select("text").mapInArrow(examined, "token bigint, owner bigint")
-        owners = tokens.groupBy("token").agg(F.min("owner"), F.max("owner"))
-        private = owners.toDF("token", "owner", "last_owner").where("owner = last_owner")
-        private = private.groupBy("owner").agg(F.count("*").alias("private"))
+                sizes = np.array([len(part) for part in parts])
+                places = np.minimum(arrays.ranges(0, sizes), _LEAST_TOKENS).astype(np.int32)
+                columns = [np.concatenate(parts), np.repeat(owners, sizes), places]
+                yield pa.record_batch(columns, ["token", "owner", "place"])
+
+        tokens = docs.select("text").mapInArrow(examined, "token bigint, owner bigint, place int")
+        owners = tokens.groupBy("token").agg(F.min("owner"), F.max("owner"), F.min("place"))
+        private = owners.toDF("token", "owner", "last_owner", "place").where("owner = last_owner")
+        private = private.groupBy("owner").agg(
+            F.count("*").alias("private"), F.expr("bit_or(shiftleft(1L, place)) AS private_places")
+        )
         sets = sets.withColumn("owner", F.conv(F.left("digest", F.lit(15)), 16, 10).cast("bigint"))
         bound = F.col("n_shingles") - F.coalesce("private", F.lit(0))
         linkable = sets.join(private, "owner", "left").where(self._reaches(bound, "n_shingles"))
-        return materialize(linkable.select("first.key", "digest", "copies"))
+        return materialize(linkable.select("first.key", "digest", "copies", "private_places"))
 
     def _reaches(self, overlap: Column, size: str) -> Column:
         return overlap * self._ratio.denominator >= F.col(size) * self._ratio.numerator
@@ -161,22 +170,26 @@ class JaccardJoin:
     def _groups(self, docs: DataFrame, linkable: DataFrame) -> DataFrame:
         """The stored groups. Texts are shuffled rather than their sets, as they are smaller."""
 
-        def min_hashes(texts: pa.StringArray) -> list:
-            return [[(s * _MIN_HASH_FACTORS).min(axis=1) for s in self.shingle_sets(texts)]]
+        def least_tokens(texts: pa.StringArray) -> list:
+            return [[tokens[:_LEAST_TOKENS] for tokens in self.shingle_sets(texts)]]
 
+        # If a token of its own could decide its place, a set would stray from its family.
+        private = F.coalesce("private_places", F.lit(0))
+        shared = F.filter("least", lambda _, place: F.getbit(private, place) == 0)
         texts = pick_rows(docs, _row_key(), linkable.select("key"))
         texts = texts.select(_row_key().alias("key"), "text").distinct().join(linkable, "key")
         ordered = (
-            annotate(texts, min_hashes, "min_hashes array<bigint>")
-            .repartitionByRange("min_hashes", "digest")
-            .sortWithinPartitions("min_hashes", "digest")
-            .select(F.col("min_hashes")[0], "digest", "copies", "text")
+            annotate(texts, least_tokens, "least array<bigint>")
+            .withColumn("least", F.slice(shared, 1, _SORTING_TOKENS))
+            .repartitionByRange("least", "digest")
+            .sortWithinPartitions("least", "digest")
+            .select(F.get("least", 0), "digest", "copies", "text")
         )
         groups = ordered.mapInArrow(self._gather, GROUP_SCHEMA)
         return materialize(groups.withColumn("group", F.monotonically_increasing_id()))
 
     def _gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut sorted sets into groups where the first min-hash changes or a group is full."""
+        """Cut sorted sets into groups where the least token changes or a group is full."""
         rows, held = [], 0
         for members in self._runs(batches):
             group = TokenGroup.of(members)
@@ -192,13 +205,13 @@ class JaccardJoin:
         for batch in batches:
             sets = (s for texts in text_chunks(batch["text"]) for s in self.shingle_sets(texts))
             details = zip(*(column.to_pylist() for column in batch.columns[:3]))
-            for (min_hash, digest, copies), tokens in zip(details, sets):
+            for (least, digest, copies), tokens in zip(details, sets):
                 is_full = len(members) == self.group_sets or held + len(tokens) > self.group_tokens
-                if members and (is_full or min_hash != current):
+                if members and (is_full or least != current):
                     yield members
                     members, held = [], 0
                 members.append((digest, copies, tokens))
-                held, current = held + len(tokens), min_hash
+                held, current = held + len(tokens), least
         if members:
             yield members
 

@@ -73,6 +73,21 @@ def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     assert_same(found.select("doc_id", "component_id"), list(enumerate([0, 0, 2, 3, 4, 5, 6, 5])))
 
 
+def test_a_large_family_of_near_copies_is_compared_group_by_group(spark):
+    original = [f"w{n}" for n in range(120)]
+    texts = [" ".join([*original[: n % 120], f"edit{n}", *original[n % 120 :]]) for n in range(3000)]
+    sizes = []
+
+    class Watched(JaccardJoin):
+        def _open(self, groups, pairs):
+            sizes.extend([groups.count(), pairs.count()])
+            return super()._open(groups, pairs)
+
+    found = Watched().components(corpus(spark, texts))
+    assert_same(found.groupBy("component_id", "n_links").count(), [(0, 2999, 3000)])
+    assert sizes[0] <= 20 and sizes[1] <= 190
+
+
 def test_the_query_equals_its_sql(spark, medium_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{medium_dir}/documents.parquet").create("documents")
