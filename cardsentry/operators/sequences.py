@@ -8,48 +8,91 @@ shuffle and lent to the slice. Results are exact wherever the cuts fall: the sam
 how even the tasks are. Without hot keys every method is a plain window.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cardsentry.functions.columns import bind
 from cardsentry.functions.times import shifted
 from cardsentry.operators.copies import SAMPLED_ROWS, min_slice_rows
-from cardsentry.session import shuffle_partitions
+from cardsentry.session import materialize, shuffle_partitions
 
 SLICES_PER_TASK = 8
 MAX_SLICES = 100_000
 
+_INDEX_CUTS = 511
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
 
 
+class _Search(NamedTuple):
+    """Where a row's `place` lies among the cuts; `is_passed` compares a cut with that place."""
+
+    place: Column
+    is_passed: Callable[[Column, Column], Column]
+
+    def count(self, cuts: Column, most: int) -> Column:
+        """How many leading cuts of an array of at most `most` are passed, by binary search."""
+        steps = F.lit([2**bit for bit in reversed(range(most.bit_length()))])
+
+        def search(place: Column) -> Column:
+            def advance(found: Column, step: Column) -> Column:
+                cut = F.get(cuts, found + step - 1)
+                is_passed = (found + step <= F.size(cuts)) & self.is_passed(cut, place)
+                return F.when(is_passed, found + step).otherwise(found)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return bind(self.place, search)
+
+
 @dataclass(frozen=True)
 class _Cuts:
-    """Where hot keys are cut: a sorted array literal of (key hash, order columns) structs.
+    """Where hot keys are cut, as sorted (key hash, order columns) structs.
 
-    Slices grow with the data, so there are never many more than `MAX_SLICES` cuts. `has_pile`
-    says that some rows with equal key and order are too many for one slice.
+    Slices grow with the data, so there are never many more than `MAX_SLICES` cuts. Long literals
+    are slow to plan and to send to tasks, so only each page's last cut is in the literal `index`;
+    the `pages` are broadcast. `has_pile` says that some rows with equal key and order are too many
+    for one slice.
     """
 
-    points: Column
-    count: int
+    index: Column
+    n_pages: int
+    page_size: int
+    pages: DataFrame | None
     hot_hashes: list[int]
     has_pile: bool
 
-    def passed(self, is_passed: Callable[[Column], Column]) -> Column:
-        """How many leading cuts satisfy `is_passed`, found by binary search."""
-        steps = [2**bit for bit in reversed(range(self.count.bit_length()))]
-
-        def advance(found: Column, step: Column) -> Column:
-            cut = F.get(self.points, found + step - 1)
-            return F.when(cut.isNotNull() & is_passed(cut), found + step).otherwise(found)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    @classmethod
+    def of(cls, sample: DataFrame, cuts: list[str], hot_hashes: list[int], has_pile: bool):
+        """Lay out `cuts`, which are rows of `sample` as JSON."""
+        kind, size = ArrayType(sample.schema), math.ceil(len(cuts) / _INDEX_CUTS)
+        index = F.from_json(F.lit(f"[{','.join(cuts[size - 1 :: size])}]"), kind)
+        pages = None
+        if size > 1:
+            texts = [f"[{','.join(cuts[at : at + size - 1])}]" for at in range(0, len(cuts), size)]
+            table = pa.table({"_page": range(len(texts)), "_cuts": texts})
+            pages = sample.sparkSession.createDataFrame(table)
+            pages = materialize(pages.withColumn("_cuts", F.from_json("_cuts", kind)))
+        return cls(index, len(cuts) // size, size, pages, hot_hashes, has_pile)
+
+    def with_passed(self, rows: DataFrame, name: str, search: _Search, is_hot: Column) -> DataFrame:
+        """Add how many cuts each row has passed as column `name`; 0 unless `is_hot`."""
+        page = F.when(is_hot, search.count(self.index, self.n_pages))
+        if self.pages is None:
+            return rows.withColumn(name, F.coalesce(page, F.lit(0)))
+        paged = rows.withColumn("_page", page).join(F.broadcast(self.pages), "_page", "left")
+        within = search.count(F.col("_cuts"), self.page_size - 1)
+        passed = F.coalesce(F.col("_page") * self.page_size + within, F.lit(0))
+        return paged.withColumn(name, passed).drop("_page", "_cuts")
 
 
 @dataclass(frozen=True)
@@ -82,16 +125,16 @@ class Sequencer:
         sample = rows.select(F.xxhash64(*keys).alias("_key"), *order).sample(step / slice_rows, 1)
         place = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
         points = F.sort_array(F.collect_set(F.struct("_key", *order)))
-        text, count, hot_hashes, picked = (
+        texts = F.transform(points, lambda point: F.to_json(point))
+        cuts, hot_hashes, picked = (
             sample.withColumn("_ends_slice", place % step == 0)
             .where("_ends_slice")
-            .agg(F.to_json(points), F.size(points), F.collect_set("_key"), F.count("*"))
+            .agg(texts, F.collect_set("_key"), F.count("*"))
             .first()
         )
-        if not count:
+        if not cuts:
             return cls(keys, order)
-        literal = F.from_json(F.lit(text), ArrayType(sample.schema))
-        return cls(keys, order, _Cuts(literal, count, hot_hashes, has_pile=picked > count))
+        return cls(keys, order, _Cuts.of(sample, cuts, hot_hashes, has_pile=picked > len(cuts)))
 
     def without_piles(self, rows: DataFrame) -> DataFrame:
         """`rows` made distinct if the sample showed a pile of copies, which no cut can divide."""
@@ -174,10 +217,8 @@ class Sequencer:
         The dimension's rows for a hot key are repeated once per slice.
         """
         if self.cuts is not None:
-            first = self.cuts.passed(lambda cut: cut["_key"] < self._hash)
-            last = self.cuts.passed(lambda cut: cut["_key"] <= self._hash)
-            slices = F.when(self._is_hot, F.sequence(first, last)).otherwise(F.lit([0]))
-            dimension = dimension.withColumn(_SLICE, F.explode(slices))
+            dimension = self._with_slices(dimension, lambda cut: cut["_key"], self._hash, self._hash)
+            dimension = dimension.withColumn(_SLICE, F.explode("_slices")).drop("_slices")
         return self._sliced(rows).join(dimension.hint("merge"), self._groups, how)
 
     @property
@@ -188,7 +229,7 @@ class Sequencer:
     def _hash(self) -> Column:
         return F.xxhash64(*self.keys)
 
-    @property
+    @cached_property
     def _is_hot(self) -> Column:
         hashes = ", ".join(f"{value}L" for value in self.cuts.hot_hashes)
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
@@ -198,8 +239,17 @@ class Sequencer:
         if self.cuts is None or _SLICE in rows.columns:
             return rows
         position = F.struct(self._hash.alias("_key"), *self.order)
-        number = self.cuts.passed(lambda cut: cut < position)
-        return rows.withColumn(_SLICE, F.coalesce(F.when(self._is_hot, number), F.lit(0)))
+        return self.cuts.with_passed(rows, _SLICE, _Search(position, operator.lt), self._is_hot)
+
+    def _with_slices(
+        self, rows: DataFrame, part: Callable[[Column], Column], start: Column, end: Column
+    ) -> DataFrame:
+        """Add the `_slices` from `start` to `end`, which compare with that `part` of a cut."""
+        first = _Search(start, lambda cut, place: part(cut) < place)
+        last = _Search(end, lambda cut, place: part(cut) <= place)
+        rows = self.cuts.with_passed(rows, "_from", first, self._is_hot)
+        rows = self.cuts.with_passed(rows, "_to", last, self._is_hot)
+        return rows.withColumn("_slices", F.sequence("_from", "_to")).drop("_from", "_to")
 
     def _with_borrowed(
         self, rows: DataFrame, lend: Callable[[DataFrame], DataFrame], drop_copies: bool = False
@@ -249,13 +299,16 @@ class Sequencer:
         def at(key: Column, when: Column) -> Column:
             return F.struct(key.alias("key"), when.alias("time"))
 
+        def second(cut: Column) -> Column:
+            return at(cut["_key"], cut[time])
+
         start, end = at(self._hash, F.col(time)), at(self._hash, shifted(time, span_s))
-        first = self.cuts.passed(lambda cut: at(cut["_key"], cut[time]) < start)
-        last = self.cuts.passed(lambda cut: at(cut["_key"], cut[time]) <= end)
         sums = (F.sum(measure).alias(measure) for measure in measures)
-        return (
+        totals = (
             hot.groupBy(*self._groups, time, *by)
             .agg(F.min(F.struct(*self.order)).alias("_first"), *sums)
             .select(*self._groups, time, *(f"_first.{tie}" for tie in ties), *by, *measures)
-            .withColumn(_SLICE, F.explode(F.array_remove(F.sequence(first, last), F.col(_SLICE))))
         )
+        totals = self._with_slices(totals, second, start, end)
+        others = F.array_remove("_slices", F.col(_SLICE))
+        return totals.withColumn(_SLICE, F.explode(others)).drop("_slices")

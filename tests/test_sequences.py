@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,12 +39,17 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, schema).cache()
 
 
-@pytest.fixture(scope="module", params=[1, 30, 10_000], ids=["tiny", "some", "none"])
+@pytest.fixture(
+    scope="module",
+    params=[(1, 511), (2, 15), (30, 511), (10_000, 511)],
+    ids=["tiny", "paged", "some", "none"],
+)
 def sequencer(request, spark, frame):
-    wide = {MIN_SLICE_SETTING: str(request.param), "spark.sql.shuffle.partitions": "64"}
-    with settings(spark, wide):
+    slice_rows, index_cuts = request.param
+    wide = {MIN_SLICE_SETTING: str(slice_rows), "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, wide), patch("cardsentry.operators.sequences._INDEX_CUTS", index_cuts):
         fitted = Sequencer.fit(frame, KEYS, ORDER)
-    assert (fitted.cuts is None) == (request.param == 10_000)
+    assert (fitted.cuts is None) == (slice_rows == 10_000)
     return fitted
 
 
