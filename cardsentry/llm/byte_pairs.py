@@ -249,7 +249,8 @@ def _require_plain_byte_level(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     extras = [config["normalizer"], splitter.get("add_prefix_space"), *map(model.get, options)]
-    extras += [t[key] for t in config["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
+    for token in config["added_tokens"]:
+        extras += map(token.get, ("single_word", "lstrip", "rstrip"))
     kind = model["type"], splitter.get("type"), splitter.get("use_regex", True)
     if kind != ("BPE", "ByteLevel", True) or any(extras):
         raise ValueError("only plain byte-level BPE vocabularies are supported")

@@ -96,10 +96,11 @@ def _analysed(items: DataFrame) -> DataFrame:
 
 def bm25_postings(items: DataFrame) -> DataFrame:
     """From `item` and `terms`: each `term`'s `score` in each `section`, out of `FULL_SCORE`."""
-    terms = items.select("item", F.size("terms").alias("n"), F.posexplode("terms"))
-    section = F.expr(f"pos * ceil(n / {SECTION_TERMS}) DIV n").alias("section")
+    terms = items.select("item", F.size("terms"), F.posexplode("terms"))
+    terms = terms.toDF("item", "n_terms", "place", "term")
+    section = F.expr(f"place * ceil(n_terms / {SECTION_TERMS}) DIV n_terms").alias("section")
     by_section = Window.partitionBy("item", "section")
-    counts = terms.groupBy("item", section, F.col("col").alias("term")).agg(F.count("*").alias("tf"))
+    counts = terms.groupBy("item", section, "term").agg(F.count("*").alias("tf"))
     counts = materialize(counts.withColumn("length", F.sum("tf").over(by_section)))
     sections, total = counts.agg(F.count_distinct("item", "section"), F.sum("tf")).first()
 
@@ -205,8 +206,8 @@ class _Shard:
         )
         queries, entries, scores = hits[np.argsort(hits[:, 2])].T
         rows = np.searchsorted(first_passages, queries, "right") - 1
-        best = {}
-        for row, item, score in np.column_stack([rows, self.item_of_entry[entries], scores]).tolist():
+        best, items = {}, self.item_of_entry[entries]
+        for row, item, score in zip(rows.tolist(), items.tolist(), scores.tolist()):
             best.setdefault(row, {})[item] = score
         return best
 

@@ -33,7 +33,7 @@ _SENTENCE_BREAK = r"(?<=[.!?])\s+"
 
 
 def bigrams(text: Column) -> Column:
-    """The pairs of neighbouring words, without case, punctuation or differences in `EQUIVALENTS`."""
+    """The pairs of neighbouring words, ignoring case, punctuation and `EQUIVALENTS`."""
     spaced = F.concat_ws(" ", F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
     for variant, standard in EQUIVALENTS.items():
         spaced = F.replace(spaced, F.lit(variant), F.lit(standard))
@@ -46,7 +46,7 @@ def bigrams(text: Column) -> Column:
 
 
 def passages(text: Column, max_paragraphs: int) -> Column:
-    """The whole text, its lines and sentences, and all runs of up to `max_paragraphs` paragraphs."""
+    """The whole text, its lines and sentences, and runs of up to `max_paragraphs` paragraphs."""
 
     def runs(paragraphs: Column) -> Column:
         def starting_at(_: Column, at: Column) -> Column:

@@ -109,7 +109,7 @@ class InvertedIndex:
     def _block_bounds(
         self, owners: np.ndarray, terms: np.ndarray, pivots: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per query: the summed maxima of the blocks that may hold its pivot, and their first end."""
+        """Per query: the summed maxima of the blocks around its pivot, and their first end."""
         at = self._seek(terms, pivots[owners])
         exists = at < self.term_starts[terms + 1]
         owners, at = owners[exists], at[exists]

@@ -140,7 +140,8 @@ def restore_payloads(records: DataFrame) -> DataFrame:
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages with `payload` and `digest`, and for revisits the `original` that they refer to."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
     page = F.struct("page_id", "url")
     shared = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     shared = shared.agg(F.max(page).alias("original"), F.count("*").alias("copies"))

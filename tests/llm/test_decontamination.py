@@ -64,7 +64,7 @@ def test_planted_leaks_are_found_and_clean_texts_left_alone(spark, shard_words):
         " ".join(sorted(whole[6].split())),
         " ".join(whole[7].split()[:7]),
     ]
-    texts = [f"{prose(random, 3000 if n == 0 else 9)} {leak} End." for n, leak in enumerate(planted)]
+    texts = [f"{prose(random, 9 if n else 3000)} {leak} End." for n, leak in enumerate(planted)]
     docs = corpus(spark, texts + [prose(random, 40) for _ in range(40)])
     finder = Decontaminator(shard_words=shard_words)
     leaks = finder.find_leaks(docs, spark.createDataFrame(items + items[:1], ITEMS))

@@ -74,8 +74,8 @@ def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
 
 
 def test_a_large_family_of_near_copies_is_compared_group_by_group(spark):
-    original = [f"w{n}" for n in range(120)]
-    texts = [" ".join([*original[: n % 120], f"edit{n}", *original[n % 120 :]]) for n in range(3000)]
+    first = [f"w{n}" for n in range(120)]
+    texts = [" ".join([*first[: n % 120], f"edit{n}", *first[n % 120 :]]) for n in range(3000)]
     sizes = []
 
     class Watched(JaccardJoin):

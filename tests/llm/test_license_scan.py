@@ -44,7 +44,8 @@ def test_pruning_loses_no_match(spark, min_dice):
         distance, name = min((-dice(texts[-1], text), name) for name, text in TEMPLATES)
         expected.append((name, -distance) if -distance >= min_dice else (None, None))
     found = find_licenses(corpus(spark, texts), min_dice=min_dice)
-    assert_same(found.select("doc_id", "license", "dice"), [(n, *e) for n, e in enumerate(expected)])
+    expected = [(n, *match) for n, match in enumerate(expected)]
+    assert_same(found.select("doc_id", "license", "dice"), expected)
 
 
 def test_licences_are_found_inside_longer_texts(spark):

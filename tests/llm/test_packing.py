@@ -77,9 +77,10 @@ def test_an_elite_moves_on_to_the_next_island():
 
 
 def test_odd_rows_over_many_shards(spark, library_ids):
-    docs = with_clashes(corpus(spark, ODD_ROWS + [(10, "The same again.")] * 60), "length", "pieces")
+    docs = with_clashes(corpus(spark, ODD_ROWS + [(10, "The same.")] * 60), "length", "pieces")
     pieces = cut_pieces(docs, vocabulary_path(), 64, end_id=2, keep_ids=True)
-    rows = GeneticPacker(64, shard_pieces=16).pack(with_clashes(pieces, "offset", "member")).collect()
+    packer = GeneticPacker(64, shard_pieces=16)
+    rows = packer.pack(with_clashes(pieces, "offset", "member")).collect()
     count_valid_sequences(rows, 64)
     texts = docs.select("doc_id", "text").collect()
     expected = [p for n, text in texts for p in plain_pieces(n, [*library_ids(text), 2], 64)]

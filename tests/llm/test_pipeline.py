@@ -30,7 +30,8 @@ def test_planted_documents_meet_their_fate(spark, medium_dir, tmp_path, library_
     for name in ("labels.parquet", "benchmark.parquet"):
         shutil.copyfile(f"{medium_dir}/{name}", tmp_path / name)
 
-    tokens = dict(corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect())
+    plan = corpus_pipeline.run(spark, str(tmp_path))
+    tokens = dict(plan.groupBy("doc_id").sum("length").collect())
     assert {n: count for n, count in tokens.items() if n in planted} == {
         5000: len(library_ids(clean)) + 1,
         5004: len(library_ids(f"{careless} [REDACTED] here.")) + 1,

@@ -18,7 +18,7 @@ def plain_measures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    repeated = len({n + k for n, triple in enumerate(triples) if seen[triple] > 1 for k in range(3)})
+    repeated = len({n + k for n, run in enumerate(triples) if seen[run] > 1 for k in range(3)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -79,6 +79,6 @@ def test_documents_at_the_limits(spark):
     def menu(n_words):
         return sentence(n_words, "m").replace(".", "x")
 
-    texts = [sentence(49), sentence(50), f"{sentence(60)}\n{menu(40)}", f"{sentence(60)}\n{menu(41)}"]
+    texts = [sentence(49), sentence(50), *(f"{sentence(60)}\n{menu(n)}" for n in (40, 41))]
     verdicts = LineCleaner().clean(corpus(spark, texts)).select("doc_id", "base_failed", "kept")
     assert_same(verdicts, [(0, True, False), (1, False, True), (2, False, True), (3, False, False)])

@@ -19,7 +19,13 @@ from cardsentry.llm.secret_scan import (
 from tests.llm.support import ODD_ROWS, corpus, table_rows, with_clashes
 from tests.support.compare import assert_same
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+# Each kind with its pattern, and the group that must have at least so many characters.
+KINDS = [
+    ("assign", rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 FRAGMENTS = [
     "password", "PassWD", "secret", "ſecret", "toKen", "toKen", "api_key", "APIKEY", "=", ":",
     " ", "'", '"', "AKIA", "akia", "ABCDEF123456", "0123456789abcdef", "abcd", "F", "x", "é", "😀",
@@ -27,10 +33,9 @@ FRAGMENTS = [
 
 
 def plain_scan(text):
-    kinds = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
         (kind, *match.span())
-        for kind, pattern, group, least in kinds
+        for kind, pattern, group, least in KINDS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
     ]
@@ -81,7 +86,8 @@ def test_the_query_lists_the_spans_of_a_plain_scan(spark, medium_dir):
 
 def test_redaction_changes_only_secrets(spark):
     late = "z " * 600_000
-    rows = [*ODD_ROWS, (10, f'é token = "{"ab" * 20}" and AKIA{"Z" * 12}!'), (11, late + "f" * 99_999)]
+    careless = f'é token = "{"ab" * 20}" and AKIA{"Z" * 12}!'
+    rows = [*ODD_ROWS, (10, careless), (11, late + "f" * 99_999)]
     docs = with_clashes(corpus(spark, rows), "secrets", "redacted")
     cleaned = redact_secrets(docs, marker="*")
     expected = [*ODD_ROWS, (10, 'é *" and *!'), (11, late + "*")]

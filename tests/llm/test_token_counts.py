@@ -13,8 +13,8 @@ from tests.llm.support import ODD_ROWS, corpus, table_rows, with_clashes
 from tests.support.compare import assert_same
 
 FRAGMENTS = [
-    "a", "the", " ", "  ", "\n", "\t", "'", "'re", "'s", "ll", "e", "1", "2024", "٣", "é", "😀", "中文",
-    " ", " ", "\x1c", "\x85", "!", "<|endoftext|>", "<|", "a" * 55, "-" * 70,
+    "a", "the", " ", "  ", "\n", "\t", "'", "'re", "'s", "ll", "e", "1", "2024", "\u0663", "é", "😀",
+    "中文", "\xa0", "\u2003", "\x1c", "\x85", "!", "<|endoftext|>", "<|", "a" * 55, "-" * 70,
     "antidisestablishmentarianism" * 2,
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=9).map("".join)
@@ -58,8 +58,9 @@ def test_the_table_answers_budgets_though_counts_can_fall(spark, library_ids):
 
 def test_odd_rows_and_an_empty_table(spark, library_ids):
     docs = with_clashes(corpus(spark, ODD_ROWS), "n_tokens")
-    counted = count_tokens(docs, vocabulary_path(), budget=0).select("doc_id", "n_tokens", "fit_chars")
-    assert_same(counted, [(doc_id, len(library_ids(text)), 0) for doc_id, text in ODD_ROWS])
+    counted = count_tokens(docs, vocabulary_path(), budget=0)
+    expected = [(doc_id, len(library_ids(text)), 0) for doc_id, text in ODD_ROWS]
+    assert_same(counted.select("doc_id", "n_tokens", "fit_chars"), expected)
     assert count_tokens(corpus(spark, []), vocabulary_path(), budget=9).isEmpty()
 
 

@@ -79,13 +79,15 @@ def test_a_sequential_reader_finds_well_formed_records(archive):
                 assert file.read(4) == b"\r\n\r\n"
     assert len(headers) == len(PAGES)
     responses = {each["WARC-Record-ID"] for each in headers if each["WARC-Type"] == "response"}
-    assert {each["WARC-Refers-To"] for each in headers if each["WARC-Type"] == "revisit"} < responses
+    (referred,) = {each["WARC-Refers-To"] for each in headers if each["WARC-Type"] == "revisit"}
+    assert referred in responses
     assert all(re.fullmatch("sha1:[A-Z2-7]{32}", each["WARC-Payload-Digest"]) for each in headers)
 
 
 def test_a_hot_address_spans_files_and_is_found_whole(spark, archive):
     directory = spark.read.parquet(f"{archive.folder}/directory")
-    assert len(set(tuples(directory.where("first_key = 'net,example,hot)/'").select("filename")))) > 1
+    blocks = directory.where("first_key = 'net,example,hot)/'")
+    assert len(set(tuples(blocks.select("filename")))) > 1
     found = archive.fetch(urls(spark, "HTTPS://www.hot.example.net:443#top", "http://absent.org/"))
     assert_same(found.select("page_id"), [(n,) for n in range(100, 200)])
 
