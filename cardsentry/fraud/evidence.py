@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.fraud.operations import card_sequencer
+from cardsentry.fraud.owners import as_people
 from cardsentry.fraud.rules import AmountProbing, ImpossibleTravel
 from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.schemas import (
@@ -41,10 +42,10 @@ def trace_report(tables: Tables) -> DataFrame:
 
 def _cards_by_passport(tables: Tables) -> DataFrame:
     """Each passport with each card that any versions link it to, closed or deleted ones too."""
-    clients = tables.read(CLIENTS_HIST).selectExpr("passport_num AS passport", "client_id AS client")
+    clients = as_people(tables.read(CLIENTS_HIST)).select("passport", "client").distinct()
     accounts = tables.read(ACCOUNTS_HIST).select("client", "account").distinct()
     cards = tables.read(CARDS_HIST).select("account", "card_num").distinct()
-    linked = lookup(lookup(accounts, clients.distinct(), "client"), cards, "account")
+    linked = lookup(lookup(accounts, clients, "client"), cards, "account")
     return linked.select("passport", "card_num").distinct()
 
 

@@ -101,7 +101,8 @@ SELECT {REPORTED} FROM ({FRAUD_ALERTS}) WHERE event_dt > {mark("rep_fraud")}"""
 FRAUD_REPORT_EXPORT = f"SELECT {REPORTED} FROM rep_fraud UNION ALL {FRAUD_REPORT_PUBLISH}"
 
 REPORT_RECONCILIATION = f"""
-WITH stored AS (SELECT {REPORTED} FROM rep_fraud), fresh AS (SELECT {REPORTED} FROM ({FRAUD_ALERTS})),
+WITH stored AS (SELECT {REPORTED} FROM rep_fraud),
+fresh AS (SELECT {REPORTED} FROM ({FRAUD_ALERTS})),
 sorted AS (
     SELECT *, 'matched' AS kind FROM (FROM stored INTERSECT ALL FROM fresh)
     UNION ALL SELECT *, 'surplus' FROM (FROM stored EXCEPT ALL FROM fresh)
@@ -131,7 +132,7 @@ SELECT e.*, a.transaction_id AS anchor_id, (t.place - a.place)::INT AS step, t.*
 FROM (SELECT DISTINCT event_dt, passport, event_type FROM rep_fraud) e
 LEFT JOIN anchors a ON passport_num = passport AND a.transaction_date = event_dt
 LEFT JOIN numbered t ON t.card_num = a.card_num
-    AND t.place BETWEEN a.place - if(event_type = '4', 3, 0) AND a.place + (event_type = '3')::INT"""
+    AND t.place - a.place BETWEEN if(event_type = '4', -3, 0) AND if(event_type = '3', 1, 0)"""
 
 INCREMENTAL_ALERTS = f"""
 WITH earlier AS ({alerts_of_files("< (SELECT max(file_date) FROM fact_transactions)")}),

@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _nested_pieces(links: DataFrame) -> DataFrame:
-    """Each linked `node` with the ever smaller `pieces` that hold it; the first is its component."""
+    """Each linked `node` with the ever smaller `pieces` that hold it, its component first."""
     shares = both_ways(links).hint("rebalance", "src")
     pieces = materialize(shares.mapInArrow(_join_up, "node string, piece string"))
     homes = pieces.groupBy("node").agg(F.min("piece").alias("home"))

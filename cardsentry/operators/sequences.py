@@ -217,7 +217,8 @@ class Sequencer:
         The dimension's rows for a hot key are repeated once per slice.
         """
         if self.cuts is not None:
-            dimension = self._with_slices(dimension, lambda cut: cut["_key"], self._hash, self._hash)
+            key = self._hash
+            dimension = self._with_slices(dimension, lambda cut: cut["_key"], key, key)
             dimension = dimension.withColumn(_SLICE, F.explode("_slices")).drop("_slices")
         return self._sliced(rows).join(dimension.hint("merge"), self._groups, how)
 

@@ -23,7 +23,7 @@ def rows_scanned(spark, table_name, job):
         values = dict(value.split(" -> ", 1) for value in values if value)
         for node in items(store.planGraph(execution).allNodes()):
             if node.name().startswith("Scan") and f"/{table_name}" in node.desc():
-                (metric,) = (m for m in items(node.metrics()) if m.name() == "number of output rows")
-                counter = str(metric.accumulatorId())
+                metrics = {metric.name(): metric for metric in items(node.metrics())}
+                counter = str(metrics["number of output rows"].accumulatorId())
                 rows[counter] = int(values.get(counter, "0").replace(",", ""))
     return sum(rows.values())

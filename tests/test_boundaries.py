@@ -30,8 +30,8 @@ def listed(*cards, day=LONG_AGO):
     return {schemas.BLACKLIST: [(day, f"passport {card}") for card in cards]}
 
 
-def tries(card, *seconds):
-    return [operation(f"{card}{n}", s, 90 - n, card, result="REJECT") for n, s in enumerate(seconds)]
+def tries(card, *times):
+    return [operation(f"{card}{n}", s, 90 - n, card, result="REJECT") for n, s in enumerate(times)]
 
 
 def trip(card, gap_s, to="south"):
@@ -64,22 +64,23 @@ def test_subtotals_count_a_transaction_and_a_passport_once(run):
 
 
 def test_tied_people_share_a_priority_and_rules_outrank_alerts(run):
-    counts = {"b": 5, "c": 5, "d": 1}
-    rows = trip("a", 5) + [operation(f"{c}{n}", n, card=c) for c in counts for n in range(counts[c])]
+    rows = trip("a", 5) + [operation(str(n), n, card=c) for n, c in enumerate("bbbbbcccccd")]
     profile = run(analytics.client_alert_profile, rows, holders("abcd"), listed(*"abcd"))
     expected = [(f"passport {card}", priority) for card, priority in zip("abcd", [1, 2, 2, 4])]
     assert_same(profile.select("passport", "priority"), expected)
 
 
 def test_a_case_ends_only_after_more_than_a_day(run):
-    rows = [operation("1", 0), operation("2", DAY_S, result="REJECT"), operation("3", 2 * DAY_S + 1)]
+    rows = [operation("1", 0), operation("2", DAY_S, result="REJECT")]
+    rows.append(operation("3", 2 * DAY_S + 1))
     cases = run(analytics.alert_cases, rows, holders(["card"]), listed("card")).drop("passport")
     third = at(2 * DAY_S + 1)
     assert_same(cases, [(at(0), at(DAY_S), 2, 2, "1", 100), (third, third, 1, 1, "1", 100)])
 
 
 def test_precision_ignores_unreviewed_alerts_and_recall_counts_unflagged_fraud(run):
-    rows = [judged(operation(str(n), n), v) for n, v in enumerate([True, False, False, False, None])]
+    verdicts = [True, False, False, False, None]
+    rows = [judged(operation(str(n), n), verdict) for n, verdict in enumerate(verdicts)]
     rows += [judged(operation("missed", 0, card="other"), True)] * 2
     measured = run(analytics.rule_precision, rows, holders(["card"]), listed("card"))
     silent = [(code, 0, 0, 0, None, 0.0) for code in "0234"]
@@ -131,7 +132,8 @@ def test_skimming_lies_strictly_before_the_fraud_and_at_most_a_week(run):
 
 
 def test_exposure_divides_at_the_midnight_of_the_first_listing(run):
-    rows = [operation("1", -1, 7), operation("2", 0, -2), operation("3", 1, None), *tries("card", 2)]
+    rows = [operation("1", -1, 7), operation("2", 0, -2), operation("3", 1, None)]
+    rows += tries("card", 2)
     tables = holders(["card"]), listed("card", day=TODAY), listed("card", day=date(2024, 3, 1))
     exposure = run(analytics.blacklist_exposure, rows + rows, *tables)
     assert_same(exposure, [("passport card", TODAY, 1, 7, 2, -2)])
@@ -194,7 +196,8 @@ def test_an_unresolved_transaction_names_its_first_broken_link(run):
         ("orphan", "north", "no_open_client", None),
     ]
     rows = [operation(str(n), 0, card=case[0], at=case[1]) for n, case in enumerate(cases)]
-    found = run(fraud.unresolved_transactions, [*rows, operation("ok", 0)], holders(["card"]), broken)
+    rows.append(operation("sound", 0))
+    found = run(fraud.unresolved_transactions, rows, holders(["card"]), broken)
     assert_same(found.drop("transaction_id"), cases)
 
 
@@ -225,7 +228,8 @@ def test_a_broken_link_says_what_became_of_its_parent(run):
     cards = [("card", account, *ALWAYS) for account in ("closed", "deleted", "empty", "unknown")]
     tables = holders("a"), {schemas.ACCOUNTS_HIST: accounts, schemas.CARDS_HIST: cards}
     links = run(history.broken_dimension_links, [], *tables).select("parent_key", "status")
-    assert_same(links, [*((name, name) for name in ("closed", "deleted", "unknown")), (None, "empty")])
+    named = [(name, name) for name in ("closed", "deleted", "unknown")]
+    assert_same(links, [*named, (None, "empty")])
 
 
 def test_turnover_counts_a_returning_terminal_as_added(run):
@@ -240,7 +244,8 @@ def test_turnover_counts_a_returning_terminal_as_added(run):
 
 
 def entry(second, card, event_type, phone="phone"):
-    return (at(second), card and f"passport {card}", "Doe Sam ", phone, event_type, at(second).date())
+    time = at(second)
+    return (time, card and f"passport {card}", "Doe Sam ", phone, event_type, time.date())
 
 
 def test_reconciliation_pairs_rows_one_to_one_and_divides_at_the_mark(run):

@@ -93,7 +93,8 @@ def test_hundreds_of_appends_leave_few_folders_to_read_and_all_tokens_valid(ware
     for n in range(200):
         # The appends are laid out by hand, which is much faster than a Spark job for each.
         folder = home / f"write={len(list(home.glob('*'))) + 1:06d}_none_batch-{n}"
-        write_rows(folder / "day=2024-02-01/part.parquet", Table("", {"note": "string"}), [[f"a{n}"]])
+        file = folder / "day=2024-02-01/part.parquet"
+        write_rows(file, Table("notes", {"note": "string"}), [[f"a{n}"]])
         lay_out(folder, {"_SUCCESS": b""})
         warehouse.merge_recent_appends(NOTES)
         if n % 8 == 6:
