@@ -11,6 +11,7 @@ from cardsentry.fraud.owners import as_people, with_listing
 from cardsentry.operators.graphs import connected_components, nearest_sources
 from cardsentry.operators.joins import lookup
 from cardsentry.schemas import ACCOUNTS_HIST, CLIENTS_HIST
+from cardsentry.session import materialize
 from cardsentry.sources.tables import Tables
 
 # A node is a value behind the digit for its kind. Clients sort first, so the least node of a group
@@ -52,7 +53,7 @@ def shared_links(tables: Tables) -> DataFrame:
 
 def client_groups(tables: Tables) -> DataFrame:
     """Each client's group, named after its least client, with its size and its listed members."""
-    components = connected_components(shared_links(tables))
+    components = materialize(connected_components(shared_links(tables)))
     members = lookup(_clients(tables), components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

@@ -41,16 +41,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _nested_pieces(links: DataFrame) -> DataFrame:
     """Each linked `node` with the ever smaller `pieces` that hold it, its component first."""
     shares = both_ways(links).hint("rebalance", "src")
-    pieces = materialize(shares.mapInArrow(_join_up, "node string, piece string"))
-    homes = pieces.groupBy("node").agg(F.min("piece").alias("home"))
-    touching = lookup(pieces, homes, "node").where("piece <> home")
+    pieces = shares.mapInArrow(_join_up, "node string, piece string")
+    # A node is in at most one piece of each task, which bounds these sets even for a hub.
+    own = F.min("piece").alias("home"), F.collect_set("piece").alias("own")
+    homes = materialize(pieces.groupBy("node").agg(*own))
+    touching = homes.selectExpr("explode(array_remove(own, home)) AS src", "home AS dst")
     if touching.isEmpty():
         return homes.select("node", F.array("home").alias("pieces"))
 
-    merged = _nested_pieces(touching.selectExpr("piece AS src", "home AS dst").distinct())
-    labelled = lookup(homes, merged.withColumnRenamed("node", "home"), "home", "left")
+    merged = _nested_pieces(touching).withColumnRenamed("node", "home")
     nested = F.coalesce(F.array_append("pieces", F.col("home")), F.array("home"))
-    return materialize(labelled.select("node", nested.alias("pieces")))
+    return lookup(homes, merged, "home", "left").select("node", nested.alias("pieces"))
 
 
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
