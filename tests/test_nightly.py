@@ -129,7 +129,7 @@ def test_compaction_keeps_all_rows_in_no_more_files(spark, sample_dir):
     rows = queries.warehouse_compaction(spark, sample_dir).collect()
     assert len(rows) == 10
     for row in rows:
-        table = expected.sql(f"SELECT COLUMNS(c -> c <> 'run_date') FROM {row.table_name}")
+        table = expected.sql(f"SELECT COLUMNS(lambda c: c <> 'run_date') FROM {row.table_name}")
         assert (row.row_count, row.distinct_rows) == (len(table), len(table.distinct()))
         assert row.files_after <= row.files_before
     assert sum(row.bytes_after for row in rows) < 0.6 * sum(row.bytes_before for row in rows)
