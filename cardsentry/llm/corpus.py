@@ -91,8 +91,8 @@ def pick_rows(rows: DataFrame, key: Column, keys: DataFrame, keep: bool = True)
     moves; beyond that both sides are shuffled. A null key is in no list.
     """
     name = "_key" + "_" * max(map(len, rows.columns))
-    keys = materialize(keys.toDF(name).distinct())
+    keys = materialize(keys.toDF(name))
     how = "left_semi" if keep else "left_anti"
     if keys.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(keys), key == F.col(name), how)
-    return lookup(rows.withColumn(name, key), keys, name, how).drop(name)
+    return lookup(rows.withColumn(name, key), keys.distinct(), name, how).drop(name)

@@ -3,18 +3,18 @@
 The method follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search", 2021.
 
 1. Documents with equal shingle sets are handled as one set from here on.
-2. A set that has too many tokens which no other set has can open no group, and is left out.
-3. The other sets are sorted by the least hashes that they share with any set, and cut into bounded
-   groups of similar sets. Each group is stored with its token union; the pairs (token, group) are
-   the sparse matrix.
-4. The matrix tells how rare each token is, and the rarest tokens lead to the groups that a set may
+2. A set with too many private tokens, which no other set has, can open no group and is left out.
+3. Twins are sets of one size that differ only in private tokens, such as one page with different
+   time stamps. They overlap every other set alike, so one of them is the proxy for all.
+4. The proxies are sorted by their least shared tokens and cut into bounded groups of similar sets.
+   Each group is stored with its token union; the pairs (token, group) are the sparse matrix.
+5. The matrix tells how rare each token is, and the rarest tokens lead to the groups that a set may
    overlap enough. Common phrases therefore pair up no groups.
-5. A set's overlap with such a group's union is its bound. Only qualifying groups are opened.
+6. A set's overlap with such a group's union is its bound. Only qualifying groups are opened.
 
-Links are counted and condensed where they are found, so no stage emits all pairs of a family of
-copies. Exact copies cost nothing. A family of different texts that all link does cost a matrix
-product for each pair of its groups, since every link is counted. Shingles are compared by 64-bit
-hashes and whole sets by 128-bit hashes.
+Links are counted and condensed where they are found, so no stage emits all pairs of a family.
+Copies and twins cost linear time, however many they are. Any other family costs a matrix product
+for each pair of its groups that may link, since every link is counted.
 """
 
 from collections.abc import Iterator
@@ -23,21 +23,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.llm import arrays
-from cardsentry.llm.corpus import annotate, pick_rows, text_chunks
+from cardsentry.llm.corpus import annotate, pick_rows
+from cardsentry.llm.shingles import LEAST_TOKENS, Shingler
 from cardsentry.llm.token_groups import GROUP_COLUMNS, GROUP_SCHEMA, TokenGroup, link_summary
 from cardsentry.operators.graphs import connected_components
 from cardsentry.operators.joins import lookup
 from cardsentry.session import materialize
 
-_LINKS = pa.struct({"digest": pa.string(), "leader": pa.string(), "links": pa.int64()})
-# Sets are sorted by this many shared tokens, which are sought among so many of their least.
-_SORTING_TOKENS, _LEAST_TOKENS = 4, 32
+_LINKS = pa.struct({"proxy": pa.string(), "leader": pa.string(), "links": pa.int64()})
+_SORTING_TOKENS = 4
 # Step 2 examines this many times the share of tokens that a set may lack. More would leave out a
 # few more sets at the price of a larger shuffle; the result is the same for any value.
 _EXAMINED_PER_MISS = 1.6
@@ -53,9 +50,8 @@ def _row_key() -> Column:
 class JaccardJoin:
     """Two documents link if their sets of `width`-word shingles have a similarity of `threshold`.
 
-    Words are separated by ASCII white space, and A-Z count as a-z. A text of fewer words is one
-    shingle. A text without words, or null, has none and links to nothing, not even its like. A
-    group is closed at `group_sets` members or `group_tokens` tokens, which bounds a task's memory.
+    See `Shingler` for the sets. A text without words, or null, links to nothing, not even its like.
+    A group ends at `group_sets` members or `group_tokens` tokens, which bounds a task's memory.
     """
 
     width: int = 5
@@ -71,14 +67,9 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def shingle_sets(self, texts: pa.StringArray) -> list[np.ndarray]:
-        """The sorted hashes of each text's different shingles."""
-        text = arrays.utf8(pc.ascii_lower(texts))
-        words = arrays.word_hashes(text, arrays.is_visible(text.values))
-        sets = [arrays.distinct(row) for row in arrays.ngram_hashes(words, self.width).rows()]
-        for short in np.flatnonzero((words.lengths > 0) & (words.lengths < self.width)):
-            sets[short] = arrays.sequence_hashes(words.row(short), len(words.row(short)))
-        return sets
+    @property
+    def _shingler(self) -> Shingler:
+        return Shingler(self.width)
 
     def components(self, docs: DataFrame) -> DataFrame:
         """For each row of `docs`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
@@ -102,20 +93,14 @@ class JaccardJoin:
 
     def _classify(self, docs: DataFrame) -> DataFrame:
         docs = docs.select("doc_id", "text")
-        described = annotate(docs, self._describe, "n_shingles bigint, digest string")
-        rows = materialize(described.withColumn("key", _row_key()).drop("text"))
+        rows = materialize(self._shingler.describe(docs).withColumn("key", _row_key()).drop("text"))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key"))
-        sets = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
+        sets = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "parity")
         sets = materialize(sets.agg(first.alias("first"), F.count("*").alias("copies")))
 
-        groups = self._groups(docs, self._linkable(docs, sets))
-        links = materialize(self._open(groups, self._neighbours(groups)))
-        edges = links.where("digest <> leader").selectExpr("digest AS src", "leader AS dst")
-        families = connected_components(edges).withColumnRenamed("node", "digest")
-        degrees = links.groupBy("digest").agg(F.sum("links").alias("links"))
-        linked = sets.join(families, "digest").join(degrees, "digest")
-        heads = linked.groupBy("component").agg(F.min("first").alias("head"))
-        linked = lookup(linked, heads, "component").select("digest", "head", "links")
+        twins = self._twins(self._linkable(docs, sets))
+        groups = self._groups(twins)
+        linked = self._families(twins, materialize(self._open(groups, self._neighbours(groups))))
 
         classes = sets.join(linked, "digest", "left").selectExpr(
             "digest", "coalesce(head, first) AS head", "coalesce(links, 0) + copies - 1 AS n_links"
@@ -129,61 +114,48 @@ class JaccardJoin:
             "head.key AS first_key",
         )
 
-    def _describe(self, texts: pa.StringArray) -> list:
-        sets = self.shingle_sets(texts)
-        return [list(map(len, sets)), list(map(xxhash.xxh3_128_hexdigest, sets))]
+    def _reaches(self, overlap: str, size: str) -> Column:
+        """Whether one SQL expression is at least the threshold times another."""
+        return F.expr(overlap) * self._ratio.denominator >= F.expr(size) * self._ratio.numerator
 
     def _linkable(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The sets that are not proven to be too far from all others.
+        """The sets that are not proven too far from all others, with a `text` and `least` tokens.
 
-        Only tokens in one range of hashes are examined. Every set reports all its tokens in that
-        range, so one that has a single owner is certain to be missing from any other set. Bit n
-        of `private_places` is set if a set's n-th least token is such a one.
+        Texts are carried on rather than all their tokens, as they are smaller.
         """
-        share = min(_EXAMINED_PER_MISS * (1 - self.threshold), 1)
-        last_examined = min(int(share * 2**64), 2**64 - 1) - 2**63
-
-        def examined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
-                sets = self.shingle_sets(texts)
-                owners = [int(xxhash.xxh3_128_hexdigest(tokens)[:15], 16) for tokens in sets]
-                parts = [tokens[: tokens.searchsorted(last_examined, "right")] for tokens in sets]
-                sizes = np.array([len(part) for part in parts])
-                places = np.minimum(arrays.ranges(0, sizes), _LEAST_TOKENS).astype(np.int32)
-                columns = [np.concatenate(parts), np.repeat(owners, sizes), places]
-                yield pa.record_batch(columns, ["token", "owner", "place"])
-
-        tokens = docs.select("text").mapInArrow(examined, "token bigint, owner bigint, place int")
-        owners = tokens.groupBy("token").agg(F.min("owner"), F.max("owner"), F.min("place"))
-        private = owners.toDF("token", "owner", "last_owner", "place").where("owner = last_owner")
-        private = private.groupBy("owner").agg(
-            F.count("*").alias("private"), F.expr("bit_or(shiftleft(1L, place)) AS private_places")
-        )
-        sets = sets.withColumn("owner", F.conv(F.left("digest", F.lit(15)), 16, 10).cast("bigint"))
-        bound = F.col("n_shingles") - F.coalesce("private", F.lit(0))
-        linkable = sets.join(private, "owner", "left").where(self._reaches(bound, "n_shingles"))
-        return materialize(linkable.select("first.key", "digest", "copies", "private_places"))
-
-    def _reaches(self, overlap: Column, size: str) -> Column:
-        return overlap * self._ratio.denominator >= F.col(size) * self._ratio.numerator
-
-    def _groups(self, docs: DataFrame, linkable: DataFrame) -> DataFrame:
-        """The stored groups. Texts are shuffled rather than their sets, as they are smaller."""
 
         def least_tokens(texts: pa.StringArray) -> list:
-            return [[tokens[:_LEAST_TOKENS] for tokens in self.shingle_sets(texts)]]
+            return [[tokens[:LEAST_TOKENS] for tokens in self._shingler.sets(texts)]]
 
-        # If a token of its own could decide its place, a set would stray from its family.
-        private = F.coalesce("private_places", F.lit(0))
-        shared = F.filter("least", lambda _, place: F.getbit(private, place) == 0)
+        share = _EXAMINED_PER_MISS * (1 - self.threshold)
+        counted = self._shingler.with_private_tokens(sets, docs, share)
+        linkable = counted.where(self._reaches("n_shingles - private", "n_shingles"))
+        linkable = materialize(linkable.select("first.key", *sets.columns))
         texts = pick_rows(docs, _row_key(), linkable.select("key"))
-        texts = texts.select(_row_key().alias("key"), "text").distinct().join(linkable, "key")
+        texts = annotate(texts, least_tokens, "least array<bigint>")
+        texts = texts.select(_row_key().alias("key"), "text", "least").distinct()
+        return materialize(texts.join(linkable, "key").drop("key"))
+
+    def _twins(self, linkable: DataFrame) -> DataFrame:
+        """Examine all tokens of the linkable sets, and give twins the same `proxy` name."""
+        counted = self._shingler.with_private_tokens(linkable, linkable)
+        proxy = F.concat_ws("/", "n_shingles", "private", F.expr("parity ^ private_parity"))
+        # If a private token could decide its place, a set would stray from its family.
+        shared = F.filter("least", lambda _, place: F.getbit("private_places", place) == 0)
+        columns = {"proxy": proxy, "least": F.slice(shared, 1, _SORTING_TOKENS)}
+        twins = counted.where(self._reaches("n_shingles - private", "n_shingles"))
+        return materialize(twins.withColumns(columns))
+
+    def _groups(self, twins: DataFrame) -> DataFrame:
+        """The stored groups of the proxies."""
+        proxies = twins.groupBy("proxy").agg(
+            F.min(F.struct("least", "text")).alias("one"), F.sum("copies").alias("copies")
+        )
         ordered = (
-            annotate(texts, least_tokens, "least array<bigint>")
-            .withColumn("least", F.slice(shared, 1, _SORTING_TOKENS))
-            .repartitionByRange("least", "digest")
-            .sortWithinPartitions("least", "digest")
-            .select(F.get("least", 0), "digest", "copies", "text")
+            proxies.select("proxy", "copies", "one.*")
+            .repartitionByRange("least", "proxy")
+            .sortWithinPartitions("least", "proxy")
+            .select(F.get("least", 0), "proxy", "copies", "text")
         )
         groups = ordered.mapInArrow(self._gather, GROUP_SCHEMA)
         return materialize(groups.withColumn("group", F.monotonically_increasing_id()))
@@ -203,14 +175,14 @@ class JaccardJoin:
     def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         members, held, current = [], 0, None
         for batch in batches:
-            sets = (s for texts in text_chunks(batch["text"]) for s in self.shingle_sets(texts))
+            sets = self._shingler.sets(batch["text"])
             details = zip(*(column.to_pylist() for column in batch.columns[:3]))
-            for (least, digest, copies), tokens in zip(details, sets):
+            for (least, proxy, copies), tokens in zip(details, sets):
                 is_full = len(members) == self.group_sets or held + len(tokens) > self.group_tokens
                 if members and (is_full or least != current):
                     yield members
                     members, held = [], 0
-                members.append((digest, copies, tokens))
+                members.append((proxy, copies, tokens))
                 held, current = held + len(tokens), least
         if members:
             yield members
@@ -241,8 +213,8 @@ class JaccardJoin:
         hosts = guests.toDF("host_weight", "host", "token", "host_least", "host_greatest")
         may_link = (
             F.expr("weight < host_weight OR weight = host_weight AND group < host")
-            & self._reaches(F.col("greatest"), "host_least")
-            & self._reaches(F.col("host_greatest"), "least")
+            & self._reaches("greatest", "host_least")
+            & self._reaches("host_greatest", "least")
         )
         pairs = lookup(guests, hosts, "token", condition=may_link)
         return pairs.selectExpr("group AS guest", "host").distinct()
@@ -261,7 +233,30 @@ class JaccardJoin:
         stored = groups.select("group", F.struct(*GROUP_COLUMNS).alias("members"))
         for side in ("guest", "host"):
             pairs = lookup(pairs, stored.toDF(side, f"{side}_members"), side)
-        schema = "digest string, leader string, links bigint"
+        schema = "proxy string, leader string, links bigint"
         within = stored.where(F.size("members.sizes") > 1).select("members")
         between = pairs.select("guest_members", "host_members")
         return within.mapInArrow(summarise, schema).union(between.mapInArrow(summarise, schema))
+
+    def _families(self, twins: DataFrame, links: DataFrame) -> DataFrame:
+        """For each set that links to another: its family's first row as `head`, and its `links`."""
+        edges = links.where("proxy <> leader").selectExpr("proxy AS src", "leader AS dst")
+        components = connected_components(edges).toDF("proxy", "component")
+        facts = twins.select("proxy", "first", "copies")
+        for more in (components, links.drop("leader")):
+            facts = facts.unionByName(more, allowMissingColumns=True)
+        proxies = materialize(
+            facts.groupBy("proxy").agg(
+                F.coalesce(F.min("component"), "proxy").alias("component"),
+                F.min("first").alias("head"),
+                F.sum("copies").alias("stands_for"),
+                F.coalesce(F.sum("links"), F.lit(0)).alias("links"),
+            )
+        )
+        heads = proxies.groupBy("component").agg(F.min("head").alias("head"))
+        sets = lookup(twins, lookup(proxies.drop("head"), heads, "component"), "proxy")
+
+        are_mutual = self._reaches("n_shingles - private", "n_shingles + private")
+        among_twins = F.when(are_mutual, F.col("stands_for") - F.col("copies")).otherwise(0)
+        counted = sets.select("digest", "head", (F.col("links") + among_twins).alias("links"))
+        return counted.where("links > 0")

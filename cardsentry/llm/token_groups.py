@@ -10,21 +10,21 @@ import pyarrow as pa
 from cardsentry.llm import arrays
 
 GROUP_SCHEMA = (
-    "digests array<string>, copies array<bigint>, sizes array<bigint>, tokens array<bigint>,"
+    "names array<string>, copies array<bigint>, sizes array<bigint>, tokens array<bigint>,"
     " holdings binary"
 )
-GROUP_COLUMNS = ("digests", "copies", "sizes", "tokens", "holdings")
+GROUP_COLUMNS = ("names", "copies", "sizes", "tokens", "holdings")
 _TOKENS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """Member i is the set `digests[i]` of `sizes[i]` tokens, which `copies[i]` documents have.
+    """Member i is the set `names[i]` of `sizes[i]` tokens, and counts for `copies[i]` documents.
 
     `tokens` is the members' sorted union, and `holdings[i, j]` whether member i has token j.
     """
 
-    digests: np.ndarray
+    names: np.ndarray
     copies: np.ndarray
     sizes: np.ndarray
     tokens: np.ndarray
@@ -32,26 +32,26 @@ class TokenGroup:
 
     @classmethod
     def of(cls, members: Sequence[tuple[str, int, np.ndarray]]) -> "TokenGroup":
-        """Gather members given as digest, number of copies and sorted tokens."""
-        digests, copies, sets = zip(*members)
+        """Gather members given as name, number of copies and sorted tokens."""
+        names, copies, sets = zip(*members)
         tokens = arrays.distinct(np.concatenate(sets))
         holdings = np.zeros((len(sets), len(tokens)), bool)
         for row, own in zip(holdings, sets):
             row[np.searchsorted(tokens, own)] = True
-        return cls(np.array(digests), np.array(copies), holdings.sum(axis=1), tokens, holdings)
+        return cls(np.array(names), np.array(copies), holdings.sum(axis=1), tokens, holdings)
 
     @classmethod
     def from_row(cls, row: pa.StructScalar) -> "TokenGroup":
-        digests, copies, sizes, tokens = (
+        names, copies, sizes, tokens = (
             row[name].values.to_numpy(zero_copy_only=False) for name in GROUP_COLUMNS[:-1]
         )
         packed = np.frombuffer(row["holdings"].as_buffer(), np.uint8)
         holdings = np.unpackbits(packed, count=len(sizes) * len(tokens)).view(bool)
-        return cls(digests, copies, sizes, tokens, holdings.reshape(len(sizes), -1))
+        return cls(names, copies, sizes, tokens, holdings.reshape(len(sizes), -1))
 
     def to_row(self) -> dict:
         packed = np.packbits(self.holdings).tobytes()
-        return {**vars(self), "digests": self.digests.tolist(), "holdings": packed}
+        return {**vars(self), "names": self.names.tolist(), "holdings": packed}
 
     def probes(self, shared: np.ndarray, spreads: np.ndarray, threshold: Fraction) -> np.ndarray:
         """The tokens by which any similar set in another group must be found.
@@ -102,23 +102,23 @@ class TokenGroup:
 def link_summary(guest: TokenGroup, host: TokenGroup, threshold: Fraction) -> Iterator[tuple]:
     """Condense the links between two groups, or within one, to a row for each linked member.
 
-    A row holds the member's digest, the digest of a leader that all members connected by these
+    A row holds the member's name, the name of a leader that all members connected by these
     links share, and the number of documents that it is linked to.
     """
     linked = guest.links(host, threshold)
     rows, columns = np.nonzero(linked)
     if guest is host:
         np.fill_diagonal(linked, False)
-        digests, counts = guest.digests, linked @ guest.copies
+        names, counts = guest.names, linked @ guest.copies
     else:
         columns = columns + len(guest.sizes)
-        digests = np.concatenate([guest.digests, host.digests])
+        names = np.concatenate([guest.names, host.names])
         counts = np.concatenate([linked @ host.copies, guest.copies @ linked])
 
-    leaders = np.arange(len(digests))
+    leaders = np.arange(len(names))
     while not np.array_equal(a := leaders[rows], b := leaders[columns]):
         np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(leaders, further := leaders[leaders]):
             leaders = further
     members = np.flatnonzero(counts)
-    return zip(digests[members], digests[leaders[members]], counts[members].tolist())
+    return zip(names[members], names[leaders[members]], counts[members].tolist())

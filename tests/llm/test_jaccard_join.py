@@ -47,6 +47,11 @@ def families(random):
         texts += family
     texts += [words(random, random.randrange(30)) + passage for _ in range(60)]
     texts += [words(random, random.randrange(9), vocabulary=3) for _ in range(60)]
+    for stamp_words in (1, 5, 8, 30):
+        # Twins that link to each other, only through the bare page, or not at all.
+        page = words(random, 50)
+        stamps = ([f"{stamp_words}-{n}-{k}" for k in range(stamp_words)] for n in (0, 1, 1, 2))
+        texts += [page, *(page + stamp for stamp in stamps)]
     texts += texts[100:101] * 120
     random.shuffle(texts)
     return [random.choice([str.upper, str])(random.choice(" \n\t").join(text)) for text in texts]
@@ -73,19 +78,19 @@ def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     assert_same(found.select("doc_id", "component_id"), list(enumerate([0, 0, 2, 3, 4, 5, 6, 5])))
 
 
-def test_a_large_family_of_near_copies_is_compared_group_by_group(spark):
+def test_a_large_family_of_near_copies_is_compared_through_a_few_proxies(spark):
     first = [f"w{n}" for n in range(120)]
     texts = [" ".join([*first[: n % 120], f"edit{n}", *first[n % 120 :]]) for n in range(3000)]
     sizes = []
 
     class Watched(JaccardJoin):
         def _open(self, groups, pairs):
-            sizes.extend([groups.count(), pairs.count()])
+            sizes.extend(len(group.names) for group in groups.collect())
             return super()._open(groups, pairs)
 
     found = Watched().components(corpus(spark, texts))
     assert_same(found.groupBy("component_id", "n_links").count(), [(0, 2999, 3000)])
-    assert sizes[0] <= 20 and sizes[1] <= 190
+    assert sum(sizes) == 120 and len(sizes) <= 3
 
 
 def test_the_query_equals_its_sql(spark, medium_dir):
