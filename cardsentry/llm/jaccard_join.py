@@ -88,10 +88,11 @@ class JaccardJoin:
         kept = pick_rows(docs, _row_key(), dropped, keep=False)
         if repeated.isEmpty():
             return kept
-        twins = pick_rows(docs, _row_key(), repeated)
-        return kept.union(twins.dropDuplicates(["doc_id", "text"]))
+        repeats = pick_rows(docs, _row_key(), repeated)
+        return kept.union(repeats.dropDuplicates(["doc_id", "text"]))
 
     def _classify(self, docs: DataFrame) -> DataFrame:
+        """The columns of `components`, each row's `key`, and its component's `first_key`."""
         docs = docs.select("doc_id", "text")
         rows = materialize(self._shingler.describe(docs).withColumn("key", _row_key()).drop("text"))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key"))
@@ -161,7 +162,7 @@ class JaccardJoin:
         return materialize(groups.withColumn("group", F.monotonically_increasing_id()))
 
     def _gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut sorted sets into groups where the least token changes or a group is full."""
+        """Turn sorted sets into stored groups, a bounded number of tokens at a time."""
         rows, held = [], 0
         for members in self._runs(batches):
             group = TokenGroup.of(members)
@@ -173,6 +174,7 @@ class JaccardJoin:
             yield pa.RecordBatch.from_pylist(rows)
 
     def _runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        """Cut sorted sets into groups where the least token changes or a group is full."""
         members, held, current = [], 0, None
         for batch in batches:
             sets = self._shingler.sets(batch["text"])

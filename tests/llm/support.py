@@ -16,7 +16,7 @@ ODD_ROWS = [
     (5, "Twice the very same row."),
     (None, "A row without an id."),
     (6, "An id with two texts."),
-    (6, "Ünï 😀 \x00     中文"),
+    (6, "Ünï 😀 \x00 \u00a0 \u2028 中文"),
     (7, "!?" * 50),
     (8, " ".join(f"word{n * n % 9973}" for n in range(40_000))),
     (9, "x" * 70_000),

@@ -15,7 +15,7 @@ from tests.support.compare import assert_same
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\0é \n\x0b ", max_size=40), min_size=2, max_size=6))
+@given(st.lists(st.text("ab\0é \n\x0b\u00a0", max_size=40), min_size=2, max_size=6))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     text = arrays.utf8(pa.array(texts)[1:])
     hashed = arrays.word_hashes(text, arrays.is_visible(text.values))

@@ -73,7 +73,8 @@ def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     def run(name, count):
         return " ".join(f"{name}{n}" for n in range(count + 3))
 
-    texts = [run("a", 20), run("a", 17), run("b", 100), run("b", 84), "É b", "é B", "é b", "é b"]
+    texts = [run("a", 20), run("a", 17), run("b", 100), run("b", 84)]
+    texts += ["É b", "é B", "é\u00a0b", "é b"]
     found = JaccardJoin(4, 0.85).components(corpus(spark, texts))
     assert_same(found.select("doc_id", "component_id"), list(enumerate([0, 0, 2, 3, 4, 5, 6, 5])))
 

@@ -58,7 +58,7 @@ def test_licences_are_found_inside_longer_texts(spark):
             "Apache-2.0",
             "CC-BY-NC-4.0",
         ],
-        " The driver's license was under the seat, and all rights of way were kept. ": [],
+        " The fishing license was under the seat, and all rights of way were kept. ": [],
     }
     texts = [prose(random, 900) + notice + prose(random, 30) for notice in planted]
     found = find_licenses(corpus(spark, texts)).orderBy("doc_id").select("findings.license")

@@ -43,7 +43,7 @@ def test_the_query_measures_like_plain_python_without_leaving_the_jvm(spark, med
 
 def test_odd_and_random_rows_are_measured_exactly(spark):
     random = Random(8)
-    fragments = ["a ", "b ", "A ", "\n", "\r\n", "😀", " ", "\x0b", "\x1c", "|", "<#"]
+    fragments = ["a ", "b ", "A ", "\n", "\r\n", "😀", "\u00a0", "\x0b", "\x1c", "|", "<#"]
     texts = ("".join(random.choices(fragments, k=random.randrange(200))) for _ in range(200))
     rows = [*ODD_ROWS, *enumerate(texts, 100), (99, "la " * 100_000)]
     cleaned = LineCleaner().clean(with_clashes(corpus(spark, rows), "n_words", "kept", "line"))

@@ -26,9 +26,11 @@ KINDS = [
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]
+# The long s and the Kelvin sign equal "s" and "k" only if case is ignored beyond ASCII.
 FRAGMENTS = [
-    "password", "PassWD", "secret", "ſecret", "toKen", "toKen", "api_key", "APIKEY", "=", ":",
-    " ", "'", '"', "AKIA", "akia", "ABCDEF123456", "0123456789abcdef", "abcd", "F", "x", "é", "😀",
+    "password", "PassWD", "secret", "\u017fecret", "toKen", "to\u212aen", "api_key", "APIKEY",
+    "=", ":", " ", "'", '"', "AKIA", "akia", "ABCDEF123456", "0123456789abcdef", "abcd", "F", "x",
+    "é", "😀",
 ]
 
 

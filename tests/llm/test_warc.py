@@ -27,7 +27,7 @@ PAGES = [
     *((n, "https://copies.example.org/small", SMALL) for n in (3, 4)),
     (5, None, None),
     (6, "", ""),
-    (7, "http://example.com/a b\r\nWARC-Type: x é", "\r\n\r\nWARC/1.1\r\n\r\n\x00"),
+    (7, "http://example.com/a b\r\nWARC-Type: x\u2028é", "\r\n\r\nWARC/1.1\r\n\r\n\x00"),
     (8, "http://example.com/" + "long/" * 500, "<p>" * 900_000),
     *((n, "http://hot.example.net/", f"version {n}") for n in range(100, 200)),
     *((n, f"http://site{n % 9}.example.com/{n}", f"page {n}") for n in range(200, 400)),
