@@ -74,8 +74,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     Among equally near sources the least wins. The links are sorted by the nested pieces of their
     component and cut into even parts, so neighbours tend to share a part and a hub may fill many.
-    In a round, every part with news searches all its links, however deep they go. Parts then tell
-    each other of the border nodes that came nearer. So the rounds count a way's changes of part,
+    In a sweep, every part with news searches all its links, however deep they go. Parts then tell
+    each other of the border nodes that came nearer. So the sweeps count a way's changes of part,
     not its hops.
     """
     order = "pieces", "src", "dst"

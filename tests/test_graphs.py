@@ -61,12 +61,12 @@ def test_long_chains_are_searched_to_their_ends(spark, links):
     assert_same(nearest_sources(*frames(spark, links, sources)), search(links, sources))
 
 
-def test_chains_and_hubs_over_many_tasks_take_far_fewer_rounds_than_hops(spark, links):
+def test_chains_and_hubs_over_many_tasks_take_far_fewer_sweeps_than_hops(spark, links):
     sources = ["ordered 0000", "shuffled 5", "spoke 9", "spoke 10", "Я3", "a7", "alone"]
     watched = patch.object(graphs, "_search_parts", wraps=graphs._search_parts)
-    with settings(spark, MANY_TASKS), watched as rounds:
+    with settings(spark, MANY_TASKS), watched as sweeps:
         assert_same(nearest_sources(*frames(spark, links, sources)), search(links, sources))
-    parts = rounds.call_args.args[0]
+    parts = sweeps.call_args.args[0]
     for name in ("ordered", "shuffled", "the hub"):
         assert parts.where(parts.src.startswith(name)).select("part").distinct().count() > 1
-    assert rounds.call_count <= 25
+    assert sweeps.call_count <= 25
