@@ -47,6 +47,11 @@ def text_chunks(
         start = stop
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `rows` has."""
+    return stem + "_" * max(map(len, rows.columns))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of the struct `fields` as columns, in place of any that have their names.
 
@@ -90,7 +95,7 @@ def pick_rows(rows: DataFrame, key: Column, keys: DataFrame, keep: bool = True)
     The keys are counted first. Up to `MAX_BROADCAST_KEYS` they go to the rows, so that no text
     moves; beyond that both sides are shuffled. A null key is in no list.
     """
-    name = "_key" + "_" * max(map(len, rows.columns))
+    name = unused_name(rows, "key")
     keys = materialize(keys.toDF(name))
     how = "left_semi" if keep else "left_anti"
     if keys.count() <= MAX_BROADCAST_KEYS:

@@ -5,7 +5,7 @@ A word is a run of characters other than space and the controls from tab to carr
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import bind
-from cardsentry.llm.corpus import with_fields
+from cardsentry.llm.corpus import unused_name, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 LINE_RULES = ("boilerplate", "navigation", "punctuation")
 # Lower-case phrases of consent banners, footers and placeholders.
@@ -35,38 +34,52 @@ MENU_LABELS = (
     "previous", "read more", "search", "share", "sign in", "sign up", "skip to content",
 )
 MENU_SEPARATORS = ("|", "»", "›", "•", "·", " > ")
+_LABEL_WORDS = max(len(label.split()) for label in MENU_LABELS)
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*\s*$"""
 _ANY_STOP = r"[.!?。！？؟।]"
 _NOISE = r"[!#$%&*=@^~]{2,}"
 
 
-def words_of(text: Column) -> Column:
-    """The words of `text`."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def words_of(line: Column) -> Column:
+    """The words of one line. Splitting at plain spaces is much faster than matching a pattern."""
+    for control in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(control), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
-def _equal_neighbours(values: Column, both_sides: bool) -> Column:
-    """The positions of the values that equal an earlier one, or with `both_sides` any other."""
+def _hashed_runs(words: Column) -> Column:
+    """For each run of three words, a number made of its hash and then its place; ascending."""
 
-    def positions(ordered: Column) -> Column:
-        def repeats(entry: Column, at: Column) -> Column:
-            earlier = entry["value"] == F.get(ordered, at - 1)["value"]
-            later = entry["value"] == F.get(ordered, at + 1)["value"]
-            return earlier | later if both_sides else earlier
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at
 
-        return F.filter(ordered, repeats)["at"]
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(first_words, hashed))
 
-    entries = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at")))
-    return bind(F.sort_array(entries), positions)
 
+def _repeats(ordered: Column, are_alike: Callable[[Column, Column], Column]) -> Column:
+    """The entries of a sorted array that are like one of their neighbours."""
 
-def repeated_words(words: Column) -> Column:
-    """How many of the bound `words` are in a run of three that occurs more than once."""
-    triples = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2]),
-    )
-    starts = _equal_neighbours(triples, both_sides=True)
+    def repeats(entry: Column, at: Column) -> Column:
+        return are_alike(entry, F.get(ordered, at - 1)) | are_alike(entry, F.get(ordered, at + 1))
+
+    return F.filter(ordered, repeats)
+
+
+def _repeated_words(words: Column, hashed_runs: Column) -> Column:
+    """How many words are in a run of three that occurs more than once.
+
+    Numbers sort much faster than texts, so only runs whose hash repeats are compared as text.
+    """
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        run = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(run.alias("run"), at.alias("at"))
+
+    suspects = _repeats(hashed_runs, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
+    runs = F.sort_array(F.transform(suspects, spelled))
+    starts = bind(runs, lambda ordered: _repeats(ordered, lambda a, b: a["run"] == b["run"]))["at"]
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
 
@@ -103,13 +116,17 @@ class LineCleaner:
         which has all counts 0 and fails. Each row is judged on its own.
         """
         text = F.coalesce("text", F.lit(""))
-        lines = F.transform(F.split(text, "\n"), self._judge_line)
-        measures = bind(lines, lambda judged: self._measure(text, judged))
+        # As columns of their own, these are computed once, and sorted by compiled code.
+        lines, words, runs = steps = [unused_name(docs, n) for n in ("lines", "words", "runs")]
+        docs = docs.withColumn(lines, F.transform(F.split(text, "\n"), self._judge_line))
+        docs = docs.withColumn(words, F.flatten(F.col(lines)["words"]))
+        docs = docs.withColumn(runs, _hashed_runs(F.col(words)))
+        measures = self._measure(text, *map(F.col, steps))
         too_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         failed = (F.col("n_words") < self.min_words) | too_repetitive
         lost_too_much = 100 * F.col("lost_chars") > self.max_lost_percent * F.col("word_chars")
         verdicts = {"base_failed": failed, "kept": ~failed & ~lost_too_much}
-        return with_fields(docs, measures).withColumns(verdicts)
+        return with_fields(docs, measures).drop(*steps).withColumns(verdicts)
 
     def _judge_line(self, line: Column) -> Column:
         def judged(words: Column) -> Column:
@@ -117,14 +134,18 @@ class LineCleaner:
                 line.alias("line"),
                 words.alias("words"),
                 F.length(F.concat_ws("", words)).alias("chars"),
-                bind(F.lower(line), lambda low: self._failure(low, F.size(words))).alias("failure"),
+                self._failure(line, F.size(words)).alias("failure"),
             )
 
         return bind(words_of(line), judged)
 
     def _failure(self, line: Column, n_words: Column) -> Column:
-        """The first rule that a lower-case line fails, or null."""
-        has_phrase = reduce(operator.or_, map(line.contains, self.phrases), F.lit(False))
+        """The first rule that a line fails, or null."""
+
+        def has_phrase(lower: Column) -> Column:
+            return reduce(operator.or_, map(lower.contains, self.phrases), F.lit(False))
+
+        label = F.when(n_words <= _LABEL_WORDS, F.lower(F.btrim(line, F.lit(" \t\r"))))
         separators = sum(
             F.when(line.contains(mark), F.regexp_count(line, F.lit(rf"\Q{mark}\E"))).otherwise(0)
             for mark in MENU_SEPARATORS
@@ -132,15 +153,16 @@ class LineCleaner:
         is_menu = separators >= F.greatest((n_words + 1) / (self.menu_item_words + 1) - 1, F.lit(1))
         is_noisy = F.regexp_count(line, F.lit(_NOISE)) * self.words_per_noise >= n_words
         is_prose = (n_words >= self.prose_words) & line.rlike(_ANY_STOP) | line.rlike(_SENTENCE_END)
+        is_boilerplate = (n_words <= self.boilerplate_words) & bind(F.lower(line), has_phrase)
         return (
             F.when(n_words == 0, None)
-            .when((n_words <= self.boilerplate_words) & has_phrase, "boilerplate")
-            .when(is_menu | F.btrim(line, F.lit(" \t\r")).isin(*MENU_LABELS), "navigation")
+            .when(is_boilerplate, "boilerplate")
+            .when(is_menu | label.isin(*MENU_LABELS), "navigation")
             .when(is_noisy | ~is_prose, "punctuation")
         )
 
     @staticmethod
-    def _measure(text: Column, lines: Column) -> Column:
+    def _measure(text: Column, lines: Column, words: Column, runs: Column) -> Column:
         def where(test) -> Column:
             return F.filter(lines, test)
 
@@ -152,11 +174,11 @@ class LineCleaner:
 
         worded = where(lambda line: line["chars"] > 0)["line"]
         counts = {
-            "n_words": F.size(F.flatten(lines["words"])),
+            "n_words": F.size(words),
             "word_chars": chars(lines),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_dup_lines": F.size(worded) - F.size(F.array_distinct(worded)),
-            "n_repeat_words": bind(F.flatten(lines["words"]), repeated_words),
+            "n_repeat_words": _repeated_words(words, runs),
             "lost_chars": chars(where(lambda line: line["failure"].isNotNull())),
             **{f"n_{rule}_lines": failing(rule) for rule in LINE_RULES},
         }
