@@ -238,7 +238,8 @@ class JaccardJoin:
         schema = "proxy string, leader string, links bigint"
         within = stored.where(F.size("members.sizes") > 1).select("members")
         between = pairs.select("guest_members", "host_members")
-        return within.mapInArrow(summarise, schema).union(between.mapInArrow(summarise, schema))
+        found = within.mapInArrow(summarise, schema).union(between.mapInArrow(summarise, schema))
+        return found.groupBy("proxy", "leader").agg(F.sum("links").alias("links"))
 
     def _families(self, twins: DataFrame, links: DataFrame) -> DataFrame:
         """For each set that links to another: its family's first row as `head`, and its `links`."""
