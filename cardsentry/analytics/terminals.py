@@ -17,8 +17,8 @@ def riskiest_per_city(tables: Tables, places: int = 10) -> DataFrame:
     """Each city's terminals with the most travel and probing alerts; quieter ones win ties."""
     transactions = tables.read(TRANSACTIONS)
     sequencer, depth = card_sequencer(transactions), max(rule.lookback for rule in SEQUENCE_RULES)
-    located = operations_of(transactions, list(OPERATION), terminal_cities(tables), sequencer)
-    operations = with_earlier_operations(located, sequencer, depth)
+    cities = terminal_cities(tables)
+    operations = with_earlier_operations(transactions, list(OPERATION), cities, sequencer, depth)
     owned = card_owners(tables).select("card_num", F.lit(True).alias("has_owner")).distinct()
     flagged = F.count_if(F.col("has_owner") & any_fires(SEQUENCE_RULES))
 

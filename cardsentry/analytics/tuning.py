@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.fraud.operations import card_sequencer, operations_of, with_earlier_operations
+from cardsentry.fraud.operations import card_sequencer, with_earlier_operations
 from cardsentry.fraud.owners import terminal_cities
 from cardsentry.fraud.rules import ALL_RULES, AmountProbing, ImpossibleTravel
 from cardsentry.fraud.screening import Screening, any_fires
@@ -95,8 +95,8 @@ def _flagged(tables: Tables, rules: Sequence[TimedRule]) -> DataFrame:
     transactions = tables.read(TRANSACTIONS)
     columns = sorted({column for rule in rules for column in rule.reads})
     sequencer, depth = card_sequencer(transactions), max(rule.lookback for rule in rules)
-    rows = operations_of(transactions, columns, terminal_cities(tables), sequencer)
-    rows = with_earlier_operations(rows.where(has_card()), sequencer, depth)
+    with_card = transactions.where(has_card())
+    rows = with_earlier_operations(with_card, columns, terminal_cities(tables), sequencer, depth)
     return rows.where(any_fires(rules))
 
 

@@ -1,6 +1,7 @@
 """Get transactions ready for work by card: narrow, located, and safe from skew."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +41,21 @@ def operations_of(
     return with_city(rows, cities).select(*dict.fromkeys([*wanted, "terminal_city"]))
 
 
-def with_earlier_operations(operations: DataFrame, sequencer: Sequencer, depth: int) -> DataFrame:
-    """Each distinct operation with its card's last `depth` ones as structs `prev1` and so on."""
-    recalled = operations.drop("card_num", "transaction_id").columns
-    return sequencer.with_previous(operations, recalled, depth, drop_copies=True)
+def with_earlier_operations(
+    transactions: DataFrame,
+    columns: Sequence[str],
+    cities: DataFrame | None,
+    sequencer: Sequencer,
+    depth: int,
+) -> DataFrame:
+    """The distinct `operations_of`, each with its card's last `depth` ones as `prev1` and so on.
+
+    The `cities` are joined after hot cards have lent rows between their slices, and so only once.
+    """
+    locate = None if cities is None else partial(with_city, cities=cities)
+    wanted = [*columns, "terminal"] if locate else columns
+    rows = operations_of(transactions, wanted, sequencer=sequencer)
+    recalled = [name for name in rows.columns if name not in ("card_num", "transaction_id")]
+    if locate:
+        recalled.append("terminal_city")
+    return sequencer.with_previous(rows, recalled, depth, drop_copies=True, enrich=locate)

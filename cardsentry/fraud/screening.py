@@ -96,8 +96,8 @@ class Screening:
         columns = [*(column for column in self._reads if column != "first_entry"), *keep]
         if self._depth:
             sequencer = sequencer or card_sequencer(transactions)
-            rows = operations_of(transactions, columns, self.cities, sequencer)
-            rows = with_earlier_operations(rows.where(has_card()), sequencer, self._depth)
+            with_card = transactions.where(has_card())
+            rows = with_earlier_operations(with_card, columns, self.cities, sequencer, self._depth)
             owned = sequencer.join(rows, self.owners)
         else:
             # Copies fall away with the alerts', so no scan is spent on looking for piles of them.

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardsentry.functions.columns import bind
 from cardsentry.functions.times import shifted
 from cardsentry.operators.copies import SAMPLED_ROWS, min_slice_rows
 from cardsentry.session import materialize, shuffle_partitions
@@ -28,30 +27,57 @@ from cardsentry.session import materialize, shuffle_partitions
 SLICES_PER_TASK = 8
 MAX_SLICES = 100_000
 
-_INDEX_CUTS = 511
+_INDEX_CUTS = 127
+_BITS_PER_HOT_KEY = 16
+_LEAST_HOT_WORDS = 64
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class _Search(NamedTuple):
-    """Where a row's `place` lies among the cuts; `is_passed` compares a cut with that place."""
+    """Where a row's `place` lies among the cuts; `is_passed` compares a cut's `part` with it."""
 
     place: Column
-    is_passed: Callable[[Column, Column], Column]
+    is_passed: Callable[[Column, Column], Column] = operator.lt
+    part: Callable[[Column], Column] = lambda cut: cut
+
+    def advance(self, rows: DataFrame, name: str, cuts: Column, most: int) -> DataFrame:
+        """Raise column `name` from 0 to the number of passed `cuts`, an array of at most `most`.
+
+        Null stays null. Each step of the binary search is a projection, since Spark compiles those
+        but only interprets a loop in a lambda.
+        """
+        found, size = F.col(name), F.size(cuts)
+        for bit in reversed(range(most.bit_length())):
+            last = found + (2**bit - 1)
+            is_passed = (last < size) & self.is_passed(self.part(F.get(cuts, last)), self.place)
+            rows = rows.withColumn(name, F.when(is_passed, last + 1).otherwise(found))
+        # The optimizer inlines projections into later filters and join keys, which would multiply
+        # their size with every step. It stops at a generator.
+        return rows.withColumn(name, F.explode(F.array(found)))
 
-    def count(self, cuts: Column, most: int) -> Column:
-        """How many leading cuts of an array of at most `most` are passed, by binary search."""
-        steps = F.lit([2**bit for bit in reversed(range(most.bit_length()))])
 
-        def search(place: Column) -> Column:
-            def advance(found: Column, step: Column) -> Column:
-                cut = F.get(cuts, found + step - 1)
-                is_passed = (found + step <= F.size(cuts)) & self.is_passed(cut, place)
-                return F.when(is_passed, found + step).otherwise(found)
+class _HashFilter(NamedTuple):
+    """A bit set that holds all given hashes and, by chance, at most one in 16 of the others.
 
-            return F.aggregate(steps, F.lit(0), advance)
+    It is a single literal, whereas an `IN` list makes Spark analyse an expression for each hash.
+    """
 
-        return bind(self.place, search)
+    words: Column
+    n_words: int
+
+    @classmethod
+    def of(cls, hashes: Sequence[int]) -> "_HashFilter":
+        words = [0] * max(math.ceil(len(hashes) * _BITS_PER_HOT_KEY / 32), _LEAST_HOT_WORDS)
+        for value in hashes:
+            words[(value >> 5) % len(words)] |= 1 << (value & 31)
+        return cls(F.from_json(F.lit(str(words)), "array<bigint>"), len(words))
+
+    def holds(self, value: Column) -> Column:
+        word = F.get(self.words, F.pmod(F.shiftright(value, 5), self.n_words).cast("int"))
+        return F.getbit(word, value.bitwiseAND(31).cast("int")) == 1
 
 
 @dataclass(frozen=True)
@@ -60,15 +86,15 @@ class _Cuts:
 
     Slices grow with the data, so there are never many more than `MAX_SLICES` cuts. Long literals
     are slow to plan and to send to tasks, so only each page's last cut is in the literal `index`;
-    the `pages` are broadcast. `has_pile` says that some rows with equal key and order are too many
-    for one slice.
+    the `pages` are broadcast. A key that is in `hot` by chance has no cut, and so stays one slice.
+    `has_pile` says that some rows with equal key and order are too many for one slice.
     """
 
     index: Column
     n_pages: int
     page_size: int
     pages: DataFrame | None
-    hot_hashes: list[int]
+    hot: _HashFilter
     has_pile: bool
 
     @classmethod
@@ -82,17 +108,21 @@ class _Cuts:
             table = pa.table({"_page": range(len(texts)), "_cuts": texts})
             pages = sample.sparkSession.createDataFrame(table)
             pages = materialize(pages.withColumn("_cuts", F.from_json("_cuts", kind)))
-        return cls(index, len(cuts) // size, size, pages, hot_hashes, has_pile)
+        return cls(index, len(cuts) // size, size, pages, _HashFilter.of(hot_hashes), has_pile)
 
     def with_passed(self, rows: DataFrame, name: str, search: _Search, is_hot: Column) -> DataFrame:
         """Add how many cuts each row has passed as column `name`; 0 unless `is_hot`."""
-        page = F.when(is_hot, search.count(self.index, self.n_pages))
-        if self.pages is None:
-            return rows.withColumn(name, F.coalesce(page, F.lit(0)))
-        paged = rows.withColumn("_page", page).join(F.broadcast(self.pages), "_page", "left")
-        within = search.count(F.col("_cuts"), self.page_size - 1)
-        passed = F.coalesce(F.col("_page") * self.page_size + within, F.lit(0))
-        return paged.withColumn(name, passed).drop("_page", "_cuts")
+        kind = rows.select(search.part(self.index[0])).schema[0].dataType
+        start = {"_page": F.when(is_hot, 0), "_sought": search.place.cast(kind)}
+        rows, search = rows.withColumns(start), search._replace(place=F.col("_sought"))
+        rows, passed = search.advance(rows, "_page", self.index, self.n_pages), F.col("_page")
+        if self.pages is not None:
+            # If the last page is full, the rows beyond it find no page.
+            rows = rows.join(F.broadcast(self.pages), "_page", "left").withColumn("_at", F.lit(0))
+            rows = search.advance(rows, "_at", F.col("_cuts"), self.page_size - 1)
+            passed = passed * self.page_size + F.col("_at")
+        counted = rows.withColumn(name, F.coalesce(passed, F.lit(0)))
+        return counted.drop(*start, "_cuts", "_at")
 
 
 @dataclass(frozen=True)
@@ -145,15 +175,21 @@ class Sequencer:
         return Window.partitionBy(*self._groups, *within).orderBy(*self.order)
 
     def with_previous(
-        self, rows: DataFrame, columns: Sequence[str], depth: int = 1, drop_copies: bool = False
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        depth: int = 1,
+        drop_copies: bool = False,
+        enrich: Step | None = None,
     ) -> DataFrame:
         """Add structs `prev1` to `prev<depth>` with `columns` of the key's preceding rows.
 
         Where there is no such row, all fields are null. With `drop_copies`, rows that are equal in
-        key and order are copies and count once.
+        key and order are copies and count once. `enrich` may add some of `columns`, row by row.
+        It runs once, whereas the plan of `rows` runs a second time for the hot keys.
         """
         lend = partial(self._edges, depth=depth, drop_copies=drop_copies)
-        framed = self._with_borrowed(rows, lend, drop_copies)
+        framed = self._with_borrowed(rows, lend, drop_copies, enrich)
         window = self.window()
         # A struct of lags, unlike a lagged struct, lets Spark leave out the fields that go unused.
         previous = {
@@ -182,8 +218,9 @@ class Sequencer:
             .groupBy(*self._groups)
             .agg(F.max(value).alias("_max"))
             .select(group.alias("_group"), carried.alias("_carried"))
+            .where("_carried IS NOT NULL")
         )
-        # One row per slice of a hot key, so at most two per cut.
+        # A key's first slice carries nothing, so there is at most one row per cut.
         joined = rows.join(F.broadcast(carries), group == F.col("_group"), "left")
         return joined.withColumn(name, F.greatest(local, "_carried")).drop("_group", "_carried")
 
@@ -192,7 +229,7 @@ class Sequencer:
         rows: DataFrame,
         span_s: int,
         measures: Sequence[str],
-        compute: Callable[[DataFrame], DataFrame],
+        compute: Step,
         by: Sequence[str] = (),
         drop_copies: bool = False,
     ) -> DataFrame:
@@ -232,34 +269,34 @@ class Sequencer:
 
     @cached_property
     def _is_hot(self) -> Column:
-        hashes = ", ".join(f"{value}L" for value in self.cuts.hot_hashes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({hashes})")
+        return self.cuts.hot.holds(self._hash)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice, ascending along its key's order."""
         if self.cuts is None or _SLICE in rows.columns:
             return rows
         position = F.struct(self._hash.alias("_key"), *self.order)
-        return self.cuts.with_passed(rows, _SLICE, _Search(position, operator.lt), self._is_hot)
+        return self.cuts.with_passed(rows, _SLICE, _Search(position), self._is_hot)
 
     def _with_slices(
         self, rows: DataFrame, part: Callable[[Column], Column], start: Column, end: Column
     ) -> DataFrame:
         """Add the `_slices` from `start` to `end`, which compare with that `part` of a cut."""
-        first = _Search(start, lambda cut, place: part(cut) < place)
-        last = _Search(end, lambda cut, place: part(cut) <= place)
+        first, last = _Search(start, operator.lt, part), _Search(end, operator.le, part)
         rows = self.cuts.with_passed(rows, "_from", first, self._is_hot)
         rows = self.cuts.with_passed(rows, "_to", last, self._is_hot)
         return rows.withColumn("_slices", F.sequence("_from", "_to")).drop("_from", "_to")
 
     def _with_borrowed(
-        self, rows: DataFrame, lend: Callable[[DataFrame], DataFrame], drop_copies: bool = False
+        self, rows: DataFrame, lend: Step, drop_copies: bool = False, enrich: Step | None = None
     ) -> DataFrame:
         """Slice the rows and add what `lend` makes of the hot keys' rows for other slices."""
         if self.cuts is not None:
             rows = self._sliced(rows)
             borrowed = lend(rows.where(self._is_hot)).withColumn(_BORROWED, F.lit(True))
             rows = rows.unionByName(borrowed, allowMissingColumns=True)
+        if enrich is not None:
+            rows = enrich(rows)
         if not drop_copies:
             return rows
         signs = [F.lag(name).over(self.window()).eqNullSafe(F.col(name)) for name in self.order]

@@ -40,6 +40,14 @@ def test_all_rules_share_one_shuffle_of_the_transactions(spark, sample_dir, plan
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_hot_cards_cost_no_second_terminal_join_and_no_lambda(spark, sample_dir, plan_of):
+    with settings(spark, {MIN_SLICE_SETTING: "50"}):
+        plan = plan_of(Screening(TableFolder(spark, sample_dir)).alerts())
+    assert "_slice#" in plan
+    assert len(re.findall(r"FileScan parquet \[terminal_id#", plan)) == 1
+    assert "lambdafunction" not in plan
+
+
 def test_a_document_rule_reads_three_transaction_columns(spark, sample_dir, plan_of):
     plan = plan_of(rule_expired_passport(spark, sample_dir), "formatted")
     assert "struct<transaction_id:string,transaction_date:timestamp_ntz,card_num:string>" in plan

@@ -117,6 +117,34 @@ def test_a_third_of_the_rows_in_one_key_and_second_is_spread(spark):
     assert linked == 29_999
 
 
+@pytest.mark.parametrize("count", [4, 11, 12, 13])
+def test_every_cut_starts_a_slice_however_full_the_last_page_is(spark, count):
+    rows = spark.range(count + 1).selectExpr("0 AS key", "TIMESTAMP_NTZ '2024-02-10' AS time", "id")
+    short_index = patch("cardsentry.operators.sequences._INDEX_CUTS", 4)
+    with settings(spark, {MIN_SLICE_SETTING: "1"}), short_index:
+        sequencer = Sequencer.fit(rows.where(f"id < {count}"), KEYS, ORDER)
+    sliced = sequencer.join(rows, rows.select("key").distinct())
+    assert_same(sliced.select("id", "_slice"), [(n, n) for n in range(count + 1)])
+
+
+def test_keys_that_pass_for_hot_by_chance_stay_whole(spark):
+    rows = spark.range(24_000).selectExpr(
+        "IF(id < 12000, id % 60, id DIV 3) AS key", "TIMESTAMP_NTZ '2024-02-10' AS time", "id"
+    )
+    with settings(spark, {MIN_SLICE_SETTING: "40", "spark.sql.shuffle.partitions": "100"}):
+        sequencer = Sequencer.fit(rows, KEYS, ORDER)
+    passing = rows.where(sequencer.cuts.hot.holds(F.xxhash64("key")))
+    hot, by_chance = passing.selectExpr("count_if(id < 12000)", "count_if(id >= 12000)").first()
+    assert hot == 12_000
+    assert 0 < by_chance < 12_000 / 16
+
+    linked = sequencer.with_earlier_max(sequencer.with_previous(rows, ["id"]), "best", F.col("id"))
+    joined = sequencer.join(linked, rows.select("key").distinct())
+    before = "lag(id) OVER (PARTITION BY key ORDER BY id)"
+    expected = rows.selectExpr("id", f"{before} AS a", f"{before} AS best")
+    assert_same(joined.selectExpr("id", "prev1.id AS a", "best"), expected)
+
+
 @pytest.mark.parametrize(("copies", "left"), [(30_000, 60_000), (10, 60_010)])
 def test_only_a_pile_of_copies_costs_an_early_shuffle(spark, copies, left):
     piled = spark.range(-copies, 60_000).selectExpr(
