@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.columns import bind
-from cardsentry.llm.corpus import unused_name, with_fields
+from cardsentry.llm.corpus import bind, unused_name, with_fields
 
 SYMBOL = r"[#*$%&|<>]"
 LINE_RULES = ("boilerplate", "navigation", "punctuation")
