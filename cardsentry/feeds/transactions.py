@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.feeds.feed import Feed
 from cardsentry.functions.versions import differences
-from cardsentry.operators.joins import lookup
+from cardsentry.operators.joins import lookup, narrowed
 from cardsentry.operators.picks import least_per_key
 from cardsentry.schemas import MONEY, OPERATION, TIME, TRANSACTIONS
 from cardsentry.sources.landing import Landing
@@ -49,7 +49,7 @@ class TransactionsFeed(Feed):
         )
 
     def unseen(self, valid: DataFrame, stored: DataFrame) -> DataFrame:
-        ids = in_id_range(stored, valid).select("transaction_id")
+        ids = with_likely_ids(stored.select("transaction_id"), valid)
         known = lookup(ids, valid, "transaction_id", "left_semi").distinct()
         return first_lines(valid).join(known, "transaction_id", "left_anti")
 
@@ -68,6 +68,11 @@ def in_id_range(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return stored.where(F.col("transaction_id").between(least, greatest))
 
 
+def with_likely_ids(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows whose id has arrived, and few others, found without shuffling them."""
+    return narrowed(in_id_range(stored, arrived), arrived, "transaction_id")
+
+
 def conflicting_lines(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Each field in which a parsed line differs from the row that stands for its id after a load.
 

@@ -8,6 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The filter of `narrowed` has at most this many 64-bit words, however many keys it holds.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def lookup(
     rows: DataFrame,
@@ -37,3 +41,21 @@ def missing_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str] = ()
     values = F.struct(*(columns or rows.columns)).alias("_values")
     known = stored.select(values).distinct()
     return lookup(rows.select("*", values), known, "_values", "left_anti").drop("_values")
+
+
+def narrowed(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """Drop most of the rows whose `keys` are not in `other`, without shuffling `rows`.
+
+    This is a broadcast Bloom filter of bounded size, for use before an exact join. All matching
+    rows stay, and so do all rows of some other keys: the more, the more keys `other` holds. The
+    keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright("_digest", 6 * _BITS_PER_KEY), _FILTER_WORDS)
+    places = (f"int(shiftright(_digest, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    by_word = other.select(digest.alias("_digest")).groupBy(word.alias("_word"))
+    words = F.broadcast(by_word.agg(F.bit_or(bits).alias("_bits")))
+    is_held = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    # Were this an inner join, the optimizer would move a later semi join in front of it.
+    return rows.withColumn("_digest", digest).join(words, is_held, "left_semi").drop("_digest")

@@ -1,5 +1,6 @@
 """How a stream is read, run and resumed."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,16 @@ from cardsentry.sources.warehouse import Warehouse
 # By default Spark silently skips a new file that is dated over a week before the newest one seen,
 # as moved and restored files are.
 _ANY_AGE = "3650000d"
+BACKLOG_BATCHES = 4
+
+
+def backlog_batch_size(waiting_files: int, usual_size: int) -> int:
+    """The `usual_size` of a batch, raised so that a backlog takes at most `BACKLOG_BATCHES`.
+
+    Each batch searches what is stored, so with a fixed size the cost would grow with the square
+    of the backlog.
+    """
+    return max(usual_size, math.ceil(waiting_files / BACKLOG_BATCHES))
 
 
 def file_source(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.feeds import TRANSACTIONS_FEED
-from cardsentry.feeds.transactions import first_lines, in_id_range
+from cardsentry.feeds.transactions import first_lines, in_id_range, with_likely_ids
 from cardsentry.functions.times import moment
 from cardsentry.functions.versions import is_open
 from cardsentry.history.dimensions import TERMINALS
 from cardsentry.history.loading import Extract
 from cardsentry.history.marks import advance_marks, read_mark
-from cardsentry.operators.joins import lookup, missing_from
+from cardsentry.operators.joins import lookup, missing_from, narrowed
 from cardsentry.schemas import TRANSACTIONS, Table
 from cardsentry.session import cached, materialize
 from cardsentry.sources.files import Folder
 from cardsentry.sources.landing import FEED_NAMES, LandingFolder, feed_files
 from cardsentry.sources.warehouse import Warehouse
-from cardsentry.streaming.job import StreamJob, file_source
+from cardsentry.streaming.job import StreamJob, backlog_batch_size, file_source
 
 
 class TransactionFiles(StreamJob):
@@ -63,6 +63,11 @@ class TransactionFiles(StreamJob):
             F.unix_seconds("modificationTime").alias("modified_s"),
         )
 
+    def backlog(self, files_per_batch: int) -> DataFrame:
+        """The `arrivals`, in larger batches if the files waiting now would take too many."""
+        waiting = feed_files(self.folder.listing()).where(F.col("feed") == TRANSACTIONS_FEED.name)
+        return self.arrivals(backlog_batch_size(waiting.count(), files_per_batch))
+
     def process(self, batch: DataFrame, token: str) -> None:
         files = materialize(feed_files(missing_from(batch, self.warehouse.read(self.consumed))))
         self._load(LandingFolder(files, self.folder), token)
@@ -102,14 +107,15 @@ class TransactionFiles(StreamJob):
         new = TRANSACTIONS_FEED.unseen(valid, self.warehouse.read(TRANSACTIONS))
         if not self.warehouse.holds(self.lines):
             return new
-        logged = in_id_range(self.warehouse.read(self.lines), valid)
-        rivals = lookup(first_lines(valid), logged, "transaction_id", "left_semi")
+        logged = materialize(with_likely_ids(self.warehouse.read(self.lines), valid))
+        resent = first_lines(narrowed(valid, logged, "transaction_id"))
+        rivals = lookup(resent, logged, "transaction_id", "left_semi")
         preceding = missing_from(first_lines(rivals.unionByName(logged)), logged)
         return new.unionByName(preceding).distinct()
 
     def _store(self, winners: DataFrame, token: str) -> None:
         fact = self.warehouse.read(TRANSACTIONS)
-        beaten = lookup(in_id_range(fact, winners), winners, "transaction_id", "left_semi")
+        beaten = lookup(with_likely_ids(fact, winners), winners, "transaction_id", "left_semi")
         first, last = beaten.agg(F.min("file_date"), F.max("file_date")).first()
         if first is None:
             self.warehouse.append(TRANSACTIONS, winners, token)

@@ -14,10 +14,10 @@ from cardsentry.streaming.alerts import (
     TravelAlerts,
 )
 from cardsentry.streaming.bursts import CardSessions, TerminalRejects
-from cardsentry.streaming.job import StreamJob, table_stream
+from cardsentry.streaming.job import StreamJob, backlog_batch_size, table_stream
 from cardsentry.streaming.loads import TerminalLists, TransactionFiles
 
-# A long backlog is worked off in batches of this many files, so that a failure loses little work.
+# A backlog is worked off in batches of at least this many files, so a failure loses only a part.
 FILES_PER_BATCH = 1000
 
 
@@ -28,7 +28,10 @@ def _drain(
     table: Table,
     files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
-    stream = table_stream(TableFolder(spark, sf_dir), table, files_per_batch)
+    tables = TableFolder(spark, sf_dir)
+    if files_per_batch and tables.holds(table):
+        files_per_batch = backlog_batch_size(len(tables.read(table).inputFiles()), files_per_batch)
+    stream = table_stream(tables, table, files_per_batch)
     return job(Warehouse.scratch(spark, sf_dir)).drain(stream)
 
 
@@ -36,7 +39,7 @@ def stream_transactions_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pick up and archive a landing folder's transaction files; return the fact's new rows."""
     warehouse = Warehouse.scratch(spark, sf_dir)
     job = TransactionFiles(warehouse, unpack(warehouse.read(LANDING_FILES)))
-    job.start(job.arrivals(FILES_PER_BATCH), availableNow=True).awaitTermination()
+    job.start(job.backlog(FILES_PER_BATCH), availableNow=True).awaitTermination()
     job.archive(scratch_folder(spark))
     return job.result()
 

@@ -5,6 +5,20 @@ from tests.support.compare import settings
 
 def rows_scanned(spark, table_name, job):
     """Run `job` and return how many rows all its scans read from the table's folder."""
+
+    def is_scan(node):
+        return node.name().startswith("Scan") and f"/{table_name}" in node.desc()
+
+    return _metric_total(spark, job, is_scan, "number of output rows")
+
+
+def rows_shuffled(spark, job):
+    """Run `job` and return how many rows all its shuffles wrote."""
+    metric = "shuffle records written"
+    return _metric_total(spark, job, lambda node: node.name() == "Exchange", metric)
+
+
+def _metric_total(spark, job, is_counted, metric_name):
     store = spark._jsparkSession.sharedState().statusStore()
 
     def items(sequence):
@@ -22,8 +36,8 @@ def rows_scanned(spark, table_name, job):
         values = store.executionMetrics(execution).mkString("\0").split("\0")
         values = dict(value.split(" -> ", 1) for value in values if value)
         for node in items(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan") and f"/{table_name}" in node.desc():
+            if is_counted(node):
                 metrics = {metric.name(): metric for metric in items(node.metrics())}
-                counter = str(metrics["number of output rows"].accumulatorId())
+                counter = str(metrics[metric_name].accumulatorId())
                 rows[counter] = int(values.get(counter, "0").replace(",", ""))
     return sum(rows.values())
