@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsentry.fraud.operations import card_sequencer
 from cardsentry.fraud.owners import as_people
 from cardsentry.fraud.rules import AmountProbing, ImpossibleTravel
-from cardsentry.operators.joins import lookup, missing_from
+from cardsentry.operators.joins import lookup, missing_from, narrowed
 from cardsentry.schemas import (
     ACCOUNTS_HIST,
     CARDS_HIST,
@@ -19,6 +19,8 @@ from cardsentry.session import materialize
 from cardsentry.sources.tables import Tables
 
 ENTRY = ["event_dt", "passport", "event_type"]
+# An entry is paired with each of its passport's cards only if these are at most so many.
+FEW_CARDS = 8
 
 
 def trace_report(tables: Tables) -> DataFrame:
@@ -28,15 +30,15 @@ def trace_report(tables: Tables) -> DataFrame:
     is step 0. A travel entry adds the card's next operation, and a probing entry the three before.
     An entry without an anchor has one row that is null from `anchor_id` on.
     """
-    entries = tables.read(PUBLISHED).select(*ENTRY).distinct()
-    leads = materialize(lookup(entries, _cards_by_passport(tables), "passport"))
+    entries = materialize(tables.read(PUBLISHED).select(*ENTRY).distinct())
+    links = materialize(narrowed(_cards_by_passport(tables), entries, "passport"))
     operations = tables.read(TRANSACTIONS).select(*OPERATION)
 
     timed = operations.withColumn("event_dt", F.col("transaction_date"))
-    anchors = lookup(timed, leads, ["card_num", "event_dt"])
+    anchors = _matches(timed, materialize(_leads(entries, links, timed)), "card_num", "event_dt")
     anchors = anchors.selectExpr(*ENTRY, "transaction_id AS anchor_id", "0 AS step", *OPERATION)
     anchors = materialize(anchors.distinct())
-    evidence = anchors.unionByName(_neighbours(operations, leads))
+    evidence = anchors.unionByName(_neighbours(operations, anchors))
     return evidence.unionByName(missing_from(entries, anchors), allowMissingColumns=True)
 
 
@@ -49,12 +51,30 @@ def _cards_by_passport(tables: Tables) -> DataFrame:
     return linked.select("passport", "card_num").distinct()
 
 
-def _neighbours(operations: DataFrame, leads: DataFrame) -> DataFrame:
-    """The steps other than 0. Only the cards with such entries are put in order, and only once."""
+def _matches(rows: DataFrame, few: DataFrame, *keys: str) -> DataFrame:
+    """An inner join that shuffles little more of `rows` than what matches."""
+    return lookup(narrowed(rows, few, *keys), few, keys)
+
+
+def _leads(entries: DataFrame, links: DataFrame, timed: DataFrame) -> DataFrame:
+    """Each entry with the cards on which its anchors may lie.
+
+    A passport with many cards also has many entries, and pairing them all would take the square of
+    its size. So there the search starts from the times at which the cards were used.
+    """
+    wide = links.groupBy("passport").count().where(F.col("count") > FEW_CARDS)
+    few, many = (lookup(links, wide, "passport", how) for how in ("left_anti", "left_semi"))
+    uses = _matches(timed.select("card_num", "event_dt"), materialize(many), "card_num")
+    used = _matches(uses, entries, "passport", "event_dt").distinct()
+    return lookup(entries, few, "passport").unionByName(used)
+
+
+def _neighbours(operations: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The steps other than 0. Only the cards with such anchors are put in order, and only once."""
     travel, probing = ImpossibleTravel.event_type, AmountProbing.event_type
-    leads = leads.where(F.col("event_type").isin(travel, probing))
-    cards = leads.select("card_num").distinct()
-    operations = materialize(lookup(operations, cards, "card_num", "left_semi"))
+    anchors = anchors.where(F.col("event_type").isin(travel, probing))
+    leads = anchors.select(*ENTRY, "card_num").distinct()
+    operations = materialize(narrowed(operations, anchors, "card_num"))
     sequencer = card_sequencer(operations)
     sequence = sequencer.with_previous(
         sequencer.without_piles(operations), OPERATION, AmountProbing.lookback, drop_copies=True
@@ -74,6 +94,6 @@ def _neighbours(operations: DataFrame, leads: DataFrame) -> DataFrame:
     tries = {-n: F.col(f"prev{n}") for n in range(1, AmountProbing.lookback + 1)}
     roles = F.array(role(travel, F.col("prev1"), {1: this}), role(probing, this, tries))
     key = ["card_num", "event_dt", "event_type"]
-    matched = lookup(sequence.select("card_num", F.inline(roles)), leads, key)
+    matched = _matches(sequence.select("card_num", F.inline(roles)), leads, *key)
     steps = matched.select(*ENTRY, "anchor_id", F.inline("steps"))
     return steps.where("shown.transaction_id IS NOT NULL").select("*", "shown.*").drop("shown")

@@ -3,10 +3,11 @@
 import pytest
 
 from cardsentry import schemas
+from cardsentry.fraud import queries as fraud
 from cardsentry.operators.joins import narrowed
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.loads import TransactionFiles
-from tests.support.builders import HEADER, lay_out, operation, write_tables
+from tests.support.builders import ALWAYS, HEADER, holders, lay_out, operation, write_tables
 from tests.support.compare import assert_same, settings
 from tests.support.scans import rows_shuffled
 
@@ -48,3 +49,21 @@ def test_a_long_backlog_takes_few_batches(spark, empty_dir, tmp_path):
     query = job.start(job.backlog(files_per_batch=1), availableNow=True)
     query.awaitTermination()
     assert (query.lastProgress.batchId, job.result().count()) == (3, 11)
+
+
+def test_evidence_does_not_pair_all_entries_with_all_cards_of_a_passport(spark, tmp_path):
+    flagged = [operation(f"flagged {n}", n, card=f"card {n}") for n in range(200)]
+    others = [operation(f"other {n}", n, card="stranger") for n in range(10_000)]
+    tables = holders(["a"]) | {
+        schemas.CARDS_HIST: [(row[3], "account a", *ALWAYS) for row in flagged],
+        schemas.TRANSACTIONS: flagged * 2 + others,
+        schemas.PUBLISHED: [(row[1], "passport a", None, None, "1", row[7]) for row in flagged],
+    }
+    folder, found = write_tables(tmp_path, tables), []
+
+    def trace():
+        found.extend(fraud.report_evidence(spark, folder).collect())
+
+    assert rows_shuffled(spark, trace) < 8000
+    traced = [(row.event_dt, row.transaction_id) for row in found]
+    assert_same(traced, [(row[1], row[0]) for row in flagged])
