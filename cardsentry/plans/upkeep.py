@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardsentry.feeds import FEEDS, LANDED_TABLES
 from cardsentry.history.dimensions import DIMENSIONS
 from cardsentry.operators.copies import count_copies
-from cardsentry.schemas import ALERTS, LOAD_MARKS, REPORT, Table
+from cardsentry.operators.joins import narrowed
+from cardsentry.schemas import ALERTS, LOAD_MARKS, REPORT, TRANSACTIONS, Table
 from cardsentry.session import materialize, run_side_by_side
 from cardsentry.sources.warehouse import Warehouse
 
@@ -56,8 +57,15 @@ def _space(warehouse: Warehouse, when: str) -> DataFrame:
 
 def _row_counts(warehouse: Warehouse, table: Table) -> DataFrame:
     """Rows of the report count as alike whichever run published them."""
-    return count_copies(warehouse.read(table).drop("run_date")).select(
+    rows = compared = warehouse.read(table).drop("run_date")
+    if table == TRANSACTIONS:
+        # Few ids repeat, and only their rows can be alike, so the others need not be shuffled.
+        identity = F.xxhash64("transaction_id").alias("_identity")
+        repeated = rows.groupBy(identity).count().where("count > 1")
+        compared = narrowed(rows.select("*", identity), repeated, "_identity")
+    surplus = count_copies(compared).agg(F.sum(F.col("copies") - 1)).scalar()
+    return rows.agg(F.count("*").alias("row_count")).select(
         F.lit(table.name).alias("table_name"),
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+        "row_count",
+        (F.col("row_count") - F.coalesce(surplus, F.lit(0))).alias("distinct_rows"),
     )

@@ -4,7 +4,9 @@ import pytest
 
 from cardsentry import schemas
 from cardsentry.fraud import queries as fraud
+from cardsentry.operators.copies import count_copies
 from cardsentry.operators.joins import narrowed
+from cardsentry.plans.upkeep import compact_warehouse
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.loads import TransactionFiles
 from tests.support.builders import ALWAYS, HEADER, holders, lay_out, operation, write_tables
@@ -67,3 +69,19 @@ def test_evidence_does_not_pair_all_entries_with_all_cards_of_a_passport(spark,
     assert rows_shuffled(spark, trace) < 8000
     traced = [(row.event_dt, row.transaction_id) for row in found]
     assert_same(traced, [(row[1], row[0]) for row in flagged])
+
+
+def test_compaction_compares_only_transactions_whose_id_repeats(spark, tmp_path, monkeypatch):
+    rows = [operation(str(n), n) for n in range(1000)]
+    rows += [rows[0], *[operation("1", 1, amount=None)] * 2]
+    warehouse = Warehouse.scratch(spark, write_tables(tmp_path, {schemas.TRANSACTIONS: rows}))
+    compared = []
+
+    def count_and_note(frame):
+        compared.append(frame.count())
+        return count_copies(frame)
+
+    monkeypatch.setattr("cardsentry.plans.upkeep.count_copies", count_and_note)
+    counts = {row.table_name: row[1:3] for row in compact_warehouse(warehouse).collect()}
+    assert (counts["fact_transactions"], counts["cards_hist"]) == ((1003, 1001), (0, 0))
+    assert max(compared) < 20
