@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.banking import full_name
 from cardsentry.functions.versions import covers, is_current, is_live, is_open
 from cardsentry.operators.intervals import intersect_versions, untangle_versions
-from cardsentry.operators.joins import lookup
+from cardsentry.operators.joins import hashed, lookup
 from cardsentry.operators.picks import greatest_per_key
 from cardsentry.schemas import (
     ACCOUNTS_HIST,
@@ -98,7 +98,8 @@ def terminal_cities(tables: Tables, versions: Versions = Versions.ANY) -> DataFr
     if versions.period:
         return untangle_versions(seen, "terminal", "terminal_city")
     placed = seen.select("terminal", "effective_from", "terminal_city")
-    return greatest_per_key(placed, ["terminal"], ["effective_from"]).drop("effective_from")
+    cities = greatest_per_key(placed, ["terminal"], ["effective_from"]).drop("effective_from")
+    return hashed(cities, seen.count())
 
 
 def with_city(transactions: DataFrame, cities: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that tolerate hot keys. Whether a side is small enough to broadcast is left to Spark.
+"""Joins that tolerate hot keys. Only a side of bounded size is broadcast without asking Spark.
 
 The library uses a plain `join` only where no key can have many rows.
 """
@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.session import task_rows
+
 # The filter of `narrowed` has at most this many 64-bit words, however many keys it holds.
 _FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
@@ -36,6 +38,18 @@ def lookup(
     return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def hashed(dimension: DataFrame, most_rows: int) -> DataFrame:
+    """Have a join hash `dimension`, which has one row per key and at most `most_rows`.
+
+    The far larger other side then streams past it, whereas a merge join would sort that side in
+    each task's memory. The dimension is broadcast if one task can hold it and the session allows.
+    """
+    spark = dimension.sparkSession
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    is_small = most_rows <= task_rows(spark)
+    return dimension.hint("broadcast" if allowed and is_small else "shuffle_hash")
+
+
 def missing_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Keep the rows that equal no stored row in `columns`, by default all; null equals null."""
     values = F.struct(*(columns or rows.columns)).alias("_values")

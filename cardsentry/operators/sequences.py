@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from cardsentry.functions.times import shifted
 from cardsentry.operators.copies import SAMPLED_ROWS, min_slice_rows
-from cardsentry.session import materialize, shuffle_partitions
+from cardsentry.session import materialize, shuffle_partitions, tasks_for
 
 SLICES_PER_TASK = 8
 MAX_SLICES = 100_000
@@ -131,12 +131,13 @@ class Sequencer:
 
     The results may carry a private slice column, which lets chained calls share one shuffle.
     `Sequencer(keys, order)` cuts nothing and suits groups of a known bounded size; use `fit`
-    otherwise.
+    otherwise. If `tasks` is given, the windows run in that many.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: _Cuts | None = None
+    tasks: int | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequencer":
@@ -146,10 +147,11 @@ class Sequencer:
         """
         spark = rows.sparkSession
         total = rows.count()
-        slices = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
+        tasks = tasks_for(spark, total)
+        slices = min(SLICES_PER_TASK * (tasks or shuffle_partitions(spark)), MAX_SLICES)
         slice_rows = max(min_slice_rows(spark), total // slices)
         if total <= slice_rows:
-            return cls(keys, order)
+            return cls(keys, order, tasks=tasks)
 
         step = min(SAMPLED_ROWS, slice_rows)
         sample = rows.select(F.xxhash64(*keys).alias("_key"), *order).sample(step / slice_rows, 1)
@@ -163,8 +165,9 @@ class Sequencer:
             .first()
         )
         if not cuts:
-            return cls(keys, order)
-        return cls(keys, order, _Cuts.of(sample, cuts, hot_hashes, has_pile=picked > len(cuts)))
+            return cls(keys, order, tasks=tasks)
+        has_pile = picked > len(cuts)
+        return cls(keys, order, _Cuts.of(sample, cuts, hot_hashes, has_pile), tasks)
 
     def without_piles(self, rows: DataFrame) -> DataFrame:
         """`rows` made distinct if the sample showed a pile of copies, which no cut can divide."""
@@ -208,7 +211,7 @@ class Sequencer:
         rows = self._sliced(rows)
         local = F.max(value).over(self.window().rowsBetween(Window.unboundedPreceding, -1))
         if self.cuts is None:
-            return rows.withColumn(name, local)
+            return self._dealt(rows).withColumn(name, local)
 
         group = F.struct(*self._groups)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -221,7 +224,7 @@ class Sequencer:
             .where("_carried IS NOT NULL")
         )
         # A key's first slice carries nothing, so there is at most one row per cut.
-        joined = rows.join(F.broadcast(carries), group == F.col("_group"), "left")
+        joined = self._dealt(rows).join(F.broadcast(carries), group == F.col("_group"), "left")
         return joined.withColumn(name, F.greatest(local, "_carried")).drop("_group", "_carried")
 
     def over_recent_past(
@@ -242,7 +245,7 @@ class Sequencer:
 
         def lend(hot: DataFrame) -> DataFrame:
             latest = self._edges(hot.select(*self._groups, *self.order, *by))
-            counted = hot.distinct() if drop_copies else hot
+            counted = self._dealt(hot).distinct() if drop_copies else hot
             totals = self._recent_totals(counted, span_s, measures, by)
             return totals.unionByName(latest, allowMissingColumns=True)
 
@@ -271,6 +274,10 @@ class Sequencer:
     def _is_hot(self) -> Column:
         return self.cuts.hot.holds(self._hash)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Shuffle sliced rows for their windows. Spark skips this if they lie that way already."""
+        return rows.repartition(self.tasks, *self._groups) if self.tasks else rows
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice, ascending along its key's order."""
         if self.cuts is None or _SLICE in rows.columns:
@@ -297,6 +304,7 @@ class Sequencer:
             rows = rows.unionByName(borrowed, allowMissingColumns=True)
         if enrich is not None:
             rows = enrich(rows)
+        rows = self._dealt(rows)
         if not drop_copies:
             return rows
         signs = [F.lag(name).over(self.window()).eqNullSafe(F.col(name)) for name in self.order]

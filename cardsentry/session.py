@@ -1,5 +1,6 @@
 """Spark session settings, shared scratch space and small helpers for running jobs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_ROWS_SETTING = "spark.cardsentry.taskRows"
+TASK_ROWS = 500_000
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +40,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should hold in memory."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough tasks to leave each at most `task_rows`, or None if Spark's own choice will do.
+
+    Spark never exceeds `shuffle_partitions`, and merges them by their compressed size down to one
+    per core, so its tasks grow with the input.
+    """
+    needed, usual = math.ceil(n_rows / task_rows(spark)), shuffle_partitions(spark)
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return None
+    return math.ceil(needed / usual) * usual
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
     return spark.sparkContext.master.startswith("local")

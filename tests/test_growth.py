@@ -1,16 +1,19 @@
 """The work of a job must follow the rows that matter to it. All rows here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsentry import schemas
+from cardsentry.analytics import queries as analytics
 from cardsentry.fraud import queries as fraud
 from cardsentry.operators.copies import count_copies
 from cardsentry.operators.joins import narrowed
 from cardsentry.plans.upkeep import compact_warehouse
+from cardsentry.session import TASK_ROWS_SETTING
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.loads import TransactionFiles
 from tests.support.builders import ALWAYS, HEADER, holders, lay_out, operation, write_tables
-from tests.support.compare import assert_same, settings
+from tests.support.compare import AS_IF_LARGE, assert_same, settings, tuples
 from tests.support.scans import rows_shuffled
 
 
@@ -85,3 +88,24 @@ def test_compaction_compares_only_transactions_whose_id_repeats(spark, tmp_path,
     counts = {row.table_name: row[1:3] for row in compact_warehouse(warehouse).collect()}
     assert (counts["fact_transactions"], counts["cards_hist"]) == ((1003, 1001), (0, 0))
     assert max(compared) < 20
+
+
+def test_more_operations_get_more_tasks_to_find_travel_conflicts(spark, tmp_path):
+    places = ["north", "south"]
+    rows = [operation(str(n), n, card=str(n // 2), at=places[n % 2]) for n in range(4000)]
+    folder = write_tables(tmp_path, holders([]) | {schemas.TRANSACTIONS: rows})
+    with settings(spark, {TASK_ROWS_SETTING: "100"}):
+        conflicts = analytics.travel_window_conflicts(spark, folder)
+        by_task = dict(conflicts.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(by_task.values()) == 2000
+    assert max(by_task.values()) < 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [analytics.travel_window_conflicts, analytics.probing_runs, fraud.fraud_alerts_current],
+)
+def test_the_number_of_tasks_changes_no_result(spark, messy_dir, query):
+    expected = tuples(query(spark, messy_dir))
+    with settings(spark, AS_IF_LARGE | {TASK_ROWS_SETTING: "40"}):
+        assert_same(query(spark, messy_dir), expected)
