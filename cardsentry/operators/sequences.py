@@ -173,6 +173,10 @@ class Sequencer:
         """`rows` made distinct if the sample showed a pile of copies, which no cut can divide."""
         return rows.distinct() if self.cuts is not None and self.cuts.has_pile else rows
 
+    def may_be_hot(self) -> Column:
+        """True for all rows of the keys that were cut, and for those of a few other keys."""
+        return F.lit(False) if self.cuts is None else self._is_hot
+
     def window(self, *within: str) -> WindowSpec:
         """The ordered window of one key's slice, optionally divided further by `within`."""
         return Window.partitionBy(*self._groups, *within).orderBy(*self.order)

@@ -115,9 +115,14 @@ class Warehouse:
                 return self._scan(table, [write.folder])
         return None
 
-    def append(self, table: Table, rows: DataFrame, token: str = "") -> DataFrame:
-        """Add `rows` to the table and return them as stored."""
-        return self._write(table, rows, _NONE, token)
+    def append(
+        self, table: Table, rows: DataFrame, token: str = "", arranged: bool = False
+    ) -> DataFrame:
+        """Add `rows` to the table and return them as stored.
+
+        Rows that are `arranged`, so that each task holds few days, are not shuffled again.
+        """
+        return self._write(table, rows, _NONE, token, arranged)
 
     def replace(self, table: Table, rows: DataFrame, token: str = "") -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
@@ -190,7 +195,9 @@ class Warehouse:
             return rows
         return rows.hint("rebalance").coalesce(max(len(rows.inputFiles()), 1))
 
-    def _write(self, table: Table, rows: DataFrame, supersedes: str, token: str) -> DataFrame:
+    def _write(
+        self, table: Table, rows: DataFrame, supersedes: str, token: str, arranged: bool = False
+    ) -> DataFrame:
         if (stored := self.written(table, token)) is not None:
             return stored
         number = max((write.number for write in self._writes(table)), default=0) + 1
@@ -201,6 +208,8 @@ class Warehouse:
         rows = table.conform(rows)
         if table.day_column is None:
             writer = rows.write
+        elif arranged:
+            writer = rows.write.partitionBy(table.day_column)
         else:
             # Rebalancing gives each day few files and still splits a day that is too large.
             writer = rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.banking import as_total, is_cash_out, is_rejected
+from cardsentry.fraud.operations import card_sequencer
+from cardsentry.functions.banking import as_total, is_cash_out, is_rejected, one_if
 from cardsentry.functions.times import day_of, epoch_seconds
 from cardsentry.operators.intervals import merge_intervals
 from cardsentry.operators.sequences import Sequencer
@@ -85,27 +86,36 @@ class CardSessions(KeyedJob):
         self.gap_s = gap_s
 
     def revise(self, new: DataFrame, horizon: Horizon, token: str) -> None:
+        singles = new.select(
+            "card_num",
+            F.col("transaction_date").alias("session_start"),
+            F.col("transaction_date").alias("session_end"),
+            F.lit(1).alias("operations"),
+            one_if(is_rejected()).alias("rejects"),
+            as_total(F.when(is_cash_out(), F.col("amount"))).alias("withdrawn"),
+        )
+        totals = [F.sum(column).alias(column) for column in ("operations", "rejects", "withdrawn")]
         # Operations within one stretch of `gap_s` share a session. Adding them up first leaves a
-        # card only a few rows a day to be put in order, however busy it is.
-        stretch = F.floor(epoch_seconds("transaction_date") / self.gap_s).alias("stretch")
-        pieces = new.groupBy("card_num", stretch).agg(
-            F.min("transaction_date").alias("session_start"),
-            F.max("transaction_date").alias("session_end"),
-            F.count("*").alias("operations"),
-            F.count_if(is_rejected()).alias("rejects"),
-            as_total(F.sum(F.when(is_cash_out(), F.col("amount")))).alias("withdrawn"),
+        # hot card only a few rows a day to be put in order. Other cards would gain next to nothing.
+        sampled = card_sequencer(new)
+        stretch = F.floor(epoch_seconds("session_start") / self.gap_s).alias("stretch")
+        summed = singles.where(sampled.may_be_hot()).groupBy("card_num", stretch).agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *totals,
         )
+        pieces = singles.where(~sampled.may_be_hot()).unionByName(summed.drop("stretch"))
         reach = horizon.moved_back(self.gap_s)
         reopened = reach.results(self.table, "session_end").drop("end_day")
         sessions = merge_intervals(
-            pieces.drop("stretch").unionByName(reopened),
-            Sequencer(["card_num"], ["session_start", "session_end"]),
+            pieces.unionByName(reopened),
+            Sequencer(["card_num"], ["session_start", "session_end"], tasks=sampled.tasks),
             "session_end",
             self.gap_s,
-            *(F.sum(column).alias(column) for column in ("operations", "rejects", "withdrawn")),
+            *totals,
         )
         sessions = sessions.withColumn("end_day", day_of("session_end"))
-        reach.revise(self.table, "session_end", sessions, token)
+        reach.log_difference(self.table, "session_end", sessions, token)
 
     def result(self) -> DataFrame:
         return super().result().drop("end_day")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.times import day_of, is_among, moment, shifted
+from cardsentry.operators.copies import without_piles
 from cardsentry.operators.joins import lookup, missing_from
 from cardsentry.schemas import OPERATION, Table
-from cardsentry.session import materialize
+from cardsentry.session import materialize, tasks_for
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.job import StreamJob
 
@@ -63,8 +64,12 @@ class Horizon:
 
     def revise(self, table: Table, time: str, rows: DataFrame, token: str) -> None:
         """Make the distinct `rows` the results beyond the horizon, by logging the difference."""
+        self.log_difference(table, time, self._beyond(rows, time), token)
+
+    def log_difference(self, table: Table, time: str, rows: DataFrame, token: str) -> None:
+        """Like `revise`, for `rows` that are all known to lie beyond the horizon."""
         log = change_log(table)
-        changes = log.conform(self._beyond(rows, time).withColumn("gain", F.lit(1)))
+        changes = log.conform(rows.withColumn("gain", F.lit(1)))
         if self.warehouse.holds(log):
             undone = self.read(log, time).withColumn("gain", -F.col("gain"))
             changes = net_changes(changes.unionByName(undone))
@@ -101,20 +106,30 @@ class KeyedJob(StreamJob):
         return self.seen.conform(keyed.withColumn("transaction_day", day_of("transaction_date")))
 
     def process(self, batch: DataFrame, token: str) -> None:
-        new = self.warehouse.append(self.seen, unstored(self.warehouse, self.seen, batch), token)
+        new = self._store_new(batch, token)
         times = materialize(new.groupBy(self.key).agg(F.min("transaction_date").alias("_horizon")))
         earliest = times.agg(F.min("_horizon")).first()[0]
         if earliest is not None:
             self.revise(new, Horizon(self.warehouse, self.key, times, earliest), token)
 
     def result(self) -> DataFrame:
-        return net_changes(self.warehouse.read(change_log(self.table))).drop("gain")
+        log = self.warehouse.read(change_log(self.table))
+        # A row is added again only after it was withdrawn, so until then nothing needs netting.
+        return (log if log.where("gain < 0").isEmpty() else net_changes(log)).drop("gain")
+
+    def _store_new(self, batch: DataFrame, token: str) -> DataFrame:
+        """Append the unseen transactions. One shuffle both drops copies and gathers the days."""
+        rows = unstored(self.warehouse, self.seen, without_piles(batch, "transaction_id"))
+        order = [self.seen.day_column, "transaction_id"]
+        tasks = tasks_for(batch.sparkSession, batch.count())
+        rows = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+        return self.warehouse.append(self.seen, rows.distinct(), token, arranged=True)
 
 
 def unstored(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct rows whose transaction `table` lacks. Only the rows' own days are searched."""
+    """The rows whose transaction `table` lacks. Only the rows' own days are searched."""
     if not warehouse.holds(table):
-        return rows.distinct()
+        return rows
     days = rows.agg(F.collect_set(table.day_column)).first()[0]
     stored = warehouse.read(table).where(is_among(table.day_column, days))
-    return missing_from(rows.distinct(), stored, ["transaction_id"])
+    return missing_from(rows, stored, ["transaction_id"])

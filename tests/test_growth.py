@@ -12,6 +12,7 @@ from cardsentry.plans.upkeep import compact_warehouse
 from cardsentry.session import TASK_ROWS_SETTING
 from cardsentry.sources.warehouse import Warehouse
 from cardsentry.streaming.loads import TransactionFiles
+from cardsentry.streaming.queries import stream_card_sessions
 from tests.support.builders import ALWAYS, HEADER, holders, lay_out, operation, write_tables
 from tests.support.compare import AS_IF_LARGE, assert_same, settings, tuples
 from tests.support.scans import rows_shuffled
@@ -109,3 +110,14 @@ def test_the_number_of_tasks_changes_no_result(spark, messy_dir, query):
     expected = tuples(query(spark, messy_dir))
     with settings(spark, AS_IF_LARGE | {TASK_ROWS_SETTING: "40"}):
         assert_same(query(spark, messy_dir), expected)
+
+
+def test_card_sessions_shuffle_each_operation_three_times(spark, tmp_path):
+    rows = [operation(str(n), 600 * n, card=str(n % 5)) for n in range(2000)]
+    folder, found = write_tables(tmp_path, {schemas.TRANSACTIONS: rows + rows[:9]}), []
+
+    def drain():
+        found.extend(stream_card_sessions(spark, folder).collect())
+
+    assert rows_shuffled(spark, drain) < 3.5 * len(rows)
+    assert [session.operations for session in found] == [1] * len(rows)
