@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsentry.fraud.operations import operations_of
 from cardsentry.fraud.owners import Versions, as_people, terminal_cities, with_listing
 from cardsentry.history.current import current_versions
-from cardsentry.operators.joins import lookup
+from cardsentry.operators.joins import hashed, lookup
 from cardsentry.schemas import (
     ACCOUNTS_HIST,
     CARDS_HIST,
@@ -80,7 +80,7 @@ def unresolved(tables: Tables) -> DataFrame:
     operations = operations_of(tables.read(TRANSACTIONS), ["terminal"])
     located = lookup(operations, terminals, "terminal", "left")
     return (
-        lookup(located, cards, "card_num", "left")
+        lookup(located, hashed(cards, tables.read(CARDS_HIST).count()), "card_num", "left")
         .withColumns({"owner_problem": owner_problem, "terminal_problem": terminal_problem})
         .where("owner_problem IS NOT NULL OR terminal_problem IS NOT NULL")
         .select("transaction_id", "card_num", "terminal", "owner_problem", "terminal_problem")

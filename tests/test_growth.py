@@ -121,3 +121,10 @@ def test_card_sessions_shuffle_each_operation_three_times(spark, tmp_path):
 
     assert rows_shuffled(spark, drain) < 3.5 * len(rows)
     assert [session.operations for session in found] == [1] * len(rows)
+
+
+def test_unresolved_transactions_are_found_without_sorting_the_fact(spark, sample_dir, capsys):
+    fraud.unresolved_transactions(spark, sample_dir).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join " in line]
+    for key in ("card_num", "terminal"):
+        assert ["ShuffledHashJoin" in join for join in joins if f"_their_{key}#" in join] == [True]
